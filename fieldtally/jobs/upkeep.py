@@ -112,4 +112,4 @@ def soft_delete(
 def active_observations(warehouse: Warehouse) -> DataFrame:
     """The stored observations, less any that were soft-deleted."""
     observations, statuses = warehouse.read(OBSERVATIONS), warehouse.table(OBSERVATION_STATUS)
-    return observations if statuses.label() is None else only_active(observations, statuses.read())
+    return only_active(observations, statuses.read()) if statuses.exists() else observations

@@ -42,6 +42,9 @@ def learn_sites(positions: DataFrame, max_sites: int = 12) -> list[Site]:
         .agg(F.array(F.avg(latitude), F.avg(longitude)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector("mean").alias("features"), "weight")
     )
+    first_cells = cells.take(max_sites + 1)
+    if len(first_cells) <= max_sites:
+        return sorted(tuple(cell.features.toArray().tolist()) for cell in first_cells)
     fits = []
     for seed in range(_MAX_STARTS):
         learner = KMeans(k=max_sites, weightCol="weight", seed=seed)

@@ -87,25 +87,17 @@ def frequent_taxa(observations: DataFrame, share: float = 0.002) -> DataFrame:
     is reported.
     """
     counters = math.ceil(_COUNTERS_PER_SHARE / share)
-    cutoff = 0.875 * share
-    partial = (
-        observations.where(F.col("taxon_id").isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(taxon_id, {counters})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("rows").alias("rows"),
-    )
-    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
+    identified = observations.where(F.col("taxon_id").isNotNull())
+    # Midway between the share that must be reported and the share that must not.
+    cutoff = 0.875 * share * identified.agg(F.count("*")).scalar()
     return (
-        merged.select("rows", F.inline(leaders))
-        .where(F.col("count") >= cutoff * F.col("rows"))
-        .select(F.col("item").alias("taxon_id"), F.col("count").alias("approx_count"))
+        identified.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k(taxon_id, {counters}, {counters})").alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("taxon_id"))
+        .agg(F.sum("count").alias("approx_count"))
+        .where(F.col("approx_count") >= cutoff)
     )
 
 

@@ -12,8 +12,7 @@ from fieldtally.jobs import accounts as account_jobs
 from fieldtally.operators import accounts
 from fieldtally.plans import contest
 from fieldtally.schemas import ACCOUNTS, SIGNUPS
-from fieldtally.sources.tables import read_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def upsert_accounts(

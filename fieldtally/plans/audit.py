@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.jobs import audit as audit_job
 from fieldtally.operators import audit, duplicates, similarity
 from fieldtally.plans import inputs
-from fieldtally.sources.tables import read_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def audit_tables(spark: SparkSession, folder: str) -> DataFrame:

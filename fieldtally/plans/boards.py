@@ -17,8 +17,7 @@ from fieldtally.operators.trips import join_trips
 from fieldtally.operators.versions import project_members
 from fieldtally.plans import contest, inputs
 from fieldtally.schemas import DAILY_BOARD, OVERALL_BOARD, ROSTER, TRIP_WINDOWS
-from fieldtally.sources.tables import read_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def points_board(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:

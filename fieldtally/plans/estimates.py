@@ -8,8 +8,7 @@ from fieldtally.jobs.trips import store_day_sketches, trip_reach
 from fieldtally.operators import estimates
 from fieldtally.plans import inputs
 from fieldtally.schemas import DAILY_SCORES
-from fieldtally.sources.tables import read_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def approx_taxa_board(spark: SparkSession, folder: str) -> DataFrame:

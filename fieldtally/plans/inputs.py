@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally import schemas
+from fieldtally.jobs.scoring import rows_in_scope
 from fieldtally.operators.people import active_participants
 from fieldtally.operators.runs import entries_of_run, latest_run_id
-from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
+from fieldtally.operators.scope import Bounds, active_bounds
 from fieldtally.sources.pages import distinct_pages
-from fieldtally.sources.tables import read_table, spread
+from fieldtally.sources.tables import spread
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +36,7 @@ def bounds(spark: SparkSession, folder: str) -> Bounds:
 
 def in_scope(spark: SparkSession, folder: str) -> DataFrame:
     """The observations that earn points."""
-    return scored_rows(observations(spark, folder), bounds(spark, folder))
+    return rows_in_scope(Warehouse(spark, folder))
 
 
 def run_id(spark: SparkSession, folder: str) -> str | None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.operators import legacy, runs
 from fieldtally.plans import inputs
 from fieldtally.schemas import DAILY_SCORES, ROSTER, SCORE_ENTRIES, SCORE_RUNS, STUDENT_IDENTITIES
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.warehouse import read_table
 
 
 def run_headcount(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from fieldtally.operators.scoring import SCORING_COLUMNS
 from fieldtally.plans import inputs
 from fieldtally.schemas import ROSTER, STUDENT_IDENTITIES
 from fieldtally.sources.scratch import checkpoint
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.warehouse import read_table
 
 
 def active_participants(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,7 @@ from fieldtally.operators import scope, scoring
 from fieldtally.operators.runs import run_literal
 from fieldtally.plans import contest, inputs
 from fieldtally.schemas import CONFIG_FILTERS, OBSERVATION_SCORES
-from fieldtally.sources.tables import read_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Warehouse, read_table
 
 
 def active_config(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fieldtally.operators.standings import BY_DAY
 from fieldtally.operators.trips import join_trips
 from fieldtally.plans import contest, inputs
 from fieldtally.schemas import ACCOUNTS, DAILY_SCORES, TRIP_WINDOWS
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.warehouse import read_table
 
 
 def day_scoreboard(spark: SparkSession, folder: str, person_column: str = "roster_id") -> DataFrame:

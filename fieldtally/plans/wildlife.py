@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.operators import cooccurrence, places, taxa
 from fieldtally.plans import inputs
 from fieldtally.schemas import TRIP_WINDOWS
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.warehouse import read_table
 
 
 def taxon_checklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Input tables: a folder holding one Parquet file or folder, `<table>.parquet`, per table."""
+"""Delivered tables: one Parquet file or folder, `<table>.parquet`, per table."""
 
 from __future__ import annotations
 
@@ -9,19 +9,14 @@ from fieldtally.schemas import Table
 
 
 def table_path(folder: str, table: Table) -> str:
-    """Where an input table lies."""
+    """Where a delivered table lies."""
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
-
-
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+    """A delivered table as a stream of the files that land in it."""
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,4 +1,7 @@
-"""Where jobs publish their tables.
+"""A contest's data folder: the tables delivered to it, and the versions that jobs publish.
+
+A delivered table is the Parquet file or folder `<table>.parquet`, which is never changed.
+Published versions lie under `<table>/` and take its place for every reader.
 
 Plain Parquet has no transactions, so a job never writes over a table. It writes a new numbered
 folder, and readers take the newest folder that Spark has marked with `_SUCCESS`. They therefore
@@ -35,12 +38,12 @@ class _Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One table's versions. Before the first, it reads as its `seed` path or else as empty."""
+    """One table's versions. Before the first, it reads as its `origin` or else as empty."""
 
     spark: SparkSession
     layout: Table
     folder: str
-    seed: str | None = None
+    origin: StoredTable | str | None = None
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after a later publish."""
@@ -51,8 +54,7 @@ class StoredTable:
                 rows = self._load(version.path)
                 break
         else:
-            has_seed = self.seed and files.exists(self.spark, self.seed)
-            rows = self._load(self.seed) if has_seed else empty_table(self.spark, self.layout)
+            rows = self._read_origin()
         if newest and newest.kind == _PATCH:
             return replace_rows(rows, self._load(newest.path), self.layout.key)
         return rows
@@ -78,6 +80,12 @@ class StoredTable:
         lines.write.text(path)
         return path
 
+    def exists(self) -> bool:
+        """Whether the table was ever delivered or published."""
+        if isinstance(self.origin, StoredTable):
+            return self.origin.exists() or self.label() is not None
+        return self._is_delivered() or self.label() is not None
+
     def label(self) -> str | None:
         """The label that the current version was published with; None without a version."""
         return next((version.label for version in self._versions()), None)
@@ -88,6 +96,16 @@ class StoredTable:
         needed = versions[:1] + [version for version in versions if version.kind == _FULL][:1]
         return [version.path for version in versions if version not in needed]
 
+    def _is_delivered(self) -> bool:
+        return isinstance(self.origin, str) and files.exists(self.spark, self.origin)
+
+    def _read_origin(self) -> DataFrame:
+        if isinstance(self.origin, StoredTable):
+            return self.origin.read()
+        if self._is_delivered():
+            return self._load(self.origin)
+        return empty_table(self.spark, self.layout)
+
     def _versions(self) -> Iterator[_Version]:
         """Complete versions, newest first."""
         for name in reversed(self._version_names()):
@@ -116,29 +134,31 @@ class StoredTable:
         return self.spark.read.schema(self.layout.ddl).parquet(path)
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """A contest's tables: read-only `inputs`, and what jobs have published under `root`."""
+    """The tables of the folder `inputs`. Jobs publish there too, unless given another `root`."""
 
-    spark: SparkSession
-    inputs: str
-    root: str
+    def __init__(self, spark: SparkSession, inputs: str, root: str | None = None) -> None:
+        self.spark = spark
+        self.inputs = inputs
+        self.root = root or inputs
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> Warehouse:
-        """A new warehouse in the cluster's shared folder, for a run that keeps nothing."""
+        """A warehouse for a dry run: it publishes to a new folder in the cluster's shared one."""
         return cls(spark, inputs, new_folder(spark, "warehouse"))
 
     def table(self, layout: Table) -> StoredTable:
-        """A table to read or publish. It starts as the input table of its name, if there is one."""
-        folder = f"{self.root}/{layout.name}"
-        return StoredTable(self.spark, layout, folder, table_path(self.inputs, layout))
+        """A table to read or publish."""
+        table = table_path(self.inputs, layout)
+        for folder in dict.fromkeys([self.inputs, self.root]):
+            table = StoredTable(self.spark, layout, f"{folder}/{layout.name}", origin=table)
+        return table
 
     def read(self, layout: Table) -> DataFrame:
         """The current rows of a table that must exist, so a wrong path never reads as empty."""
         table = self.table(layout)
-        if not files.exists(self.spark, table.seed) and table.label() is None:
-            raise FileNotFoundError(f"no table {layout.name} in {self.inputs} or {self.root}")
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table {layout.name} in {self.inputs}")
         return table.read()
 
     def part(self, layout: Table, name: str) -> StoredTable:
@@ -159,3 +179,8 @@ class Warehouse:
         if not paths:
             return empty_table(self.spark, layout)
         return self.spark.read.schema(layout.ddl).parquet(*paths)
+
+
+def read_table(spark: SparkSession, folder: str, layout: Table) -> DataFrame:
+    """The current rows of a table in a data folder, under its declared schema."""
+    return Warehouse(spark, folder).read(layout)

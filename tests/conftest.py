@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fieldtally.session import build_session
+from tests.odd_data import OddData
 from tests.support import Contest, settings
 
 
@@ -36,6 +37,15 @@ def contest(spark, tmp_path) -> Contest:
     return Contest(spark, tmp_path)
 
 
+@pytest.fixture(scope="session")
+def odd_contest(spark, tmp_path_factory) -> Contest:
+    """A contest filled with odd rows. Tests must not add to it."""
+    odd = Contest(spark, tmp_path_factory.mktemp("odd"))
+    for table, rows in OddData(seed=1).tables():
+        odd.add(table, rows)
+    return odd
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Keep small inputs in many partitions and out of broadcasts, as large ones would be."""

@@ -31,6 +31,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def document(
+    obs_id: int, updated: str | None, login="ana", taxon=1, day: str | None = None, **fields
+) -> dict:
+    """An observation as the service delivers it."""
+    return {
+        "id": obs_id,
+        "updated_at": updated,
+        "user": {"login": login},
+        "taxon": {"id": taxon},
+        "observed_on_details": {"date": day},
+        **fields,
+    }
+
+
 def page(page_id: int, *elements, fetched="2025-12-01", project=None) -> dict:
     """A landed page whose results are the given elements."""
     return raw_page(page_id, json.dumps({"results": elements}), fetched, project)
@@ -66,8 +80,10 @@ class Contest:
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         folder = self.path(table)
         folder.mkdir(exist_ok=True)
-        file = folder / f"{len(list(folder.iterdir())):04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), file)
+        name = f"{len(list(folder.iterdir())):04d}.parquet"
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+        (folder / f".{name}").rename(folder / name)
         return self.spark.read.schema(table.ddl).parquet(str(folder))
 
     def run(self, plan: Plan, *arguments, **options) -> DataFrame:

@@ -1,15 +1,39 @@
-"""Every plan against the SQL that states its result, on the sample data."""
+"""Every plan against the SQL that states its result."""
 
 import pytest
 
 from fieldtally.plans import catalog
-from tests.support import assert_matches_sql, sql_of
+from fieldtally.schemas import INPUT_TABLES
+from tests.support import Contest, assert_matches_sql, sql_of
 
 PLANS = catalog()
 STATED = [name for name, plan in PLANS.items() if sql_of(plan)]
 
 
+@pytest.fixture(scope="module")
+def empty_contest(spark, tmp_path_factory) -> Contest:
+    empty = Contest(spark, tmp_path_factory.mktemp("empty"))
+    for table in INPUT_TABLES:
+        empty.add(table, [])
+    return empty
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, data_root, name):
+def test_on_the_sample_data(spark, data_root, name):
     folder = data_root / "sf0.01"
     assert_matches_sql(PLANS[name](spark, str(folder)), folder, sql_of(PLANS[name]))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_in_many_partitions(odd_contest, name):
+    assert_matches_sql(odd_contest.run(PLANS[name]), odd_contest.folder, sql_of(PLANS[name]))
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(empty_contest, name):
+    result = empty_contest.run(PLANS[name])
+    if name in STATED:
+        assert_matches_sql(result, empty_contest.folder, sql_of(PLANS[name]))
+    else:
+        assert result.collect() == []
