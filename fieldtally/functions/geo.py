@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldtally.functions.binding import let
+
 EARTH_RADIUS_METERS = 6_371_000
 
 # Packs a grid cell into one number, with room to spare so that rows never run into each other.
@@ -42,15 +44,13 @@ def point_or_location(coordinates: Column, location: Column) -> Position:
     The source is chosen once for both axes: a point with a null element is still the point.
     """
     is_point = F.array_size(coordinates) == 2
-    pieces = F.split(location, ",")
-    is_pair = F.array_size(pieces) == 2
 
     def axis(in_point: int, in_location: int) -> Column:
-        return finite(
-            F.when(is_point, F.get(coordinates, in_point)).when(
-                is_pair, leading_number(F.get(pieces, in_location))
-            )
-        )
+        def from_pieces(pieces: Column) -> Column:
+            return F.when(F.array_size(pieces) == 2, leading_number(F.get(pieces, in_location)))
+
+        from_location = let(F.split(location, ","), from_pieces)
+        return finite(F.when(is_point, F.get(coordinates, in_point)).otherwise(from_location))
 
     return Position(axis(1, 0), axis(0, 1))
 

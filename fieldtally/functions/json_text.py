@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldtally.functions.binding import let
 from fieldtally.schemas import ddl
 
 _STRICT = {
@@ -33,8 +34,7 @@ def parse_json(text: Column, data_type: str) -> Column:
         intact = result["complete"] & result["flaw"].isNull() & (F.array_size(values) == 1)
         return F.when(intact, F.get(values, 0))
 
-    # As a lambda's argument the text is parsed once, however often the result is inspected.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return let(parsed, only_value)
 
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:

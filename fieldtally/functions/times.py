@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldtally.functions.binding import let
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
@@ -25,14 +27,8 @@ def parse_instant(text: Column) -> Column:
     A bare cast is not enough: it reads such text in the session's zone, and it accepts
     fragments like `2025` or `T10:00`.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _INSTANT_PARTS, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
     spelled_out = F.when(text.rlike(_COMPLETE_INSTANT), text).when(
-        text.rlike(_INSTANT_PARTS), completed
+        text.rlike(_INSTANT_PARTS), let(text, _spell_out)
     )
     return spelled_out.try_cast("timestamp")
 
@@ -84,3 +80,13 @@ def instant_literal(moment: datetime | None) -> Column:
 def from_micros(micros: int | None) -> datetime | None:
     """The UTC datetime for a collected `unix_micros` value."""
     return None if micros is None else _EPOCH + micros * _MICROSECOND
+
+
+def _spell_out(text: Column) -> Column:
+    """ISO 8601 text with the time, seconds and offset that it leaves out."""
+
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, _INSTANT_PARTS, group)
+        return F.when(found == "", default).otherwise(found)
+
+    return F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))

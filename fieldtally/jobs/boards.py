@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.jobs.scoring import run_scores
 from fieldtally.operators import boards
 from fieldtally.schemas import DAILY_BOARD, OVERALL_BOARD, Table
-from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.warehouse import Warehouse
 
 
@@ -30,12 +29,11 @@ def refresh_boards(warehouse: Warehouse, run_id: str | None = None) -> None:
 
 
 def publish_unique(warehouse: Warehouse, layout: Table, rows: DataFrame) -> DataFrame:
-    """Publish rows only if no two share the table's key, nulls included."""
-    rows = checkpoint(rows)
-    repeated = rows.groupBy(*layout.key).count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise ValueError(f"{layout.name} would repeat a key: {repeated.asDict()}")
-    return warehouse.table(layout).publish(rows)
+    """Publish rows, unless two share the table's key: that fails the write before it shows."""
+    is_unique = F.count("*").over(Window.partitionBy(*layout.key)) == 1
+    check = F.assert_true("is_unique", f"{layout.name} would repeat a key")
+    checked = rows.withColumn("is_unique", is_unique).where(check.isNull())
+    return warehouse.table(layout).publish(checked)
 
 
 def top_observers(warehouse: Warehouse, count: int = 10) -> DataFrame:

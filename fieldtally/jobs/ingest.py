@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admit, measure
+from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted, measure
 from fieldtally.jobs.reports import Report
 from fieldtally.operators.normalize import WIDE_COLUMNS, wide_rows
 from fieldtally.operators.scope import UNBOUNDED, Bounds, updated_since
 from fieldtally.operators.sync import of_project
-from fieldtally.operators.upsert import last_per_key, upsert, upsert_actions
+from fieldtally.operators.upsert import last_per_key, upsert
 from fieldtally.schemas import ARRIVAL, OBSERVATION_PAGES, OBSERVATIONS
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
 
+# A load records what it did to each row. Only a reader that asks for this column sees it.
+LOAD_ACTION = {"action": "string"}
+
 
 class Mode(StrEnum):
     USER = "user"
@@ -74,12 +77,9 @@ class IngestRequest:
 
 @dataclass(frozen=True)
 class IngestReport(Report):
-    """`actions` lists each loaded id as inserted or updated; it is computed only if used."""
-
     mode: Mode
     table: str
     submitted: int
-    actions: DataFrame = field(repr=False)
 
 
 def last_arrivals(documents: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def ingest(
 ) -> IngestReport:
     """Upsert the requested documents into the target table and quarantine what cannot be read."""
     pages = spread(request.pages_in(warehouse.read(OBSERVATION_PAGES)))
-    documents = admit(warehouse, wide_rows(pages), request.wants_row(), request.name)
-    stored, changes = target.read(warehouse), last_arrivals(documents)
-    target.publish(warehouse, upsert(stored, changes, OBSERVATIONS.key))
-    actions = upsert_actions(stored, changes, "inat_obs_id")
-    return IngestReport(request.mode, target.table, measure(documents).documents, actions).logged()
+    with admitted(warehouse, wide_rows(pages), request.wants_row(), request.name) as documents:
+        stored, changes = target.read(warehouse), last_arrivals(documents)
+        merged = upsert(stored, changes, OBSERVATIONS.key, with_action=True)
+        target.publish(warehouse, merged, **LOAD_ACTION)
+        return IngestReport(request.mode, target.table, measure(documents).documents).logged()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +14,7 @@ from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import from_micros
 from fieldtally.schemas import OBSERVATIONS, QUARANTINE, Table
 from fieldtally.sources.pages import accepted, rejected
-from fieldtally.sources.scratch import stage
+from fieldtally.sources.scratch import staged
 from fieldtally.sources.warehouse import Warehouse
 
 
@@ -32,8 +34,14 @@ class Target:
         """The table under the library's column names. Before the first load it is empty."""
         return warehouse.table(self.layout).read().toDF(*OBSERVATIONS.columns)
 
-    def publish(self, warehouse: Warehouse, observations: DataFrame) -> None:
-        warehouse.table(self.layout).publish(observations.withColumnsRenamed(self._stored_names()))
+    def publish(self, warehouse: Warehouse, observations: DataFrame, **extra_columns: str) -> None:
+        """Replace the table."""
+        table = warehouse.table(self.layout.with_columns(**extra_columns))
+        table.publish(observations.withColumnsRenamed(self._stored_names()))
+
+    def patch(self, warehouse: Warehouse, observations: DataFrame) -> None:
+        """Insert or replace some whole rows of the table."""
+        warehouse.table(self.layout).patch(observations.withColumnsRenamed(self._stored_names()))
 
     def _stored_names(self) -> dict[str, str]:
         return {"inat_obs_id": self.key_column, "updated_at": self.updated_column}
@@ -51,14 +59,17 @@ class Submission:
     max_updated_at: datetime | None
 
 
-def admit(warehouse: Warehouse, rows: DataFrame, wanted: Column, load_name: str) -> DataFrame:
-    """Parse flattened rows once, quarantine the rejects and return the `wanted` documents.
+@contextmanager
+def admitted(
+    warehouse: Warehouse, rows: DataFrame, wanted: Column, load_name: str
+) -> Iterator[DataFrame]:
+    """Parse flattened rows once, quarantine the rejects, and lend a block the `wanted` documents.
 
     The rejects replace those of an earlier load of the same name, so a rerun repeats none.
     """
-    staged = stage(rows.where(F.col("rejection").isNotNull() | wanted))
-    warehouse.part(QUARANTINE, load_name).publish(rejected(staged))
-    return accepted(staged)
+    with staged(rows.where(F.col("rejection").isNotNull() | wanted)) as parsed:
+        warehouse.part(QUARANTINE, load_name).publish(rejected(parsed))
+        yield accepted(parsed)
 
 
 def submission_totals(documents: DataFrame) -> DataFrame:

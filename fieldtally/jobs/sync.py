@@ -6,17 +6,21 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from fieldtally.jobs.boards import refresh_boards
-from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admit, measure
+from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted, measure
 from fieldtally.jobs.reports import Report
 from fieldtally.jobs.scoring import compute_scores
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.normalize import narrow_rows
 from fieldtally.operators.scope import UNBOUNDED, Bounds
 from fieldtally.operators.sync import OVERLAP, is_polled, newest_versions, of_project, read_cursor
-from fieldtally.operators.upsert import upsert
+from fieldtally.operators.upsert import changed_rows, upsert
 from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
 
+# A sync that changes at most this share of the table patches it instead of rewriting it.
+MAX_PATCH_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class SyncReport(Report):
@@ -50,11 +54,14 @@ def incremental_sync(
         raise ValueError("a sync needs a project slug")
     stored = target.read(warehouse)
     cursor = read_cursor(stored, overlap)
-    pages = spread(of_project(warehouse.read(OBSERVATION_PAGES), project_slug))
-    polled = admit(warehouse, narrow_rows(pages), is_polled(cursor, trip), f"sync-{project_slug}")
-    submitted = measure(polled)
-    if submitted.documents:
-        target.publish(warehouse, upsert(stored, newest_versions(polled), OBSERVATIONS.key))
+    rows = narrow_rows(spread(of_project(warehouse.read(OBSERVATION_PAGES), project_slug)))
+    with admitted(warehouse, rows, is_polled(cursor, trip), f"sync-{project_slug}") as polled:
+        submitted, changes = measure(polled), newest_versions(polled)
+        if submitted.documents > MAX_PATCH_SHARE * stored.count():
+            target.publish(warehouse, upsert(stored, changes, OBSERVATIONS.key))
+        elif submitted.documents:
+            ids = broadcast_if_small(changes.select(*OBSERVATIONS.key))
+            target.patch(warehouse, changed_rows(stored, changes, ids))
     newest = submitted.max_updated_at or cursor
     return SyncReport(project_slug, cursor, submitted.documents, submitted.pages, newest).logged()
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.points import is_research
 from fieldtally.schemas import RANK_COLUMNS
-from fieldtally.sources.scratch import new_folder
+from fieldtally.sources.scratch import temporary_path
 
 # The prior variance of a weight, on the scale of log odds.
 _WEIGHT_VARIANCE = 0.2
@@ -66,13 +66,13 @@ def fit(examples: DataFrame) -> GradeModel:
     )
     features = hasher.transform(examples.select("label", _traits().alias("traits")))
     # A freshly fitted model refers to the session, which cannot always be sent to executors.
-    folder = new_folder(examples.sparkSession, "grade-model")
-    learner.fit(features).save(folder)
-    return GradeModel(base_rate, hasher, LogisticRegressionModel.load(folder))
+    with temporary_path(examples.sparkSession, "grade-model") as path:
+        learner.fit(features).save(path)
+        return GradeModel(base_rate, hasher, LogisticRegressionModel.load(path))
 
 
 def _traits() -> Column:
-    """Tokens such as `photos=2`. Grades, votes and identifications come later and are left out."""
+    """A token per trait and value. Grades, votes and identifications come later, so have none."""
     values = {
         **{name: F.col(name) for name in ("user_login", "taxon_id", "taxon_rank", *RANK_COLUMNS)},
         "species_or_finer": F.col("taxon_rank_level") <= 10,
@@ -86,6 +86,4 @@ def _traits() -> Column:
         "located": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
         "dated": F.col("observed_at").isNotNull() | F.col("observed_on").isNotNull(),
     }
-    return F.array(
-        [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
-    )
+    return F.array([F.xxhash64(F.lit(name), value) for name, value in values.items()])

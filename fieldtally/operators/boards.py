@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from fieldtally.functions.ordering import highest_first, sighting_order
 from fieldtally.functions.points import Weights
 from fieldtally.functions.times import utc_day
-from fieldtally.operators.joins import union_all
+from fieldtally.operators.joins import look_up, union_all
 from fieldtally.operators.people import competing, is_adult
-from fieldtally.operators.ranking import dense_rank
+from fieldtally.operators.ranking import dense_rank, rank_by_score
 from fieldtally.operators.scope import attributed
 from fieldtally.operators.scoring import observer_points, tallied_points, tally_observers
 from fieldtally.schemas import POINT_TOTAL
+from fieldtally.sources.scratch import checkpoint
 
 
 def overall_board(rows: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def points_board(scored: DataFrame, count: int = 10) -> DataFrame:
 
 def ranked_points(scored: DataFrame, within: Sequence[str]) -> DataFrame:
     """Points and `rank` of every login in many contests at once, each with its own bonuses."""
-    return dense_rank(observer_points(scored, within), highest_first("total_points"), within)
+    return rank_by_score(checkpoint(observer_points(scored, within)), "total_points", within)
 
 
 def student_points_board(scored: DataFrame, roster: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def student_points_board(scored: DataFrame, roster: DataFrame) -> DataFrame:
         .select(F.col("id").alias("roster_id"), "display_name", "inat_login")
     )
     totals = (
-        students.join(observer_points(scored), F.col("inat_login") == F.col("user_login"), "left")
+        look_up(students, "inat_login", observer_points(scored), "user_login")
         .select("roster_id", "display_name", "obs_count", "total_points")
         .fillna(0, ["obs_count", "total_points"])
     )
@@ -82,8 +83,9 @@ def compare_rules(scored: DataFrame, rules: Mapping[str, Weights], baseline: str
         F.struct(F.lit(name).alias("rule_name"), tallied_points(weights).alias("total_points"))
         for name, weights in rules.items()
     ]
-    totals = tally_observers(scored).select("user_login", F.inline(F.array(under_each_rule)))
-    ranked = dense_rank(totals, highest_first("total_points"), ["rule_name"])
+    tallies = checkpoint(tally_observers(scored))
+    totals = tallies.select("user_login", F.inline(F.array(under_each_rule)))
+    ranked = rank_by_score(totals, "total_points", ["rule_name"])
     baseline_rank = F.max(F.when(F.col("rule_name") == baseline, F.col("rank")))
     rank_gain = baseline_rank.over(Window.partitionBy("user_login")) - F.col("rank")
     return ranked.select(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import utc_day
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.joins import broadcast_if_small, fan_out
 from fieldtally.sources.scratch import checkpoint
 
-# At most this many of the longest lists are counted by lookup instead of by forming their pairs.
+# At most this many of the longest lists are counted by bitmap instead of by forming their pairs.
 _MAX_LONG_LISTS = 1_024
+_WORD_BITS = 64
 
 
 def frequent_pairs(observations: DataFrame, min_lists: int = 2, one_in: int = 2_000) -> DataFrame:
@@ -39,36 +41,51 @@ def frequent_pairs(observations: DataFrame, min_lists: int = 2, one_in: int = 2_
         .where(F.array_size("taxa") > 1)
         .select(F.monotonically_increasing_id().alias("list_id"), "taxa")
     )
-    longest = lists.orderBy(F.array_size("taxa").desc(), "list_id").limit(
-        min(threshold - 1, _MAX_LONG_LISTS)
-    )
-    others = lists.join(F.broadcast(longest.select("list_id")), "list_id", "left_anti")
-    memberships = (
-        longest.select("list_id", F.explode("taxa").alias("taxon_id"))
-        .groupBy("taxon_id")
-        .agg(F.collect_list("list_id").alias("long_lists"))
-    )
-    details = taxa.join(memberships, "taxon_id", "left").select(
-        "taxon_id", "count", F.coalesce("long_lists", F.array())
-    )
-    shared = F.col("on_others") + F.array_size(F.array_intersect("long_a", "long_b"))
-    lift = F.col("shared_lists") / F.col("lists_a") * list_count / F.col("lists_b")
+    longest_first = lists.orderBy(F.array_size("taxa").desc(), "list_id").select("list_id")
+    long_ids = [row.list_id for row in longest_first.take(min(threshold - 1, _MAX_LONG_LISTS))]
+    is_long = F.col("list_id").isin(long_ids)
+    details = taxa.join(_long_list_bitmaps(lists.where(is_long), long_ids), "taxon_id", "left")
+    shared = F.col("on_others") + _common_bits(F.col("bits_a"), F.col("bits_b"))
+    lift = F.col("shared_lists") * float(list_count) / (F.col("lists_a") * 1.0 * F.col("lists_b"))
     return (
-        _count_pairs(others)
-        .join(details.toDF("taxon_a", "lists_a", "long_a"), "taxon_a")
-        .join(details.toDF("taxon_b", "lists_b", "long_b"), "taxon_b")
+        _count_pairs(lists.where(~is_long))
+        .where(F.col("on_others") + len(long_ids) >= threshold)
+        .join(details.toDF("taxon_a", "lists_a", "bits_a"), "taxon_a")
+        .join(details.toDF("taxon_b", "lists_b", "bits_b"), "taxon_b")
         .withColumn("shared_lists", shared)
         .where(F.col("shared_lists") >= threshold)
         .select("taxon_a", "taxon_b", "shared_lists", "lists_a", "lists_b", lift.alias("lift"))
     )
 
 
+def _long_list_bitmaps(long_lists: DataFrame, long_ids: list[int]) -> DataFrame:
+    """Per taxon, an array of words with one bit set for each long list that holds it."""
+    slot = F.array_position(F.lit(long_ids).cast("array<bigint>"), F.col("list_id")) - 1
+    bit = F.expr(f"shiftleft(1L, int(slot % {_WORD_BITS}))")
+    words = [
+        F.bit_or(F.when(F.floor(F.col("slot") / _WORD_BITS) == word, bit).otherwise(0))
+        for word in range(len(long_ids) // _WORD_BITS + 1)
+    ]
+    return (
+        long_lists.withColumn("slot", slot)
+        .select("slot", F.explode("taxa").alias("taxon_id"))
+        .groupBy("taxon_id")
+        .agg(F.array(words).alias("bits"))
+    )
+
+
+def _common_bits(a: Column, b: Column) -> Column:
+    counts = F.zip_with(a, b, lambda one, other: F.bit_count(one.bitwiseAND(other)))
+    return or_zero(F.aggregate(counts, F.lit(0), lambda total, count: total + count))
+
+
 def _count_pairs(lists: DataFrame) -> DataFrame:
     """Pairs are summed in the task that forms them; only their counts are shuffled."""
     later_taxa = F.slice("taxa", F.col("pos") + 2, F.array_size("taxa"))
     return (
         lists.groupBy("taxa")
         .count()
+        .transform(fan_out, "taxa")
         .select("count", "taxa", F.posexplode("taxa").alias("pos", "taxon_a"))
         .select("count", "taxon_a", F.explode(later_taxa).alias("taxon_b"))
         .groupBy("taxon_a", "taxon_b")

@@ -17,17 +17,30 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_VALUE = 8
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure flat rows and mark them for broadcast if they fit; otherwise the join shuffles.
-
-    Adaptive execution would also broadcast them, but only after shuffling the other side, which
-    is the cost to avoid when that side is a whole stored table. `rows` are computed twice.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure flat rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     [(total,)] = rows.agg(F.sum(row_bytes)).collect()
-    return F.broadcast(rows) if (total or 0) <= max_bytes else rows
+    return (total or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they are measured to fit; otherwise their joins shuffle.
+
+    Adaptive execution would also broadcast them, but only after shuffling the other side, which
+    is the cost to avoid when that side is a whole stored table. `rows` are computed twice.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle into the full number of partitions, ahead of work that is large for its input.
+
+    Adaptive execution sizes tasks by bytes, and would leave such work to very few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def join_with_nulls(
@@ -39,6 +52,16 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """Left-join rows, in which one key may dominate, to a table aggregated by that key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
+    join would reuse the aggregate's partitioning; the null-safe one hashes differently and cannot.
+    """
+    keyed = table.where(F.col(table_key).isNotNull()).withColumnRenamed(table_key, key)
+    return join_with_nulls(rows, keyed, [key], "left")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

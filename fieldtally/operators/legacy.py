@@ -9,7 +9,7 @@ from fieldtally.functions.json_text import text_fields
 from fieldtally.functions.ordering import sighting_order
 from fieldtally.functions.points import STANDARD_WEIGHTS, is_research, or_zero
 from fieldtally.functions.times import utc_day
-from fieldtally.operators.joins import with_group_stats
+from fieldtally.operators.joins import look_up, with_group_stats
 from fieldtally.operators.people import active_identities, competing
 from fieldtally.operators.runs import run_literal
 from fieldtally.operators.scope import attributed
@@ -142,12 +142,12 @@ def reconcile_points(
     )
     daily = daily_scores.groupBy("roster_id").agg(F.sum("points").alias("daily_points"))
     observed = observer_points(scored).select(
-        F.col("user_login").alias("inat_login"), F.col("total_points").alias("observation_points")
+        "user_login", F.col("total_points").alias("observation_points")
     )
     schemes = ("legacy_points", "daily_points", "observation_points")
     return (
         roster.select(F.col("id").alias("roster_id"), "inat_login")
-        .join(observed, "inat_login", "left")
+        .transform(look_up, "inat_login", observed, "user_login")
         .join(legacy, "roster_id", "left")
         .join(daily, "roster_id", "left")
         .select("roster_id", *(or_zero(name).cast(POINT_TOTAL).alias(name) for name in schemes))
@@ -174,7 +174,7 @@ def derive_entries(observations: DataFrame, roster: DataFrame, run_id: str | Non
     return (
         competing(roster)
         .where(run_literal(run_id).isNotNull())
-        .join(_login_breakdowns(observations), F.col("inat_login") == F.col("user_login"), "left")
+        .transform(look_up, "inat_login", _login_breakdowns(observations), "user_login")
         .select("id", "base_points", *breakdown)
         .select(
             run_literal(run_id).alias("score_run_id"),

@@ -15,7 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fieldtally.functions.ordering import highest_first
 from fieldtally.functions.points import or_zero
+from fieldtally.operators.joins import fits_broadcast, join_with_nulls
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -28,6 +30,22 @@ def dense_rank(
     return stitched.select(*rows.columns, F.col("_global").alias(name))
 
 
+def rank_by_score(
+    rows: DataFrame, score: str, group: Sequence[str], name: str = "rank"
+) -> DataFrame:
+    """`dense_rank` by one score, highest first. `rows` are read twice, so checkpoint costly ones.
+
+    Scores tie so often that the distinct ones nearly always fit a broadcast. Then only they are
+    ranked, and the rows are not shuffled at all.
+    """
+    scores = checkpoint(rows.select(*group, score).distinct())
+    if not fits_broadcast(scores):
+        return dense_rank(rows, highest_first(score), group, name)
+    rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(*highest_first(score)))
+    ranks = scores.withColumn(name, rank.cast("bigint"))
+    return join_with_nulls(rows, F.broadcast(ranks), scores.columns)
+
+
 def running_total(
     rows: DataFrame, amount: Column, order: Sequence[Column], group: Sequence[str], name: str
 ) -> DataFrame:

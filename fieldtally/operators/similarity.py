@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.operators.joins import fan_out
 from fieldtally.operators.taxa import observer_taxa
 from fieldtally.sources.scratch import checkpoint
 
@@ -41,6 +42,7 @@ def similar_observers(
     similar = (
         _candidates(lists, min_similarity)
         .union(repeated.select("list_id", "list_id"))
+        .transform(fan_out, "list_a", "list_b")
         .join(lists.toDF("list_a", "taxa_a"), "list_a")
         .join(lists.toDF("list_b", "taxa_b"), "list_b")
         .withColumn("shared_taxa", shared)
@@ -70,10 +72,11 @@ def _candidates(lists: DataFrame, min_similarity: float) -> DataFrame:
         seed = F.col("band") * _HASHES_PER_BAND + number
         return F.array_min(F.transform("taxa", lambda taxon: F.xxhash64(seed, taxon)))
 
-    buckets = lists.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-        F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND))), "list_id", F.array_size("taxa")
+    buckets = checkpoint(
+        fan_out(lists, "list_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select(F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND))), "list_id", F.array_size("taxa"))
     )
-    buckets = checkpoint(buckets)
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
         buckets.toDF("bucket", "list_a", "size_a")

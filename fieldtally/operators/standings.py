@@ -11,8 +11,10 @@ from fieldtally.functions.ordering import highest_first, nulls_last
 from fieldtally.functions.points import or_zero, whole_points
 from fieldtally.functions.text import format_note
 from fieldtally.functions.times import days_between
-from fieldtally.operators.ranking import dense_rank
+from fieldtally.operators.joins import fan_out
+from fieldtally.operators.ranking import dense_rank, rank_by_score
 from fieldtally.operators.trips import within_trip
+from fieldtally.sources.scratch import checkpoint
 
 # A daily score may name its person in any of these columns.
 PERSON_COLUMNS = ("roster_id", "student_id", "person_id")
@@ -154,7 +156,7 @@ def gap_filled_totals(daily_scores: DataFrame) -> DataFrame:
 
 def rank_days(totals: DataFrame) -> DataFrame:
     """Add `daily_rank` to day totals. Equal scores share a rank."""
-    return dense_rank(totals, highest_first("score"), ["day"], "daily_rank")
+    return rank_by_score(checkpoint(totals), "score", ["day"], "daily_rank")
 
 
 def gap_filled_board(daily_scores: DataFrame) -> DataFrame:
@@ -176,17 +178,18 @@ def cumulative_standings(daily_scores: DataFrame) -> DataFrame:
         .join(F.broadcast(calendar), "score_date")
     )
     by_day = Window.partitionBy("roster_id").orderBy("day_no")
-    spans = earned.withColumns(
-        {
-            "running_points": F.sum("points").over(by_day),
-            "until": F.coalesce(F.lead("day_no").over(by_day), "day_count") - 1,
-        }
+    spans = earned.select(
+        "roster_id",
+        F.sum("points").over(by_day).alias("running_points"),
+        F.col("day_no").alias("since"),
+        (F.coalesce(F.lead("day_no").over(by_day), "day_count") - 1).alias("until"),
     )
-    carried = spans.select(
-        "roster_id", "running_points", F.explode(F.sequence("day_no", "until")).alias("day_no")
+    # The spans are shuffled by person here, so the far more numerous days never are.
+    carried = fan_out(checkpoint(spans), "roster_id").select(
+        "roster_id", "running_points", F.explode(F.sequence("since", "until")).alias("day_no")
     )
     return (
-        dense_rank(carried, highest_first("running_points"), ["day_no"])
+        rank_by_score(carried, "running_points", ["day_no"])
         .withColumn("rank_gain", F.lag("rank").over(by_day) - F.col("rank"))
         .join(F.broadcast(calendar), "day_no")
         .select("score_date", "roster_id", "running_points", "rank", "rank_gain")

@@ -10,7 +10,7 @@ from fieldtally.functions.points import is_research
 from fieldtally.functions.text import fold
 from fieldtally.functions.times import utc_day
 from fieldtally.operators.graph import transitive_closure
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
+from fieldtally.operators.joins import fan_out, look_up
 from fieldtally.operators.trips import join_trips, trip_days
 from fieldtally.schemas import RANK_COLUMNS
 
@@ -43,24 +43,50 @@ def checklist(observations: DataFrame) -> DataFrame:
 def taxonomy_rollup(observations: DataFrame) -> DataFrame:
     """Counts at each `depth` of the taxonomy, from the grand total (0) down to genus (6).
 
-    The two distinct counts are rolled up apart, each from its own distinct rows. In one rollup,
-    Spark would copy every observation 21 times.
+    A rollup with two distinct counts would copy every observation 21 times. Here each distinct
+    value is instead credited to one row of each group, so that plain sums roll up.
     """
+    depth = len(RANK_COLUMNS) - F.bit_count(F.grouping_id())
+    credits = _first_appearances(observations, "taxon_id").union(
+        _first_appearances(observations, "user_login")
+    )
 
-    def per_depth(counted: str, *measures: Column) -> DataFrame:
-        depth = len(RANK_COLUMNS) - F.bit_count(F.grouping_id())
-        reduced = observations.groupBy(*RANK_COLUMNS, counted).count()
-        return reduced.rollup(*RANK_COLUMNS).agg(depth.alias("depth"), *measures)
-
-    taxa = per_depth(
-        "taxon_id",
-        F.sum("count").alias("obs_count"),
-        F.count_distinct("taxon_id").alias("distinct_taxa"),
+    def distinct(counted: str) -> Column:
+        of_column = F.col("counted") == counted
+        per_depth = [
+            F.sum(F.when(of_column & (F.col("new_from") <= level), F.col("values")).otherwise(0))
+            for level in range(len(RANK_COLUMNS) + 1)
+        ]
+        return F.array(per_depth)[depth]
+
+    totals = {
+        "obs_count": F.sum(F.when(F.col("counted") == "taxon_id", F.col("rows"))),
+        "distinct_taxa": distinct("taxon_id"),
+        "observers": distinct("user_login"),
+    }
+    return (
+        credits.rollup(*RANK_COLUMNS)
+        .agg(depth.alias("depth"), *(total.alias(name) for name, total in totals.items()))
+        .select("depth", *RANK_COLUMNS, *totals)
     )
-    observers = per_depth("user_login", F.count_distinct("user_login").alias("observers"))
-    group = ("depth", *RANK_COLUMNS)
-    return join_with_nulls(taxa, observers, group).select(
-        *group, "obs_count", "distinct_taxa", "observers"
+
+
+def _first_appearances(observations: DataFrame, counted: str) -> DataFrame:
+    """Per path, how many `values` of a column are new to its groups from depth `new_from` down.
+
+    With a value's paths sorted, a path opens a new group from the depth at which it leaves the
+    path before it. A value has at most one row per path, so the taxonomy bounds its window.
+    """
+    by_path = Window.partitionBy(counted).orderBy(*RANK_COLUMNS)
+    new_from = F.when(F.row_number().over(by_path) == 1, 0)
+    for depth, name in enumerate(RANK_COLUMNS, 1):
+        new_from = new_from.when(~F.lag(name).over(by_path).eqNullSafe(F.col(name)), depth)
+    return (
+        observations.groupBy(*RANK_COLUMNS, counted)
+        .count()
+        .withColumns({"new_from": new_from, "counted": F.lit(counted)})
+        .groupBy(*RANK_COLUMNS, "new_from", "counted")
+        .agg(F.sum("count").alias("rows"), F.count(counted).alias("values"))
     )
 
 
@@ -104,18 +130,22 @@ def parent_links(documents: DataFrame) -> DataFrame:
 
 def leaf_taxa_board(observations: DataFrame, links: DataFrame) -> DataFrame:
     """Each login's distinct taxa, and how many of them lie above none of its other taxa."""
-    recorded = observer_taxa(observations)
     # Only an ancestor that somebody recorded can be counted in the first place.
     recorded_taxa = observations.select(F.col("taxon_id").alias("source")).distinct()
-    ancestry = transitive_closure(links).join(recorded_taxa, "source", "left_semi")
-    implied = recorded.join(
-        broadcast_if_small(ancestry), F.col("taxon_id") == F.col("target")
-    ).select("user_login", F.col("source").alias("taxon_id"), F.lit(False).alias("is_recorded"))
+    ancestry = (
+        transitive_closure(links)
+        .join(recorded_taxa, "source", "left_semi")
+        .groupBy("target")
+        .agg(F.collect_list("source").alias("above"))
+    )
+    own_and_above = F.array_prepend(F.coalesce("above", F.array()), F.col("taxon_id"))
+    # Shuffling by login first, at most one row per taxon, keeps the exploded rows in their task.
     return (
-        recorded.withColumn("is_recorded", F.lit(True))
-        .union(implied)
+        look_up(observer_taxa(observations), "taxon_id", ancestry, "target")
+        .transform(fan_out, "user_login")
+        .select("user_login", F.posexplode(own_and_above).alias("pos", "taxon_id"))
         .groupBy("user_login", "taxon_id")
-        .agg(F.max("is_recorded").alias("counts"), F.min("is_recorded").alias("is_leaf"))
+        .agg((F.min("pos") == 0).alias("counts"), (F.max("pos") == 0).alias("is_leaf"))
         .groupBy("user_login")
         .agg(F.count_if("counts").alias("distinct_taxa"), F.count_if("is_leaf").alias("leaf_taxa"))
     )

@@ -24,18 +24,28 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], with_action: bool = False
+) -> DataFrame:
     """Insert new keys, and overwrite the columns that `changes` has for known ones.
 
     `changes` holds one row per key. Its nulls overwrite too. Columns that it lacks keep their
-    stored value and are null for new keys.
+    stored value and are null for new keys. `with_action` adds the column `action`, which says
+    whether a row was `inserted`, `updated` or `kept`.
     """
     keys = broadcast_if_small(changes.select(*key))
+    changed = changed_rows(stored, changes, keys)
+    if with_action:
+        stored = stored.withColumn("action", F.lit("kept"))
+    return replace_groups(stored, keys, changed)
+
+
+def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the whole rows that an upsert writes, with their `action`. `keys` are those changed."""
     unmapped = [name for name in stored.columns if name not in changes.columns]
-    if unmapped:
-        carried = join_with_nulls(stored.select(*key, *unmapped), keys, key, "left_semi")
-        changes = join_with_nulls(changes, carried, key, "left")
-    return replace_groups(stored, keys, changes)
+    known = stored.select(*keys.columns, *unmapped, F.lit("updated").alias("action"))
+    carried = join_with_nulls(known, keys, keys.columns, "left_semi")
+    return join_with_nulls(changes, carried, keys.columns, "left").fillna("inserted", ["action"])
 
 
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,10 +57,3 @@ def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> Dat
     """Swap the stored rows that match a row of `groups` for `rows`; a group may end up empty."""
     kept = join_with_nulls(stored, groups, groups.columns, "left_anti")
     return kept.unionByName(rows.select(*stored.columns))
-
-
-def upsert_actions(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Each changed key with the `action` an upsert takes for it: `inserted` or `updated`."""
-    changed = changes.select(key)
-    known = stored.select(key, F.lit("updated").alias("action")).join(changed, key, "left_semi")
-    return changed.join(known, key, "left").fillna("inserted", ["action"])

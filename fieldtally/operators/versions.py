@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import parse_instant
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.ranking import chain
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import ARRIVAL, document_fields
 from fieldtally.sources.pages import scan_documents
+from fieldtally.sources.scratch import checkpoint
 
 VERSION_KEY = ("inat_obs_id", "updated_at")
 
@@ -85,9 +87,16 @@ def grade_transitions(observations: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _chained_versions(observations: DataFrame, pages: DataFrame) -> DataFrame:
-    delivered = delivered_versions(pages).select(*VERSION_KEY, *_TRACKED, *ARRIVAL)
+    """Dated versions with `version_no` and `next`. Ids that no page mentions skip the shuffles."""
+    dated = F.col("updated_at").isNotNull()
+    stored = observations.select(*VERSION_KEY, *_TRACKED).where(dated)
+    delivered = checkpoint(delivered_versions(pages).select(*stored.columns, *ARRIVAL)).where(dated)
+    ids = broadcast_if_small(delivered.select("inat_obs_id").distinct())
     # A stored row has no arrival, so any document with the same time supersedes it.
-    stored = observations.select(*VERSION_KEY, *_TRACKED)
-    candidates = delivered.unionByName(stored, allowMissingColumns=True)
-    versions = last_per_key(candidates.dropna(subset=["updated_at"]), VERSION_KEY, ARRIVAL)
-    return chain(versions.drop(*ARRIVAL), ["updated_at", *_TRACKED], ["inat_obs_id"], "version_no")
+    candidates = delivered.unionByName(
+        stored.join(ids, "inat_obs_id", "left_semi"), allowMissingColumns=True
+    )
+    versions = last_per_key(candidates, VERSION_KEY, ARRIVAL).drop(*ARRIVAL)
+    chained = chain(versions, ["updated_at", *_TRACKED], ["inat_obs_id"], "version_no")
+    untouched = stored.join(ids, "inat_obs_id", "left_anti").withColumn("version_no", F.lit(1))
+    return chained.unionByName(untouched, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.times import instant_literal
 from fieldtally.jobs import sync as sync_jobs
-from fieldtally.jobs.ingest import IngestRequest, ingest, last_arrivals
+from fieldtally.jobs.ingest import LOAD_ACTION, IngestRequest, ingest, last_arrivals
 from fieldtally.jobs.loading import submission_totals
 from fieldtally.jobs.scoring import run_scores
 from fieldtally.operators import sync
@@ -19,7 +19,7 @@ from fieldtally.operators.upsert import upsert
 from fieldtally.plans import contest, inputs
 from fieldtally.schemas import OBSERVATIONS, OVERALL_BOARD
 from fieldtally.sources.pages import accepted
-from fieldtally.sources.scratch import stage
+from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.warehouse import Warehouse
 
 _PAYLOADS = ("ofvs", "raw_json")
@@ -57,7 +57,7 @@ def ingest_user(
 
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The observations with every landed document upserted, whatever its scope."""
-    changes = stage(last_arrivals(accepted(wide_rows(inputs.landed_pages(spark, folder)))))
+    changes = checkpoint(last_arrivals(accepted(wide_rows(inputs.landed_pages(spark, folder)))))
     return upsert(inputs.observations(spark, folder), changes, OBSERVATIONS.key)
 
 
@@ -143,9 +143,8 @@ def score_changes_after_sync(
 
 def _ingested(spark: SparkSession, folder: str, request: IngestRequest) -> DataFrame:
     warehouse = Warehouse.scratch(spark, folder)
-    actions = ingest(warehouse, request).actions
-    merged = warehouse.read(OBSERVATIONS).drop(*_PAYLOADS)
-    return merged.join(actions, "inat_obs_id", "left").fillna("kept", ["action"])
+    ingest(warehouse, request)
+    return warehouse.read(OBSERVATIONS.with_columns(**LOAD_ACTION)).drop(*_PAYLOADS)
 
 
 def _submitted(spark: SparkSession, folder: str, request: IngestRequest) -> DataFrame:

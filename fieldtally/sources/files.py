@@ -1,7 +1,11 @@
-"""Listing folders on any file system that Spark can reach. Nothing here changes a file."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +26,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def unused_path(parent: str, purpose: str) -> str:
+    """A path inside `parent` that nothing else has or will pick."""
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def own_subfolder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder inside `parent` for the length of a block, then remove that folder only."""
+    folder = unused_path(parent, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)

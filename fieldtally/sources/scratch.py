@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.sources.files import own_subfolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,20 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows whose readers each need a few columns."""
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder to write to. What is written there ends with the block."""
+    with own_subfolder(spark, shared_folder(spark), purpose) as folder:
+        yield f"{folder}/data"
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy for the length of a block, for wide rows whose readers need few columns."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with temporary_path(spark, "stage") as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

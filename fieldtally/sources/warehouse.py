@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.operators.upsert import replace_rows
 from fieldtally.schemas import Table
 from fieldtally.sources import files
-from fieldtally.sources.scratch import checkpoint, new_folder
+from fieldtally.sources.scratch import checkpoint, shared_folder
 from fieldtally.sources.tables import empty_table, table_path
 
 # A patch that outgrows this is folded into its table, so that reading stays cheap.
@@ -145,7 +145,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> Warehouse:
         """A warehouse for a dry run: it publishes to a new folder in the cluster's shared one."""
-        return cls(spark, inputs, new_folder(spark, "warehouse"))
+        return cls(spark, inputs, files.unused_path(shared_folder(spark), "warehouse"))
 
     def table(self, layout: Table) -> StoredTable:
         """A table to read or publish."""

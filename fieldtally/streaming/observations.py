@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtally.jobs.loading import admit
+from fieldtally.jobs.loading import admitted
 from fieldtally.jobs.upkeep import active_observations
 from fieldtally.operators.boards import daily_board, overall_board
 from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
@@ -28,6 +28,7 @@ from fieldtally.schemas import (
     POINTS,
     Table,
 )
+from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
@@ -60,20 +61,24 @@ class _Loader:
 
     def upsert(self, warehouse: Warehouse, pages: DataFrame, label: str) -> DataFrame:
         """Apply one batch of pages to the stored observations and return the ids it delivered."""
-        documents = admit(warehouse, self.flatten(spread(pages)), F.lit(True), label)
-        candidates = documents.select(*self.columns, F.struct(*ARRIVAL).alias("arrival"))
-        ids = broadcast_if_small(candidates.select("inat_obs_id").distinct())
         table = warehouse.table(STREAMED_OBSERVATIONS)
+        with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
+            ids = broadcast_if_small(checkpoint(documents.select("inat_obs_id").distinct()))
+            rivals = table.read().join(ids, "inat_obs_id", "left_semi")
+            table.patch(self._winners(documents, rivals), label)
+        return ids
+
+    def _winners(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
+        """Whole rows for the ids whose best document is no worse than their stored row."""
+        candidates = documents.select(*self.columns, F.struct(*ARRIVAL).alias("arrival"))
         unmapped = [name for name in OBSERVATIONS.columns if name not in self.columns]
         version = F.struct(*self.precedence)
-        stored = table.read().select("inat_obs_id", *unmapped, version.alias("stored_version"))
-        winners = (
+        stored = rivals.select("inat_obs_id", *unmapped, version.alias("stored_version"))
+        return (
             last_per_key(candidates, OBSERVATIONS.key, self.precedence)
-            .join(stored.join(ids, "inat_obs_id", "left_semi"), "inat_obs_id", "left")
+            .join(stored, "inat_obs_id", "left")
             .where(F.col("stored_version").isNull() | (version >= F.col("stored_version")))
         )
-        table.patch(winners, label)
-        return ids
 
 
 _WIDE = _Loader(wide_rows, WIDE_COLUMNS, ["arrival"])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from fieldtally.operators import joins
 from fieldtally.session import build_session
 from tests.odd_data import OddData
 from tests.support import Contest, settings
@@ -47,8 +48,9 @@ def odd_contest(spark, tmp_path_factory) -> Contest:
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Keep small inputs in many partitions and out of broadcasts, as large ones would be."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

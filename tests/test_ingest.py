@@ -2,11 +2,12 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from fieldtally.jobs import sync as sync_jobs
-from fieldtally.jobs.ingest import IngestRequest, Mode, ingest
+from fieldtally.jobs.ingest import LOAD_ACTION, IngestRequest, Mode, ingest
 from fieldtally.jobs.loading import Target
 from fieldtally.jobs.sync import incremental_sync, sync_score_refresh
 from fieldtally.operators.scope import Bounds
@@ -70,7 +71,8 @@ def test_the_last_arrival_overwrites_every_mapped_column(contest):
         (2, "last", None, NOON),
         (3, "new", None, None),
     ]
-    assert rows(report.actions) == [(2, "updated"), (3, "inserted")]
+    actions = contest.warehouse.read(OBSERVATIONS.with_columns(**LOAD_ACTION))
+    assert rows(actions, "inat_obs_id", "action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
     assert json.loads(report.to_json()) == {
         "mode": "project",
         "table": "observations",
@@ -149,6 +151,19 @@ def test_a_sync_takes_the_newest_versions_from_the_cursor_on(contest):
     assert rows(contest.warehouse.read(OBSERVATIONS)) == rows(synced)
 
 
+def test_a_small_sync_writes_only_the_changed_rows(spark, contest):
+    contest.add(OBSERVATIONS, [sighting(n, updated_at=NOON, taxon_name="Kept") for n in range(500)])
+    for day, obs_id in ((21, 7), (22, 900)):
+        edit = document(obs_id, f"2025-11-{day}T00:00:00Z", "ben")
+        contest.add(OBSERVATION_PAGES, [page(day, edit, project="p")])
+        incremental_sync(contest.warehouse, "p")
+    table = contest.warehouse.table(OBSERVATIONS)
+    assert table.read().count() == 501
+    synced = table.read().where("user_login = 'ben'")
+    assert rows(synced, "inat_obs_id", "taxon_name") == [(7, "Kept"), (900, None)]
+    assert rows(spark.read.parquet(str(max(Path(table.folder).iterdir())))) == rows(synced)
+
+
 def test_an_empty_table_means_a_full_sync_within_the_optional_box(contest):
     inside, outside = {"latitude": 9.5, "longitude": -84.5}, {"latitude": 0, "longitude": 0}
     landed = page(1, document(1, None, **inside), document(2, None, **outside), project="p")

@@ -1,27 +1,43 @@
 """Size-checked broadcasts, salted group statistics and upserts."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators import upsert
-from fieldtally.operators.joins import broadcast_if_small, with_group_stats
-from tests.support import physical_plan, rows
+from fieldtally.operators import joins, upsert
+from fieldtally.operators.joins import broadcast_if_small, look_up, with_group_stats
+from tests.support import physical_plan, rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def test_a_side_is_broadcast_only_while_its_bytes_fit(spark):
+def test_a_side_is_broadcast_only_while_its_bytes_fit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+
     def plan(text_length):
         side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
-        return physical_plan(spark.range(100).join(broadcast_if_small(side, 1_000), "id"))
+        return physical_plan(spark.range(100).join(broadcast_if_small(side), "id"))
 
     assert "Broadcast" in plan(10)
     assert "Broadcast" not in plan(100)
 
 
+def test_a_lookup_splits_a_hot_key_and_matches_no_nulls(spark):
+    login = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") > 1, F.col("id"))
+    people = spark.range(0, 30_000, 1, 8).withColumn("login", login)
+    totals = people.groupBy(F.col("login").alias("owner")).count()
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_limits):
+        joined = look_up(people, "login", totals, "owner")
+        counts = {row.login: row["count"] for row in joined.collect()}
+        assert "skew=true" in physical_plan(joined)
+    assert (counts[-1], counts[2], counts[None]) == (10_000, 1, None)
+
+
 def test_group_stats_equal_a_window(spark):
     team = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.hex(F.col("id") % 50))
     frame = spark.range(5_000).withColumn("team", team)
@@ -32,8 +48,7 @@ def test_group_stats_equal_a_window(spark):
 
 @pytest.mark.parametrize("max_bytes", [0, 10_000])
 def test_an_upsert_is_the_same_with_and_without_a_broadcast(spark, monkeypatch, max_bytes):
-    limited = partial(broadcast_if_small, max_bytes=max_bytes)
-    monkeypatch.setattr(upsert, "broadcast_if_small", limited)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, mapped string, own string")
     changes = spark.createDataFrame([(2, None), (3, "c")], "id int, mapped string")
     merged = upsert.upsert(stored, changes, ["id"])

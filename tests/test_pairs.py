@@ -59,10 +59,10 @@ def test_a_huge_stack_of_copies_is_not_paired_up(contest):
     assert found.where("duplicate_of = 0 and matches = inat_obs_id").count() == copies - 1
 
 
-@pytest.mark.parametrize("min_lists", [2, 5])
-def test_frequent_pairs_with_long_and_repeated_lists(contest, min_lists):
+@pytest.mark.parametrize(("min_lists", "times"), [(1, 1), (2, 2), (5, 2), (130, 30)])
+def test_frequent_pairs_with_long_and_repeated_lists(contest, min_lists, times):
     pick = random.Random(6)
-    lists = [pick.sample(range(60), size) for size in [60, 60, 55, 50, 40, *range(1, 12)] * 2]
+    lists = [pick.sample(range(60), size) for size in [60, 60, 55, 50, 40, *range(1, 12)] * times]
     entries = [(str(n), taxon) for n, taxa in enumerate(lists + [[70, 71, 71]] * 5) for taxon in taxa]
     stored = contest.add(
         OBSERVATIONS, [sighting(n, *entry, observed_at=NOON) for n, entry in enumerate(entries)]

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.ordering import highest_first, nulls_last
-from fieldtally.operators import ranking
+from fieldtally.operators import joins, ranking
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -62,6 +62,14 @@ def test_ties_that_span_slices_share_a_rank(lines, group):
     assert rows(ranked) == rows(lines.withColumn("rank", F.dense_rank().over(window)))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1_000_000])
+def test_ranks_by_score_with_and_without_a_broadcast(lines, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    window = Window.partitionBy("team").orderBy(F.desc_nulls_first("points"))
+    ranked = ranking.rank_by_score(lines, "points", ["team"])
+    assert rows(ranked) == rows(lines.withColumn("rank", F.dense_rank().over(window)))
+
+
 def test_running_totals_continue_across_slices(lines):
     amount = F.coalesce("points", F.lit(1))
     totals = ranking.running_total(lines, amount, [F.col("id")], ["team"], "total")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.schemas import Table
-from fieldtally.sources import scratch
+from fieldtally.sources import files, scratch
 from fieldtally.sources.warehouse import Warehouse, read_table
 from tests.support import rows
 
@@ -97,6 +97,15 @@ def test_a_dry_run_sees_published_tables_and_leaves_them_alone(spark, contest, n
     assert dry_run.root.startswith(scratch.shared_folder(spark))
 
 
+def test_staged_rows_take_only_their_own_folder_with_them(spark, notes):
+    with scratch.staged(notes((1, "outer"))) as outer:
+        with scratch.staged(notes((2, "inner"))) as inner:
+            [file, *_] = inner.inputFiles()
+            assert rows(inner) == [(2, "inner")]
+        assert not files.exists(spark, file)
+        assert rows(outer) == [(1, "outer")]
+
+
 def stand_in_session(master: str, conf: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf=conf)
