@@ -101,6 +101,12 @@ def _sql(warehouse: Warehouse, args: Namespace) -> Outcome:
     return warehouse.spark.sql(args.statement)
 
 
+@_command("land", {"folder": {}, "--project": {}})
+def _land(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Add a folder of saved responses, one per file, to the landed pages."""
+    return pages.land_responses(warehouse, args.folder, args.project)
+
+
 _SCOPE: Options = {
     "--user": {},
     "--mode": {"choices": list(map(str, ingest.Mode))},
@@ -221,6 +227,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     STREAMS[args.name](warehouse, Pace(args.interval, args.files_per_batch)).awaitTermination()
 
 
+@_command("superseded")
+def _superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders of old table versions, which may be expired once nobody reads them."""
+    for path in warehouse.superseded():
+        print(path)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)

@@ -1,4 +1,4 @@
-"""Jobs over the landed pages alone: validation, and a typed archive of their documents."""
+"""Jobs over the pages alone: landing them, validation, and a typed archive of their documents."""
 
 from __future__ import annotations
 
@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import broadcast_if_small
-from fieldtally.operators.normalize import REQUESTED_FIELDS, requested_fields
+from fieldtally.operators.normalize import ARCHIVED_FIELDS, requested_fields
 from fieldtally.operators.sync import page_summaries
 from fieldtally.schemas import OBSERVATION_PAGES, QUARANTINE, Table, document_fields
-from fieldtally.sources.pages import EMPTY, OK, accepted, distinct_pages, rejected, scan_elements
+from fieldtally.sources.pages import (
+    EMPTY,
+    OK,
+    accepted,
+    distinct_pages,
+    read_response_files,
+    rejected,
+    scan_elements,
+)
 from fieldtally.sources.scratch import checkpoint
-from fieldtally.sources.tables import spread
+from fieldtally.sources.tables import spread, table_path
 from fieldtally.sources.warehouse import Warehouse
 
 _PLACE = {"page_id": "bigint", "pos": "int"}
 
 ACCEPTED_DOCUMENTS = Table("accepted_documents", {**_PLACE, "raw_json": "string"}, tuple(_PLACE))
-DOCUMENT_ARCHIVE = Table("", {**_PLACE, **REQUESTED_FIELDS}, tuple(_PLACE)).renamed(
-    "document_archive", {"user": "observer"}
-)
+DOCUMENT_ARCHIVE = Table("document_archive", {**_PLACE, **ARCHIVED_FIELDS}, tuple(_PLACE))
+
+
+def land_responses(warehouse: Warehouse, folder: str, project_slug: str | None = None) -> None:
+    """Append a folder of saved responses to the pages. Landing a file again only adds a copy."""
+    pages = read_response_files(warehouse.spark, folder, project_slug)
+    pages.write.mode("append").parquet(table_path(warehouse.inputs, OBSERVATION_PAGES))
 
 
 def validate_pages(warehouse: Warehouse) -> DataFrame:

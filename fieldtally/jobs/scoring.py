@@ -90,9 +90,8 @@ def rebuild_daily_scores(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_score_entries(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Publish legacy entries worked out from the observations, beside the given legacy table."""
-    entries = derive_entries(
-        active_observations(warehouse), warehouse.read(schemas.ROSTER), _or_latest(warehouse, run_id)
-    )
+    observations, roster = active_observations(warehouse), warehouse.read(schemas.ROSTER)
+    entries = derive_entries(observations, roster, _or_latest(warehouse, run_id))
     return warehouse.table(REBUILT_SCORE_ENTRIES).publish(entries)
 
 

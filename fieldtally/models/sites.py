@@ -22,14 +22,43 @@ _CELL_SHARE_OF_SPREAD = 0.01
 _GOOD_FIT = 0.05
 _MAX_STARTS = 5
 _MAX_ITERATIONS = 300
+# A site is settled once it is within this many degrees of the mean of its sightings.
+_SETTLED_DEGREES = 0.002
 
 
 def learn_sites(positions: DataFrame, max_sites: int = 12) -> list[Site]:
     """Up to `max_sites` centres, as latitude and longitude, for rows with valid coordinates.
 
-    The rows are read twice. K-means then iterates over the weighted means of small cells, whose
-    number depends on the area covered and not on the number of sightings.
+    K-means iterates over the weighted means of small cells, whose number depends on the area and
+    not on the number of sightings. Its result is then settled on the rows, usually in one pass.
     """
+    sites = _fit_to_cells(positions, max_sites)
+    while True:
+        per_site = assign_sites(positions, sites).groupBy("site_id").avg("latitude", "longitude")
+        means = {site_id: (north, east) for site_id, north, east in per_site.collect()}
+        if all(math.dist(sites[key], mean) <= _SETTLED_DEGREES for key, mean in means.items()):
+            return sites
+        sites = sorted(means.values())
+
+
+def assign_sites(positions: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Add the `site_id`, `site_latitude` and `site_longitude` of each row's nearest site."""
+    latitude, longitude = Position.of_row()
+    distances = [(latitude - north) ** 2 + (longitude - east) ** 2 for north, east in sites]
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    coordinates = {
+        name: F.get(F.lit([site[axis] for site in sites]).cast("array<double>"), "site_id")
+        for axis, name in enumerate(("site_latitude", "site_longitude"))
+    }
+    return (
+        positions.withColumn("distances", F.array(distances).cast("array<double>"))
+        .withColumn("site_id", nearest.cast("int"))
+        .withColumns(coordinates)
+        .drop("distances")
+    )
+
+
+def _fit_to_cells(positions: DataFrame, max_sites: int) -> list[Site]:
     latitude, longitude = Position.of_row()
     [(count, variance)] = positions.agg(
         F.count("*"), F.var_pop(latitude) + F.var_pop(longitude)
@@ -54,20 +83,3 @@ def learn_sites(positions: DataFrame, max_sites: int = 12) -> list[Site]:
         if min(fits)[0] <= _GOOD_FIT * variance * count:
             break
     return min(fits)[1]
-
-
-def assign_sites(positions: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """Add the `site_id`, `site_latitude` and `site_longitude` of each row's nearest site."""
-    latitude, longitude = Position.of_row()
-    distances = F.array([(latitude - north) ** 2 + (longitude - east) ** 2 for north, east in sites])
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    coordinates = {
-        name: F.get(F.lit([site[axis] for site in sites]).cast("array<double>"), "site_id")
-        for axis, name in enumerate(("site_latitude", "site_longitude"))
-    }
-    return (
-        positions.withColumn("distances", distances.cast("array<double>"))
-        .withColumn("site_id", nearest.cast("int"))
-        .withColumns(coordinates)
-        .drop("distances")
-    )

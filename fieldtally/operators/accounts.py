@@ -84,7 +84,8 @@ def decide_requests(
     )
     loses = key.isNotNull() & ~F.col("wins").eqNullSafe(True)
     reason = F.when(user.isNull(), NO_USER).when(loses, EMAIL_TAKEN)
-    return requests.join(winners, "user_id", "left").withColumn("reason", reason).drop("wins", "turn")
+    decided = requests.join(winners, "user_id", "left").withColumn("reason", reason)
+    return decided.drop("wins", "turn")
 
 
 def apply_requests(accounts: DataFrame, decided: DataFrame, now: Column) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import Position, cartesian_meters, great_circle_meters, on_globe
+from fieldtally.operators.joins import broadcast_if_small, join_in_tiles
 from fieldtally.operators.ranking import running_total
 from fieldtally.sources.scratch import checkpoint
 
@@ -14,10 +15,9 @@ MAX_METERS_APART = 50
 
 _SUBJECT = ("user_login", "taxon_id")
 _POINT = ("micros", "latitude", "longitude")
-_BLOCK = ("time_block", "x_block", "y_block", "z_block")
 
 # Blocks are this many reaches wide, so that few sightings are near enough an edge to be copied.
-_REACHES_PER_BLOCK = 16
+_REACHES_PER_BLOCK = 12
 
 
 def duplicate_sightings(
@@ -67,27 +67,41 @@ def duplicate_sightings(
 def _match_stacks(sightings: DataFrame, max_micros: int, max_meters: float) -> DataFrame:
     """Each sighting beside every matching stack of exact copies that starts at a smaller id."""
     # A straight line is never longer than the arc. The extra unit absorbs floating-point error.
-    axes = (F.col("micros"), *cartesian_meters(Position.of_row()))
-    reaches = (max_micros + 1, *[max_meters + 1] * 3)
-
-    def block(value: Column, reach: float) -> Column:
-        return F.floor(value / (reach * _REACHES_PER_BLOCK))
-
+    placed = _place_in_blocks(sightings, max_micros + 1, max_meters + 1)
+    shared_blocks = checkpoint(placed.groupBy("block").count().where(F.col("count") > 1))
+    in_company = checkpoint(placed.join(broadcast_if_small(shared_blocks), "block", "left_semi"))
+    bucket = ["block", *_SUBJECT]
     stacks = (
-        sightings.groupBy(*_SUBJECT, *_POINT)
+        in_company.where("is_home")
+        .groupBy(*bucket, *(F.col(name).alias(f"stack_{name}") for name in _POINT))
         .agg(
             F.min("inat_obs_id").alias("first_id"),
             F.max("inat_obs_id").alias("last_id"),
             F.count("*").alias("copies"),
         )
-        .withColumns({name: block(axis, reach) for name, axis, reach in zip(_BLOCK, axes, reaches)})
-        .withColumnsRenamed({name: f"stack_{name}" for name in _POINT})
     )
-    for name, axis, reach in zip(_BLOCK, axes, reaches):
-        in_reach = F.sequence(block(axis - reach, reach), block(axis + reach, reach))
-        sightings = sightings.withColumn(name, F.explode(in_reach))
-    return sightings.join(stacks, [*_SUBJECT, *_BLOCK]).where(
+    return join_in_tiles(in_company, stacks, bucket).where(
         (F.col("first_id") < F.col("inat_obs_id"))
         & (F.abs(F.col("micros") - F.col("stack_micros")) <= max_micros)
         & (great_circle_meters(Position.of_row(), Position.of_row("stack_")) <= max_meters)
     )
+
+
+def _place_in_blocks(sightings: DataFrame, reach_micros: int, reach_meters: float) -> DataFrame:
+    """Each sighting once per hashed `block` within its reach; `is_home` marks the one it is in."""
+    x, y, z = cartesian_meters(Position.of_row())
+    axes = {
+        "t": F.col("micros") / reach_micros,
+        **{name: meters / reach_meters for name, meters in {"x": x, "y": y, "z": z}.items()},
+    }
+    placed = sightings.withColumns(axes)
+    for name in axes:
+        first, last = (F.floor((F.col(name) + step) / _REACHES_PER_BLOCK) for step in (-1, 1))
+        placed = placed.withColumn(f"{name}_block", F.explode(F.sequence(first, last)))
+    block = F.array([F.col(f"{name}_block") for name in axes])
+    home = F.array([F.floor(F.col(name) / _REACHES_PER_BLOCK) for name in axes])
+    return placed.select(
+        *sightings.columns,
+        F.xxhash64(*_SUBJECT, block).alias("block"),
+        (block == home).alias("is_home"),
+    )

@@ -8,11 +8,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.sources.scratch import checkpoint
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # The number of tasks that one hot group is spread over.
 SALTS = 1_024
 
+# A crowded bucket is cut into tiles this many rows wide, up to a grid of this many per side.
+TILE_ROWS = 1_024
+MAX_TILES_PER_SIDE = 64
+
 _BYTES_PER_ROW = 16
 _BYTES_PER_VALUE = 8
 
@@ -62,6 +68,34 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> Data
     return join_with_nulls(rows, keyed, [key], "left")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, bucket: list[str]) -> DataFrame:
+    """A many-to-many join on `bucket` that spreads each crowded bucket over a grid of tasks.
+
+    Such a bucket is small in bytes but large in comparisons, so adaptive execution would not
+    split it. Every pair meets in exactly one tile. `right` is read twice.
+    """
+    side = F.least(F.ceil(F.col("count") / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE))
+    sizes = right.groupBy(bucket).count().select(*bucket, side.alias("_side"))
+    crowded = checkpoint(sizes.where(F.col("_side") > 1))
+    if crowded.isEmpty():
+        return left.join(right, bucket)
+    crowded = broadcast_if_small(crowded)
+    tile = [*bucket, "_row", "_column"]
+
+    def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        count = F.coalesce("_side", F.lit(1))
+        return (
+            rows.join(crowded, bucket, "left")
+            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), count))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), count - 1)))
+            .drop("_side")
+            .transform(fan_out, *tile)
+        )
+
+    pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return pairs.drop("_row", "_column")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -33,7 +33,10 @@ NARROW_COLUMNS = (
 )
 
 _NARROW_ONLY_FIELDS = ("observed_on_details", "latitude", "longitude")
-REQUESTED_FIELDS = {name: of for name, of in DOCUMENT.items() if name not in _NARROW_ONLY_FIELDS}
+REQUESTED_FIELDS = {name: DOCUMENT[name] for name in DOCUMENT if name not in _NARROW_ONLY_FIELDS}
+ARCHIVED_FIELDS = {
+    "observer" if name == "user" else name: kind for name, kind in REQUESTED_FIELDS.items()
+}
 # Read as text, `ofvs` keeps whatever further keys its elements have.
 WIDE_FIELDS = {**REQUESTED_FIELDS, "ofvs": "string"}
 NARROW_FIELDS = document_fields(
@@ -111,7 +114,7 @@ def narrow_rows(pages: DataFrame) -> DataFrame:
 def requested_fields(pages: DataFrame) -> DataFrame:
     """Each document's requested fields, typed but not cleaned. Its `user` is named `observer`."""
     documents = scan_documents(pages, REQUESTED_FIELDS)
-    return documents.select("page_id", "pos", "doc.*").withColumnRenamed("user", "observer")
+    return documents.select("page_id", "pos", "doc.*").toDF("page_id", "pos", *ARCHIVED_FIELDS)
 
 
 def _flatten(elements: DataFrame, mapping: dict[str, Column]) -> DataFrame:

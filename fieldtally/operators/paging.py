@@ -51,7 +51,7 @@ def keyset_index(observations: DataFrame, size: int = KEYSET_PAGE_SIZE) -> DataF
 def change_feed(
     observations: DataFrame, since: datetime | None, size: int = FEED_PAGE_SIZE
 ) -> DataFrame:
-    """The observations changed since a time, with the `page_no` and `slot` of each, oldest first."""
+    """The observations changed since a time, each with its `page_no` and `slot`, oldest first."""
     changed = observations.where(updated_since(since))
     numbered = number_rows(changed, list(map(F.col, _FEED_ORDER)), "row_no")
     return numbered.withColumns({"page_no": _page_no(size), "slot": _slot(size)}).drop("row_no")

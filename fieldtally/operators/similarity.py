@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import fan_out
+from fieldtally.operators.joins import fan_out, join_in_tiles
 from fieldtally.operators.taxa import observer_taxa
 from fieldtally.sources.scratch import checkpoint
 
@@ -72,15 +72,16 @@ def _candidates(lists: DataFrame, min_similarity: float) -> DataFrame:
         seed = F.col("band") * _HASHES_PER_BAND + number
         return F.array_min(F.transform("taxa", lambda taxon: F.xxhash64(seed, taxon)))
 
+    bucket = F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
     buckets = checkpoint(
         fan_out(lists, "list_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND))), "list_id", F.array_size("taxa"))
+        .select(bucket, "list_id", F.array_size("taxa"))
     )
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
         buckets.toDF("bucket", "list_a", "size_a")
-        .join(buckets.toDF("bucket", "list_b", "size_b"), "bucket")
+        .transform(join_in_tiles, buckets.toDF("bucket", "list_b", "size_b"), ["bucket"])
         .where((F.col("list_a") < F.col("list_b")) & (size_ratio >= min_similarity))
         .select("list_a", "list_b")
         .distinct()

@@ -33,7 +33,8 @@ def sum_points(
 
 def label_totals(totals: DataFrame, participants: DataFrame) -> DataFrame:
     """Board lines: the totals with each participant's name and flag. Other totals are dropped."""
-    return totals.join(participants, "roster_id").select(*totals.columns, "display_name", "is_adult")
+    lines = totals.join(participants, "roster_id")
+    return lines.select(*totals.columns, "display_name", "is_adult")
 
 
 def day_lines(

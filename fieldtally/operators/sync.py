@@ -53,7 +53,7 @@ def is_polled(cursor: datetime | None, bounds: Bounds = UNBOUNDED) -> Column:
 
 
 def newest_versions(polled: DataFrame) -> DataFrame:
-    """The narrow columns of each id's most recently updated document; the last to arrive on a tie."""
+    """The narrow columns of each id's newest document, or of the last to arrive on a tie."""
     candidates = polled.select(*NARROW_COLUMNS, *ARRIVAL)
     return last_per_key(candidates, OBSERVATIONS.key, NEWEST_VERSION).drop(*ARRIVAL)
 
@@ -63,7 +63,7 @@ def page_summaries(pages: DataFrame, since: datetime | None = None) -> DataFrame
 
     With `since`, `documents` and `max_updated_at` cover only documents changed from then on.
     """
-    times = F.transform(documents_in(F.col("results")), lambda doc: parse_instant(doc["updated_at"]))
+    times = F.transform(documents_in(F.col("results"))["updated_at"], parse_instant)
     counted = F.col("times")
     if since is not None:
         counted = F.filter(counted, lambda time: time >= instant_literal(since))

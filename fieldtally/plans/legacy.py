@@ -85,7 +85,7 @@ def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compute_legacy_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries for the latest run, with grades, novelty, rarity and assists from the observations."""
+    """Legacy entries with grades, novelty, rarity and assists, derived from the observations."""
     return legacy.derive_entries(
         inputs.observations(spark, folder),
         read_table(spark, folder, ROSTER),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import parse_object, text_fields
@@ -24,6 +24,21 @@ OK = "ok"
 NO_ID = "no_id"
 
 
+def read_response_files(spark: SparkSession, folder: str, project_slug: str | None) -> DataFrame:
+    """Saved responses, one per file, as pages fetched when their file was last written."""
+    slug = F.lit(project_slug).cast("string")
+    return (
+        spark.read.format("binaryFile")
+        .load(folder)
+        .select(
+            F.xxhash64("path", "modificationTime", slug).alias("page_id"),
+            F.col("modificationTime").alias("fetched_at"),
+            slug.alias("project_slug"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        )
+    )
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One copy of each page.
 

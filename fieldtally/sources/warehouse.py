@@ -1,6 +1,6 @@
 """A contest's data folder: the tables delivered to it, and the versions that jobs publish.
 
-A delivered table is the Parquet file or folder `<table>.parquet`, which is never changed.
+A delivered table is the Parquet file or folder `<table>.parquet`, whose files never change.
 Published versions lie under `<table>/` and take its place for every reader.
 
 Plain Parquet has no transactions, so a job never writes over a table. It writes a new numbered
@@ -11,6 +11,7 @@ have one writer at a time. Nothing is ever deleted here; `superseded` lists what
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -27,6 +28,7 @@ from fieldtally.sources.tables import empty_table, table_path
 MAX_PATCH_ROWS = 2_000_000
 
 _FULL, _PATCH = "full", "patch"
+_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PATCH})(?:-(.+))?")
 
 
 @dataclass(frozen=True)
@@ -111,15 +113,15 @@ class StoredTable:
         for name in reversed(self._version_names()):
             path = f"{self.folder}/{name}"
             if files.exists(self.spark, f"{path}/_SUCCESS"):
-                kind, _, label = name.partition("-")[2].partition("-")
+                _, kind, label = _VERSION_NAME.fullmatch(name).groups("")
                 yield _Version(path, kind, unquote(label))
 
     def _version_names(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.folder) if name[0].isdigit()]
+        return list(filter(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder)))
 
     def _next_path(self, kind: str, label: str) -> str:
         names = self._version_names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         suffix = f"-{quote(label, safe='')}" if label else ""
         return f"{self.folder}/{number:010d}-{kind}{suffix}"
 
@@ -180,6 +182,16 @@ class Warehouse:
             return empty_table(self.spark, layout)
         return self.spark.read.schema(layout.ddl).parquet(*paths)
 
+    def superseded(self) -> list[str]:
+        """The versions of all tables and parts that new readers no longer use."""
+        paths = []
+        for name in files.children(self.spark, self.root):
+            if not name.endswith(".parquet"):
+                layout = Table(name, {})
+                for table in (self.table(layout), *self.parts(layout)):
+                    paths += table.superseded()
+        return paths
+
 
 def read_table(spark: SparkSession, folder: str, layout: Table) -> DataFrame:
     """The current rows of a table in a data folder, under its declared schema."""

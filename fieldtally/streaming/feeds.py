@@ -65,7 +65,7 @@ def stream_new_versions(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
 
 
 def stream_ingest_health(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `INGEST_HEALTH` current: pages, failures, documents and freshness by project and hour."""
+    """Keep pages, failures, documents and freshness per project and hour in `INGEST_HEALTH`."""
     hours = (
         page_summaries(arriving(warehouse, OBSERVATION_PAGES, pace))
         .dropDuplicates(["page_id"])

@@ -18,6 +18,7 @@ RUNS = [f"run{number}" for number in range(7)]
 GRADES = ["research", "research", "Research", "needs_id", "casual", ""]
 LATITUDES = [9.7, 9.8, 9.8, 9.8, 9.8001, 9.81, 10.0, 10.01, 0.0, -84.0, 91.0]
 LONGITUDES = [-84.2, -84.0, -84.0, -84.0, -84.0001, -84.01, -83.5, -83.49, 0.0, 180.0]
+ODD_LOCATIONS = [" 9.9N , -84x", "1,2,3", "", "9e999,.5"]
 EMAILS = ["", "  ", "unknown@accounts.invalid", "UNKNOWN@accounts.invalid"] + [
     f"{name}{number}@x.example" for name in ("éva", "Éva", " éva") for number in range(7)
 ]
@@ -74,9 +75,10 @@ class OddData:
 
     def time_text(self):
         zone = timezone(timedelta(minutes=self.random.choice([0, -360, 330])))
-        moment = self.moment() + timedelta(seconds=self.random.choice([0, 0, -30, -30.001, 259_200]))
-        spellings = [moment.astimezone(zone).isoformat()] * 6 + [moment.isoformat()[:19], "", "soon"]
-        return self.maybe(spellings)
+        shift = self.random.choice([0, 0, -30, -30.001, 259_200])
+        moment = self.moment() + timedelta(seconds=shift)
+        with_offset, without_offset = moment.astimezone(zone).isoformat(), moment.isoformat()[:19]
+        return self.maybe([with_offset] * 6 + [without_offset, "", "soon"])
 
     def day_text(self):
         return self.maybe([str(self.day() or "")])
@@ -116,7 +118,7 @@ class OddData:
             user=self.maybe([self.sparse(id=self.maybe(range(5)), login=self.maybe(LOGINS))]),
             taxon=self.maybe([taxon]),
             quality_grade=self.maybe(GRADES),
-            location=self.maybe([f"{latitude},{longitude}", " 9.9N , -84x", "1,2,3", "", "9e999,.5"]),
+            location=self.maybe([f"{latitude},{longitude}", *ODD_LOCATIONS]),
             geojson=self.maybe([{"coordinates": self.maybe([point, point, [*point, 1.0], []])}]),
             latitude=latitude,
             longitude=longitude,
@@ -163,7 +165,7 @@ class OddData:
         return (is_active, "TRIP", *(self.maybe([limit]) for limit in limits))
 
     def windows(self) -> list[tuple]:
-        days = {"main": (9, 16), "Main": (1, 9), "one day": (10, 10), "reversed": (11, 8), "": (2, 3)}
+        days = {"main": (9, 16), "Main": (1, 9), "day": (10, 10), "reversed": (11, 8), "": (2, 3)}
         return [(key, date(2025, 11, a), date(2025, 11, b)) for key, (a, b) in days.items()]
 
     def person(self, key: str) -> tuple:
@@ -180,7 +182,8 @@ class OddData:
         return (self.day(), person, *others, self.points())
 
     def entry(self) -> tuple:
-        whole = {key: self.maybe([0, 2, "3"]) for key in ("D", "O", "U", "RG", "rg", "assists_count")}
+        counts = ("D", "O", "U", "RG", "rg", "assists_count")
+        whole = {key: self.maybe([0, 2, "3"]) for key in counts}
         fractions = {key: self.maybe([1, 0.125, "2.5"]) for key in ("novelty_sum", "rarity_sum")}
         breakdown = json.dumps(self.sparse(**whole, **fractions, before={"D": 9}))
         text = self.maybe([breakdown] * 5 + [breakdown[:-1], f"[{breakdown}]", "{}"])

@@ -76,13 +76,13 @@ class Contest:
 
     def add(self, table: Table, rows: Iterable[Mapping | tuple]) -> DataFrame:
         """Land one more file in a table, and read the table. Columns left out are null."""
-        records = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
+        named = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         folder = self.path(table)
         folder.mkdir(exist_ok=True)
         name = f"{len(list(folder.iterdir())):04d}.parquet"
         # Written under a hidden name first, so that a running stream never sees half a file.
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+        pq.write_table(pa.Table.from_pylist(named, schema), folder / f".{name}")
         (folder / f".{name}").rename(folder / name)
         return self.spark.read.schema(table.ddl).parquet(str(folder))
 
@@ -127,7 +127,7 @@ def physical_plan(frame: DataFrame) -> str:
 def sql_of(plan: Plan) -> str | None:
     """The DuckDB SQL that states a plan's result, if there is any."""
     module = f"{plan.__module__}_sql"
-    return getattr(import_module(module), plan.__name__.upper(), None) if find_spec(module) else None
+    return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:

@@ -128,7 +128,7 @@ def test_a_clean_audit_publishes_an_empty_array_and_all_row_counts(contest):
 def test_the_audit_reports_each_planted_violation(contest):
     emails = ["A@x.example", "a@x.example", " a@x.example", " ", " ", None]
     contest.add(ACCOUNTS, [account(str(number), email) for number, email in enumerate(emails)])
-    contest.add(OBSERVATIONS, [sighting(1), sighting(1, raw_json=None), sighting(1, raw_json="{ }")])
+    contest.add(OBSERVATIONS, [sighting(1, raw_json=text) for text in ("{}", None, "{ }")])
     contest.add(SCORE_ENTRIES, [("r", None), ("r", None), ("r", "s"), ("q", "s")])
     report = audit_tables(contest.warehouse)
     expected = [

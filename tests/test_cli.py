@@ -48,6 +48,21 @@ def test_from_landed_pages_to_a_board(run, contest, tmp_path):
     assert "ben" in run("sql --view all_time_board", "SELECT max(user_login) FROM all_time_board")
 
 
+def test_saved_responses_land_once_and_old_versions_are_listed(run, contest, tmp_path):
+    saved = tmp_path / "responses"
+    saved.mkdir()
+    (saved / "1.json").write_text(json.dumps({"results": [{"id": 1}, {"id": 2}]}, indent=2))
+    # The corrupted response is made up for the test.
+    (saved / "2.json").write_bytes(b"\xff\xfe<html>")
+    for _ in range(2):
+        run("land --project p", str(saved))
+        assert json.loads(run("ingest --project p"))["submitted"] == 2
+    assert [str(Path(line).relative_to(contest.folder)) for line in run("superseded").split()] == [
+        "observations/0000000001-full",
+        "quarantine/part-ingest-project-p/0000000001-full",
+    ]
+
+
 def test_the_audit_fails_the_command_only_with_findings(run, contest):
     assert json.loads(run("audit"))["failed_checks"] == 0
     contest.add(OBSERVATIONS, [sighting(1)])

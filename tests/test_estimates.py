@@ -66,7 +66,8 @@ def test_upload_lag_quantiles(spark, folder):
         assert count == len(lags)
         assert quantiles == sorted(quantiles)
         for share, lag in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect_left(lags, lag) + 1, bisect_right(lags, lag), 0.005 * count + 1
+            first, last = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            slack = 0.005 * count + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack
 

@@ -40,7 +40,8 @@ def reachable(edges) -> dict:
 def test_components_equal_a_search(spark, shape):
     edges = GRAPHS[shape]
     members = defaultdict(list)
-    for node, component in rows(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    for node, component in rows(found):
         members[component].append(node)
     expected = set(reachable(edges + [(b, a) for a, b in edges]).values())
     assert sorted(members.values()) == sorted(map(sorted, expected))

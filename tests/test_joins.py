@@ -38,19 +38,31 @@ def test_a_lookup_splits_a_hot_key_and_matches_no_nulls(spark):
     assert (counts[-1], counts[2], counts[None]) == (10_000, 1, None)
 
 
+def test_a_crowded_bucket_is_joined_whole_but_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    bucket = F.when(F.col("id") < 100, -1).otherwise(F.col("id") % 40)
+    left = spark.range(200).withColumn("bucket", bucket)
+    right = left.toDF("other", "bucket")
+    pairs = joins.join_in_tiles(left, right, ["bucket"])
+    assert rows(pairs) == rows(left.join(right, "bucket"))
+    per_task = rows(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert per_task[-1][0] < pairs.count() / 3
+
+
 def test_group_stats_equal_a_window(spark):
     team = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.hex(F.col("id") % 50))
     frame = spark.range(5_000).withColumn("team", team)
     found = with_group_stats(frame, ["team"], size=(F.sum, F.lit(1)), least=(F.min, F.col("id")))
     window = Window.partitionBy("team")
-    assert rows(found) == rows(frame.select("*", F.count("*").over(window), F.min("id").over(window)))
+    expected = frame.select("*", F.count("*").over(window), F.min("id").over(window))
+    assert rows(found) == rows(expected)
 
 
 @pytest.mark.parametrize("max_bytes", [0, 10_000])
 def test_an_upsert_is_the_same_with_and_without_a_broadcast(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
-    stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, mapped string, own string")
-    changes = spark.createDataFrame([(2, None), (3, "c")], "id int, mapped string")
+    stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], ["id", "mapped", "own"])
+    changes = spark.createDataFrame([(2, None), (3, "c")], ["id", "mapped"])
     merged = upsert.upsert(stored, changes, ["id"])
     assert rows(merged) == [(1, "a", "x"), (2, None, "y"), (3, "c", None)]
     assert ("Broadcast" in physical_plan(merged)) == (max_bytes > 0)

@@ -60,7 +60,8 @@ def test_repeated_identities_multiply_entries(contest):
     contest.add(SCORE_ENTRIES, [entry("x", 2, '{"O":1}')] * 2)
     contest.add(STUDENT_IDENTITIES, [("x", "inat", "ex")] * 3 + [("x", "inat", None)])
     board = contest.run(legacy.identity_breakdown_board)
-    assert in_order(board, "inat_login", "total_points", "obs_count") == [("ex", 12, 6), (None, 4, 2)]
+    lines = in_order(board, "inat_login", "total_points", "obs_count")
+    assert lines == [("ex", 12, 6), (None, 4, 2)]
 
 
 def test_repeated_entries_and_shared_logins_do_not_multiply_observations(contest):

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -72,7 +72,7 @@ def unexplained_share(spark, folder: str) -> float:
     assert found.site_id.between(0, 11).all()
     assert len(centres) == found.site_id.nunique()
     assert np.allclose(distances, to_all.min(axis=1), rtol=1e-9, atol=0)
-    assert np.abs(points.groupby(found.site_id).transform("mean") - own.to_numpy()).max().max() < 0.003
+    assert np.allclose(points.groupby(found.site_id).transform("mean"), own, rtol=0, atol=0.003)
     return distances.mean() / max(points.var(ddof=0).sum(), 1e-20)
 
 
@@ -83,9 +83,7 @@ def test_sites_explain_the_sample_positions(spark, sample):
 @pytest.mark.parametrize("scale", [0, 1e-6, 1, 20])
 def test_sites_are_found_at_any_scale(spark, contest, scale):
     pick = random.Random(4)
-    positions = [
-        (n % 3 + pick.gauss(0, 0.02), n % 4 + pick.gauss(0, 0.02)) for n in range(600)
-    ]
+    positions = [(n % 3 + pick.gauss(0, 0.02), n % 4 + pick.gauss(0, 0.02)) for n in range(600)]
     stored = [
         sighting(n, latitude=north * scale, longitude=east * scale)
         for n, (north, east) in enumerate(positions)
@@ -120,7 +118,7 @@ def test_suggestions_beat_the_most_popular_taxa(spark, sample):
     found = rows(learning.recommend_taxa(spark, sample))
 
     suggested = {(login, taxon) for login, _, taxon in found}
-    assert [row[:2] for row in found] == [(login, n) for login in sorted(known) for n in range(1, 6)]
+    assert [row[:2] for row in found] == list(product(sorted(known), range(1, 6)))
     assert len(suggested) == len(found)
     assert all(taxon in observers and taxon not in known[login] for login, taxon in suggested)
     assert len(suggested & held_out) >= 1.3 * len(baseline & held_out)

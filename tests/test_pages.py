@@ -134,7 +134,7 @@ def test_a_bare_document_gets_the_defaults(contest):
 
 
 def test_the_archive_keeps_requested_fields_uncleaned(contest):
-    document = {"updated_at": "", "user": {"id": 0, "name": "x"}, "photos": [None, {}], "sounds": []}
+    document = {"updated_at": "", "user": {"id": 0, "age": 9}, "photos": [None, {}], "sounds": []}
     [row] = flatten(contest, pages.select_fields, document)
     assert (row["updated_at"], row["observer"]) == ("", {"id": 0, "login": None})
     assert (row["photos"], row["sounds"], row["taxon"]) == ([None, {"url": None}], [], None)

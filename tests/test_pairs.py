@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from fieldtally.operators import joins
 from fieldtally.operators.cooccurrence import frequent_pairs
 from fieldtally.plans import audit, audit_sql, wildlife_sql
 from fieldtally.schemas import OBSERVATIONS
@@ -30,7 +31,9 @@ def test_matching_is_inclusive_and_not_transitive(contest):
     assert rows(found, "inat_obs_id", "duplicate_of", "matches") == [(2, 1, 1), (3, 2, 1)]
 
 
-def test_duplicates_at_the_pole_the_antimeridian_and_in_interleaved_stacks(contest):
+@pytest.mark.parametrize("tile_rows", [8, joins.TILE_ROWS])
+def test_duplicates_at_the_seams_and_in_interleaved_stacks(contest, monkeypatch, tile_rows):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
     pick = random.Random(5)
     spots = [
         *((89.9997 + pick.random() * 3e-4, pick.uniform(-180, 180)) for _ in range(12)),
@@ -63,7 +66,8 @@ def test_a_huge_stack_of_copies_is_not_paired_up(contest):
 def test_frequent_pairs_with_long_and_repeated_lists(contest, min_lists, times):
     pick = random.Random(6)
     lists = [pick.sample(range(60), size) for size in [60, 60, 55, 50, 40, *range(1, 12)] * times]
-    entries = [(str(n), taxon) for n, taxa in enumerate(lists + [[70, 71, 71]] * 5) for taxon in taxa]
+    lists += [[70, 71, 71]] * 5
+    entries = [(str(n), taxon) for n, taxa in enumerate(lists) for taxon in taxa]
     stored = contest.add(
         OBSERVATIONS, [sighting(n, *entry, observed_at=NOON) for n, entry in enumerate(entries)]
     )

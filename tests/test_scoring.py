@@ -188,7 +188,8 @@ def test_students_rank_alone_and_share_ranks_and_logins(contest):
 
 def test_rebuilt_daily_scores_count_once_per_owner(contest):
     contest.add(ROSTER, [{"id": "p"}, {"id": "q"}])
-    identities = [("p", "inat", "ben", True), ("p", "inat", "ben", None), ("q", "inat", "ben", False)]
+    flags = [("p", True), ("p", None), ("q", False)]
+    identities = [(person, "inat", "ben", active) for person, active in flags]
     contest.add(STUDENT_IDENTITIES, identities)
     assert rows(contest.run(scoring.rebuild_daily_scores)) == [
         (date(2025, 11, 11), "p", 5, 10),

@@ -43,7 +43,8 @@ def score(day, person, points, student=None, other=None):
 def outing(contest):
     people = {str(number): person for number, person in enumerate(PEOPLE)}
     contest.add(ROSTER, [(key, name, None, adult) for key, (name, adult, _, _) in people.items()])
-    contest.add(STUDENT_IDENTITIES, [(key, "inat") for key in people for _ in range(people[key][2])])
+    identities = [(key, "inat") for key, person in people.items() for _ in range(person[2])]
+    contest.add(STUDENT_IDENTITIES, identities)
     contest.add(STUDENT_IDENTITIES, [("1", "INAT", "di", True), ("1", "inat", "di", False)])
     contest.add(DAILY_SCORES, [score(NINTH, key, person[3]) for key, person in people.items()])
     contest.add(TRIP_WINDOWS, [("main", NINTH, NINTH), ("Main", TENTH, ELEVENTH)])
@@ -82,8 +83,8 @@ def test_a_trip_without_scores_has_no_lines_and_a_null_footnote(outing, trip_key
 
 def test_a_score_counts_once_per_account_and_ranks_are_unrounded(contest):
     contest.add(ACCOUNTS, [{"user_id": name} for name in "abc"])
-    scores = [score(None, "a", "2", "a"), score(NINTH, "a", "0.4", None, "b"), score(None, "b", "1.7")]
-    contest.add(DAILY_SCORES, scores)
+    scores = [score(None, "a", "2", "a"), score(NINTH, "a", "0.4", None, "b")]
+    contest.add(DAILY_SCORES, [*scores, score(None, "b", "1.7")])
     board = rows(contest.run(standings.unified_board), "user_id", "total_score", "rank")
     assert board == [("a", 2, 1), ("b", 2, 2), ("c", 0, 3)]
 

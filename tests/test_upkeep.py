@@ -41,9 +41,10 @@ def test_history_orders_by_time_and_keeps_the_last_arrival_of_each(contest):
     def version(day, grade, taxon=1):
         return document(1, day and f"2025-11-{day}T08:00:00Z", taxon=taxon, quality_grade=grade)
 
-    contest.add(OBSERVATIONS, [sighting(1, updated_at=MORNING, quality_grade="stored"), sighting(2)])
+    contest.add(OBSERVATIONS, [sighting(1, updated_at=MORNING, quality_grade="old"), sighting(2)])
     first = page(1, version("11", "research", None), version("10", "replaced"), version(None, "x"))
-    contest.add(OBSERVATION_PAGES, [first, first, page(2, version("10", None), version("09", None))])
+    second = page(2, version("10", None), version("09", None))
+    contest.add(OBSERVATION_PAGES, [first, first, second])
     second_day, third_day = at("2025-11-10 08:00"), at("2025-11-11 08:00")
     assert rows(upkeep.record_history(contest.warehouse)) == [
         (1, 1, MORNING, second_day, False, 1, None),
@@ -56,7 +57,8 @@ def test_history_orders_by_time_and_keeps_the_last_arrival_of_each(contest):
 
 def test_projects_rank_the_current_version_wherever_it_was_delivered(contest):
     old, new = document(1, "2025-11-09", "old"), document(1, "2025-11-10", "new")
-    contest.add(OBSERVATION_PAGES, [page(1, old, project="p"), page(2, new), page(3, old, project="q")])
+    landed = [page(1, old, project="p"), page(2, new), page(3, old, project="q")]
+    contest.add(OBSERVATION_PAGES, landed)
     assert rows(contest.run(boards.project_boards)) == [(slug, "new", 1, 2, 1) for slug in "pq"]
 
 
