@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.functions.points import Weights
 from fieldtally.functions.text import PLACEHOLDER_EMAIL
@@ -64,6 +66,7 @@ _ROWS: Options = {
     "--format": {"choices": ("parquet", "json", "csv"), "default": "parquet"},
     "--show": {"type": int, "default": 20, "help": "the number of rows to show"},
 }
+_PLAN = {"choices": sorted(catalog()), "metavar": "NAME"}
 _PROJECT: Options = {"--project": {"required": True}}
 _RUN: Options = {"--run-id": {"help": "defaults to the latest run in the ledger"}}
 _PLACEHOLDER: Options = {"--placeholder": {"default": PLACEHOLDER_EMAIL}}
@@ -88,13 +91,13 @@ def _command(name: str, options: Options | None = None):
     return register
 
 
-@_command("query", {"name": {"choices": sorted(catalog()), "metavar": "NAME"}} | _ROWS)
+@_command("query", {"name": _PLAN} | _ROWS)
 def _query(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Run a named query without changing the data folder."""
     return catalog()[args.name](warehouse.spark, warehouse.inputs)
 
 
-@_command("sql", {"statement": {}, "--view": {"action": "append", "default": []}} | _ROWS)
+@_command("sql", {"statement": {}, "--view": {**_PLAN, "action": "append", "default": []}} | _ROWS)
 def _sql(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Run Spark SQL over the tables, and over the queries named with --view."""
     register_views(warehouse.spark, warehouse.inputs, args.view)
@@ -241,16 +244,29 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, plan in catalog().items():
             print(f"{name:28}{plan.__doc__.splitlines()[0]}")
         return 0
-    outcome = _COMMANDS[args.command].run(Warehouse(spark or build_session(), args.data), args)
+    warehouse = Warehouse(spark or build_session(), args.data)
+    try:
+        outcome = _COMMANDS[args.command].run(warehouse, args)
+    except (ValueError, FileNotFoundError) as refusal:
+        print(f"fieldtally {args.command}: error: {refusal}", file=sys.stderr)
+        return 2
     if isinstance(outcome, Report):
         print(outcome.to_json())
-    elif outcome is not None and args.output:
-        outcome.write.save(args.output, args.format, header=True)
     elif outcome is not None:
-        outcome.show(args.show, truncate=False)
+        _deliver(outcome, args)
     return int(isinstance(outcome, audit.AuditReport) and outcome.failed_checks > 0)
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if not args.output:
+        rows.show(args.show, truncate=False)
+        return
+    if args.format == "csv":
+        nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "struct", "map"))]
+        rows = rows.withColumns({name: F.to_json(name) for name in nested})
+    rows.write.save(args.output, args.format, header=True)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fieldtally", description="Ingest, score and rank observations.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -93,10 +93,13 @@ class StoredTable:
         return next((version.label for version in self._versions()), None)
 
     def superseded(self) -> list[str]:
-        """Complete versions that new readers no longer use."""
+        """The versions before the current one, finished or not, that new readers do not use."""
         versions = list(self._versions())
-        needed = versions[:1] + [version for version in versions if version.kind == _FULL][:1]
-        return [version.path for version in versions if version not in needed]
+        if not versions:
+            return []
+        base = next((version.path for version in versions if version.kind == _FULL), None)
+        paths = (f"{self.folder}/{name}" for name in self._version_names())
+        return [path for path in paths if path < versions[0].path and path != base]
 
     def _is_delivered(self) -> bool:
         return isinstance(self.origin, str) and files.exists(self.spark, self.origin)

@@ -63,6 +63,18 @@ def test_saved_responses_land_once_and_old_versions_are_listed(run, contest, tmp
     ]
 
 
+def test_a_refused_request_is_explained_without_a_traceback(spark, capsys, tmp_path):
+    for command, complaint in (("ingest", "a trip needs"), ("repair", "no table observations")):
+        assert cli.main([command, "--data", str(tmp_path)], spark) == 2
+        assert complaint in capsys.readouterr().err
+
+
+def test_nested_columns_are_written_to_csv_as_json(run, tmp_path):
+    run("sql --format csv --output", str(tmp_path / "out"), "SELECT array(1, 2) AS numbers")
+    [written] = (tmp_path / "out").glob("*.csv")
+    assert written.read_text().split() == ["numbers", '"[1,2]"']
+
+
 def test_the_audit_fails_the_command_only_with_findings(run, contest):
     assert json.loads(run("audit"))["failed_checks"] == 0
     contest.add(OBSERVATIONS, [sighting(1)])

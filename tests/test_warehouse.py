@@ -57,6 +57,7 @@ def test_a_half_written_version_is_ignored_and_passed_over(contest, notes):
     assert (rows(table.read()), table.label()) == ([(1, "old")], "")
     table.publish(notes((1, "new")), label="a/b-c")
     assert (rows(table.read()), table.label()) == ([(1, "new")], "a/b-c")
+    assert len(table.superseded()) == 2
 
 
 def test_patches_accumulate_and_fold_into_the_table(contest, notes):
