@@ -43,6 +43,7 @@ class IngestRequest:
     since: datetime | None = None
 
     def __post_init__(self) -> None:
+        self.trip.require_sensible()
         if self.mode is Mode.USER and not self.user_login:
             raise ValueError("user mode needs a user login")
         if self.mode is Mode.PROJECT and not self.project_slug:

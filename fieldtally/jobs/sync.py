@@ -52,6 +52,7 @@ def incremental_sync(
     """
     if not project_slug:
         raise ValueError("a sync needs a project slug")
+    trip.require_sensible()
     stored = target.read(warehouse)
     cursor = read_cursor(stored, overlap)
     rows = narrow_rows(spread(of_project(warehouse.read(OBSERVATION_PAGES), project_slug)))

@@ -17,30 +17,42 @@ _PRIOR_RECORDS = 1_000
 # The number of the area that ranks all taxa by the prior alone. No cell has it.
 _EVERYWHERE = 2**62
 
+_PAIR = ("user_login", "taxon_id")
 
-def recommend_taxa(observations: DataFrame, count: int = 5) -> DataFrame:
-    """The `count` best taxa that each observer has not recorded, with their `rank` from 1.
+
+def taxon_records(observations: DataFrame) -> DataFrame:
+    """One row per login, taxon and `cell`, with the least id there and the least in any cell."""
+    cell = cell_number(Position.of_row(), _CELLS_PER_DEGREE).alias("cell")
+    return (
+        observations.dropna(subset=_PAIR)
+        .groupBy(*_PAIR, cell)
+        .agg(F.min("inat_obs_id").alias("first_here"))
+        .withColumn("first_anywhere", F.min("first_here").over(Window.partitionBy(*_PAIR)))
+    )
+
+
+def training_records(records: DataFrame, folds: int = 5) -> DataFrame:
+    """The records without one in `folds` login-taxon pairs, on which suggestions can be tested."""
+    return records.where(F.col("first_anywhere") % folds != 0)
+
+
+def recommend_taxa(records: DataFrame, count: int = 5) -> DataFrame:
+    """From `taxon_records`, each observer's `count` best new taxa, with their `rank` from 1.
 
     Taxa are ranked once per area. An observer with n taxa finds their best new ones within the
     first n + `count` places of their home area or of everywhere, so this is exact although no
     observer is ever set against all taxa.
     """
-    records = checkpoint(
-        observations.dropna(subset=["user_login", "taxon_id"])
-        .select("user_login", "taxon_id", cell_number(Position.of_row(), _CELLS_PER_DEGREE))
-        .toDF("user_login", "taxon_id", "cell")
-        .distinct()
-    )
-    busiest_cell = F.min(F.when(F.col("cell").isNotNull(), F.struct(-F.col("count"), "cell")))
+    records = checkpoint(records)
+    busiest_cell = F.min(F.when(F.col("cell").isNotNull(), F.struct(-F.col("taxa"), "cell")))
     observers = (
         records.groupBy("user_login", "cell")
-        .count()
-        .groupBy("user_login")
-        .agg(busiest_cell["cell"].alias("home"))
-        .join(
-            records.groupBy("user_login").agg(F.count_distinct("taxon_id").alias("known")),
-            "user_login",
+        .agg(
+            F.count("*").alias("taxa"),
+            F.count_if(F.col("first_here") == F.col("first_anywhere")).alias("new_taxa"),
         )
+        .groupBy("user_login")
+        .agg(busiest_cell["cell"].alias("home"), F.sum("new_taxa").alias("known"))
     )
     areas = F.array_compact(F.array("home", F.lit(_EVERYWHERE)))
     wanted = observers.withColumn("area", F.explode(areas)).withColumn(
@@ -49,9 +61,9 @@ def recommend_taxa(observations: DataFrame, count: int = 5) -> DataFrame:
     best_first = Window.partitionBy("user_login").orderBy(F.desc("score"), "taxon_id")
     return (
         wanted.join(_rank_taxa_by_area(records), ["area", "place"])
-        .select("user_login", "taxon_id", "score", F.lit(False).alias("is_known"))
-        .union(records.select("user_login", "taxon_id", F.lit(None), F.lit(True)))
-        .groupBy("user_login", "taxon_id")
+        .select(*_PAIR, "score", F.lit(False).alias("is_known"))
+        .union(records.select(*_PAIR, F.lit(None), F.lit(True)))
+        .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
         .where(~F.col("is_known"))
         .select("user_login", F.row_number().over(best_first).alias("rank"), "taxon_id")
@@ -59,19 +71,6 @@ def recommend_taxa(observations: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def split_pairs(observations: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Rows to learn from, and one in `folds` login-taxon pairs held out to test suggestions on."""
-    pair = ["user_login", "taxon_id"]
-    held_out = (
-        observations.dropna(subset=pair)
-        .groupBy(pair)
-        .agg(F.min("inat_obs_id").alias("first_id"))
-        .where(F.col("first_id") % folds == 0)
-        .select(pair)
-    )
-    return observations.dropna(subset=pair).join(held_out, pair, "left_anti"), held_out
-
-
 def _rank_taxa_by_area(records: DataFrame) -> DataFrame:
     """Each area's taxa with their `score` and their `place` from 1."""
     prior_per_record = _PRIOR_RECORDS / max(records.count(), 1)

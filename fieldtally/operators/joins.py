@@ -19,7 +19,8 @@ SALTS = 1_024
 TILE_ROWS = 1_024
 MAX_TILES_PER_SIDE = 64
 
-_BYTES_PER_ROW = 16
+# What a row takes up in a broadcast hash table, apart from the contents of its strings.
+_BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
 
 
@@ -41,6 +42,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur in `rows`, computed once and ready to filter a large table by."""
+    return broadcast_if_small(checkpoint(rows.select(*key).distinct()))
+
+
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle into the full number of partitions, ahead of work that is large for its input.
 
@@ -58,14 +64,16 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
-    """Left-join rows, in which one key may dominate, to a table aggregated by that key.
+def look_up(
+    rows: DataFrame, key: str, table: DataFrame, table_key: str, how: str = "left"
+) -> DataFrame:
+    """Join rows, in which one key may dominate, to a table aggregated by that key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
     join would reuse the aggregate's partitioning; the null-safe one hashes differently and cannot.
     """
     keyed = table.where(F.col(table_key).isNotNull()).withColumnRenamed(table_key, key)
-    return join_with_nulls(rows, keyed, [key], "left")
+    return join_with_nulls(rows, keyed, [key], how)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, bucket: list[str]) -> DataFrame:

@@ -84,9 +84,9 @@ def identity_breakdown_lines(
         .groupBy(F.col("user_id").alias("student_id"), F.col("provider_uid").alias("inat_login"))
         .agg(F.count("*").alias("repeats"))
     )
+    totals = with_people(student_totals(entries), roster.select("id", "display_name"))
     return (
-        with_people(student_totals(entries), roster.select("id", "display_name"))
-        .join(logins, "student_id")
+        look_up(logins, "student_id", totals, "student_id", "inner")
         .groupBy("inat_login", "display_name")
         .agg(*_line_sums(F.col("repeats")))
     )

@@ -6,6 +6,7 @@ import operator
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ class Bounds:
     north: float | None = None
     east: float | None = None
 
+    def require_sensible(self) -> None:
+        """Refuse limits that are reversed or off the globe, as a mistyped request's would be."""
+        axes = {
+            "days": (date.min, self.first_day, self.last_day, date.max),
+            "latitudes": (-90, self.south, self.north, 90),
+            "longitudes": (-180, self.west, self.east, 180),
+        }
+        for name, limits in axes.items():
+            if not all(a <= b for a, b in pairwise(x for x in limits if x is not None)):
+                raise ValueError(f"the {name} {limits[1]} to {limits[2]} are not a valid range")
+
     def holds_day(self, day: Column) -> Column:
         """Whether a date lies within the days."""
         first, last = (

@@ -11,7 +11,7 @@ from fieldtally.functions.ordering import highest_first, nulls_last
 from fieldtally.functions.points import or_zero, whole_points
 from fieldtally.functions.text import format_note
 from fieldtally.functions.times import days_between
-from fieldtally.operators.joins import fan_out
+from fieldtally.operators.joins import fan_out, look_up
 from fieldtally.operators.ranking import dense_rank, rank_by_score
 from fieldtally.operators.trips import within_trip
 from fieldtally.sources.scratch import checkpoint
@@ -33,7 +33,7 @@ def sum_points(
 
 def label_totals(totals: DataFrame, participants: DataFrame) -> DataFrame:
     """Board lines: the totals with each participant's name and flag. Other totals are dropped."""
-    lines = totals.join(participants, "roster_id")
+    lines = look_up(participants, "roster_id", totals, "roster_id", "inner")
     return lines.select(*totals.columns, "display_name", "is_adult")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import from_micros, instant_literal, parse_instant
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
+from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
 from fieldtally.operators.normalize import NARROW_COLUMNS
 from fieldtally.operators.scope import UNBOUNDED, Bounds, scored_rows, updated_since
 from fieldtally.operators.scoring import (
@@ -119,25 +118,17 @@ def missed_changes(observations: DataFrame, pages: DataFrame, cursor: datetime |
     )
 
 
-def affected_groups(
-    before: DataFrame, after: DataFrame, changed_ids: DataFrame, group: Sequence[str]
-) -> DataFrame:
-    """The groups of scored rows that the changed observations leave or enter.
+def score_changes(observations: DataFrame, changes: DataFrame, bounds: Bounds) -> DataFrame:
+    """The scores that upserting `changes` adds, removes or alters, moved bonuses included.
 
-    Scores and boards outside these groups cannot change, so only their rows need a shuffle.
+    Only the bonus groups that a changed observation leaves or enters are scored.
     """
-    versions = before.select("inat_obs_id", *group).union(after.select("inat_obs_id", *group))
-    groups = versions.join(changed_ids, "inat_obs_id", "left_semi").select(*group).distinct()
-    return broadcast_if_small(checkpoint(groups))
-
-
-def score_changes(observations: DataFrame, changes: DataFrame, bounds: Bounds) -> DataFrame:
-    """The scores that upserting `changes` adds, removes or alters, moved bonuses included."""
     changes = checkpoint(changes.select(*SCORING_COLUMNS))
     changed_ids = broadcast_if_small(changes.select("inat_obs_id"))
     stored = scored_rows(observations, bounds).select(*SCORING_COLUMNS)
     arriving = scored_rows(changes, bounds)
-    groups = affected_groups(stored, arriving, changed_ids, BONUS_GROUP)
+    leaving = stored.join(changed_ids, "inat_obs_id", "left_semi")
+    groups = distinct_keys(leaving.unionByName(arriving), BONUS_GROUP)
     before = checkpoint(join_with_nulls(stored, groups, BONUS_GROUP, "left_semi"))
     after = replace_groups(before, changed_ids, arriving)
     return score_differences(score_observations(before), score_observations(after))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import parse_instant
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.joins import distinct_keys
 from fieldtally.operators.ranking import chain
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import ARRIVAL, document_fields
@@ -91,7 +91,7 @@ def _chained_versions(observations: DataFrame, pages: DataFrame) -> DataFrame:
     dated = F.col("updated_at").isNotNull()
     stored = observations.select(*VERSION_KEY, *_TRACKED).where(dated)
     delivered = checkpoint(delivered_versions(pages).select(*stored.columns, *ARRIVAL)).where(dated)
-    ids = broadcast_if_small(delivered.select("inat_obs_id").distinct())
+    ids = distinct_keys(delivered, ["inat_obs_id"])
     # A stored row has no arrival, so any document with the same time supersedes it.
     candidates = delivered.unionByName(
         stored.join(ids, "inat_obs_id", "left_semi"), allowMissingColumns=True

@@ -89,8 +89,7 @@ def participant_board(spark: SparkSession, folder: str) -> DataFrame:
     logins = people.entrant_logins(
         inputs.latest_entries(spark, folder), read_table(spark, folder, ROSTER)
     )
-    # The logins are distinct. A semi join would be pushed below the aggregation, onto raw rows.
-    return all_time_board(spark, folder).join(logins.toDF("user_login"), "user_login")
+    return people.of_logins(all_time_board(spark, folder), logins)
 
 
 def student_points_board(spark: SparkSession, folder: str) -> DataFrame:

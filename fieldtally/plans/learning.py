@@ -28,8 +28,8 @@ def cluster_survey_sites(spark: SparkSession, folder: str, max_sites: int = 12)
 
 def recommend_taxa(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Five new taxa for each observer, learned with one in `folds` of their taxa held out."""
-    training, _ = recommend.split_pairs(inputs.observations(spark, folder), folds)
-    return recommend.recommend_taxa(training)
+    records = recommend.taxon_records(inputs.observations(spark, folder))
+    return recommend.recommend_taxa(recommend.training_records(records, folds))
 
 
 def flag_implausible_sightings(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,8 @@ from fieldtally.sources import files
 from fieldtally.sources.scratch import checkpoint, shared_folder
 from fieldtally.sources.tables import empty_table, table_path
 
-# A patch that outgrows this is folded into its table, so that reading stays cheap.
-MAX_PATCH_ROWS = 2_000_000
+# A patch that outgrows this is folded into its table, so that its keys keep fitting a broadcast.
+MAX_PATCH_ROWS = 1_000_000
 
 _FULL, _PATCH = "full", "patch"
 _VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PATCH})(?:-(.+))?")

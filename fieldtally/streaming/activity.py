@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.points import whole_points
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.joins import distinct_keys
 from fieldtally.operators.sessions import MAX_PAUSE_SECONDS, merge_sessions, sighting_spans
 from fieldtally.operators.trips import join_trips
 from fieldtally.operators.upsert import replace_groups
@@ -64,7 +64,7 @@ def stream_field_sessions(
             table.publish(merge_sessions(spans, max_pause_seconds), label)
         elif last_applied != label:
             stored = table.read()
-            logins = broadcast_if_small(spans.select("user_login").distinct())
+            logins = distinct_keys(spans, ["user_login"])
             touched = stored.join(logins, "user_login", "left_semi")
             merged = merge_sessions(touched.unionByName(spans), max_pause_seconds)
             table.publish(replace_groups(stored, logins, merged), label)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.jobs.loading import admitted
-from fieldtally.jobs.upkeep import active_observations
+from fieldtally.jobs.reports import LOG
+from fieldtally.jobs.scoring import rows_in_scope
 from fieldtally.operators.boards import daily_board, overall_board
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
+from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
-from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
-from fieldtally.operators.scoring import BONUS_GROUP, score_observations
-from fieldtally.operators.sync import affected_groups
+from fieldtally.operators.scope import Bounds, active_bounds
+from fieldtally.operators.scoring import BONUS_GROUP, SCORING_COLUMNS, score_observations
 from fieldtally.operators.upsert import last_per_key, replace_groups
 from fieldtally.schemas import (
     ARRIVAL,
@@ -59,14 +60,18 @@ class _Loader:
     columns: Sequence[str]
     precedence: Sequence[str]
 
-    def upsert(self, warehouse: Warehouse, pages: DataFrame, label: str) -> DataFrame:
-        """Apply one batch of pages to the stored observations and return the ids it delivered."""
+    @contextmanager
+    def upserted(self, warehouse: Warehouse, pages: DataFrame, label: str) -> Iterator[DataFrame]:
+        """Apply a batch of pages to the stored observations, then run a block.
+
+        The block gets the login and taxon of every old and new version of the delivered ids.
+        """
         table = warehouse.table(STREAMED_OBSERVATIONS)
         with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
-            ids = broadcast_if_small(checkpoint(documents.select("inat_obs_id").distinct()))
+            ids = broadcast_if_small(documents.select("inat_obs_id").distinct())
             rivals = table.read().join(ids, "inat_obs_id", "left_semi")
             table.patch(self._winners(documents, rivals), label)
-        return ids
+            yield rivals.select(*BONUS_GROUP).union(documents.select(*BONUS_GROUP))
 
     def _winners(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
         """Whole rows for the ids whose best document is no worse than their stored row."""
@@ -101,32 +106,31 @@ class _Follower:
 
     def apply_batch(self, pages: DataFrame, label: str) -> None:
         bounds = active_bounds(self.warehouse.read(CONFIG_FILTERS))
-        before = self._scored_rows(bounds) if bounds == self.computed_under else None
-        ids = _NARROW.upsert(self.warehouse, pages, label)
-        scored = self._scored_rows(bounds)
-        groups = None if before is None else affected_groups(before, scored, ids, self.group)
-        for layout, compute in self.outputs:
-            table = self.warehouse.table(layout)
-            if groups is None:
-                table.publish(compute(scored), label)
+        with _NARROW.upserted(self.warehouse, pages, label) as versions:
+            scored = rows_in_scope(self.warehouse, bounds).select(*SCORING_COLUMNS)
+            if bounds == self.computed_under:
+                self._recompute_groups(scored, distinct_keys(versions, self.group), label)
             else:
-                fresh = compute(join_with_nulls(scored, groups, self.group, "left_semi"))
-                table.publish(replace_groups(table.read(), groups, fresh), label)
+                for layout, compute in self.outputs:
+                    self.warehouse.table(layout).publish(compute(scored), label)
         self.computed_under = bounds
 
-    def _scored_rows(self, bounds: Bounds) -> DataFrame:
-        return scored_rows(active_observations(self.warehouse), bounds)
+    def _recompute_groups(self, scored: DataFrame, groups: DataFrame, label: str) -> None:
+        affected = checkpoint(join_with_nulls(scored, groups, self.group, "left_semi"))
+        for layout, compute in self.outputs:
+            table = self.warehouse.table(layout)
+            table.publish(replace_groups(table.read(), groups, compute(affected)), label)
 
 
 def stream_ingest(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Upsert all the columns of landing documents. The last to arrive wins."""
-    return start(
-        warehouse,
-        "stream_ingest",
-        arriving(warehouse, OBSERVATION_PAGES, pace),
-        lambda pages, label: _WIDE.upsert(warehouse, pages, label),
-        pace,
-    )
+
+    def apply_batch(pages: DataFrame, label: str) -> None:
+        with _WIDE.upserted(warehouse, pages, label):
+            LOG.info("upserted %s", label)
+
+    landing = arriving(warehouse, OBSERVATION_PAGES, pace)
+    return start(warehouse, "stream_ingest", landing, apply_batch, pace)
 
 
 def stream_scores(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:

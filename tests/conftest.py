@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from fieldtally.operators import joins
 from fieldtally.session import build_session
 from tests.odd_data import OddData
-from tests.support import Contest, settings
+from tests.support import Contest, large_input_plans
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -48,12 +49,7 @@ def odd_contest(spark, tmp_path_factory) -> Contest:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Keep small inputs in many partitions and out of broadcasts, as large ones would be."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    """Run a test with the plans that a large input would get."""
+    with large_input_plans(spark):
         yield

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtally.operators import joins
 from fieldtally.plans import Plan
 from fieldtally.schemas import INPUT_TABLES, Table
 from fieldtally.sources.warehouse import Warehouse
@@ -103,6 +105,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_input_plans(spark: SparkSession):
+    """Keep small inputs in many partitions and out of broadcasts, as large ones would be."""
+    large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, large), patch.object(joins, "MAX_BROADCAST_BYTES", 0):
+        yield
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows in their order, with timestamps as UTC datetimes."""
     return frame.toArrow().to_pylist()
@@ -143,8 +156,12 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
+    """Assert that a frame holds what SQL gives over a folder of input tables."""
+    assert_same_rows(frame.toArrow(), run_sql(folder, sql))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert the same columns, types and rows, in any order of the rows."""
-    actual, expected = frame.toArrow(), run_sql(folder, sql)
     assert _layout(actual.schema) == _layout(expected.schema)
     actual_rows, expected_rows = bag(actual), bag(expected)
     surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows

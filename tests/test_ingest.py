@@ -52,6 +52,22 @@ def test_incomplete_requests_are_refused(mode, complaint):
         IngestRequest(explicit_mode=mode)
 
 
+@pytest.mark.parametrize(
+    "trip",
+    [
+        Bounds(south=10, north=9),
+        Bounds(north=120),
+        Bounds(west=float("nan")),
+        Bounds(date(2025, 2, 1), date(2025, 1, 1)),
+    ],
+)
+def test_mistyped_bounds_are_refused(contest, trip):
+    with pytest.raises(ValueError, match="valid range"):
+        IngestRequest(trip=trip)
+    with pytest.raises(ValueError, match="valid range"):
+        incremental_sync(contest.warehouse, "p", trip)
+
+
 def test_the_last_arrival_overwrites_every_mapped_column(contest):
     stored = {"observed_at": NOON, "taxon_name": "Old", "updated_at": at("2030-01-01")}
     contest.add(OBSERVATIONS, [sighting(1, **stored), sighting(2, **stored)])

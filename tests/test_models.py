@@ -139,7 +139,8 @@ def test_suggestions_are_local_first_and_stop_when_taxa_run_out(contest):
             for n, (login, taxon, latitude) in enumerate(entries)
         ],
     )
-    found = recommend.recommend_taxa(stored).where("user_login in ('north', 'south', 'nowhere')")
+    suggestions = recommend.recommend_taxa(recommend.taxon_records(stored))
+    found = suggestions.where("user_login in ('north', 'south', 'nowhere')")
     assert rows(found) == [("north", 1, 2), ("north", 2, 3), ("south", 1, 3), ("south", 2, 2)]
 
 

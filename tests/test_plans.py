@@ -1,39 +1,68 @@
-"""Every plan against the SQL that states its result."""
+"""Every plan against the SQL that states its result, on sample, odd and empty tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from fieldtally.plans import catalog
 from fieldtally.schemas import INPUT_TABLES
-from tests.support import Contest, assert_matches_sql, sql_of
+from tests.support import Contest, assert_same_rows, large_input_plans, run_sql, sql_of
 
 PLANS = catalog()
 STATED = [name for name, plan in PLANS.items() if sql_of(plan)]
 
 
+def run_selected_plans(request, folder: str) -> dict[str, Future]:
+    """Run the plans of the tests that use a fixture. Each is mostly latency, so they overlap."""
+    spark = request.getfixturevalue("spark")
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda plan: plan(spark, folder).toArrow(), PLANS[name])
+            for name in (test.callspec.params["name"] for test in users)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, data_root):
+    folder = str(data_root / "sf0.01")
+    return folder, run_selected_plans(request, folder)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_contest):
+    with large_input_plans(spark):
+        return odd_contest.folder, run_selected_plans(request, odd_contest.folder)
+
+
 @pytest.fixture(scope="module")
-def empty_contest(spark, tmp_path_factory) -> Contest:
+def on_empty_tables(request, spark, tmp_path_factory):
     empty = Contest(spark, tmp_path_factory.mktemp("empty"))
     for table in INPUT_TABLES:
         empty.add(table, [])
-    return empty
+    return empty.folder, run_selected_plans(request, empty.folder)
+
+
+def assert_as_stated(name: str, folder: str, results: dict[str, Future]) -> None:
+    assert_same_rows(results[name].result(), run_sql(folder, sql_of(PLANS[name])))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_data(on_sample, name):
+    assert_as_stated(name, *on_sample)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_data(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(PLANS[name](spark, str(folder)), folder, sql_of(PLANS[name]))
+def test_on_odd_rows_in_many_partitions(on_odd_rows, name):
+    assert_as_stated(name, *on_odd_rows)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_many_partitions(odd_contest, name):
-    assert_matches_sql(odd_contest.run(PLANS[name]), odd_contest.folder, sql_of(PLANS[name]))
+def test_on_empty_tables(on_empty_tables, name):
+    assert_as_stated(name, *on_empty_tables)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(empty_contest, name):
-    result = empty_contest.run(PLANS[name])
-    if name in STATED:
-        assert_matches_sql(result, empty_contest.folder, sql_of(PLANS[name]))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATED))
+def test_estimates_and_models_of_empty_tables_are_empty(on_empty_tables, name):
+    _, results = on_empty_tables
+    assert results[name].result().num_rows == 0
