@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.normalize import ARCHIVED_FIELDS, requested_fields
 from fieldtally.operators.sync import page_summaries
 from fieldtally.schemas import OBSERVATION_PAGES, QUARANTINE, Table, document_fields
@@ -37,13 +36,14 @@ def land_responses(warehouse: Warehouse, folder: str, project_slug: str | None =
 def validate_pages(warehouse: Warehouse) -> DataFrame:
     """Publish every document as JSON text, quarantine the rest, and report on each page."""
     pages = warehouse.read(OBSERVATION_PAGES)
+    is_flawed = ~F.col("status").isin(OK, EMPTY) | (F.col("rejected") > 0)
     report = checkpoint(
         page_summaries(spread(pages))
-        .groupBy("page_id", "status", "documents", "rejected")
+        .withColumn("body", F.when(is_flawed, F.col("body")))
+        .groupBy(*pages.columns, "status", "documents", "rejected")
         .agg(F.count("*").alias("copies"))
     )
-    flawed = report.where(~F.col("status").isin(OK, EMPTY) | (F.col("rejected") > 0))
-    flawed_pages = pages.join(broadcast_if_small(flawed.select("page_id")), "page_id", "left_semi")
+    flawed_pages = report.where(is_flawed).select(*pages.columns)
     id_only = document_fields()
     warehouse.part(QUARANTINE, "validate").publish(rejected(scan_elements(flawed_pages, id_only)))
     documents = accepted(scan_elements(distinct_pages(pages), id_only))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import fan_out, join_in_tiles
@@ -67,16 +67,16 @@ def _candidates(lists: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of different lists that share a band and whose sizes allow the similarity."""
     miss_per_band = max(1 - min_similarity**_HASHES_PER_BAND, _MISS_CHANCE)
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(miss_per_band))
-
-    def min_hash(number: int) -> Column:
-        seed = F.col("band") * _HASHES_PER_BAND + number
-        return F.array_min(F.transform("taxa", lambda taxon: F.xxhash64(seed, taxon)))
-
-    bucket = F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
+    seed = F.xxhash64("band", "taxon_id")
+    min_hashes = [F.min(F.xxhash64(seed, F.lit(number))) for number in range(_HASHES_PER_BAND)]
+    # Already partitioned by list, the exploded rows are aggregated without leaving their task.
     buckets = checkpoint(
         fan_out(lists, "list_id")
+        .select("list_id", F.array_size("taxa").alias("size"), F.explode("taxa").alias("taxon_id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(bucket, "list_id", F.array_size("taxa"))
+        .groupBy("list_id", "size", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .select("bucket", "list_id", "size")
     )
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (

@@ -21,7 +21,7 @@ from fieldtally.operators.scoring import (
 from fieldtally.operators.upsert import last_per_key, replace_groups
 from fieldtally.operators.versions import delivered_times
 from fieldtally.schemas import ARRIVAL, OBSERVATIONS, document_fields
-from fieldtally.sources.pages import PAGE_COLUMNS, documents_in, parse_pages
+from fieldtally.sources.pages import documents_in, parse_pages
 from fieldtally.sources.scratch import checkpoint
 
 # How far behind the newest stored change a poll starts, to catch changes that surface late.
@@ -58,7 +58,7 @@ def newest_versions(polled: DataFrame) -> DataFrame:
 
 
 def page_summaries(pages: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Per landed copy of a page: its `status`, `documents`, `rejected` and `max_updated_at`.
+    """Add to each landed page its `status`, `documents`, `rejected` and `max_updated_at`.
 
     With `since`, `documents` and `max_updated_at` cover only documents changed from then on.
     """
@@ -70,7 +70,7 @@ def page_summaries(pages: DataFrame, since: datetime | None = None) -> DataFrame
         parse_pages(pages, document_fields("updated_at"))
         .withColumn("times", times)
         .select(
-            *PAGE_COLUMNS,
+            *pages.columns,
             "status",
             or_zero(F.array_size(counted)).alias("documents"),
             or_zero(F.array_size("results") - F.array_size("times")).alias("rejected"),

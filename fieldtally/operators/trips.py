@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import days_between
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.scope import Bounds
 
 _DAYS_PER_BLOCK = 32
@@ -30,7 +31,7 @@ def join_trips(rows: DataFrame, day: Column, trip_windows: DataFrame) -> DataFra
         "block", F.explode(F.sequence(_block(start), _block(end)))
     )
     matches = (_block(day) == F.col("block")) & day.between(start, end)
-    return rows.join(blocks, matches).select("trip_key", *rows.columns)
+    return rows.join(broadcast_if_small(blocks), matches).select("trip_key", *rows.columns)
 
 
 def trip_days(trip_windows: DataFrame) -> DataFrame:
