@@ -138,7 +138,7 @@ def _sync(warehouse: Warehouse, args: Namespace) -> Outcome:
 @_command("open-run", {"run_id": {}})
 def _open_run(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Enter a run in the ledger as started now, which makes it the latest."""
-    return scoring.open_run(warehouse, args.run_id, datetime.now(UTC))
+    return scoring.record_run(warehouse, args.run_id, datetime.now(UTC))
 
 
 _WEIGHTS: Options = {
@@ -158,10 +158,10 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> Outcome:
     return boards.refresh_boards(warehouse, args.run_id)
 
 
-@_command("cycle", _PROJECT | _BOUNDS)
+@_command("cycle", _PROJECT | _BOUNDS | {"--new-run": {"help": "score as a new run with this id"}})
 def _cycle(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Sync, score and refresh, in that order."""
-    return sync.sync_score_refresh(warehouse, args.project, _bounds(args))
+    return sync.sync_score_refresh(warehouse, args.project, _bounds(args), args.new_run)
 
 
 @_command("top", {"board": {"choices": ("overall", "daily")}} | _ROWS)

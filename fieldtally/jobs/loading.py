@@ -28,7 +28,7 @@ class Target:
 
     @property
     def layout(self) -> Table:
-        return OBSERVATIONS.renamed(self.table, self._stored_names())
+        return OBSERVATIONS.renamed(self.table, **self._stored_names())
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table under the library's column names. Before the first load it is empty."""

@@ -28,7 +28,7 @@ REBUILT_DAILY_SCORES = Table(
     {"score_date": "date", "roster_id": "string", "obs_count": "bigint", "points": POINTS},
     key=("score_date", "roster_id"),
 )
-REBUILT_SCORE_ENTRIES = schemas.SCORE_ENTRIES.renamed("rebuilt_score_entries", {})
+REBUILT_SCORE_ENTRIES = schemas.SCORE_ENTRIES.renamed("rebuilt_score_entries")
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,19 @@ def run_scores(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     return warehouse.part(OBSERVATION_SCORES, run_id).read()
 
 
-def open_run(warehouse: Warehouse, run_id: str, started_at: datetime) -> None:
-    """Enter a run in the ledger, or move its start. The newest start makes it the latest run."""
+def record_run(
+    warehouse: Warehouse,
+    run_id: str,
+    started_at: datetime,
+    ended_at: datetime | None = None,
+    ingested_count: int | None = None,
+) -> None:
+    """Enter a run in the ledger, or update it. The newest start makes it the latest run."""
     entry = warehouse.spark.range(1).select(
-        run_literal(run_id).alias("id"), instant_literal(started_at).alias("started_at")
+        run_literal(run_id).alias("id"),
+        instant_literal(started_at).alias("started_at"),
+        instant_literal(ended_at).alias("ended_at"),
+        F.lit(ingested_count).cast("bigint").alias("ingested_count"),
     )
     ledger = warehouse.table(SCORE_RUNS)
     ledger.publish(upsert(ledger.read(), entry, SCORE_RUNS.key))

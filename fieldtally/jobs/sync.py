@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from fieldtally.jobs.boards import refresh_boards
 from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted, measure
 from fieldtally.jobs.reports import Report
-from fieldtally.jobs.scoring import compute_scores
+from fieldtally.jobs.scoring import compute_scores, record_run
 from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.normalize import narrow_rows
 from fieldtally.operators.scope import UNBOUNDED, Bounds
@@ -68,14 +68,18 @@ def incremental_sync(
 
 
 def sync_score_refresh(
-    warehouse: Warehouse, project_slug: str, trip: Bounds = UNBOUNDED
+    warehouse: Warehouse, project_slug: str, trip: Bounds = UNBOUNDED, new_run_id: str | None = None
 ) -> CycleReport:
     """Sync a project, rescore the latest run, then refresh the overall and daily boards.
 
     A failing stage raises and leaves the earlier boards in place. Every stage replaces its
-    output, so the cure for a failure is to run the whole job again.
+    output, so the cure for a failure is to run the whole job again. With `new_run_id` the scores
+    form a new run instead, which enters the ledger only once they are stored.
     """
+    started_at = datetime.now(UTC)
     synced = incremental_sync(warehouse, project_slug, trip)
-    scored = compute_scores(warehouse)
+    scored = compute_scores(warehouse, new_run_id)
+    if new_run_id is not None:
+        record_run(warehouse, new_run_id, started_at, datetime.now(UTC), synced.upserted)
     refresh_boards(warehouse, scored.run_id)
     return CycleReport(synced.upserted, scored.run_id, scored.rows).logged()

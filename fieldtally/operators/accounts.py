@@ -59,7 +59,7 @@ def signup_turn() -> Column:
 
 
 def decide_requests(
-    requests: DataFrame, accounts: DataFrame | None, placeholder: str = PLACEHOLDER_EMAIL
+    requests: DataFrame, accounts: DataFrame, placeholder: str = PLACEHOLDER_EMAIL
 ) -> DataFrame:
     """Add the `reason` for which a request is refused, null if it is accepted.
 
@@ -70,15 +70,14 @@ def decide_requests(
     key = email_key(F.col("email"), placeholder)
     user = F.col("user_id")
     claims = requests.where(user.isNotNull()).select(
-        key.alias("key"), F.struct("turn", user).alias("claim"), F.lit(None).alias("holder")
+        key.alias("key"), F.struct("turn", user).alias("claim")
     )
-    if accounts is not None:
-        holdings = accounts.select(key.alias("key"), user.alias("holder"))
-        claims = claims.unionByName(holdings, allowMissingColumns=True)
+    holdings = accounts.select(key.alias("key"), user.alias("holder"))
     earliest = F.min("claim")["user_id"]
     held_by_another = (F.min("holder") != earliest) | (F.max("holder") != earliest)
     winners = (
-        claims.groupBy("key")
+        claims.unionByName(holdings, allowMissingColumns=True)
+        .groupBy("key")
         .agg(earliest.alias("user_id"), (~held_by_another.eqNullSafe(True)).alias("wins"))
         .dropna(subset=["user_id"])
     )

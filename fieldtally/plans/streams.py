@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtally.schemas import DAILY_BOARD, OBSERVATIONS
+from fieldtally.schemas import ACCOUNTS, DAILY_BOARD, OBSERVATIONS
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming import accounts, activity, feeds, observations
 
@@ -30,9 +31,10 @@ def stream_boards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts opened for signups as they arrive."""
-    warehouse = _caught_up(spark, folder, accounts.stream_accounts)
-    return warehouse.table(accounts.LIVE_ACCOUNTS).read().select("user_id", "email", "provider")
+    """The accounts opened in a new, empty table for signups as they arrive."""
+    fresh = ACCOUNTS.renamed("signup_accounts")
+    warehouse = _caught_up(spark, folder, partial(accounts.stream_accounts, table_name=fresh.name))
+    return warehouse.table(fresh).read().select("user_id", "email", "provider")
 
 
 def stream_new_versions(spark: SparkSession, folder: str) -> DataFrame:

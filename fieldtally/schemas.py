@@ -36,7 +36,7 @@ class Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, columns={**self.columns, **columns})
 
-    def renamed(self, name: str, columns: Mapping[str, str]) -> Table:
+    def renamed(self, name: str, /, **columns: str) -> Table:
         """The same layout under another table name and with some columns named differently."""
         return Table(
             name,

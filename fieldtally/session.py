@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
 # These give way to any value that the cluster or spark-submit sets.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The default type has no statistics, so filters on times could skip no row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams never expire their state, so it must not have to fit in memory.

@@ -34,6 +34,7 @@ _VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PATCH})(?:-(.+))?")
 @dataclass(frozen=True)
 class _Version:
     path: str
+    number: int
     kind: str
     label: str
 
@@ -85,8 +86,12 @@ class StoredTable:
     def exists(self) -> bool:
         """Whether the table was ever delivered or published."""
         if isinstance(self.origin, StoredTable):
-            return self.origin.exists() or self.label() is not None
-        return self._is_delivered() or self.label() is not None
+            return self.origin.exists() or self.version() > 0
+        return self._is_delivered() or self.version() > 0
+
+    def version(self) -> int:
+        """The number of the current version, which grows with every write; 0 without one."""
+        return next((version.number for version in self._versions()), 0)
 
     def label(self) -> str | None:
         """The label that the current version was published with; None without a version."""
@@ -116,8 +121,8 @@ class StoredTable:
         for name in reversed(self._version_names()):
             path = f"{self.folder}/{name}"
             if files.exists(self.spark, f"{path}/_SUCCESS"):
-                _, kind, label = _VERSION_NAME.fullmatch(name).groups("")
-                yield _Version(path, kind, unquote(label))
+                number, kind, label = _VERSION_NAME.fullmatch(name).groups("")
+                yield _Version(path, int(number), kind, unquote(label))
 
     def _version_names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder)))

@@ -20,45 +20,52 @@ from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
 
-# Each account remembers when it signed up, to defend its email against signups that arrive later.
-LIVE_ACCOUNTS = ACCOUNTS.renamed("live_accounts", {}).with_columns(requested_at="timestamp")
+# An account that the stream opened remembers when it signed up, to defend its email against
+# signups that arrive later.
+STREAMED_ACCOUNTS = ACCOUNTS.with_columns(requested_at="timestamp", opened_by_stream="boolean")
 
 
 def stream_accounts(
-    warehouse: Warehouse, pace: Pace = CATCH_UP, placeholder: str = PLACEHOLDER_EMAIL
+    warehouse: Warehouse,
+    pace: Pace = CATCH_UP,
+    placeholder: str = PLACEHOLDER_EMAIL,
+    table_name: str = ACCOUNTS.name,
 ) -> StreamingQuery:
-    """Upsert arriving signups into `LIVE_ACCOUNTS` and set the refused ones aside.
+    """Upsert arriving signups into an account table and set the refused ones aside.
 
     An email belongs to its earliest signup. If that one arrives late, it takes the email over and
-    the account that had it is withdrawn and set aside.
+    the account that had it is withdrawn and set aside. Accounts that the stream did not open are
+    never withdrawn, and their emails are not available.
     """
-    table = warehouse.table(LIVE_ACCOUNTS)
+    table = warehouse.table(STREAMED_ACCOUNTS.renamed(table_name))
 
     def apply_batch(signups: DataFrame, label: str) -> None:
         if table.label() == label:
             return
-        accounts = table.read()
-        contenders = _with_rivals(signup_requests(signups, placeholder), accounts, placeholder)
-        decided = checkpoint(decide_requests(contenders, None, placeholder))
+        accounts = table.read().fillna(False, ["opened_by_stream"])
+        decided = checkpoint(_decide(signup_requests(signups, placeholder), accounts, placeholder))
         refused = decided.where(F.col("reason").isNotNull())
         warehouse.part(REFUSED_ACCOUNTS, label).publish(refused)
         withdrawn = broadcast_if_small(refused.where("is_stored").select("user_id"))
         remaining = accounts.join(withdrawn, "user_id", "left_anti")
         arrivals = decided.where(~F.col("is_stored"))
-        table.publish(apply_requests(remaining, arrivals, F.current_timestamp()), label)
+        merged = apply_requests(remaining, arrivals, F.current_timestamp())
+        table.publish(merged.fillna(True, ["opened_by_stream"]), label)
 
     rows = arriving(warehouse, SIGNUPS, pace)
-    return start(warehouse, "stream_accounts", rows, apply_batch, pace)
+    return start(warehouse, f"stream_{table_name}", rows, apply_batch, pace)
 
 
-def _with_rivals(requests: DataFrame, accounts: DataFrame, placeholder: str) -> DataFrame:
-    """The requests, and as further requests the stored accounts that hold any of their emails."""
+def _decide(requests: DataFrame, accounts: DataFrame, placeholder: str) -> DataFrame:
+    """Decide on the requests, and again on the stream's accounts that hold any of their emails."""
     key = email_key(F.col("email"), placeholder)
     wanted = broadcast_if_small(requests.select(key.alias("wanted")).distinct())
+    holders = accounts.join(wanted, key == F.col("wanted"), "left_semi")
     rivals = (
-        accounts.join(wanted, key == F.col("wanted"), "left_semi")
+        holders.where("opened_by_stream")
         .withColumn("turn", signup_turn())
         .select(*requests.columns, F.lit(True).alias("is_stored"))
     )
     both = requests.withColumn("is_stored", F.lit(False)).union(rivals)
-    return last_per_key(both, ["user_id"], ["is_stored"])
+    contenders = last_per_key(both, ["user_id"], ["is_stored"])
+    return decide_requests(contenders, holders.where(~F.col("opened_by_stream")), placeholder)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.jobs.loading import admitted
-from fieldtally.jobs.reports import LOG
 from fieldtally.jobs.scoring import rows_in_scope
+from fieldtally.jobs.upkeep import OBSERVATION_STATUS
 from fieldtally.operators.boards import daily_board, overall_board
 from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
@@ -60,18 +61,21 @@ class _Loader:
     columns: Sequence[str]
     precedence: Sequence[str]
 
-    @contextmanager
-    def upserted(self, warehouse: Warehouse, pages: DataFrame, label: str) -> Iterator[DataFrame]:
-        """Apply a batch of pages to the stored observations, then run a block.
+    def upsert(
+        self, warehouse: Warehouse, pages: DataFrame, label: str, group: Sequence[str] = ()
+    ) -> DataFrame | None:
+        """Apply a batch of pages to the stored observations.
 
-        The block gets the login and taxon of every old and new version of the delivered ids.
+        Given a `group`, return its values in the old and new versions of the delivered ids.
         """
         table = warehouse.table(STREAMED_OBSERVATIONS)
         with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
             ids = broadcast_if_small(documents.select("inat_obs_id").distinct())
             rivals = table.read().join(ids, "inat_obs_id", "left_semi")
             table.patch(self._winners(documents, rivals), label)
-            yield rivals.select(*BONUS_GROUP).union(documents.select(*BONUS_GROUP))
+            if not group:
+                return None
+            return distinct_keys(rivals.select(*group).union(documents.select(*group)), group)
 
     def _winners(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
         """Whole rows for the ids whose best document is no worse than their stored row."""
@@ -90,47 +94,43 @@ _WIDE = _Loader(wide_rows, WIDE_COLUMNS, ["arrival"])
 _NARROW = _Loader(narrow_rows, NARROW_COLUMNS, ["updated_at", "arrival"])
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Follower:
     """Keeps tables that are computed from scored rows, one `group` at a time, up to date.
 
-    A batch recomputes only the groups that its observations enter or leave. The first batch after
-    a start, or after the configured bounds change, recomputes everything. That also mends
-    whatever a stop between two writes left out of step.
+    Each table is labelled with the state it was computed from. If that is the state before a
+    batch, only the groups that the batch's observations enter or leave are recomputed. Otherwise,
+    after a stop between two writes, another job or a change of bounds, everything is.
     """
 
     warehouse: Warehouse
     group: Sequence[str]
     outputs: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]]
-    computed_under: Bounds | None = None
 
     def apply_batch(self, pages: DataFrame, label: str) -> None:
-        bounds = active_bounds(self.warehouse.read(CONFIG_FILTERS))
-        with _NARROW.upserted(self.warehouse, pages, label) as versions:
-            scored = rows_in_scope(self.warehouse, bounds).select(*SCORING_COLUMNS)
-            if bounds == self.computed_under:
-                self._recompute_groups(scored, distinct_keys(versions, self.group), label)
-            else:
-                for layout, compute in self.outputs:
-                    self.warehouse.table(layout).publish(compute(scored), label)
-        self.computed_under = bounds
-
-    def _recompute_groups(self, scored: DataFrame, groups: DataFrame, label: str) -> None:
-        affected = checkpoint(join_with_nulls(scored, groups, self.group, "left_semi"))
+        warehouse = self.warehouse
+        bounds = active_bounds(warehouse.read(CONFIG_FILTERS))
+        labels = {warehouse.table(layout).label() for layout, _ in self.outputs}
+        in_step = labels == {self._state(bounds)}
+        groups = _NARROW.upsert(warehouse, pages, label, self.group if in_step else ())
+        scored = rows_in_scope(warehouse, bounds).select(*SCORING_COLUMNS)
+        if in_step:
+            scored = checkpoint(join_with_nulls(scored, groups, self.group, "left_semi"))
         for layout, compute in self.outputs:
-            table = self.warehouse.table(layout)
-            table.publish(replace_groups(table.read(), groups, compute(affected)), label)
+            table, rows = warehouse.table(layout), compute(scored)
+            merged = replace_groups(table.read(), groups, rows) if in_step else rows
+            table.publish(merged, self._state(bounds))
+
+    def _state(self, bounds: Bounds) -> str:
+        sources = (OBSERVATIONS, OBSERVATION_STATUS)
+        versions = [self.warehouse.table(layout).version() for layout in sources]
+        return sha256(repr((versions, bounds)).encode()).hexdigest()[:16]
 
 
 def stream_ingest(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Upsert all the columns of landing documents. The last to arrive wins."""
-
-    def apply_batch(pages: DataFrame, label: str) -> None:
-        with _WIDE.upserted(warehouse, pages, label):
-            LOG.info("upserted %s", label)
-
-    landing = arriving(warehouse, OBSERVATION_PAGES, pace)
-    return start(warehouse, "stream_ingest", landing, apply_batch, pace)
+    pages = arriving(warehouse, OBSERVATION_PAGES, pace)
+    return start(warehouse, "stream_ingest", pages, partial(_WIDE.upsert, warehouse), pace)
 
 
 def stream_scores(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:

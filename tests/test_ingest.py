@@ -214,6 +214,16 @@ def test_a_sync_moves_bonuses_between_untouched_observations(contest):
     ]
 
 
+def test_a_cycle_can_score_and_record_a_new_run(contest):
+    contest.add(SCORE_RUNS, [("old", NOON)])
+    contest.add(OBSERVATION_PAGES, [page(1, document(1, None), project="p")])
+    assert sync_score_refresh(contest.warehouse, "p", new_run_id="new").scored == 1
+    [(_, started_at, ended_at, ingested_count, _), _] = rows(contest.warehouse.read(SCORE_RUNS))
+    assert NOON < started_at < ended_at
+    assert ingested_count == 1
+    assert sync_score_refresh(contest.warehouse, "p").run_id == "new"
+
+
 @pytest.mark.parametrize("stage", ["incremental_sync", "compute_scores", "refresh_boards"])
 def test_a_failed_stage_keeps_the_boards_and_a_rerun_finishes(contest, monkeypatch, stage):
     def fail(*arguments):

@@ -6,7 +6,7 @@ import pytest
 
 from fieldtally.functions.points import Weights
 from fieldtally.jobs import boards as board_jobs
-from fieldtally.jobs.scoring import compute_scores, open_run, run_scores
+from fieldtally.jobs.scoring import compute_scores, record_run, run_scores
 from fieldtally.operators.scope import Bounds
 from fieldtally.plans import boards, scoring
 from fieldtally.schemas import (
@@ -102,7 +102,7 @@ def test_the_latest_run_has_the_newest_start_and_then_the_greatest_id(contest):
     starts = {"a": at("2025-02-02"), "b": at("2025-02-02"), "c": at("2025-02-01"), "d": None}
     contest.add(SCORE_RUNS, starts.items())
     assert compute_scores(contest.warehouse).run_id == "b"
-    open_run(contest.warehouse, "0", at("2025-03-01"))
+    record_run(contest.warehouse, "0", at("2025-03-01"))
     assert run_scores(contest.warehouse).isEmpty()
     assert compute_scores(contest.warehouse).run_id == "0"
 

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally import schemas
+from fieldtally.jobs.upkeep import repair_observations
+from fieldtally.operators.scoring import score_observations
 from fieldtally.plans import streams_sql
 from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, OVERALL_BOARD, SIGNUPS
 from fieldtally.sources.warehouse import StoredTable
@@ -24,7 +26,7 @@ STREAMS = {
     observations.stream_boards: (OBSERVATION_PAGES, DAILY_BOARD),
     feeds.stream_new_versions: (OBSERVATION_PAGES, feeds.NEW_VERSIONS),
     feeds.stream_ingest_health: (OBSERVATION_PAGES, feeds.INGEST_HEALTH),
-    accounts.stream_accounts: (SIGNUPS, accounts.LIVE_ACCOUNTS),
+    accounts.stream_accounts: (SIGNUPS, schemas.ACCOUNTS),
     activity.stream_trip_totals: (schemas.DAILY_SCORES, activity.TRIP_TOTALS),
     activity.stream_field_sessions: (OBSERVATIONS, activity.FIELD_SESSIONS),
 }
@@ -48,7 +50,7 @@ def test_shuffled_batches_with_a_crash_and_a_replay(contest, monkeypatch, stream
     for table, table_rows in OddData(seed=2).tables():
         if table is source:
             arriving = random.Random(7).sample(table_rows, len(table_rows))
-        else:
+        elif table is not schemas.ACCOUNTS:
             contest.add(table, table_rows)
 
     for batch in range(2):
@@ -99,6 +101,29 @@ def test_late_and_edited_sightings_move_and_withdraw_scores(contest):
         running.stop()
 
 
+def test_only_touched_groups_are_rescored_unless_something_else_changed(contest, monkeypatch):
+    rescored = []
+
+    def counting(scored):
+        rescored.append(scored.count())
+        return score_observations(scored)
+
+    def deliver(obs_id):
+        contest.add(OBSERVATION_PAGES, [page(obs_id, document(obs_id, None, "ana", taxon=1))])
+        catch_up(contest, observations.stream_scores)
+
+    monkeypatch.setattr(observations, "score_observations", counting)
+    contest.add(OBSERVATIONS, [sighting(n, "ana", taxon=n) for n in range(10)])
+    deliver(100)
+    deliver(101)
+    repair_observations(contest.warehouse)
+    deliver(102)
+    contest.add(schemas.CONFIG_FILTERS, [{"id": True, "swlat": 0.0}])
+    deliver(103)
+    assert rescored == [11, 3, 13, 0]
+    assert contest.warehouse.read(observations.LIVE_SCORES).isEmpty()
+
+
 def test_an_edit_empties_a_line_of_both_boards_and_rejects_are_kept(contest):
     contest.add(OBSERVATION_PAGES, [page(1, document(1, "2025-11-12", "ana", day="2025-11-10"))])
     contest.add(OBSERVATION_PAGES, [page(2, document(1, "2025-11-13", "ben")), raw_page(3, "")])
@@ -112,13 +137,13 @@ def test_an_earlier_signup_that_arrives_late_takes_the_email_over(contest):
     # The addresses are made up for the test.
     contest.add(SIGNUPS, [("second", "Ana@x.example", None, at("2025-02-02")), ("other", None)])
     catch_up(contest, accounts.stream_accounts)
-    [other, _] = rows(contest.warehouse.read(accounts.LIVE_ACCOUNTS))
+    [other, _] = rows(contest.warehouse.read(schemas.ACCOUNTS))
     contest.add(SIGNUPS, [("first", "ana@x.example", None, at("2025-02-01"))])
     catch_up(contest, accounts.stream_accounts)
     forget_last_commit(contest)
     catch_up(contest, accounts.stream_accounts)
 
-    [first, unchanged] = rows(contest.warehouse.read(accounts.LIVE_ACCOUNTS))
+    [first, unchanged] = rows(contest.warehouse.read(schemas.ACCOUNTS))
     assert first[:3] == ("first", "ana@x.example", "email")
     assert first[3] == first[4] > other[3]
     assert unchanged == other
@@ -126,6 +151,17 @@ def test_an_earlier_signup_that_arrives_late_takes_the_email_over(contest):
     assert rows(refused, "user_id", "reason") == [("second", "email_taken")]
 
 
+def test_accounts_from_before_the_stream_keep_their_emails(contest):
+    # The addresses are made up for the test.
+    opened = at("2025-01-01")
+    contest.add(schemas.ACCOUNTS, [("old", "ana@x.example", "sso", opened, opened)])
+    contest.add(SIGNUPS, [("old", "Ana@x.example", None, at("2025-02-02"))])
+    contest.add(SIGNUPS, [("earlier", "ana@x.example", None, at("2025-02-01"))])
+    catch_up(contest, accounts.stream_accounts)
+    stored = rows(contest.warehouse.read(schemas.ACCOUNTS), "user_id", "email", "created_at")
+    assert stored == [("old", "Ana@x.example", opened)]
+
+
 def test_a_late_upload_bridges_two_outings(contest):
     def after(minutes):
         return at("2025-11-10 08:30") + timedelta(minutes=minutes)
