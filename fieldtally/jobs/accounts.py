@@ -29,6 +29,8 @@ from fieldtally.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class AccountsReport(Report):
+    """`batch` names the part of the refused table that holds this batch's refusals."""
+
     batch: str
     accepted: int
     refused: int

@@ -24,6 +24,8 @@ LOAD_ACTION = {"action": "string"}
 
 
 class Mode(StrEnum):
+    """Whose documents a load takes."""
+
     USER = "user"
     PROJECT = "project"
     TRIP = "trip"
@@ -53,6 +55,7 @@ class IngestRequest:
 
     @property
     def mode(self) -> Mode:
+        """The mode that the request amounts to."""
         choices = (self.user_login and "user", self.explicit_mode, self.project_slug and "project")
         return Mode(next(filter(None, choices), "trip").lower())
 
@@ -78,6 +81,8 @@ class IngestRequest:
 
 @dataclass(frozen=True)
 class IngestReport(Report):
+    """`submitted` counts the documents in scope, unchanged ones and repeats of an id included."""
+
     mode: Mode
     table: str
     submitted: int

@@ -28,6 +28,7 @@ class Target:
 
     @property
     def layout(self) -> Table:
+        """The table under its own names."""
         return OBSERVATIONS.renamed(self.table, **self._stored_names())
 
     def read(self, warehouse: Warehouse) -> DataFrame:
@@ -67,8 +68,11 @@ def admitted(
 
     The rejects replace those of an earlier load of the same name, so a rerun repeats none.
     """
-    with staged(rows.where(F.col("rejection").isNotNull() | wanted)) as parsed:
-        warehouse.part(QUARANTINE, load_name).publish(rejected(parsed))
+    is_rejected = F.col("rejection").isNotNull()
+    with staged(rows.where(is_rejected | wanted)) as parsed:
+        quarantine = warehouse.part(QUARANTINE, load_name)
+        if quarantine.exists() or not parsed.where(is_rejected).isEmpty():
+            quarantine.publish(rejected(parsed))
         yield accepted(parsed)
 
 

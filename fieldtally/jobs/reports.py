@@ -15,6 +15,7 @@ class Report:
     """Base of all job reports. Fields declared with `repr=False` stay out of the JSON."""
 
     def to_json(self) -> str:
+        """The report as a JSON object, with times in ISO 8601."""
         values = {field.name: getattr(self, field.name) for field in fields(self) if field.repr}
         return json.dumps(values, default=lambda moment: moment.isoformat())
 

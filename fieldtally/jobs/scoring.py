@@ -33,6 +33,8 @@ REBUILT_SCORE_ENTRIES = schemas.SCORE_ENTRIES.renamed("rebuilt_score_entries")
 
 @dataclass(frozen=True)
 class ScoringReport(Report):
+    """The run that was scored, None if there is none, and the rows it now holds."""
+
     run_id: str | None
     rows: int
 

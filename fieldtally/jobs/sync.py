@@ -24,6 +24,8 @@ MAX_PATCH_SHARE = 0.01
 
 @dataclass(frozen=True)
 class SyncReport(Report):
+    """The cursor that a sync started from, what it submitted, and the newest change it saw."""
+
     project_slug: str
     updated_since: datetime | None
     upserted: int
@@ -33,6 +35,8 @@ class SyncReport(Report):
 
 @dataclass(frozen=True)
 class CycleReport(Report):
+    """The documents that a cycle synced, and the run and number of rows it scored."""
+
     upserted: int
     run_id: str | None
     scored: int

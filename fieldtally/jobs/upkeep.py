@@ -48,6 +48,8 @@ MAX_BROKEN_PAGE_SHARE = 0.05
 
 @dataclass(frozen=True)
 class RepairReport(Report):
+    """Rows refilled from their document, rows given a time, and rows still lacking either."""
+
     refilled: int
     dated: int
     beyond_repair: int
@@ -55,6 +57,8 @@ class RepairReport(Report):
 
 @dataclass(frozen=True)
 class SoftDeleteReport(Report):
+    """How sound the listing was, and how many observations are inactive now."""
+
     pages: int
     broken_pages: int
     listing_trusted: bool

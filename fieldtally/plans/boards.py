@@ -84,6 +84,11 @@ def top_k(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     return boards.top_observers(overall_board(spark, folder), count)
 
 
+def top_daily_lines(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+    """The busiest observers of the most recent days in the latest run."""
+    return boards.top_days(daily_board(spark, folder), count)
+
+
 def participant_board(spark: SparkSession, folder: str) -> DataFrame:
     """The all-time board of the competing people who have an entry in the latest legacy run."""
     logins = people.entrant_logins(

@@ -48,6 +48,10 @@ OBSERVED_SPAN = f"SELECT user_login, first_observed_at, last_observed_at FROM ({
 
 TOP_K = f"{OVERALL_BOARD} ORDER BY obs_count DESC, user_login LIMIT 10"
 
+TOP_DAILY_LINES = f"""
+{DAILY_BOARD} ORDER BY day_utc DESC NULLS FIRST, obs_count DESC, user_login LIMIT 20
+"""
+
 PARTICIPANT_BOARD = f"SELECT * FROM ({ALL_TIME_BOARD}) WHERE user_login IN {ENTRANT_LOGINS}"
 
 STUDENT_POINTS_BOARD = f"""

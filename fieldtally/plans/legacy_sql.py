@@ -1,6 +1,13 @@
 """The results of the legacy plans, in DuckDB SQL."""
 
-from fieldtally.plans.inputs_sql import LATEST_ENTRIES, PARTICIPANTS, SCORES, json_text
+from fieldtally.plans.inputs_sql import (
+    EARLIEST_FIRST,
+    LATEST_ENTRIES,
+    PARTICIPANTS,
+    SCORES,
+    json_text,
+    with_points,
+)
 
 _RUNS = """(
     SELECT *, (row_number() OVER (ORDER BY started_at DESC NULLS LAST, id DESC))::INT AS recency
@@ -103,3 +110,37 @@ SELECT *, (greatest(legacy_points, daily_points, observation_points)
     - least(legacy_points, daily_points, observation_points))::DECIMAL(29, 6) AS spread
 FROM totals
 """
+
+COMPUTE_LEGACY_BREAKDOWNS = f"""
+WITH sightings AS (
+    SELECT *, first(user_login) OVER finds AS finder,
+        observed_at::DATE - (first(observed_at) OVER finds)::DATE AS days_behind,
+        count(DISTINCT user_login) OVER (PARTITION BY taxon_id) AS observers,
+        bool_or(quality_grade = 'research') OVER own AS confirmed,
+        taxon_id IS NOT NULL AND row_number() OVER (own ORDER BY {EARLIEST_FIRST}) = 1 AS is_new
+    FROM {with_points("observations")} WHERE user_login IS NOT NULL
+    WINDOW finds AS (PARTITION BY taxon_id ORDER BY {EARLIEST_FIRST}),
+        own AS (PARTITION BY user_login, taxon_id)
+), breakdowns AS (
+    SELECT id AS student_id, coalesce(sum(points), 0) AS base_points, count(points) AS obs_count,
+        count(*) FILTER (quality_grade = 'casual') AS D,
+        count(*) FILTER (quality_grade = 'needs_id') AS O,
+        count(*) FILTER (quality_grade = 'research') AS RG,
+        obs_count - D - O - RG AS U,
+        coalesce(sum((1 / (1 + days_behind))::DECIMAL(13, 12)) FILTER (is_new), 0)::DECIMAL(18, 6)
+            AS novelty_sum,
+        coalesce(sum((1 / observers)::DECIMAL(13, 12)) FILTER (is_new), 0)::DECIMAL(18, 6)
+            AS rarity_sum,
+        count(*) FILTER (is_new AND confirmed AND finder <> user_login) AS assists_count
+    FROM roster LEFT JOIN sightings ON inat_login = user_login
+    WHERE exclude_from_scoring IS NOT TRUE GROUP BY id
+)
+SELECT id AS score_run_id, student_id,
+    (base_points + novelty_sum + rarity_sum + assists_count)::DECIMAL(18, 6) AS total_points,
+    obs_count, D, O, U, RG, novelty_sum, rarity_sum, assists_count,
+    printf(
+        '{{"D":%d,"O":%d,"U":%d,"RG":%d,"novelty_sum":%s,"rarity_sum":%s,"assists_count":%d}}',
+        D, O, U, RG, novelty_sum::VARCHAR, rarity_sum::VARCHAR, assists_count
+    ) AS breakdown_json
+FROM breakdowns, {_RUNS} WHERE recency = 1
+"""

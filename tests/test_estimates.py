@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fieldtally.plans import boards_sql, estimates
+from fieldtally.plans import boards_sql, estimates, estimates_sql
 from fieldtally.schemas import OBSERVATIONS
 from tests.support import rows, run_sql, sighting
 
@@ -35,14 +35,7 @@ def test_distinct_taxa_per_observer(spark, folder):
 
 
 def test_reach_per_trip(spark, folder):
-    truth = exact(
-        folder,
-        """
-        SELECT trip_key, count(inat_obs_id), count(DISTINCT user_login), count(DISTINCT taxon_id)
-        FROM trip_windows
-        LEFT JOIN observations ON observed_at::DATE BETWEEN start_date AND end_date GROUP BY ALL
-        """,
-    )
+    truth = exact(folder, estimates_sql.EXACT_TRIP_REACH)
     reach = rows(estimates.approx_trip_reach(spark, folder))
     assert [trip for trip, *_ in reach] == sorted(truth)
     for trip, count, *distinct in reach:
@@ -51,14 +44,7 @@ def test_reach_per_trip(spark, folder):
 
 
 def test_upload_lag_quantiles(spark, folder):
-    truth = exact(
-        folder,
-        """
-        SELECT time_observed_at::DATE, list(lag ORDER BY lag)
-        FROM (FROM observations SELECT *, epoch_us(created_at - time_observed_at) / 1e6 AS lag)
-        WHERE lag IS NOT NULL GROUP BY ALL
-        """,
-    )
+    truth = exact(folder, estimates_sql.SORTED_UPLOAD_LAGS)
     days = rows(estimates.approx_upload_lag(spark, folder))
     assert [day for day, *_ in days] == sorted(truth)
     for day, count, *quantiles in days:
@@ -81,9 +67,9 @@ def assert_frequent_taxa(found: dict, truth: Counter) -> None:
 
 
 def test_frequent_taxa(spark, folder):
-    taxa = run_sql(folder, "SELECT taxon_id FROM observations")["taxon_id"].drop_null()
+    truth = exact(folder, estimates_sql.EXACT_TAXON_COUNTS)
     found = dict(rows(estimates.approx_frequent_taxa(spark, folder)))
-    assert_frequent_taxa(found, Counter(taxa.to_pylist()))
+    assert_frequent_taxa(found, Counter({taxon: count for taxon, [count] in truth.items()}))
 
 
 def test_frequent_taxa_among_far_more_taxa_than_the_sketch_holds(contest):
@@ -95,17 +81,11 @@ def test_frequent_taxa_among_far_more_taxa_than_the_sketch_holds(contest):
 
 
 def test_points_percentiles(spark, folder):
-    truth = exact(
-        folder,
-        """
-        SELECT roster_id, coalesce(sum(points), 0) FROM daily_scores
-        WHERE roster_id IS NOT NULL GROUP BY ALL
-        """,
-    )
-    people = estimates.approx_points_percentile(spark, folder)
-    assert {person: [total] for person, total, _ in rows(people)} == truth
-    totals, percentiles = zip(*rows(people, "total_points", "percentile"))
+    truth = exact(folder, estimates_sql.EXACT_POINTS_PERCENTILES)
+    people = rows(estimates.approx_points_percentile(spark, folder))
+    assert [person for person, *_ in people] == sorted(truth)
+    for person, total, percentile in people:
+        assert [total, percentile] == [truth[person][0], pytest.approx(truth[person][1], abs=1)]
+    totals, percentiles = zip(*sorted({(total, percentile) for _, total, percentile in people}))
+    assert len(totals) == len(set(totals))
     assert list(percentiles) == sorted(percentiles)
-    assert len(set(zip(totals, percentiles))) == len(set(totals))
-    for total, percentile in zip(totals, percentiles):
-        assert percentile == pytest.approx(100 * bisect_right(totals, total) / len(totals), abs=1)

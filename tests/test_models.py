@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fieldtally.models import recommend, research_grade
-from fieldtally.plans import inputs, learning
+from fieldtally.plans import inputs, learning, learning_sql
 from fieldtally.schemas import OBSERVATIONS
 from tests.support import rows, run_sql, sighting
 
@@ -22,14 +22,8 @@ def sample(data_root) -> str:
 
 
 def test_grade_predictions_beat_the_base_rate(spark, sample):
-    graded = run_sql(
-        sample,
-        """
-        SELECT inat_obs_id, (quality_grade = 'research')::INT AS label FROM observations
-        WHERE quality_grade IS NOT NULL ORDER BY ALL
-        """,
-    ).to_pandas()
-    held_out = graded.inat_obs_id % 5 == 0
+    graded = run_sql(sample, learning_sql.GRADE_LABELS).to_pandas()
+    held_out = graded.pop("held_out")
     ids, labels, chances = map(np.array, zip(*rows(learning.predict_research_grade(spark, sample))))
     assert np.array_equal(np.column_stack([ids, labels]), graded[held_out])
     assert ((chances >= 0) & (chances <= 1)).all()
@@ -94,13 +88,7 @@ def test_sites_are_found_at_any_scale(spark, contest, scale):
 
 
 def test_suggestions_beat_the_most_popular_taxa(spark, sample):
-    pairs = run_sql(
-        sample,
-        """
-        SELECT user_login, taxon_id, min(inat_obs_id) % 5 = 0 FROM observations
-        WHERE user_login IS NOT NULL AND taxon_id IS NOT NULL GROUP BY ALL
-        """,
-    )
+    pairs = run_sql(sample, learning_sql.OBSERVER_TAXA)
     known, held_out = defaultdict(set), set()
     for login, taxon, is_held_out in zip(*pairs.to_pydict().values()):
         if is_held_out:
