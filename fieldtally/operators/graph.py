@@ -15,7 +15,7 @@ from fieldtally.sources.scratch import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected edges `a`–`b`, a `component`: some node connected to it.
 
-    Every pass contracts what each partition can see to single roots. A node that lies in several
+    Every pass collapses what each partition can see to single roots. A node that lies in several
     partitions ties their roots together, and those ties are the next, smaller graph.
     """
     levels = []
@@ -65,7 +65,8 @@ def transitive_closure(links: DataFrame) -> DataFrame:
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """Per partition, each node's root: the node with the least hash that it reaches there."""
 
-    def contract(batches):
+    # Nested, so that it is sent to executors by value and they need not have this package.
+    def find_roots(batches):
         batches = list(batches)
         if not batches:
             return
@@ -74,6 +75,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), dtype=np.int64)
         hashes[codes] = np.concatenate([part["a_hash"].to_numpy(), part["b_hash"].to_numpy()])
+        # Union-find over nodes numbered by hash: hook each root under the least it touches.
         by_hash = np.argsort(hashes)
         a, b = np.argsort(by_hash)[codes].reshape(2, -1)
         root = np.arange(len(by_hash))
@@ -92,5 +94,5 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     return (
         hashed.withColumn("owner", F.greatest("a_hash", "b_hash"))
         .hint("rebalance", "owner")
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
+        .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
     )

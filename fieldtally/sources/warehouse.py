@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from fieldtally.sources.tables import empty_table, table_path
 # A patch that outgrows this is folded into its table, so that its keys keep fitting a broadcast.
 MAX_PATCH_ROWS = 1_000_000
 
+_MAX_NAME_LENGTH = 200
 _FULL, _PATCH = "full", "patch"
 _VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PATCH})(?:-(.+))?")
 
@@ -173,8 +175,10 @@ class Warehouse:
 
     def part(self, layout: Table, name: str) -> StoredTable:
         """A part of a table that is replaced on its own, such as one scoring run."""
-        folder = f"{self.root}/{layout.name}/part-{quote(name, safe='')}"
-        return StoredTable(self.spark, layout, folder)
+        safe_name = quote(name, safe="")
+        if len(safe_name) > _MAX_NAME_LENGTH:
+            safe_name = sha256(name.encode()).hexdigest()
+        return StoredTable(self.spark, layout, f"{self.root}/{layout.name}/part-{safe_name}")
 
     def parts(self, layout: Table) -> list[StoredTable]:
         """All the parts of a table."""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.times import utc_hour
+from fieldtally.operators.joins import join_with_nulls
 from fieldtally.operators.sync import page_summaries
 from fieldtally.operators.versions import VERSION_KEY, delivered_times
 from fieldtally.schemas import OBSERVATION_PAGES, Table
 from fieldtally.sources.pages import NO_RESULTS, UNREADABLE
+from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
 
@@ -39,43 +44,59 @@ INGEST_HEALTH = Table(
 
 
 def stream_new_versions(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each version of an observation to `NEW_VERSIONS` once, however often it is polled.
+    """Append each version of an observation to `NEW_VERSIONS` once, however often it is polled."""
+
+    def apply_batch(versions: DataFrame, label: str) -> None:
+        warehouse.part(NEW_VERSIONS, label).publish(versions)
+
+    delivered = delivered_times(arriving(warehouse, OBSERVATION_PAGES, pace))
+    new_versions = _announce_once(delivered, VERSION_KEY, F.min("page_id").alias("page_id"))
+    return start(warehouse, "stream_new_versions", new_versions, apply_batch, pace)
+
+
+def stream_ingest_health(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep pages, failures, documents and freshness per project and hour in `INGEST_HEALTH`."""
+    table = warehouse.table(INGEST_HEALTH)
+
+    def apply_batch(pages: DataFrame, label: str) -> None:
+        # Even a batch that was already applied has to be computed, to rebuild the stream's state.
+        hours = checkpoint(_sum_health(pages))
+        if table.label() != label:
+            earlier = join_with_nulls(table.read(), hours, INGEST_HEALTH.key, "left_semi")
+            table.patch(_sum_health(earlier.unionByName(hours)), label)
+
+    landed = page_summaries(arriving(warehouse, OBSERVATION_PAGES, pace)).select(
+        "page_id",
+        "project_slug",
+        utc_hour(F.col("fetched_at")).alias("hour_start"),
+        F.lit(1).alias("pages"),
+        F.col("status").isin(UNREADABLE, NO_RESULTS).cast("int").alias("bad_pages"),
+        "documents",
+        "max_updated_at",
+    )
+    new_pages = _announce_once(landed, landed.columns)
+    return start(warehouse, "stream_ingest_health", new_pages, apply_batch, pace)
+
+
+def _announce_once(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key of a stream once, in the micro-batch that first delivers it, with `announced_at`.
 
-    A version is new while all its deliveries lie in one micro-batch. Finding that by aggregation,
-    unlike `dropDuplicates`, collapses the repeats of a version before they are shuffled.
+    A key is new while all its deliveries lie in one micro-batch. Finding that by aggregation,
+    unlike `dropDuplicates`, collapses its repeats before they are shuffled.
     """
-    new_versions = (
-        delivered_times(arriving(warehouse, OBSERVATION_PAGES, pace))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*VERSION_KEY)
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
         .agg(
-            F.min("page_id").alias("page_id"),
+            *aggregates,
             F.min("batch_time").alias("announced_at"),
             F.max("batch_time").alias("last_delivered_at"),
         )
         .where(F.col("announced_at") == F.col("last_delivered_at"))
     )
-    return start(
-        warehouse,
-        "stream_new_versions",
-        new_versions,
-        lambda batch, label: warehouse.part(NEW_VERSIONS, label).publish(batch),
-        pace,
-    )
 
 
-def stream_ingest_health(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep pages, failures, documents and freshness per project and hour in `INGEST_HEALTH`."""
-    hours = (
-        page_summaries(arriving(warehouse, OBSERVATION_PAGES, pace))
-        .dropDuplicates(["page_id"])
-        .groupBy("project_slug", utc_hour(F.col("fetched_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("pages"),
-            F.count_if(F.col("status").isin(UNREADABLE, NO_RESULTS)).alias("bad_pages"),
-            F.sum("documents").alias("documents"),
-            F.max("max_updated_at").alias("max_updated_at"),
-        )
-    )
-    table = warehouse.table(INGEST_HEALTH)
-    return start(warehouse, "stream_ingest_health", hours, table.patch, pace)
+def _sum_health(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("pages", "bad_pages", "documents"))
+    newest = F.max("max_updated_at").alias("max_updated_at")
+    return rows.groupBy(*INGEST_HEALTH.key).agg(*counts, newest)

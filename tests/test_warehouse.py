@@ -82,7 +82,7 @@ def test_a_publish_replaces_earlier_patches(contest, notes):
 
 
 def test_parts_are_replaced_one_by_one_whatever_their_names(contest, notes):
-    names = ["plain", "../up", "a b/c*", "é=1", "50%", ""]
+    names = ["plain", "../up", "a b/c*", "é=1", "50%", "", "long" * 100]
     for number, name in enumerate(names):
         contest.warehouse.part(NOTES, name).publish(notes((number, name)))
     contest.warehouse.part(NOTES, "plain").publish(notes())
