@@ -1,7 +1,7 @@
 """Accounts: turning calls and signups into requests, and keeping emails unique ignoring case.
 
-A request has a `user_id`, a cleaned `email` and `provider`, a `requested_at`, and a `turn` that
-orders it among the requests for one email.
+A request has a `user_id`, a cleaned `email` and `provider`, a `requested_at`, the `update_id` of
+its call if it has one, and a `turn` that orders it among the requests for one email.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def call_requests(calls: DataFrame, placeholder: str = PLACEHOLDER_EMAIL) -> Dat
         clean_email(F.col("email"), placeholder).alias("email"),
         clean_provider(F.col("provider")).alias("provider"),
         F.col("called_at").alias("requested_at"),
+        "update_id",
         F.struct(*order).alias("turn"),
     )
 
@@ -49,6 +50,7 @@ def signup_requests(signups: DataFrame, placeholder: str = PLACEHOLDER_EMAIL) ->
         clean_email(F.coalesce("email", "metadata.email"), placeholder).alias("email"),
         clean_provider(F.col("metadata.provider")).alias("provider"),
         F.col("created_at").alias("requested_at"),
+        F.lit(None).cast("bigint").alias("update_id"),
     )
     return requests.withColumn("turn", signup_turn())
 

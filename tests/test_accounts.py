@@ -53,6 +53,7 @@ def test_the_last_call_wins_and_defaults_overwrite(contest):
     ]
     assert (report.accepted, report.refused) == (3, 1)
     assert refusals(contest) == [(None, "no_user_id")]
+    assert rows(contest.warehouse.read_parts(REFUSED_ACCOUNTS), "update_id") == [(4,)]
 
 
 def test_emails_are_judged_against_the_table_before_the_batch_even_on_a_rerun(contest):
