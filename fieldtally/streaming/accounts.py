@@ -63,9 +63,10 @@ def _decide(requests: DataFrame, accounts: DataFrame, placeholder: str) -> DataF
     holders = accounts.join(wanted, key == F.col("wanted"), "left_semi")
     rivals = (
         holders.where("opened_by_stream")
-        .withColumn("turn", signup_turn())
-        .select(*requests.columns, F.lit(True).alias("is_stored"))
+        .select("user_id", "email", "provider", "requested_at")
+        .withColumns({"turn": signup_turn(), "is_stored": F.lit(True)})
     )
-    both = requests.withColumn("is_stored", F.lit(False)).union(rivals)
+    arrivals = requests.withColumn("is_stored", F.lit(False))
+    both = arrivals.unionByName(rivals, allowMissingColumns=True)
     contenders = last_per_key(both, ["user_id"], ["is_stored"])
     return decide_requests(contenders, holders.where(~F.col("opened_by_stream")), placeholder)
