@@ -18,6 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
