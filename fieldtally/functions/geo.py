@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -90,13 +91,9 @@ def cell_and_neighbours(cell: Column) -> Column:
     return F.array([cell + (rows * _ROW_STRIDE + columns) for rows in steps for columns in steps])
 
 
-def great_circle_meters(a: Position, b: Position) -> Column:
-    """The haversine distance between two positions."""
-    north = F.sin(F.radians(b.latitude - a.latitude) / 2)
-    east = F.sin(F.radians(b.longitude - a.longitude) / 2)
-    narrowing = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
-    half_chord = F.sqrt(north * north + narrowing * east * east)
-    return 2 * EARTH_RADIUS_METERS * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+def chord_meters(arc_meters: float) -> float:
+    """The straight-line distance between two places that are so far apart on a great circle."""
+    return 2 * EARTH_RADIUS_METERS * math.sin(min(arc_meters / EARTH_RADIUS_METERS, math.pi) / 2)
 
 
 def cartesian_meters(position: Position) -> tuple[Column, Column, Column]:

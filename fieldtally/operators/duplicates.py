@@ -1,23 +1,57 @@
-"""Sightings that an observer seems to have uploaded more than once."""
+"""Sightings that an observer seems to have uploaded more than once.
+
+Two sightings match if observer and taxon are equal and they are close in time and space. They are
+not compared pair by pair:
+
+- Time and space are cut into blocks, and a sighting is only looked up in the blocks it can reach.
+- It is compared with whole stacks: the exact copies at one point or, where a burst of uploads
+  fills a small cell, that cell. Only a cell on the edge of its reach is opened up into points.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.geo import Position, cartesian_meters, great_circle_meters, on_globe
-from fieldtally.operators.joins import broadcast_if_small, join_in_tiles
+from fieldtally.functions.geo import Position, cartesian_meters, chord_meters, on_globe
+from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_in_tiles, union_all
 from fieldtally.operators.ranking import running_total
 from fieldtally.sources.scratch import checkpoint
 
 MAX_SECONDS_APART = 600
 MAX_METERS_APART = 50
 
+# A cell with at least this many sightings is compared as one stack.
+MIN_BURST = 64
+
+# Widths as multiples of the reach. Blocks are wide, so that few sightings reach more than one.
+_BLOCK_WIDTH = 12
+_CELL_WIDTH = 0.5
+
 _SUBJECT = ("user_login", "taxon_id")
-_POINT = ("micros", "latitude", "longitude")
+_SPACE = ("x", "y", "z")
+_AXES = ("micros", *_SPACE)
+_SIGHTING = ("inat_obs_id", *_SUBJECT, *_AXES)
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """How far apart matching sightings may be, in time and along a straight line."""
 
-# Blocks are this many reaches wide, so that few sightings are near enough an edge to be copied.
-_REACHES_PER_BLOCK = 12
+    micros: int
+    meters: float
+
+    def covers(self, gaps: dict[str, Column]) -> Column:
+        squared = sum(gaps[axis] * gaps[axis] for axis in _SPACE)
+        return (gaps["micros"] <= self.micros) & (squared <= self.meters**2)
+
+    def interval(self, axis: str, width: float, reaches_away: int = 0) -> Column:
+        """The number of the interval, `width` reaches wide, that holds a point near the row's."""
+        # The extra unit absorbs floating-point error.
+        reach = (self.micros if axis == "micros" else self.meters) + 1
+        return F.floor((F.col(axis) + reaches_away * reach) / (width * reach))
 
 
 def duplicate_sightings(
@@ -25,83 +59,96 @@ def duplicate_sightings(
     max_seconds: int = MAX_SECONDS_APART,
     max_meters: float = MAX_METERS_APART,
 ) -> DataFrame:
-    """Each sighting that matches one with a smaller id, with the least such id and their number.
-
-    Two sightings match if observer and taxon are equal and they are close in time and space.
-    Only sightings in neighbouring blocks of time and space are compared, and exact copies are
-    compared as a single stack, so a million copies cost a million comparisons.
-    """
-    sightings = (
-        observations.where(on_globe(Position.of_row()))
-        .withColumn("micros", F.unix_micros("time_observed_at"))
-        .select("inat_obs_id", *_SUBJECT, *_POINT)
-        .dropna()
-    )
-    obs_id = F.col("inat_obs_id")
-    # Usually a whole stack precedes the sighting. Where their ids interleave, the stack is kept
-    # apart, so that its earlier part can be counted.
-    interleaved = obs_id <= F.col("last_id")
-    in_stack = F.struct(*_POINT) == F.struct(*(f"stack_{name}" for name in _POINT))
-    matched = checkpoint(
-        _match_stacks(sightings, max_seconds * 1_000_000, max_meters)
-        .groupBy(obs_id, *_SUBJECT, F.when(interleaved, F.col("first_id")).alias("stack"))
-        .agg(
-            F.min("first_id").alias("first_id"),
-            F.sum("copies").alias("matches"),
-            F.count_if(in_stack).alias("is_member"),
-        )
-    )
-    partly = running_total(
-        matched.where(F.col("stack").isNotNull()), F.col("is_member"), [obs_id], ["stack"], "so_far"
-    )
-    # The stack's first member precedes all of these rows and is not among them.
-    earlier_members = 1 + F.col("so_far") - F.col("is_member")
+    """Each sighting that matches one with a smaller id, with the least such id and their number."""
+    reach = _Reach(max_seconds * 1_000_000, chord_meters(max_meters))
+    placed = _place_in_shared_blocks(observations, reach)
+    members = _with_stacks(placed.where("is_home"), reach)
+    matches = _match(placed, members, reach)
+    on_edge = matches.where("is_on_edge").select(*_SIGHTING, F.col("stack").alias("block"))
+    if not on_edge.isEmpty():
+        points = members.withColumns({"block": F.col("cell"), "stack": F.col("point")})
+        matches = matches.where(~F.col("is_on_edge")).union(_match(on_edge, points, reach))
+    counted = [matches.where(F.col("stack").isNull())]
+    interleaved = matches.where(F.col("stack").isNotNull())
+    if not interleaved.isEmpty():
+        counted.append(_count_earlier_members(interleaved, members))
     return (
-        matched.where(F.col("stack").isNull())
-        .union(partly.withColumn("matches", earlier_members).drop("so_far"))
-        .groupBy(obs_id, *_SUBJECT)
+        union_all(counted)
+        .groupBy("inat_obs_id", *_SUBJECT)
         .agg(F.min("first_id").alias("duplicate_of"), F.sum("matches").alias("matches"))
     )
 
 
-def _match_stacks(sightings: DataFrame, max_micros: int, max_meters: float) -> DataFrame:
-    """Each sighting beside every matching stack of exact copies that starts at a smaller id."""
-    # A straight line is never longer than the arc. The extra unit absorbs floating-point error.
-    placed = _place_in_blocks(sightings, max_micros + 1, max_meters + 1)
-    shared_blocks = checkpoint(placed.groupBy("block").count().where(F.col("count") > 1))
-    in_company = checkpoint(placed.join(broadcast_if_small(shared_blocks), "block", "left_semi"))
-    bucket = ["block", *_SUBJECT]
-    stacks = (
-        in_company.where("is_home")
-        .groupBy(*bucket, *(F.col(name).alias(f"stack_{name}") for name in _POINT))
-        .agg(
-            F.min("inat_obs_id").alias("first_id"),
-            F.max("inat_obs_id").alias("last_id"),
-            F.count("*").alias("copies"),
-        )
-    )
-    return join_in_tiles(in_company, stacks, bucket).where(
-        (F.col("first_id") < F.col("inat_obs_id"))
-        & (F.abs(F.col("micros") - F.col("stack_micros")) <= max_micros)
-        & (great_circle_meters(Position.of_row(), Position.of_row("stack_")) <= max_meters)
+def _place_in_shared_blocks(observations: DataFrame, reach: _Reach) -> DataFrame:
+    """Each sighting once per `block` that it and another reach; `is_home` marks its own."""
+    coordinates = (F.unix_micros("time_observed_at"), *cartesian_meters(Position.of_row()))
+    placed = (
+        observations.where(on_globe(Position.of_row()))
+        .dropna(subset=[*_SUBJECT, "time_observed_at"])
+        .withColumns(dict(zip(_AXES, coordinates)))
     )
+    for axis in _AXES:
+        first, last = (reach.interval(axis, _BLOCK_WIDTH, step) for step in (-1, 1))
+        placed = placed.withColumn(f"{axis}_block", F.explode(F.sequence(first, last)))
+    block = F.xxhash64(*_SUBJECT, *(f"{axis}_block" for axis in _AXES))
+    home = F.xxhash64(*_SUBJECT, *(reach.interval(axis, _BLOCK_WIDTH) for axis in _AXES))
+    placed = placed.select(*_SIGHTING, block.alias("block"), (block == home).alias("is_home"))
+    shared = checkpoint(placed.groupBy("block").count().where(F.col("count") > 1))
+    in_company = placed.join(broadcast_if_small(shared), "block", "left_semi")
+    # Partitioned by id, a crowded block's sightings are looked up by all tasks rather than one.
+    return checkpoint(in_company.repartition("inat_obs_id"))
+
+
+def _with_stacks(sightings: DataFrame, reach: _Reach) -> DataFrame:
+    """Add each sighting's `cell` and `point`, and its `stack`: the cell if that is a burst."""
+    cell = F.xxhash64("block", *(reach.interval(axis, _CELL_WIDTH) for axis in _AXES))
+    located = sightings.withColumns({"cell": cell, "point": F.xxhash64(cell, *_AXES)})
+    bursts = located.groupBy("cell").count().where(F.col("count") >= MIN_BURST)
+    stack = F.when(F.col("count").isNull(), F.col("point")).otherwise(F.col("cell"))
+    return located.join(checkpoint(bursts), "cell", "left").withColumn("stack", stack)
 
 
-def _place_in_blocks(sightings: DataFrame, reach_micros: int, reach_meters: float) -> DataFrame:
-    """Each sighting once per hashed `block` within its reach; `is_home` marks the one it is in."""
-    x, y, z = cartesian_meters(Position.of_row())
-    axes = {
-        "t": F.col("micros") / reach_micros,
-        **{name: meters / reach_meters for name, meters in {"x": x, "y": y, "z": z}.items()},
+def _match(sightings: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:
+    """Compare sightings with the stacks in their block that start at a smaller id.
+
+    A sighting's `matches` in stacks that lie wholly before it and within reach are summed under a
+    null `stack`. A stack that `is_on_edge`, or whose ids surround the sighting's, keeps its row.
+    """
+    obs_id, last_id = F.col("inat_obs_id"), F.col("last_id")
+    stacks = members.groupBy("block", *_SUBJECT, "stack").agg(
+        F.min(obs_id).alias("first_id"),
+        F.max(obs_id).alias("last_id"),
+        F.count("*").alias("size"),
+        *(F.min(axis).alias(f"{axis}_from") for axis in _AXES),
+        *(F.max(axis).alias(f"{axis}_to") for axis in _AXES),
+    )
+    outside = {
+        axis: (F.col(f"{axis}_from") - F.col(axis), F.col(axis) - F.col(f"{axis}_to"))
+        for axis in _AXES
     }
-    placed = sightings.withColumns(axes)
-    for name in axes:
-        first, last = (F.floor((F.col(name) + step) / _REACHES_PER_BLOCK) for step in (-1, 1))
-        placed = placed.withColumn(f"{name}_block", F.explode(F.sequence(first, last)))
-    block = F.array([F.col(f"{name}_block") for name in axes])
-    home = F.array([F.floor(F.col(name) / _REACHES_PER_BLOCK) for name in axes])
-    return placed.select(
-        *sightings.columns,
-        F.xxhash64(*_SUBJECT, block).alias("block"),
-        (block == home).alias("is_home"),
+    nearest = {axis: F.greatest(*gaps, F.lit(0)) for axis, gaps in outside.items()}
+    farthest = {axis: -F.least(*gaps) for axis, gaps in outside.items()}
+    undecided = F.when(F.col("is_on_edge") | (obs_id < last_id), F.col("stack"))
+    others = F.col("size") - (obs_id == last_id).cast("int")
+    return checkpoint(
+        join_in_tiles(sightings, checkpoint(stacks), ["block", *_SUBJECT])
+        .where((F.col("first_id") < obs_id) & reach.covers(nearest))
+        .withColumn("is_on_edge", ~reach.covers(farthest))
+        .groupBy(*_SIGHTING, "is_on_edge", undecided.alias("stack"))
+        .agg(F.min("first_id").alias("first_id"), F.sum(others).alias("matches"))
+    )
+
+
+def _count_earlier_members(interleaved: DataFrame, members: DataFrame) -> DataFrame:
+    """Set `matches` to the number of the stack's members whose id is below the sighting's."""
+    markers = members.select(
+        "inat_obs_id", F.explode(F.array("cell", "point")).alias("stack"), F.lit(1).alias("member")
+    ).join(distinct_keys(interleaved, ["stack"]), "stack", "left_semi")
+    merged = (
+        interleaved.drop("matches")
+        .withColumn("member", F.lit(0))
+        .unionByName(markers, allowMissingColumns=True)
     )
+    member = F.col("member")
+    counted = running_total(merged, member, [F.col("inat_obs_id"), member], ["stack"], "matches")
+    return counted.where(member == 0).drop("member")

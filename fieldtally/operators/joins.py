@@ -27,7 +27,7 @@ _BYTES_PER_VALUE = 8
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     [(total,)] = rows.agg(F.sum(row_bytes)).collect()
     return (total or 0) <= MAX_BROADCAST_BYTES
@@ -80,8 +80,11 @@ def join_in_tiles(left: DataFrame, right: DataFrame, bucket: list[str]) -> DataF
     """A many-to-many join on `bucket` that spreads each crowded bucket over a grid of tasks.
 
     Such a bucket is small in bytes but large in comparisons, so adaptive execution would not
-    split it. Every pair meets in exactly one tile. `right` is read twice.
+    split it. Every pair meets in exactly one tile. A `right` side that fits a broadcast needs no
+    tiles, as the work is then spread like `left` is. `right` is read up to three times.
     """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), bucket)
     side = F.least(F.ceil(F.col("count") / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE))
     sizes = right.groupBy(bucket).count().select(*bucket, side.alias("_side"))
     crowded = checkpoint(sizes.where(F.col("_side") > 1))

@@ -9,7 +9,7 @@ from fieldtally.functions.json_text import text_fields
 from fieldtally.functions.ordering import sighting_order
 from fieldtally.functions.points import STANDARD_WEIGHTS, is_research, or_zero
 from fieldtally.functions.times import utc_day
-from fieldtally.operators.joins import look_up, with_group_stats
+from fieldtally.operators.joins import look_up
 from fieldtally.operators.people import active_identities, competing
 from fieldtally.operators.runs import run_literal
 from fieldtally.operators.scope import attributed
@@ -200,13 +200,11 @@ def _login_breakdowns(observations: DataFrame) -> DataFrame:
             F.min(F.struct(*sighting_order())).alias("own_first"),
         )
     )
-    compared = with_group_stats(
-        lists, ["taxon_id"], observers=(F.sum, F.lit(1)), first=(F.min, F.col("own_first"))
+    taxa = lists.groupBy("taxon_id").agg(
+        F.count("*").alias("observers"), F.min("own_first").alias("first")
     )
-
-    def over_taxa(credit: Column) -> Column:
-        return F.sum(F.when(F.col("taxon_id").isNotNull(), credit))
-
+    # Unidentified observations find no taxon here, so they earn none of the three bonuses.
+    compared = look_up(lists, "taxon_id", taxa, "taxon_id")
     days_behind = F.date_diff(
         utc_day(F.col("own_first.observed_at")), utc_day(F.col("first.observed_at"))
     )
@@ -214,9 +212,9 @@ def _login_breakdowns(observations: DataFrame) -> DataFrame:
     return compared.groupBy("user_login").agg(
         *(F.sum(key).alias(key) for key in ("D", "O", "RG")),
         F.sum(F.col("rows") - F.col("D") - F.col("O") - F.col("RG")).alias("U"),
-        over_taxa((1 / (1 + days_behind)).cast("decimal(13,12)")).alias("novelty_sum"),
-        over_taxa((1 / F.col("observers")).cast("decimal(13,12)")).alias("rarity_sum"),
-        over_taxa(confirms.cast("int")).alias("assists_count"),
+        F.sum((1 / (1 + days_behind)).cast("decimal(13,12)")).alias("novelty_sum"),
+        F.sum((1 / F.col("observers")).cast("decimal(13,12)")).alias("rarity_sum"),
+        F.sum(confirms.cast("int")).alias("assists_count"),
         STANDARD_WEIGHTS.total(F.sum("rows"), F.sum("RG"), F.count("*")).alias("base_points"),
     )
 

@@ -1,5 +1,6 @@
 """Column expressions, on values at the edges of their rules."""
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -73,10 +74,10 @@ def test_leading_numbers(spark):
         ((10, 20), (-10, -160), 20_015_086.80),
     ],
 )
-def test_great_circle_distance(spark, a, b, meters):
-    ends = (geo.Position(*map(F.lit, end)) for end in (a, b))
-    [(distance,)] = spark.range(1).select(geo.great_circle_meters(*ends)).collect()
-    assert distance == pytest.approx(meters, rel=1e-7, abs=0.01)
+def test_straight_lines_correspond_to_great_circle_distances(spark, a, b, meters):
+    ends = (F.array(*geo.cartesian_meters(geo.Position(*map(F.lit, end)))) for end in (a, b))
+    distance = math.dist(*spark.range(1).select(*ends).first())
+    assert distance == pytest.approx(geo.chord_meters(meters), rel=1e-7, abs=0.01)
 
 
 def test_halves_are_rounded_away_from_zero(spark):

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from fieldtally.operators import joins
+from fieldtally.operators import duplicates, joins
 from fieldtally.operators.cooccurrence import frequent_pairs
 from fieldtally.plans import audit, audit_sql, wildlife_sql
 from fieldtally.schemas import OBSERVATIONS
@@ -31,9 +31,27 @@ def test_matching_is_inclusive_and_not_transitive(contest):
     assert rows(found, "inat_obs_id", "duplicate_of", "matches") == [(2, 1, 1), (3, 2, 1)]
 
 
-@pytest.mark.parametrize("tile_rows", [8, joins.TILE_ROWS])
-def test_duplicates_at_the_seams_and_in_interleaved_stacks(contest, monkeypatch, tile_rows):
-    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+@pytest.fixture(params=["default sizes", "tiny tiles and bursts"])
+def either_size(request, monkeypatch):
+    if request.param != "default sizes":
+        monkeypatch.setattr(joins, "TILE_ROWS", 8)
+        monkeypatch.setattr(duplicates, "MIN_BURST", 2)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_duplicates_in_a_dense_cloud(contest):
+    pick = random.Random(8)
+    points = [
+        (pick.randrange(0, 1_500, 20), 9 + pick.random() * 7e-4, -84 + pick.random() * 7e-4)
+        for _ in range(700)
+    ]
+    contest.add(OBSERVATIONS, [placed(obs_id, *pick.choice(points)) for obs_id in range(1_500)])
+    found = contest.run(audit.duplicate_sightings)
+    assert_matches_sql(found, contest.folder, audit_sql.DUPLICATE_SIGHTINGS)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_duplicates_at_the_seams_and_in_interleaved_stacks(contest):
     pick = random.Random(5)
     spots = [
         *((89.9997 + pick.random() * 3e-4, pick.uniform(-180, 180)) for _ in range(12)),
@@ -55,9 +73,14 @@ def test_duplicates_at_the_seams_and_in_interleaved_stacks(contest, monkeypatch,
     assert_matches_sql(found, contest.folder, audit_sql.DUPLICATE_SIGHTINGS)
 
 
-def test_a_huge_stack_of_copies_is_not_paired_up(contest):
-    copies = 100_000
-    contest.add(OBSERVATIONS, [placed(obs_id, 0, 9, 9) for obs_id in range(copies)])
+@pytest.mark.parametrize("jitter", [0, 1])
+def test_a_huge_burst_of_copies_is_not_paired_up(contest, jitter):
+    def near(value, spread):
+        return value + jitter * spread * pick.random()
+
+    pick, copies = random.Random(9), 100_000
+    burst = [placed(obs_id, near(0, 500), near(9, 3e-4), near(9, 3e-4)) for obs_id in range(copies)]
+    contest.add(OBSERVATIONS, burst)
     found = contest.run(audit.duplicate_sightings)
     assert found.where("duplicate_of = 0 and matches = inat_obs_id").count() == copies - 1
 
