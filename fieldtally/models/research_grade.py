@@ -7,17 +7,18 @@ towards zero, where those of their genus, family and order take over.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.points import is_research
 from fieldtally.schemas import RANK_COLUMNS
-from fieldtally.sources.scratch import temporary_path
 
 # The prior variance of a weight, on the scale of log odds.
 _WEIGHT_VARIANCE = 0.2
@@ -28,19 +29,26 @@ _MANY_PHOTOS = 5
 
 @dataclass(frozen=True)
 class GradeModel:
-    """A fitted model. Without both outcomes among its examples, it predicts their base rate."""
+    """Log odds: one weight per hash slot, of which there are at most a million, and a base."""
 
-    base_rate: float
-    hasher: HashingTF | None = None
-    regression: LogisticRegressionModel | None = None
+    weights: np.ndarray
+    intercept: float
 
     def predict(self, observations: DataFrame) -> DataFrame:
         """Add the `probability` of research grade to each observation."""
-        if self.regression is None:
-            return observations.withColumn("probability", F.lit(self.base_rate))
-        features = self.hasher.transform(observations.withColumn("traits", _traits()))
-        return self.regression.transform(features).select(
-            *observations.columns, vector_to_array("probability")[1].alias("probability")
+        weights, intercept = self.weights, self.intercept
+
+        # Spark's own model may store its weights sparsely, and then walks them all for every row.
+        @F.arrow_udf("double")
+        def log_odds(slots: pa.Array, counts: pa.Array) -> pa.Array:
+            terms = weights[slots.flatten().to_numpy()] * counts.flatten().to_numpy()
+            rows = slots.value_parent_indices().to_numpy()
+            return pa.array(intercept + np.bincount(rows, terms, len(slots)))
+
+        features = F.unwrap_udt("features")
+        probability = 1 / (1 + F.exp(-log_odds(features["indices"], features["values"])))
+        return _with_features(observations, len(weights)).select(
+            *observations.columns, probability.alias("probability")
         )
 
 
@@ -51,24 +59,24 @@ def labelled(observations: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> GradeModel:
-    """Learn from labelled observations."""
+    """Learn from labelled observations. Without both outcomes, only a base rate is learned."""
     [(count, positives)] = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
-    base_rate = (positives + 1) / (count + 2)
     if positives in (0, count):
-        return GradeModel(base_rate)
+        return GradeModel(np.zeros(1), math.log((positives + 1) / (count - positives + 1)))
     bits = min(max((count // 4).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
     learner = LogisticRegression(
         regParam=1 / (_WEIGHT_VARIANCE * count),
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=1e-4,
     )
-    features = hasher.transform(examples.select("label", _traits().alias("traits")))
-    # A freshly fitted model refers to the session, which cannot always be sent to executors.
-    with temporary_path(examples.sparkSession, "grade-model") as path:
-        learner.fit(features).save(path)
-        return GradeModel(base_rate, hasher, LogisticRegressionModel.load(path))
+    regression = learner.fit(_with_features(examples, 2**bits).select("label", "features"))
+    return GradeModel(regression.coefficients.toArray(), regression.intercept)
+
+
+def _with_features(observations: DataFrame, slots: int) -> DataFrame:
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
+    return hasher.transform(observations.withColumn("traits", _traits()))
 
 
 def _traits() -> Column:

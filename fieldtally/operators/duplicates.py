@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import Position, cartesian_meters, chord_meters, on_globe
-from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_in_tiles, union_all
+from fieldtally.operators.joins import broadcast_if_small, distinct_keys, fan_out, join_in_tiles
 from fieldtally.operators.ranking import running_total
 from fieldtally.sources.scratch import checkpoint
 
@@ -62,20 +62,15 @@ def duplicate_sightings(
     """Each sighting that matches one with a smaller id, with the least such id and their number."""
     reach = _Reach(max_seconds * 1_000_000, chord_meters(max_meters))
     placed = _place_in_shared_blocks(observations, reach)
-    members = _with_stacks(placed.where("is_home"), reach)
-    matches = _match(placed, members, reach)
-    on_edge = matches.where("is_on_edge").select(*_SIGHTING, F.col("stack").alias("block"))
-    if not on_edge.isEmpty():
-        points = members.withColumns({"block": F.col("cell"), "stack": F.col("point")})
-        matches = matches.where(~F.col("is_on_edge")).union(_match(on_edge, points, reach))
-    counted = [matches.where(F.col("stack").isNull())]
+    cell = F.xxhash64("block", *(reach.interval(axis, _CELL_WIDTH) for axis in _AXES))
+    members = placed.where("is_home").withColumns({"cell": cell, "point": F.xxhash64(cell, *_AXES)})
+    matches = _match_bursts_then_points(placed, members, reach)
+    counted = matches.where(F.col("stack").isNull())
     interleaved = matches.where(F.col("stack").isNotNull())
     if not interleaved.isEmpty():
-        counted.append(_count_earlier_members(interleaved, members))
-    return (
-        union_all(counted)
-        .groupBy("inat_obs_id", *_SUBJECT)
-        .agg(F.min("first_id").alias("duplicate_of"), F.sum("matches").alias("matches"))
+        counted = counted.unionByName(_count_earlier_members(interleaved, members))
+    return counted.groupBy("inat_obs_id", *_SUBJECT).agg(
+        F.min("first_id").alias("duplicate_of"), F.sum("matches").alias("matches")
     )
 
 
@@ -99,13 +94,18 @@ def _place_in_shared_blocks(observations: DataFrame, reach: _Reach) -> DataFrame
     return checkpoint(in_company.repartition("inat_obs_id"))
 
 
-def _with_stacks(sightings: DataFrame, reach: _Reach) -> DataFrame:
-    """Add each sighting's `cell` and `point`, and its `stack`: the cell if that is a burst."""
-    cell = F.xxhash64("block", *(reach.interval(axis, _CELL_WIDTH) for axis in _AXES))
-    located = sightings.withColumns({"cell": cell, "point": F.xxhash64(cell, *_AXES)})
-    bursts = located.groupBy("cell").count().where(F.col("count") >= MIN_BURST)
+def _match_bursts_then_points(placed: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:
+    """`_match` with each burst as one stack, and again with its points where it is on the edge."""
+    bursts = checkpoint(members.groupBy("cell").count().where(F.col("count") >= MIN_BURST))
+    points = members.withColumn("stack", F.col("point"))
+    if bursts.isEmpty():
+        return _match(placed, points, reach)
     stack = F.when(F.col("count").isNull(), F.col("point")).otherwise(F.col("cell"))
-    return located.join(checkpoint(bursts), "cell", "left").withColumn("stack", stack)
+    stacked = members.join(broadcast_if_small(bursts), "cell", "left").withColumn("stack", stack)
+    coarse = _match(fan_out(placed, "inat_obs_id"), stacked, reach)
+    on_edge = coarse.where("is_on_edge").select(*_SIGHTING, F.col("stack").alias("block"))
+    fine = _match(fan_out(on_edge, "inat_obs_id"), points.withColumn("block", F.col("cell")), reach)
+    return coarse.where(~F.col("is_on_edge")).union(fine)
 
 
 def _match(sightings: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:

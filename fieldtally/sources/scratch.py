@@ -36,17 +36,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new path in the shared folder to write to. What is written there ends with the block."""
-    with own_subfolder(spark, shared_folder(spark), purpose) as folder:
-        yield f"{folder}/data"
-
-
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy for the length of a block, for wide rows whose readers need few columns."""
     spark = rows.sparkSession
-    with temporary_path(spark, "stage") as path:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    with own_subfolder(spark, shared_folder(spark), "stage") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
