@@ -46,7 +46,8 @@ def frequent_pairs(observations: DataFrame, min_lists: int = 2, one_in: int = 2_
     is_long = F.col("list_id").isin(long_ids)
     details = taxa.join(_long_list_bitmaps(lists.where(is_long), long_ids), "taxon_id", "left")
     shared = F.col("on_others") + _common_bits(F.col("bits_a"), F.col("bits_b"))
-    lift = F.col("shared_lists") * float(list_count) / (F.col("lists_a") * 1.0 * F.col("lists_b"))
+    product = F.col("lists_a").cast("double") * F.col("lists_b")
+    lift = F.col("shared_lists") * float(list_count) / product
     return (
         _count_pairs(lists.where(~is_long))
         .where(F.col("on_others") + len(long_ids) >= threshold)

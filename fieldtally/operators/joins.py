@@ -36,10 +36,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they are measured to fit; otherwise their joins shuffle.
 
-    Adaptive execution would also broadcast them, but only after shuffling the other side, which
-    is the cost to avoid when that side is a whole stored table. `rows` are computed twice.
+    Spark's own estimate overlooks compression and explodes. Adaptive execution measures, but only
+    after shuffling the other side, which may be a whole stored table. `rows` are computed twice.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -89,7 +89,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, bucket: list[str]) -> DataF
     sizes = right.groupBy(bucket).count().select(*bucket, side.alias("_side"))
     crowded = checkpoint(sizes.where(F.col("_side") > 1))
     if crowded.isEmpty():
-        return left.join(right, bucket)
+        return left.join(right.hint("merge"), bucket)
     crowded = broadcast_if_small(crowded)
     tile = [*bucket, "_row", "_column"]
 
@@ -103,8 +103,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, bucket: list[str]) -> DataF
             .transform(fan_out, *tile)
         )
 
-    pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
-    return pairs.drop("_row", "_column")
+    by_row, by_column = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
+    return by_row.join(by_column.hint("merge"), tile).drop("_row", "_column")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

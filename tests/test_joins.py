@@ -19,7 +19,8 @@ def test_a_side_is_broadcast_only_while_its_bytes_fit(spark, monkeypatch):
         return physical_plan(spark.range(100).join(broadcast_if_small(side), "id"))
 
     assert "Broadcast" in plan(10)
-    assert "Broadcast" not in plan(100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert "Broadcast" not in plan(100)
 
 
 def test_a_lookup_splits_a_hot_key_and_matches_no_nulls(spark):
