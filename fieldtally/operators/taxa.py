@@ -130,7 +130,7 @@ def parent_links(documents: DataFrame) -> DataFrame:
 
 def leaf_taxa_board(observations: DataFrame, links: DataFrame) -> DataFrame:
     """Each login's distinct taxa, and how many of them lie above none of its other taxa."""
-    # Only an ancestor that somebody recorded can be counted in the first place.
+    # Only recorded ancestors matter. Their number per taxon is bounded by the taxonomy's depth.
     recorded_taxa = observations.select(F.col("taxon_id").alias("source")).distinct()
     ancestry = (
         transitive_closure(links)

@@ -14,9 +14,12 @@ from fieldtally.plans import contest, inputs
 _EXPORTED = (*SCORING_COLUMNS, "updated_at")
 
 
-def table_scan(spark: SparkSession, folder: str, columns: Sequence[str] = _EXPORTED) -> DataFrame:
-    """Some columns of all the observations. No other column is read."""
-    return inputs.observations(spark, folder).select(*columns)
+def table_scan(
+    spark: SparkSession, folder: str, columns: Sequence[str] = _EXPORTED, limit: int | None = None
+) -> DataFrame:
+    """Some columns of the observations, optionally of a few rows only. No other column is read."""
+    rows = inputs.observations(spark, folder).select(*columns)
+    return rows if limit is None else rows.limit(limit)
 
 
 def keyset_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from fieldtally.jobs.scoring import compute_scores, run_scores
 from fieldtally.operators.upsert import upsert
-from fieldtally.plans import boards, ingest, inputs, legacy, pages, scoring, standings
+from fieldtally.plans import boards, exports, ingest, inputs, legacy, pages, scoring, standings
 from fieldtally.sources.warehouse import Warehouse
 from tests.support import physical_plan, settings
 
@@ -30,6 +30,12 @@ def test_scoring_pushes_its_bounds_into_a_narrow_scan(spark, folder):
     assert "Window" not in physical_plan(scores)
 
 
+def test_a_scan_reads_only_the_columns_and_rows_asked_for(spark, folder):
+    glance = exports.table_scan(spark, folder, ["taxon_id"], limit=5)
+    assert lines_with("ReadSchema", glance) == "ReadSchema: struct<taxon_id:bigint>"
+    assert glance.count() == 5
+
+
 def test_the_points_board_is_a_top_k_without_a_join(spark, folder):
     plan = physical_plan(boards.points_board(spark, folder))
     assert "TakeOrderedAndProject" in plan
