@@ -135,6 +135,12 @@ def _sync(warehouse: Warehouse, args: Namespace) -> Outcome:
     return sync.incremental_sync(warehouse, args.project, _bounds(args), overlap, _target(args))
 
 
+@_command("set-scope", _BOUNDS)
+def _set_scope(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Set the dates and box that score. A limit that is left out is lifted."""
+    return scoring.set_scope(warehouse, _bounds(args))
+
+
 @_command("open-run", {"run_id": {}})
 def _open_run(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Enter a run in the ledger as started now, which makes it the latest."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from fieldtally.jobs.upkeep import active_observations
 from fieldtally.operators.legacy import derive_entries
 from fieldtally.operators.people import daily_points
 from fieldtally.operators.runs import latest_run_id, run_literal
-from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
+from fieldtally.operators.scope import BOUND_COLUMNS, Bounds, active_bounds, scored_rows
 from fieldtally.operators.scoring import score_observations
 from fieldtally.operators.upsert import upsert
 from fieldtally.schemas import OBSERVATION_SCORES, POINTS, SCORE_RUNS, Table
@@ -74,6 +74,19 @@ def run_scores(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     return warehouse.part(OBSERVATION_SCORES, run_id).read()
 
 
+def set_scope(warehouse: Warehouse, bounds: Bounds) -> None:
+    """Make `bounds` the configured ones. Stored scores follow when they are next computed."""
+    bounds.require_sensible()
+    layout = schemas.CONFIG_FILTERS
+    limits = [
+        F.lit(limit).cast(layout.columns[name]).alias(name)
+        for name, limit in zip(BOUND_COLUMNS, astuple(bounds))
+    ]
+    active = warehouse.spark.range(1).select(F.lit(True).alias("id"), *limits)
+    table = warehouse.table(layout)
+    table.publish(upsert(table.read(), active, layout.key))
+
+
 def record_run(
     warehouse: Warehouse,
     run_id: str,

@@ -74,11 +74,13 @@ class Bounds:
 
 UNBOUNDED = Bounds()
 
+# The configuration table's columns for the fields of `Bounds`, in their order.
+BOUND_COLUMNS = ("d1", "d2", "swlat", "swlng", "nelat", "nelng")
+
 
 def active_bounds(config_filters: DataFrame) -> Bounds:
     """The limits of the configuration row whose id is true; without one, nothing is limited."""
-    active = config_filters.where("id").select("d1", "d2", "swlat", "swlng", "nelat", "nelng")
-    row = active.first()
+    row = config_filters.where("id").select(*BOUND_COLUMNS).first()
     return UNBOUNDED if row is None else Bounds(*row)
 
 

@@ -48,6 +48,25 @@ def test_from_landed_pages_to_a_board(run, contest, tmp_path):
     assert "ben" in run("sql --view all_time_board", "SELECT max(user_login) FROM all_time_board")
 
 
+def test_a_contest_can_start_from_an_empty_folder(spark, capsys, tmp_path):
+    saved = tmp_path / "responses"
+    saved.mkdir()
+    days = {1: "2025-11-08", 2: "2025-11-09", 3: "2025-11-10"}
+    results = [document(obs_id, day, day=day, observed_on=day) for obs_id, day in days.items()]
+    (saved / "1.json").write_text(json.dumps({"results": results}))
+    commands = [
+        ["land", str(saved), "--project", "p"],
+        ["ingest", "--project", "p"],
+        ["repair"],
+        ["set-scope", "--south", "80"],
+        ["set-scope", "--first-day", "2025-11-09"],
+        ["cycle", "--project", "p", "--new-run", "first"],
+    ]
+    for command in commands:
+        assert cli.main([*command, "--data", str(tmp_path / "data")], spark) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["scored"] == 2
+
+
 def test_saved_responses_land_once_and_old_versions_are_listed(run, contest, tmp_path):
     saved = tmp_path / "responses"
     saved.mkdir()
