@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fieldtally.sources.scratch import checkpoint
 
@@ -25,11 +26,9 @@ _BYTES_PER_VALUE = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    [(total,)] = rows.agg(F.sum(row_bytes)).collect()
+    """Measure rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
+    values = (_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema))
+    [(total,)] = rows.agg(F.sum(sum(values, F.lit(_BYTES_PER_ROW)))).collect()
     return (total or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -130,3 +129,21 @@ def with_group_stats(
         {name: combine(F.col(name)).over(whole_group) for name, (combine, _) in stats.items()}
     )
     return join_with_nulls(salted, totals, [*group, "_salt"]).drop("_salt")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes up in a row, with all that is nested in it."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            inside = F.octet_length(value)
+        case StructType():
+            inside = sum((_bytes(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType():
+            inside = F.aggregate(value, nothing, lambda n, item: n + _bytes(item, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            inside = _bytes(F.map_entries(value), ArrayType(entry))
+        case _:
+            inside = nothing
+    return F.coalesce(inside, nothing) + _BYTES_PER_VALUE
