@@ -1,5 +1,7 @@
 """Size-checked broadcasts, salted group statistics and upserts."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,3 +77,29 @@ def test_the_last_row_per_key_treats_nulls_as_lowest(spark):
     frame = spark.createDataFrame(values, "id int, version int, arrival int")
     last = upsert.last_per_key(frame, ["id"], ["version", "arrival"])
     assert rows(last) == [(1, 5, 2), (2, None, 3)]
+
+
+def skewed(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    return spark.range(0, 6_000, numPartitions=5).withColumn("key", key)
+
+
+def test_the_summary_is_bounded_and_holds_the_frequent_key(spark):
+    found = rows(joins.frequent_hashes(skewed(spark), ["key"], support=0.1))
+    assert len(found) <= 10
+    assert rows(skewed(spark).where("id = 0").select(F.xxhash64("key")))[0] in found
+
+
+def test_a_salted_join_loses_nothing_and_spreads_the_hot_key(spark):
+    table = spark.createDataFrame([(None, "hot"), (1, "one")], "key bigint, value string")
+    joined = joins.salted_join(skewed(spark), table, ["key"], "left")
+    placed = rows(joined.select("value", F.spark_partition_id()))
+    assert Counter(value for value, _ in placed) == {"hot": 2_000, "one": 1, None: 3_999}
+    assert max(Counter(task for value, task in placed if value == "hot").values()) < 1_000
+
+
+def test_nested_values_count_towards_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    for length, fits in ((10, True), (1_000, False)):
+        nested = spark.sql(f"SELECT array(struct(map(1, repeat('x', {length})))) AS value")
+        assert joins.fits_broadcast(nested) is fits
