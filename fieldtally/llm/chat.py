@@ -32,7 +32,7 @@ def format_transcripts(
     after them and code blocks stay whole; the cuts tell the model nothing.
 
     Returns a row per `conv_id` and `part`, which covers `pieces_per_part` positions, so that no
-    conversation has to fit in one task. The roles are still those of the best path through the
+    conversation has to fit in one task. The roles are still those of a best path through the
     whole transcript, and the parts' `text` joined in order is its rendering. `turns` holds the
     (role, content, continued) of a part, and `reply_spans` the code points of `text` that a model
     should learn: the assistant's words and end tokens.

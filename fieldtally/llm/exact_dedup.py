@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.frames import SUPPORT, content_address, frequent_hashes
-from fieldtally.operators.joins import join_with_nulls
+from fieldtally.llm.frames import content_address
+from fieldtally.operators.joins import SUPPORT, frequent_hashes, join_with_nulls
 from fieldtally.sources.scratch import checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"

@@ -1,4 +1,4 @@
-"""Hashes, samples and joins that the corpus operators share. All of them run in the JVM."""
+"""Hashes, samples and joins that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -9,15 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import fits_broadcast, join_with_nulls
+from fieldtally.operators.joins import fits_broadcast
 from fieldtally.sources.scratch import checkpoint
 
-# A key is frequent if it holds more than this share of the rows.
-SUPPORT = 0.001
-
-# A frequent key gets a salt for every so many rows, until it reaches every shuffle partition.
-ROWS_PER_SALT = 128
-
 
 def content_address(text: Column | str) -> Column:
     """The 32 bytes of the SHA-256 of a text in UTF-8. Null counts as empty."""
@@ -38,59 +32,6 @@ def bounded_sample(rows: DataFrame, key: Sequence[str], size: int) -> pa.Table:
     return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size).toArrow()
 
 
-def frequent_hashes(rows: DataFrame, key: Sequence[str], support: float = SUPPORT) -> DataFrame:
-    """At most 1 / `support` values of `key_hash`, among them the xxhash64 of every frequent key.
-
-    This is the Misra-Gries summary, which Spark provides as its frequent-items aggregate: each
-    task keeps 1 / `support` counters and lowers them all when a new key finds none free, and the
-    tasks' counters are merged by the same rule. Rare keys may be included, so verify by counting.
-    """
-    summary = rows.select(F.xxhash64(*key).alias("key_hash")).freqItems(["key_hash"], support)
-    return summary.select(F.explode(summary[0]).alias("key_hash"))
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, like: DataFrame | None = None
-) -> DataFrame:
-    """An inner or left shuffle join that spreads the rows of each frequent key over many tasks.
-
-    `table` has one row per key, and null equals null. Finding the frequent keys takes two more
-    passes over `rows`, or over `like`: a cheaper frame that has some of their columns.
-    """
-    like = rows if like is None else like
-    key_hash = F.xxhash64(*key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = checkpoint(
-        like.select(key_hash.alias("key_hash"))
-        .join(F.broadcast(frequent_hashes(like, key)), "key_hash")
-        .groupBy("key_hash")
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(partitions)).alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("key_hash", key_hash).join(F.broadcast(crowded), "key_hash", "left")
-        return sized.select(*side.columns, salt.alias("salt"))
-
-    spread = salted(rows, F.pmod(F.xxhash64(*like.columns), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_with_nulls(spread, copied.hint("merge"), [*key, "salt"], how).drop("salt")
-
-
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """The same join as `salted_join`, but by broadcast if the table is measured to fit."""
-    table = checkpoint(table)
-    if fits_broadcast(table):
-        return join_with_nulls(rows, F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, like)
-
-
 def beside_texts(narrow: DataFrame) -> DataFrame:
     """Prepare narrow rows for a join with texts, which are then never sorted.
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import expand, list_array, starts, struct_array, text_udf, utf8_bytes
-from fieldtally.llm.frames import bounded_sample, look_up, uniform
+from fieldtally.llm.frames import bounded_sample, uniform
 from fieldtally.llm.gru import PAD, Network, train
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -163,7 +164,7 @@ def _excerpts(docs: DataFrame, training: Training) -> pa.Table:
     room = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
     first = (1 + F.pmod(F.xxhash64("text", seed), room + 1)).cast("int")
     excerpts = (
-        look_up(labelled, sizes, ["lang"])
+        attach(labelled, sizes, ["lang"])
         .where(uniform(seed, "text") * F.col("texts") < share)
         .select("lang", F.substring("text", first, training.excerpt_chars).alias("excerpt"))
     )

@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.frames import look_up, uniform
+from fieldtally.llm.frames import uniform
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -49,7 +50,7 @@ def mix_sources(
 
     count = poisson_quantile(uniform(F.lit(seed), "id"), F.col("rate"))
     copies = (
-        look_up(rows, _rates(sizes, weights, exponent, epochs), ["source"], like=rows.drop("row"))
+        attach(rows, _rates(sizes, weights, exponent, epochs), ["source"], like=rows.drop("row"))
         .withColumn("count", count)
         .withColumn("copy_no", F.explode(F.when(F.col("count") > 0, F.sequence(F.lit(1), "count"))))
         .withColumn("shuffle_key", F.xxhash64(F.lit(seed), "id", "copy_no"))

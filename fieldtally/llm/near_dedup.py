@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import text_udf
 from fieldtally.llm.darts import Likeness
-from fieldtally.llm.frames import beside_texts, content_address, filter_listed, look_up, salted_join
+from fieldtally.llm.frames import beside_texts, content_address, filter_listed
 from fieldtally.operators.graph import connected_components
-from fieldtally.operators.joins import fan_out, join_in_tiles, join_with_nulls
+from fieldtally.operators.joins import attach, fan_out, join_in_tiles, join_with_nulls, salted_join
 from fieldtally.sources.scratch import checkpoint
 
 # Bounds are loosened by this much, so that rounding never rules out a pair at the threshold.
@@ -79,7 +79,7 @@ def _verdicts(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -
     classes = _classes(nodes, rows, likeness)
 
     copied = checkpoint(
-        look_up(nodes.select("node", "digest", "id", "rows"), classes, ["node"])
+        attach(nodes.select("node", "digest", "id", "rows"), classes, ["node"])
         .where(F.col("class").isNotNull() | (F.col("rows") > 1))
         .withColumn("class", F.coalesce("class", "node"))
     )
@@ -87,9 +87,9 @@ def _verdicts(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -
     totals = copied.groupBy("class").agg(
         F.min(claim).alias("winner"), F.sum("rows").alias("class_size")
     )
-    by_digest = look_up(copied, totals, ["class"]).select("digest", "winner", "class_size")
+    by_digest = attach(copied, totals, ["class"]).select("digest", "winner", "class_size")
     winner = F.coalesce("winner", claim)
-    return look_up(sketched.drop("sketch"), by_digest, ["digest"]).select(
+    return attach(sketched.drop("sketch"), by_digest, ["digest"]).select(
         "id",
         "digest",
         winner.id.alias("class_id"),
@@ -102,7 +102,7 @@ def _classes(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame
     """The `class` of every `node` that shares a bucket with another."""
     members = _bucket_members(nodes)
     colliding = checkpoint(members.select("node").distinct())
-    readers = look_up(nodes.select("node", "id", "digest"), colliding, ["node"], "inner")
+    readers = attach(nodes.select("node", "id", "digest"), colliding, ["node"], "inner")
     texts = checkpoint(
         join_with_nulls(rows, beside_texts(readers), ["id", "digest"])
         .groupBy("node")
@@ -115,7 +115,7 @@ def _classes(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame
     ).select(F.col("hub").alias("a"), F.col("node").alias("b"))
     classes = _merged(colliding.withColumn("class", F.col("node")), _links(spokes, texts, likeness))
 
-    contested = _contested(look_up(members, classes, ["node"]))
+    contested = _contested(attach(members, classes, ["node"]))
     if contested.isEmpty():
         return classes
     pairs = _possible_pairs(contested, _shared_mass(contested, texts, likeness), likeness)
@@ -128,13 +128,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "mass", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     members = checkpoint(
-        look_up(entries, shared, ["bucket"], "inner")
+        attach(entries, shared, ["bucket"], "inner")
         .groupBy("node", "mass")
         .agg(F.sum("count").alias("collisions"), F.collect_list("bucket").alias("buckets"))
     ).select("node", "mass", "collisions", F.explode("buckets").alias("bucket"))
     hub = F.max(F.struct("collisions", "node", "mass"))
     hubs = members.groupBy("bucket").agg(hub.node.alias("hub"), hub.mass.alias("hub_mass"))
-    return checkpoint(look_up(members.drop("collisions"), hubs, ["bucket"]))
+    return checkpoint(attach(members.drop("collisions"), hubs, ["bucket"]))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -154,7 +154,7 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes' classes after joining those that the links `a`-`b` connect."""
     if links.isEmpty():
         return classes
-    joined = look_up(classes, connected_components(links).toDF("class", "merged"), ["class"])
+    joined = attach(classes, connected_components(links).toDF("class", "merged"), ["class"])
     return checkpoint(joined.select("node", F.coalesce("merged", "class").alias("class")))
 
 
@@ -168,7 +168,7 @@ def _contested(members: DataFrame) -> DataFrame:
         F.min(F.when(is_hub, F.col("class"))).alias("hub_class"),
     )
     mixed = buckets.where("mixed").drop("mixed")
-    return checkpoint(look_up(members.drop("hub", "hub_mass"), mixed, ["bucket"], "inner"))
+    return checkpoint(attach(members.drop("hub", "hub_mass"), mixed, ["bucket"], "inner"))
 
 
 def _shared_mass(contested: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -199,12 +199,12 @@ def _possible_pairs(contested: DataFrame, shared: DataFrame, likeness: Likeness)
     """The pairs of a bucket, from different classes, that their shared mass does not rule out."""
     mass, overlap = F.col("mass"), F.col("overlap")
     viable = checkpoint(
-        look_up(contested, shared, ["class"])
+        attach(contested, shared, ["class"])
         .withColumn("overlap", F.least("mass", "shared"))
         .where(_may_link(overlap, mass, overlap, likeness))
     )
     lightest = viable.groupBy("bucket").agg(F.min("mass").alias("lightest"))
-    outsiders = look_up(viable.where("class != hub_class"), lightest, ["bucket"]).where(
+    outsiders = attach(viable.where("class != hub_class"), lightest, ["bucket"]).where(
         _may_link(overlap, mass, F.col("lightest"), likeness)
     )
 

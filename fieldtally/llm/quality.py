@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import text_udf
-from fieldtally.llm.frames import bounded_sample, filter_listed, look_up
+from fieldtally.llm.frames import bounded_sample, filter_listed
 from fieldtally.llm.logistic import fit_logistic
 from fieldtally.llm.text_statistics import STATISTICS, text_statistics
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 MAX_TRAINING_ROWS = 50_000
@@ -106,7 +107,7 @@ def _scores(
     )
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").between(0, 1))
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    rows = checkpoint(look_up(measured, known, ["doc_id"]))
+    rows = checkpoint(attach(measured, known, ["doc_id"]))
 
     labelled = rows.where(F.col("label").isNotNull())
     sample = bounded_sample(labelled, ["doc_id", "row_hash"], max_training_rows)
@@ -148,7 +149,7 @@ def _with_site_priors(judged: DataFrame) -> DataFrame:
     overall = F.lit((good + 1) / (count + 2))
 
     host_strength = prior_strength(hosts.withColumn("parent", overall))
-    paths = checkpoint(look_up(paths, hosts.toDF("host", "host_docs", "host_good"), ["host"]))
+    paths = checkpoint(attach(paths, hosts.toDF("host", "host_docs", "host_good"), ["host"]))
     host_good, host_docs, own = F.col("host_good"), F.col("host_docs"), F.col("own")
     host_rate = shrunk(host_good, host_docs, overall, host_strength)
     path_strength = prior_strength(paths.withColumn("parent", host_rate))
@@ -156,7 +157,7 @@ def _with_site_priors(judged: DataFrame) -> DataFrame:
     host_prior = shrunk(host_good - own, host_docs - 1, overall, host_strength)
     path_prior = shrunk(F.col("good") - own, F.col("docs") - 1, host_prior, path_strength)
     priors = {"host_prior": host_prior, "path_prior": path_prior}
-    return look_up(judged, paths, ["host", "path"]).withColumns(priors)
+    return attach(judged, paths, ["host", "path"]).withColumns(priors)
 
 
 def _chance(log_odds: Column) -> Column:

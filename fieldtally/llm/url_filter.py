@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import text_udf
-from fieldtally.llm.frames import look_up
 from fieldtally.operators.graph import connected_components
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -79,10 +79,10 @@ def judge_urls(
     decided = _with_rule(classes, F.col("node"), rules).where(F.col("rule").isNotNull())
     precedence = F.struct((F.col("verdict") == ALLOW).alias("allows"), "rule", "verdict")
     by_class = decided.groupBy("component").agg(F.max(precedence).alias("inherited"))
-    by_address = look_up(classes, by_class, ["component"], "inner").select("node", "inherited")
+    by_address = attach(classes, by_class, ["component"], "inner").select("node", "inherited")
 
     addressed = crawled.select("id", "url", _address("url").alias("node"))
-    judged = _with_rule(look_up(addressed, by_address, ["node"]), F.col("url"), rules)
+    judged = _with_rule(attach(addressed, by_address, ["node"]), F.col("url"), rules)
     return judged.select(
         F.col("id").alias(id_col),
         "host",
@@ -131,7 +131,7 @@ def _with_rule(rows: DataFrame, url: Column, rules: Sequence[UrlRule]) -> DataFr
         fitting = F.filter("listed", lambda rule: F.col("path").startswith(rule.path))
         rows = (
             rows.withColumn("suffix", F.substring_index("host", ".", -depth))
-            .transform(look_up, by_host, ["suffix"])
+            .transform(attach, by_host, ["suffix"])
             .withColumn("fitting", F.concat("fitting", F.coalesce(fitting, none)))
             .drop("suffix", "listed")
         )

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.frames import beside_texts, look_up
-from fieldtally.operators.joins import join_with_nulls
+from fieldtally.llm.frames import beside_texts
+from fieldtally.operators.joins import attach, join_with_nulls
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -81,7 +81,7 @@ def with_end_states(
         return pa.array(ends, pa.list_(pa.struct(fields)))
 
     keys = blocks.select("sequence", "block")
-    steps = look_up(blocks, long, ["sequence"], "inner", like=keys).select(
+    steps = attach(blocks, long, ["sequence"], "inner", like=keys).select(
         "sequence", F.col("block").alias("position"), product.alias("value")
     )
     groups = checkpoint(in_blocks(steps, size))
