@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding by a published rank file, without a shuffle.
 
-A text is split into pieces by a pattern. Within a piece, the neighbouring parts whose joined bytes
-have the lowest rank are merged again and again, the leftmost first. A segment tree over the byte
-positions holds that pair at its root, so a piece of n bytes takes O(n log n) however long it is.
+A text is split into pieces by a pattern, and each piece is merged into tokens on its own; see
+`fieldtally.llm.merges`. Pieces repeat so much that only the distinct ones of a chunk are merged.
 """
 
 from __future__ import annotations
@@ -10,10 +9,9 @@ from __future__ import annotations
 from base64 import b64decode
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
-from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -21,15 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import list_array, text_udf
+from fieldtally.llm.merges import Merger
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each Python worker remembers the ids of this many pieces, of at most this many bytes.
-CACHED_PIECES = 600_000
-CACHED_PIECE_BYTES = 48
-
-_NO_PAIR = 2**62
+_CHUNK_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -58,20 +53,16 @@ def encode(
     Null and empty texts have no tokens. There are no special tokens, so their spellings are
     ordinary text. Rows are independent: repeats stay, and no rows give no rows.
     """
-    # A broadcast value outlives a task, and with it the pieces that its worker has merged.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), {}))
-    splitter = regex.compile(vocabulary.pattern)
+    merger, splitter = Merger(vocabulary.ranks), regex.compile(vocabulary.pattern)
 
     def token_ids(texts: pa.Array) -> pa.Array:
-        ranks, cache = shared.value
-        packed = [
-            b"".join([cache.get(piece) or _packed_ids(piece, ranks, cache) for piece in pieces])
-            for pieces in map(splitter.findall, texts.to_pylist())
-        ]
-        counts = np.array([len(ids) // 4 for ids in packed])
-        return list_array(np.frombuffer(b"".join(packed), "<i4"), counts)
+        pieces = [pa.array(splitter.findall(text), pa.binary()) for text in texts.to_pylist()]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
+        by_piece = merger.token_ids(distinct.dictionary).take(distinct.indices)
+        bounds = by_piece.offsets.take([0, *accumulate(map(len, pieces))])
+        return pa.ListArray.from_arrays(bounds, by_piece.values)
 
-    return docs.withColumn(output, text_udf(token_ids, "array<int>")(text_col))
+    return docs.withColumn(output, text_udf(token_ids, "array<int>", _CHUNK_BYTES)(text_col))
 
 
 def decode(
@@ -84,73 +75,13 @@ def decode(
     """
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
     def joined_tokens(lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-        parts = shared.value.take(pc.if_else(known, ids, None))
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+        parts = tokens.take(pc.if_else(known, ids, None))
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         return pc.if_else(lists.is_valid(), pc.binary_join(list_array(parts, counts), b""), None)
 
     return docs.withColumn(output, joined_tokens(ids_col))
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece. A piece that is itself a token is not taken apart."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # The live parts form a linked list, in which each is known by the position of its first byte.
-    following = list(range(1, size + 1))
-    preceding = list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        """The rank of a part joined to the next, with its position as the tie-break."""
-        middle = following[start]
-        rank = ranks.get(piece[start : following[middle]]) if middle < size else None
-        return _NO_PAIR if rank is None else rank * size + start
-
-    # Leaf `size + i` holds the pair at byte i, and each node the least of its two children.
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(position: int, least: int) -> None:
-        node = size + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    while tree and tree[1] != _NO_PAIR:
-        start = tree[1] % size
-        absorbed = following[start]
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        update(absorbed, _NO_PAIR)
-        if start:
-            update(preceding[start], pair_at(preceding[start]))
-        update(start, pair_at(start))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-def _packed_ids(piece: str, ranks: Mapping[bytes, int], cache: dict[str, bytes]) -> bytes:
-    """A new piece's ids as little-endian 32-bit integers, which also go into the cache."""
-    raw = piece.encode()
-    ids = merge_piece(raw, ranks)
-    packed = pack(f"<{len(ids)}i", *ids)
-    if len(raw) <= CACHED_PIECE_BYTES:
-        if len(cache) >= CACHED_PIECES:
-            # Common pieces turn up early, so the later half is the one to forget.
-            for _ in range(CACHED_PIECES // 2):
-                cache.popitem()
-        cache[piece] = packed
-    return packed
