@@ -1,14 +1,14 @@
 """Near deduplication: classes of documents that chains of similar texts connect.
 
 Texts that share a bucket of their DartMinHash signatures are candidates, and a candidate pair is
-linked if its exact similarity reaches the threshold. The classes are those that comparing every
-pair in every bucket would give, but a bucket is not expanded into its pairs:
+linked if its exact similarity reaches the threshold. No link that comparing every pair in every
+bucket would give is lost, but a bucket is not expanded into its pairs:
 
 1. Identical texts become one node.
 2. Each node is compared with the hub of each of its buckets, the member that collides with the
    most others. This joins a group of near copies, however large, in linear work.
-3. Where a bucket still holds several classes, only shingles that occur in more than one class can
-   make a further link. Nodes with too few of those are ruled out, which dismisses texts that merely
+3. The members of buckets that still hold several classes get an exact prefix filter. Two of them
+   can only be linked if they share one of their rarest shingles, which dismisses texts that merely
    share a passage. The pairs that remain possible are compared, spread over a grid of tasks.
 
 Words are lower-cased and split at white space. A text shorter than a shingle is one shingle, so
@@ -17,7 +17,7 @@ null, empty and blank texts form one class. Texts are used whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import text_udf
@@ -30,6 +30,9 @@ from fieldtally.sources.scratch import checkpoint
 # Bounds are loosened by this much, so that rounding never rules out a pair at the threshold.
 _SLACK = 1e-9
 
+# Texts are looked up by size, in steps of this share of their mass.
+_SIZE_STEP = 0.005
+
 
 def mark_near_copies(
     docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text"
@@ -118,7 +121,7 @@ def _classes(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame
     contested = _contested(attach(members, classes, ["node"]))
     if contested.isEmpty():
         return classes
-    pairs = _possible_pairs(contested, _shared_mass(contested, texts, likeness), likeness)
+    pairs = _possible_pairs(_prefixes(contested, texts, likeness), likeness)
     links = _links(pairs, texts, likeness)
     return _merged(classes, links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
 
@@ -159,69 +162,81 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of the buckets in which a pair from different classes is yet to be compared."""
-    members = checkpoint(members)
-    is_hub = F.col("node") == F.col("hub")
-    spoke_class = F.when(~is_hub, F.col("class"))
-    buckets = members.groupBy("bucket").agg(
-        (F.min(spoke_class) < F.max(spoke_class)).alias("mixed"),
-        F.min(F.when(is_hub, F.col("class"))).alias("hub_class"),
-    )
-    mixed = buckets.where("mixed").drop("mixed")
-    return checkpoint(attach(members.drop("hub", "hub_mass"), mixed, ["bucket"], "inner"))
+    """The `node` and `class` of those in a bucket where two classes are yet to be compared."""
+    spokes = checkpoint(members.where(F.col("node") != F.col("hub")))
+    is_mixed = (F.min("class") < F.max("class")).alias("is_mixed")
+    mixed = spokes.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    in_mixed = attach(spokes, mixed, ["bucket"], "inner")
+    return checkpoint(in_mixed.select("node", "class", "mass").distinct())
 
 
-def _shared_mass(contested: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per class, the weight of its shingles that occur in another class too, as `shared`.
+def _prefixes(contested: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node with every `shingle` that could be the rarest it shares with a node it links to.
 
-    It is the total less the private part, so a very common shingle only ever meets as a count.
+    Shingles that only one class has cannot link two. The others are ordered from rare to common,
+    and `overlap` is the most that the node can share from this one on.
     """
     shingles = text_udf(likeness.weighted_shingles, "array<struct<shingle:bigint,weight:double>>")
-    held = (
-        fan_out(contested.select("node", "class").distinct(), "node")
-        .hint("shuffle_hash")
-        .join(texts, "node")
-        .select("class", F.inline_outer(shingles("text")))
-        .groupBy("class", "shingle")
-        .agg(F.max("weight").alias("weight"))
-    )
-    private = (
+    listed = fan_out(contested, "node").hint("shuffle_hash").join(texts, "node")
+    listed = checkpoint(listed.select(*contested.columns, shingles("text").alias("shingles")))
+    held = listed.select(*contested.columns, F.inline("shingles"))
+    crossing = (
         held.groupBy("shingle")
-        .agg(F.count("*").alias("classes"), F.min("class").alias("class"), F.min("weight"))
-        .where(F.col("classes") == 1)
-        .select("class", -F.col("min(weight)"))
+        .agg(F.count("*").alias("holders"), (F.min("class") < F.max("class")).alias("crosses"))
+        .where("crosses")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    overlap = F.col("overlap")
+    return checkpoint(
+        attach(held, crossing, ["shingle"], "inner")
+        .withColumn("overlap", F.sum("weight").over(commonest_first))
+        .where(_may_link(overlap, F.col("mass"), overlap, likeness))
+        .select(*contested.columns, "shingle", "overlap", _size(F.col("mass")).alias("size"))
     )
-    balance = held.select("class", "weight").union(private)
-    return balance.groupBy("class").agg(F.sum("weight").alias("shared"))
 
 
-def _possible_pairs(contested: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of a bucket, from different classes, that their shared mass does not rule out."""
-    mass, overlap = F.col("mass"), F.col("overlap")
-    viable = checkpoint(
-        attach(contested, shared, ["class"])
-        .withColumn("overlap", F.least("mass", "shared"))
-        .where(_may_link(overlap, mass, overlap, likeness))
-    )
-    lightest = viable.groupBy("bucket").agg(F.min("mass").alias("lightest"))
-    outsiders = attach(viable.where("class != hub_class"), lightest, ["bucket"]).where(
-        _may_link(overlap, mass, F.col("lightest"), likeness)
+def _possible_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs from different classes that share a prefix shingle early enough to be linked.
+
+    A shingle's largest class never looks itself up. The others look only for the sizes of text
+    that their overlap allows, of the few thousand at most that occur.
+    """
+    summaries = (
+        prefixes.groupBy("shingle", "class")
+        .agg(F.count("*").alias("nodes"), F.collect_set("size").alias("sizes"))
+        .withColumn("size", F.explode("sizes"))
+        .groupBy("shingle")
+        .agg(
+            F.max(F.struct("nodes", "class"))["class"].alias("largest"),
+            F.collect_set("size").alias("sizes"),
+        )
     )
+    members = attach(prefixes, summaries, ["shingle"])
+    members = members.withColumn("inside", F.col("class") == F.col("largest"))
+
+    threshold, mass = likeness.threshold - _SLACK, F.col("mass")
+    lightest, heaviest = mass * threshold, F.col("overlap") * (1 + 1 / threshold) - mass
+    allowed = F.filter("sizes", lambda size: size.between(_size(lightest), _size(heaviest)))
+    outsiders = members.where(~F.col("inside")).withColumn("size", F.explode(allowed))
 
-    def side(members: DataFrame, end: str) -> DataFrame:
-        details = [F.col(name).alias(f"{name}_{end}") for name in ("class", "mass", "overlap")]
-        in_hub_class = (F.col("class") == F.col("hub_class")).alias(f"inside_{end}")
-        return members.select("bucket", F.col("node").alias(end), *details, in_hub_class)
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        details = {name: f"{name}_{end}" for name in ("class", "mass", "overlap", "inside")}
+        narrow = rows.select("shingle", "size", F.col("node").alias(end), *details)
+        return checkpoint(narrow.withColumnsRenamed(details))
 
     most = F.least("overlap_a", "overlap_b")
     return (
-        join_in_tiles(fan_out(side(outsiders, "a"), "a"), side(viable, "b"), ["bucket"])
+        join_in_tiles(fan_out(side(outsiders, "a"), "a"), side(members, "b"), ["shingle", "size"])
         .where(F.col("inside_b") | (F.col("class_a") < F.col("class_b")))
         .where(_may_link(most, F.col("mass_a"), F.col("mass_b"), likeness))
         .select("a", "b", "class_a", "class_b")
     )
 
 
+def _size(mass: Column) -> Column:
+    return F.floor(F.log(mass) / _SIZE_STEP)
+
+
 def _may_link(overlap: Column, mass: Column, other_mass: Column, likeness: Likeness) -> Column:
     """Whether texts of these masses reach the threshold if they have `overlap` in common."""
     return overlap >= (likeness.threshold - _SLACK) * (mass + other_mass - overlap)
