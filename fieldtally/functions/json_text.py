@@ -7,6 +7,7 @@ returns the readable start of a cut-off text. Here a text is either valid as a w
 from __future__ import annotations
 
 from collections.abc import Mapping
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,20 +20,19 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+_SEAL = f"seal_{token_hex(16)}"
 
 
 def parse_json(text: Column, data_type: str) -> Column:
     """The value of `text`, or null unless all of it is one JSON value of the given type."""
-    # The parser only reaches `complete` if the text ends exactly where its value does.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(
-        envelope, f"values array<{data_type}>, complete boolean, flaw string", _STRICT
-    )
+    # Only a text that is exactly one value leaves its wrapper with that entry and the seal. One
+    # that closes the wrapper or adds to it would have to guess the seal to pass.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} map<string,{data_type}>, flaw string", _STRICT)
 
     def only_value(result: Column) -> Column:
-        values = result["values"]
-        intact = result["complete"] & result["flaw"].isNull() & (F.array_size(values) == 1)
-        return F.when(intact, F.get(values, 0))
+        is_sealed = F.map_keys(result[_SEAL]) == F.lit(["value", _SEAL])
+        return F.when(is_sealed & result["flaw"].isNull(), result[_SEAL]["value"])
 
     return let(parsed, only_value)
 

@@ -25,37 +25,22 @@ BREAKDOWN_TYPES = {
     "assists_count": "bigint",
 }
 
+_MALFORMED = "breakdown_json holds a malformed number"
+
 
 def parse_breakdowns(entries: DataFrame) -> DataFrame:
     """Replace `breakdown_json` by a typed column per key, null where the key is missing.
 
-    `malformed` holds a value that is no number of its type, if there is one.
+    A value that is no number of its key's type fails the job.
     """
-    texts = {key: F.col("fields")[key] for key in BREAKDOWN_TYPES}
-    numbers = {key: texts[key].try_cast(kind) for key, kind in BREAKDOWN_TYPES.items()}
-    malformed = F.coalesce(*(F.when(numbers[key].isNull(), texts[key]) for key in texts))
-    return (
-        entries.withColumn("fields", text_fields(F.col("breakdown_json"), *BREAKDOWN_TYPES))
-        .withColumns({**numbers, "malformed": malformed})
-        .drop("fields", "breakdown_json")
-    )
+    is_sound = F.assert_true(F.isnull("malformed"), _MALFORMED).isNull()
+    return _typed_breakdowns(entries).where(is_sound).drop("malformed")
 
 
 def student_totals(entries: DataFrame) -> DataFrame:
-    """The summed points and breakdown of each `student_id`."""
-    counted = {
-        "obs_count": sum(map(or_zero, GRADE_KEYS)),
-        **{key: or_zero(key) for key in BREAKDOWN_TYPES if key not in GRADE_KEYS},
-    }
-    return (
-        parse_breakdowns(entries)
-        .groupBy("student_id")
-        .agg(
-            F.sum("total_points").alias("total_points"),
-            *(F.sum(value).alias(name) for name, value in counted.items()),
-            F.count("malformed").alias("malformed_entries"),
-        )
-    )
+    """The summed points and breakdown of each `student_id`. A malformed number fails the job."""
+    is_sound = F.assert_true(F.col("malformed_entries") == 0, _MALFORMED).isNull()
+    return _student_sums(entries).where(is_sound).drop("malformed_entries")
 
 
 def with_people(rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -66,7 +51,7 @@ def with_people(rows: DataFrame, roster: DataFrame) -> DataFrame:
 def breakdown_lines(entries: DataFrame, roster: DataFrame) -> DataFrame:
     """The totals of competing people per roster login and name. A malformed number fails."""
     return (
-        with_people(student_totals(entries), competing(roster))
+        with_people(_student_sums(entries), competing(roster))
         .groupBy(F.col("inat_login").alias("user_login"), "display_name")
         .agg(*_line_sums(), F.bool_or("is_adult").alias("is_adult"))
     )
@@ -84,7 +69,7 @@ def identity_breakdown_lines(
         .groupBy(F.col("user_id").alias("student_id"), F.col("provider_uid").alias("inat_login"))
         .agg(F.count("*").alias("repeats"))
     )
-    totals = with_people(student_totals(entries), roster.select("id", "display_name"))
+    totals = with_people(_student_sums(entries), roster.select("id", "display_name"))
     return (
         look_up(logins, "student_id", totals, "student_id", "inner")
         .groupBy("inat_login", "display_name")
@@ -187,6 +172,35 @@ def derive_entries(observations: DataFrame, roster: DataFrame, run_id: str | Non
     )
 
 
+def _typed_breakdowns(entries: DataFrame) -> DataFrame:
+    """The typed columns, and as `malformed` a value that is no number of its type, if any."""
+    texts = {key: F.col("fields")[key] for key in BREAKDOWN_TYPES}
+    numbers = {key: texts[key].try_cast(kind) for key, kind in BREAKDOWN_TYPES.items()}
+    malformed = F.coalesce(*(F.when(numbers[key].isNull(), texts[key]) for key in texts))
+    return (
+        entries.withColumn("fields", text_fields(F.col("breakdown_json"), *BREAKDOWN_TYPES))
+        .withColumns({**numbers, "malformed": malformed})
+        .drop("fields", "breakdown_json")
+    )
+
+
+def _student_sums(entries: DataFrame) -> DataFrame:
+    """Each student's sums and number of `malformed_entries`, which the caller must check."""
+    counted = {
+        "obs_count": sum(map(or_zero, GRADE_KEYS)),
+        **{key: or_zero(key) for key in BREAKDOWN_TYPES if key not in GRADE_KEYS},
+    }
+    return (
+        _typed_breakdowns(entries)
+        .groupBy("student_id")
+        .agg(
+            F.sum("total_points").alias("total_points"),
+            *(F.sum(value).alias(name) for name, value in counted.items()),
+            F.count("malformed").alias("malformed_entries"),
+        )
+    )
+
+
 def _login_breakdowns(observations: DataFrame) -> DataFrame:
     grade = F.col("quality_grade")
     lists = (

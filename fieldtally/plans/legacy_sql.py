@@ -52,11 +52,10 @@ def _sums(fraction: str = "DECIMAL(28, 6)") -> str:
         coalesce(sum(assists_count), 0)::BIGINT AS assists_count"""
 
 
-# A malformed number fails these casts, so any result they give has none.
-JSON_FIELD = f"SELECT *, NULL::VARCHAR AS malformed FROM {_parsed('score_entries')}"
+JSON_FIELD = f"SELECT * FROM {_parsed('score_entries')}"
 
 SUM_BREAKDOWN = f"""
-SELECT student_id, {_sums("DECIMAL(38, 12)")}, 0::BIGINT AS malformed_entries
+SELECT student_id, {_sums("DECIMAL(38, 12)")}
 FROM {_parsed("score_entries")} GROUP BY student_id
 """
 

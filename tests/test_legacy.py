@@ -8,7 +8,14 @@ import pytest
 from fieldtally.jobs.scoring import rebuild_score_entries
 from fieldtally.operators.legacy import breakdown_lines
 from fieldtally.plans import boards, legacy
-from fieldtally.schemas import OBSERVATIONS, ROSTER, SCORE_ENTRIES, SCORE_RUNS, STUDENT_IDENTITIES
+from fieldtally.schemas import (
+    DAILY_SCORES,
+    OBSERVATIONS,
+    ROSTER,
+    SCORE_ENTRIES,
+    SCORE_RUNS,
+    STUDENT_IDENTITIES,
+)
 from tests.support import at, in_order, rows, settings, sighting
 
 
@@ -114,3 +121,18 @@ def test_derived_entries_follow_their_formulas_and_read_back(contest):
     stored = rebuild_score_entries(contest.warehouse)
     lines = breakdown_lines(stored, contest.warehouse.read(ROSTER))
     assert [line[2:7] for line in rows(lines)] == [(*row[2:4], *row[8:11]) for row in derived]
+
+
+@pytest.mark.parametrize("plan", [legacy.json_field, legacy.sum_breakdown])
+def test_a_malformed_number_fails_every_reader_of_all_entries(contest, plan):
+    contest.add(SCORE_ENTRIES, [{"student_id": "a", "breakdown_json": '{"D":"abc","O":2}'}])
+    with pytest.raises(Exception, match="malformed number"):
+        contest.run(plan).select("student_id").collect()
+
+
+def test_the_three_schemes_side_by_side(contest):
+    contest.add(SCORE_ENTRIES, [("now", "a", 4), ("now", "a", 1), ("before", "a", 90)])
+    contest.add(DAILY_SCORES, [{"roster_id": "a", "points": 7}, {"student_id": "b", "points": 9}])
+    contest.add(OBSERVATIONS, [sighting(1), sighting(2)])
+    idle = [(person, 0, 0, 0, 0) for person in "bx"]
+    assert rows(contest.run(legacy.score_reconciliation)) == [("a", 5, 7, 3, 4), *idle]

@@ -24,6 +24,11 @@ def test_every_kind_of_body_gets_its_status(contest):
         '{"results":[{"id":1}],"page":': ("unreadable", 0, 0),
         '{"results":[{"id":1},{"id":2': ("unreadable", 0, 0),
         '{"results":[{"id":1}]} trailing': ("unreadable", 0, 0),
+        '{"results":[{"id":1}]}],"x":[1': ("unreadable", 0, 0),
+        '{"results":[{"id":2}]}],"complete":true} <html>': ("unreadable", 0, 0),
+        '{"results":[{"id":1}]},"x":null': ("unreadable", 0, 0),
+        '{},"value":{"results":[{"id":1}]}': ("unreadable", 0, 0),
+        '{"results":[{"id":1}]},"x":null},"y":{"z":1': ("unreadable", 0, 0),
         '{"results":[{"id":NaN}]}': ("unreadable", 0, 0),
         '[{"results":[{"id":1}]}]': ("unreadable", 0, 0),
         '{"error":"too many requests"}': ("no_results", 0, 0),
