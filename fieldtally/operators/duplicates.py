@@ -5,7 +5,9 @@ not compared pair by pair:
 
 - Time and space are cut into blocks, and a sighting is only looked up in the blocks it can reach.
 - It is compared with whole stacks: the exact copies at one point or, where a burst of uploads
-  fills a small cell, that cell. Only a cell on the edge of its reach is opened up into points.
+  fills a small cell, that cell.
+- A cell on the edge of its reach is cut into cells half as wide, again and again while they stay
+  crowded. Only the thin rim that is left is compared point by point.
 """
 
 from __future__ import annotations
@@ -16,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import Position, cartesian_meters, chord_meters, on_globe
-from fieldtally.operators.joins import broadcast_if_small, distinct_keys, fan_out, join_in_tiles
+from fieldtally.operators.joins import (
+    attach,
+    broadcast_if_small,
+    distinct_keys,
+    fan_out,
+    join_in_tiles,
+    union_all,
+)
 from fieldtally.operators.ranking import running_total
 from fieldtally.sources.scratch import checkpoint
 
@@ -28,7 +37,7 @@ MIN_BURST = 64
 
 # Widths as multiples of the reach. Blocks are wide, so that few sightings reach more than one.
 _BLOCK_WIDTH = 12
-_CELL_WIDTH = 0.5
+_CELL_WIDTHS = [0.5**halvings for halvings in range(1, 12)]
 
 _SUBJECT = ("user_login", "taxon_id")
 _SPACE = ("x", "y", "z")
@@ -62,9 +71,7 @@ def duplicate_sightings(
     """Each sighting that matches one with a smaller id, with the least such id and their number."""
     reach = _Reach(max_seconds * 1_000_000, chord_meters(max_meters))
     placed = _place_in_shared_blocks(observations, reach)
-    cell = F.xxhash64("block", *(reach.interval(axis, _CELL_WIDTH) for axis in _AXES))
-    members = placed.where("is_home").withColumns({"cell": cell, "point": F.xxhash64(cell, *_AXES)})
-    matches = _match_bursts_then_points(placed, members, reach)
+    matches, members = _match_coarse_to_fine(placed, reach)
     counted = matches.where(F.col("stack").isNull())
     interleaved = matches.where(F.col("stack").isNotNull())
     if not interleaved.isEmpty():
@@ -94,18 +101,35 @@ def _place_in_shared_blocks(observations: DataFrame, reach: _Reach) -> DataFrame
     return checkpoint(in_company.repartition("inat_obs_id"))
 
 
-def _match_bursts_then_points(placed: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:
-    """`_match` with each burst as one stack, and again with its points where it is on the edge."""
-    bursts = checkpoint(members.groupBy("cell").count().where(F.col("count") >= MIN_BURST))
-    points = members.withColumn("stack", F.col("point"))
-    if bursts.isEmpty():
-        return _match(placed, points, reach)
-    stack = F.when(F.col("count").isNull(), F.col("point")).otherwise(F.col("cell"))
-    stacked = members.join(broadcast_if_small(bursts), "cell", "left").withColumn("stack", stack)
-    coarse = _match(fan_out(placed, "inat_obs_id"), stacked, reach)
-    on_edge = coarse.where("is_on_edge").select(*_SIGHTING, F.col("stack").alias("block"))
-    fine = _match(fan_out(on_edge, "inat_obs_id"), points.withColumn("block", F.col("cell")), reach)
-    return coarse.where(~F.col("is_on_edge")).union(fine)
+def _match_coarse_to_fine(placed: DataFrame, reach: _Reach) -> tuple[DataFrame, DataFrame]:
+    """The decided rows of `_match` from ever finer cells, and the members of all their stacks."""
+    sightings, members = placed, placed.where("is_home")
+    decided, memberships = [], []
+    # Stacks of exact copies are never on the edge, so the last pass leaves nothing open.
+    for width in (*_CELL_WIDTHS, None):
+        stacked = _in_stacks(members, reach, width)
+        matched = _match(fan_out(sightings, "inat_obs_id"), stacked, reach)
+        decided.append(matched.where(~F.col("is_on_edge")))
+        memberships.append(stacked.select("inat_obs_id", "stack"))
+        opened = [*_SIGHTING, F.col("stack").alias("block")]
+        sightings = matched.where("is_on_edge").select(opened)
+        if sightings.isEmpty():
+            break
+        blocks = distinct_keys(sightings, ["block"])
+        members = checkpoint(stacked.select(opened).join(blocks, "block", "left_semi"))
+    return union_all(decided), union_all(memberships)
+
+
+def _in_stacks(members: DataFrame, reach: _Reach, width: float | None) -> DataFrame:
+    """Add each member's `stack`: its cell of the given width if that is a burst, else its point."""
+    point = F.xxhash64("block", *_AXES)
+    if width is None:
+        return members.withColumn("stack", point)
+    cell = F.xxhash64("block", *(reach.interval(axis, width) for axis in _AXES))
+    in_cells = members.withColumn("cell", cell)
+    bursts = in_cells.groupBy("cell").count().where(F.col("count") >= MIN_BURST)
+    stack = F.when(F.col("count").isNull(), point).otherwise(F.col("cell"))
+    return attach(in_cells, bursts, ["cell"]).withColumn("stack", stack)
 
 
 def _match(sightings: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:
@@ -141,9 +165,8 @@ def _match(sightings: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame
 
 def _count_earlier_members(interleaved: DataFrame, members: DataFrame) -> DataFrame:
     """Set `matches` to the number of the stack's members whose id is below the sighting's."""
-    markers = members.select(
-        "inat_obs_id", F.explode(F.array("cell", "point")).alias("stack"), F.lit(1).alias("member")
-    ).join(distinct_keys(interleaved, ["stack"]), "stack", "left_semi")
+    asked = distinct_keys(interleaved, ["stack"])
+    markers = members.join(asked, "stack", "left_semi").withColumn("member", F.lit(1))
     merged = (
         interleaved.drop("matches")
         .withColumn("member", F.lit(0))

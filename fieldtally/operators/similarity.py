@@ -50,9 +50,10 @@ def similar_observers(
         .where(F.col("similarity") >= min_similarity)
     )
     owners = owned.select("list_id", "user_login")
+    halves = checkpoint(join_in_tiles(similar, owners.toDF("list_a", "one"), ["list_a"]))
+    # Dealt out by login, the pairs of a list that many logins share come from all tasks.
     return (
-        similar.join(owners.toDF("list_a", "one"), "list_a")
-        .join(owners.toDF("list_b", "other"), "list_b")
+        join_in_tiles(fan_out(halves, "one"), owners.toDF("list_b", "other"), ["list_b"])
         .where((F.col("list_a") != F.col("list_b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("login_a"),

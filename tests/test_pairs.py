@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.operators import duplicates, joins
 from fieldtally.operators.cooccurrence import frequent_pairs
@@ -85,6 +86,23 @@ def test_a_huge_burst_of_copies_is_not_paired_up(contest, jitter):
     assert found.where("duplicate_of = 0 and matches = inat_obs_id").count() == copies - 1
 
 
+def test_doubling_a_dense_cloud_does_not_quadruple_the_comparisons(contest, monkeypatch):
+    def counting(*arguments):
+        joined = joins.join_in_tiles(*arguments)
+        comparisons[-1] += joined.count()
+        return joined
+
+    monkeypatch.setattr(duplicates, "join_in_tiles", counting)
+    pick, comparisons = random.Random(3), []
+    for first_id in (0, 2_000):
+        ids = range(first_id, first_id + 2_000)
+        contest.add(OBSERVATIONS, [placed(n, pick.uniform(0, 1_800), 9, 9) for n in ids])
+        comparisons.append(0)
+        found = contest.run(audit.duplicate_sightings)
+    assert comparisons[1] < 2.5 * comparisons[0]
+    assert_matches_sql(found, contest.folder, audit_sql.DUPLICATE_SIGHTINGS)
+
+
 @pytest.mark.parametrize(("min_lists", "times"), [(1, 1), (2, 2), (5, 2), (130, 30)])
 def test_frequent_pairs_with_long_and_repeated_lists(contest, min_lists, times):
     pick = random.Random(6)
@@ -118,5 +136,13 @@ def test_similar_observers_at_the_threshold_and_in_groups_of_copies(spark, conte
     assert_nearly_all_similar_pairs(spark, contest.folder)
 
 
+def test_the_pairs_of_many_equal_lists_come_from_several_tasks(contest, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    contest.add(OBSERVATIONS, [sighting(n, f"copy{n // 10}", n % 10) for n in range(1_000)])
+    by_task = contest.run(audit.similar_observers).groupBy(F.spark_partition_id()).count()
+    counts = [count for (count,) in rows(by_task, "count")]
+    assert sum(counts) == 100 * 99 / 2 > 3 * max(counts)
+
+
 def test_similar_observers_in_the_sample_data(spark, data_root):
     assert_nearly_all_similar_pairs(spark, data_root / "sf0.1")
