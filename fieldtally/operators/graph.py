@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -33,9 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = levels.pop()
     for level in reversed(levels):
-        components = level.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        merged = attach(level, components.toDF("component", "final"), ["component"])
+        components = merged.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.text import fold
 from fieldtally.functions.times import utc_day
 from fieldtally.operators.graph import connected_components
-from fieldtally.operators.joins import union_all, with_group_stats
+from fieldtally.operators.joins import attach, union_all, with_group_stats
 from fieldtally.operators.scope import attributed
 from fieldtally.schemas import POINTS
 
@@ -51,7 +51,8 @@ def entrant_logins(entries: DataFrame, roster: DataFrame) -> DataFrame:
 
 def of_logins(rows: DataFrame, logins: DataFrame) -> DataFrame:
     """The rows whose `user_login` is exactly an `inat_login` of `logins`, each once."""
-    return rows.join(logins, F.col("user_login") == F.col("inat_login"), "left_semi")
+    wanted = logins.select(F.col("inat_login").alias("user_login")).dropna().distinct()
+    return attach(rows, wanted, ["user_login"], "inner")
 
 
 def daily_points(scores: DataFrame, roster: DataFrame, identities: DataFrame) -> DataFrame:

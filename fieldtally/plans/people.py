@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import people
-from fieldtally.operators.joins import distinct_keys
 from fieldtally.operators.scoring import SCORING_COLUMNS
 from fieldtally.plans import inputs
 from fieldtally.schemas import ROSTER, STUDENT_IDENTITIES
@@ -31,7 +30,7 @@ def distinct_run_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def semi_join_run_users(spark: SparkSession, folder: str) -> DataFrame:
     """The observations of the competing people who have an entry in the latest legacy run."""
-    logins = distinct_keys(distinct_run_users(spark, folder), ["inat_login"])
+    logins = distinct_run_users(spark, folder)
     return people.of_logins(inputs.observations(spark, folder), logins).select(*SCORING_COLUMNS)
 
 
