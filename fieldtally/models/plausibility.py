@@ -1,62 +1,72 @@
 """Sightings that do not fit where and when their taxon is usually seen.
 
-Evidence is counted in records, one per observer, taxon and cell (or month), so that nobody can
-make a sighting look usual by uploading it often. A sighting is judged by two ratios, each of the
-records that support it to those one would expect, where 1 is ordinary and 0 is unheard of:
-
-- `place_fit`: records of the taxon in the surrounding cells, against the taxon's records spread
-  as all field effort is.
-- `season_fit`: the same for the surrounding months of any year.
-
-Both tend to 1 for a taxon that is too rare to tell. `effort_share`, the share of all records that
-lie in the surrounding cells, catches positions far from any fieldwork whatever the taxon.
+Evidence is counted in records: those of an outside archive, if there is one, and one per observer,
+taxon and cell (or month) of the contest, so that nobody can make a sighting look usual by uploading
+it often. A sighting is judged by ratios of the records that support it to those one would expect,
+where 1 is ordinary and 0 is unheard of:
+
+- `place_fit`: the contest's records of the taxon in the surrounding cells, against the taxon's
+  records spread as all field effort is.
+- `range_fit`: the same for the archive, on a coarser grid.
+- `season_fit`: the same for the surrounding months of any year, in the contest or in the archive,
+  whichever is lower.
+
+All tend to 1 for a taxon that is too rare to tell. `others_nearby`, the number of other observers
+in the surrounding cells, catches positions far from any fieldwork, whatever the taxon and however
+much is surveyed elsewhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import Position, cell_and_neighbours, cell_number, on_globe
+from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import utc_day
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 MIN_FIT = 0.15
-MIN_EFFORT_SHARE = 0.0005
+MIN_OTHERS_NEARBY = 1
 
 _CELLS_PER_DEGREE = 16
+_REGIONS_PER_DEGREE = 1
 # Added to both sides of a ratio, so that it only falls once several records are expected.
 _PRIOR_RECORDS = 1
 
+_SHOWN = ("inat_obs_id", "user_login", "taxon_id", "latitude", "longitude", "day")
+
 
-def score_plausibility(observations: DataFrame) -> DataFrame:
-    """Each observation's `place_fit`, `effort_share` and `season_fit`; null where unknowable."""
+def score_plausibility(observations: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each observation's three fits and its `others_nearby`; null where unknowable."""
     day = F.coalesce("observed_on", utc_day(F.coalesce("observed_at", "time_observed_at")))
-    sightings = observations.select(
-        "inat_obs_id",
-        "user_login",
-        "taxon_id",
-        "latitude",
-        "longitude",
-        day.alias("day"),
-        cell_number(Position.of_row(), _CELLS_PER_DEGREE).alias("cell"),
-        F.month(day).alias("month"),
-    )
-    places = _fits(sightings, "cell", cell_and_neighbours).withColumnRenamed("fit", "place_fit")
-    seasons = _fits(sightings, "month", _month_and_neighbours).select(
-        "taxon_id", "month", F.col("fit").alias("season_fit")
-    )
-    return (
-        sightings.join(places, ["taxon_id", "cell"], "left")
-        .join(seasons, ["taxon_id", "month"], "left")
-        .select(*sightings.drop("cell", "month").columns, "place_fit", "effort_share", "season_fit")
-    )
+    sightings = checkpoint(_with_axes(observations.withColumn("day", day).select(*_SHOWN)))
+    archived = checkpoint(_with_axes(archive.distinct().withColumnRenamed("recorded_on", "day")))
+
+    def in_contest(axis: str, name: str) -> DataFrame:
+        records = sightings.select("user_login", "taxon_id", axis).distinct()
+        return _fits(sightings, records, axis, name, own_records=1)
+
+    tables = [
+        (in_contest("cell", "place_fit"), ["taxon_id", "cell"]),
+        (in_contest("month", "season_fit"), ["taxon_id", "month"]),
+        (_fits(sightings, archived, "region", "range_fit"), ["taxon_id", "region"]),
+        (_fits(sightings, archived, "month", "archive_fit"), ["taxon_id", "month"]),
+        (_others_nearby(sightings), ["cell"]),
+    ]
+    scored = sightings
+    for table, key in tables:
+        scored = attach(scored, table, key, like=sightings)
+    season_fit = F.least("season_fit", "archive_fit").alias("season_fit")
+    return scored.select(*_SHOWN, "others_nearby", "place_fit", "range_fit", season_fit)
 
 
 def flag_implausible(
-    observations: DataFrame, min_fit: float = MIN_FIT, min_effort_share: float = MIN_EFFORT_SHARE
+    observations: DataFrame,
+    archive: DataFrame,
+    min_fit: float = MIN_FIT,
+    min_others_nearby: int = MIN_OTHERS_NEARBY,
 ) -> DataFrame:
     """The observations that a leader should look at, with their scores and the first `reason`."""
     position = Position.of_row()
@@ -64,39 +74,60 @@ def flag_implausible(
     unset = (position.latitude == 0) & (position.longitude == 0)
     reason = (
         F.when(unset | ~on_globe(position), "impossible_position")
-        .when(F.col("effort_share") < min_effort_share, "far_from_fieldwork")
+        .when(F.col("others_nearby") < min_others_nearby, "far_from_fieldwork")
+        .when(F.col("range_fit") < min_fit, "outside_range")
         .when(F.col("place_fit") < min_fit, "unusual_place")
         .when(F.col("season_fit") < min_fit, "unusual_season")
     )
-    return score_plausibility(observations).withColumn("reason", reason).dropna(subset=["reason"])
+    scored = score_plausibility(observations, archive)
+    return scored.withColumn("reason", reason).dropna(subset=["reason"])
 
 
-def _fits(sightings: DataFrame, axis: str, around: Callable[[Column], Column]) -> DataFrame:
-    """The `fit` and `effort_share` for each taxon and value of `axis` that occur together."""
-    counts = checkpoint(
-        sightings.dropna(subset=["taxon_id", axis])
-        .select("user_login", "taxon_id", axis)
-        .distinct()
-        .groupBy("taxon_id", axis)
-        .count()
+def _with_axes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "cell": cell_number(Position.of_row(), _CELLS_PER_DEGREE),
+            "region": cell_number(Position.of_row(), _REGIONS_PER_DEGREE),
+            "month": F.month("day"),
+        }
     )
-    [(total,)] = counts.agg(F.sum("count")).collect()
-    smeared = counts.withColumn("near", F.explode(around(F.col(axis))))
-    nearby = (
-        smeared.groupBy("taxon_id", "near")
-        .agg(F.sum("count").alias("nearby"), F.max(F.col("near") == F.col(axis)).alias("occurs"))
-        .where("occurs")
+
+
+def _others_nearby(sightings: DataFrame) -> DataFrame:
+    """Per cell, the observers in and around it, less the one whose sighting is being judged."""
+    visits = sightings.where(F.col("cell").isNotNull()).select("user_login", "cell").distinct()
+    near = F.explode(cell_and_neighbours(F.col("cell"))).alias("cell")
+    observers = visits.select("user_login", near).distinct()
+    return observers.groupBy("cell").agg((F.count("*") - 1).alias("others_nearby"))
+
+
+def _fits(
+    sightings: DataFrame, records: DataFrame, axis: str, name: str, own_records: int = 0
+) -> DataFrame:
+    """The fit to `records` of each taxon and value of `axis` that a sighting has.
+
+    `own_records` is 1 if the sighting is itself among the records, which is no evidence for it.
+    """
+    key = ["taxon_id", axis]
+    around = _month_and_neighbours if axis == "month" else cell_and_neighbours
+    counts = checkpoint(records.dropna(subset=key).groupBy(key).count())
+    smeared = counts.withColumn(axis, F.explode(around(F.col(axis))))
+    asked = sightings.dropna(subset=key).select(*key, F.lit(True).alias("is_asked"))
+    nearby = checkpoint(
+        smeared.unionByName(asked, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.sum("count").alias("nearby"), F.max("is_asked").alias("is_asked"))
+        .where("is_asked")
     )
-    effort = smeared.groupBy("near").agg((F.sum("count") / (total or 1)).alias("effort_share"))
+    total = counts.agg(F.sum("count")).scalar()
+    effort = smeared.groupBy(axis).agg(F.sum("count").alias("effort"))
     per_taxon = counts.groupBy("taxon_id").agg(F.sum("count").alias("anywhere"))
-    # The sighting's own record is no evidence for it.
-    support = F.col("nearby") - 1
-    expected = (F.col("anywhere") - 1) * F.col("effort_share")
-    fit = (support + _PRIOR_RECORDS) / (expected + _PRIOR_RECORDS)
+    support = or_zero("nearby") - own_records
+    expected = or_zero((F.col("anywhere") - own_records) * F.col("effort_share"))
     return (
-        nearby.join(effort, "near")
-        .join(per_taxon, "taxon_id")
-        .select("taxon_id", F.col("near").alias(axis), fit.alias("fit"), "effort_share")
+        attach(nearby, effort.withColumn("effort_share", F.col("effort") / total), [axis])
+        .transform(attach, per_taxon, ["taxon_id"], like=nearby)
+        .select(*key, ((support + _PRIOR_RECORDS) / (expected + _PRIOR_RECORDS)).alias(name))
     )
 
 

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import Position, cell_and_neighbours, cell_number
 from fieldtally.functions.ordering import highest_first
+from fieldtally.operators.joins import attach
 from fieldtally.operators.ranking import dense_rank
 from fieldtally.sources.scratch import checkpoint
 
-# An area is a cell of about 5 km with its eight neighbours: the reach of a day in the field.
-_CELLS_PER_DEGREE = 24
-# Each area's records are blended with this many drawn from everywhere, to steady thin areas.
-_PRIOR_RECORDS = 1_000
 # The number of the area that ranks all taxa by the prior alone. No cell has it.
 _EVERYWHERE = 2**62
 
 _PAIR = ("user_login", "taxon_id")
 
 
-def taxon_records(observations: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Locality:
+    """How local suggestions are; see `choose_locality`.
+
+    An area is a grid cell with its eight neighbours. Its records are blended with `prior_records`
+    drawn from everywhere, to steady thin areas.
+    """
+
+    cells_per_degree: int = 24
+    prior_records: int = 1_000
+
+
+def taxon_records(observations: DataFrame, locality: Locality = Locality()) -> DataFrame:
     """One row per login, taxon and `cell`, with the least id there and the least in any cell."""
-    cell = cell_number(Position.of_row(), _CELLS_PER_DEGREE).alias("cell")
+    cell = cell_number(Position.of_row(), locality.cells_per_degree).alias("cell")
     return (
         observations.dropna(subset=_PAIR)
         .groupBy(*_PAIR, cell)
@@ -36,7 +48,9 @@ def training_records(records: DataFrame, folds: int = 5) -> DataFrame:
     return records.where(F.col("first_anywhere") % folds != 0)
 
 
-def recommend_taxa(records: DataFrame, count: int = 5) -> DataFrame:
+def recommend_taxa(
+    records: DataFrame, count: int = 5, locality: Locality = Locality()
+) -> DataFrame:
     """From `taxon_records`, each observer's `count` best new taxa, with their `rank` from 1.
 
     Taxa are ranked once per area. An observer with n taxa finds their best new ones within the
@@ -45,7 +59,7 @@ def recommend_taxa(records: DataFrame, count: int = 5) -> DataFrame:
     """
     records = checkpoint(records)
     busiest_cell = F.min(F.when(F.col("cell").isNotNull(), F.struct(-F.col("taxa"), "cell")))
-    observers = (
+    observers = checkpoint(
         records.groupBy("user_login", "cell")
         .agg(
             F.count("*").alias("taxa"),
@@ -60,7 +74,7 @@ def recommend_taxa(records: DataFrame, count: int = 5) -> DataFrame:
     )
     best_first = Window.partitionBy("user_login").orderBy(F.desc("score"), "taxon_id")
     return (
-        wanted.join(_rank_taxa_by_area(records), ["area", "place"])
+        attach(wanted, _rank_taxa_by_area(records, locality), ["area", "place"], "inner")
         .select(*_PAIR, "score", F.lit(False).alias("is_known"))
         .union(records.select(*_PAIR, F.lit(None), F.lit(True)))
         .groupBy(*_PAIR)
@@ -71,9 +85,26 @@ def recommend_taxa(records: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _rank_taxa_by_area(records: DataFrame) -> DataFrame:
+def choose_locality(
+    observations: DataFrame, candidates: Sequence[Locality], folds: int = 5
+) -> Locality:
+    """The candidate that best guesses one in `folds` training pairs from the other training pairs.
+
+    The pairs that `training_records` holds out play no part.
+    """
+    validates = F.pmod(F.xxhash64(*_PAIR), F.lit(folds)) == 0
+
+    def hits(locality: Locality) -> int:
+        records = checkpoint(training_records(taxon_records(observations, locality), folds))
+        guesses = recommend_taxa(records.where(~validates), locality=locality)
+        return guesses.join(records.where(validates), list(_PAIR), "left_semi").count()
+
+    return max(candidates, key=hits)
+
+
+def _rank_taxa_by_area(records: DataFrame, locality: Locality) -> DataFrame:
     """Each area's taxa with their `score` and their `place` from 1."""
-    prior_per_record = _PRIOR_RECORDS / max(records.count(), 1)
+    prior_per_record = locality.prior_records / max(records.count(), 1)
     priors = records.groupBy("taxon_id").agg((F.count("*") * prior_per_record).alias("prior"))
     local = (
         records.where(F.col("cell").isNotNull())

@@ -8,6 +8,7 @@ towards zero, where those of their genus, family and order take over.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +21,21 @@ from pyspark.sql import functions as F
 from fieldtally.functions.points import is_research
 from fieldtally.schemas import RANK_COLUMNS
 
-# The prior variance of a weight, on the scale of log odds.
-_WEIGHT_VARIANCE = 0.2
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 20
-_MAX_ITERATIONS = 15
+# The number of weights. Traits that collide share one, so allow a few per observer and taxon.
+HASH_SLOTS = 2**17
+
+# The prior variance of a weight, on the scale of log odds; see `choose_variance`.
+WEIGHT_VARIANCE = 0.2
+
+# The fit ends when a step improves the loss by less than this share. It has no limit on its steps.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 _MANY_PHOTOS = 5
 
 
 @dataclass(frozen=True)
 class GradeModel:
-    """Log odds: one weight per hash slot, of which there are at most a million, and a base."""
+    """Log odds: one weight per hash slot, and a base."""
 
     weights: np.ndarray
     intercept: float
@@ -58,22 +64,32 @@ def labelled(observations: DataFrame) -> DataFrame:
     return graded.withColumn("label", is_research(F.col("quality_grade")).cast("int"))
 
 
-def fit(examples: DataFrame) -> GradeModel:
-    """Learn from labelled observations. Without both outcomes, only a base rate is learned."""
+def fit(
+    examples: DataFrame, slots: int = HASH_SLOTS, variance: float = WEIGHT_VARIANCE
+) -> GradeModel:
+    """Learn from all labelled observations. Without both outcomes, only a base rate is learned."""
     [(count, positives)] = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
     if positives in (0, count):
         return GradeModel(np.zeros(1), math.log((positives + 1) / (count - positives + 1)))
-    bits = min(max((count // 4).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
     learner = LogisticRegression(
-        regParam=1 / (_WEIGHT_VARIANCE * count),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
+        regParam=1 / (variance * count), standardization=False, maxIter=_UNLIMITED, tol=_TOLERANCE
     )
-    regression = learner.fit(_with_features(examples, 2**bits).select("label", "features"))
+    regression = learner.fit(_with_features(examples, slots).select("label", "features"))
     return GradeModel(regression.coefficients.toArray(), regression.intercept)
 
 
+def choose_variance(examples: DataFrame, candidates: Sequence[float], folds: int = 4) -> float:
+    """The variance whose model best predicts one in `folds` training examples from the others."""
+    validates = F.pmod(F.xxhash64("inat_obs_id"), F.lit(folds)) == 0
+
+    def error(variance: float) -> float:
+        model = fit(examples.where(~validates), variance=variance)
+        squared = (F.col("probability") - F.col("label")) ** 2
+        return model.predict(examples.where(validates)).agg(F.sum(squared)).first()[0] or 0.0
+
+    return min(candidates, key=error)
+
+
 def _with_features(observations: DataFrame, slots: int) -> DataFrame:
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
     return hasher.transform(observations.withColumn("traits", _traits()))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fieldtally.functions.geo import Position, on_globe
 from fieldtally.models import plausibility, recommend, research_grade, sites
 from fieldtally.plans import inputs
+from fieldtally.schemas import TAXON_RECORDS
+from fieldtally.sources.warehouse import Warehouse
 
 
 def predict_research_grade(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
@@ -34,4 +36,5 @@ def recommend_taxa(spark: SparkSession, folder: str, folds: int = 5) -> DataFram
 
 def flag_implausible_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """Sightings at an unlikely place or season, for a leader to look at before they earn points."""
-    return plausibility.flag_implausible(inputs.observations(spark, folder))
+    archive = Warehouse(spark, folder).table(TAXON_RECORDS).read()
+    return plausibility.flag_implausible(inputs.observations(spark, folder), archive)

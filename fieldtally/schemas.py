@@ -22,11 +22,17 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in order, and the columns meant to identify a row."""
+    """A table's name, its columns in order, and the columns meant to identify a row.
+
+    A table that is updated a little at a time is stored in partitions: by a hash of the columns
+    `partition_by`, or by ranges of one such column that are `range_width` wide.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    range_width: int | None = None
 
     @property
     def ddl(self) -> str:
@@ -36,12 +42,18 @@ class Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, columns={**self.columns, **columns})
 
+    def partitioned(self, *columns: str) -> Table:
+        """The same table, stored in partitions by a hash of some columns."""
+        return replace(self, partition_by=columns)
+
     def renamed(self, name: str, /, **columns: str) -> Table:
         """The same layout under another table name and with some columns named differently."""
         return Table(
             name,
             {columns.get(column, column): kind for column, kind in self.columns.items()},
             tuple(columns.get(column, column) for column in self.key),
+            tuple(columns.get(column, column) for column in self.partition_by),
+            self.range_width,
         )
 
 
@@ -121,6 +133,15 @@ OBSERVATIONS = Table(
         "raw_json": "string",
     },
     key=("inat_obs_id",),
+    # Ids rise with the time of upload, and most changes are to recent uploads.
+    partition_by=("inat_obs_id",),
+    range_width=2**22,
+)
+
+# What every writer stores: each row remembers the document that wrote it, so that a stream's
+# batches may come in any order or twice, also after other jobs.
+TRACKED_OBSERVATIONS = OBSERVATIONS.with_columns(
+    arrival="struct<fetched_at:timestamp,page_id:bigint,pos:int>"
 )
 
 CONFIG_FILTERS = Table(
@@ -224,6 +245,58 @@ ACCOUNT_UPDATES = Table(
     },
 )
 
+LISTINGS = Table(
+    "listings",
+    {
+        "listing_id": "bigint",
+        "started_at": "timestamp",
+        "per_page": "int",
+        "user_login": "string",
+        "d1": "date",
+        "d2": "date",
+        "swlat": "double",
+        "swlng": "double",
+        "nelat": "double",
+        "nelng": "double",
+        "updated_since": "timestamp",
+    },
+    key=("listing_id",),
+)
+
+LISTING_PAGES = Table(
+    "listing_pages",
+    {
+        "page_id": "bigint",
+        "listing_id": "bigint",
+        "page_no": "int",
+        "fetched_at": "timestamp",
+        "body": "string",
+    },
+)
+
+IDENTIFICATIONS = Table(
+    "identifications",
+    {
+        "identification_id": "bigint",
+        "inat_obs_id": "bigint",
+        "user_login": "string",
+        "taxon_id": "bigint",
+        "is_current": "boolean",
+        "created_at": "timestamp",
+    },
+)
+
+TAXON_RECORDS = Table(
+    "taxon_records",
+    {
+        "record_id": "bigint",
+        "taxon_id": "bigint",
+        "recorded_on": "date",
+        "latitude": "double",
+        "longitude": "double",
+    },
+)
+
 INPUT_TABLES = (
     OBSERVATION_PAGES,
     OBSERVATIONS,
@@ -237,6 +310,10 @@ INPUT_TABLES = (
     SIGNUPS,
     ACCOUNTS,
     ACCOUNT_UPDATES,
+    LISTINGS,
+    LISTING_PAGES,
+    IDENTIFICATIONS,
+    TAXON_RECORDS,
 )
 
 

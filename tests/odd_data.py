@@ -46,6 +46,10 @@ class OddData:
             (schemas.SIGNUPS, [self.signup(key) for key in people(PEOPLE, 20)]),
             (schemas.ACCOUNTS, [self.account(key) for key in people(PEOPLE, 12)]),
             (schemas.ACCOUNT_UPDATES, self.repeated([self.call(n) for n in range(40)])),
+            (schemas.LISTINGS, [self.listing(n) for n in range(40)]),
+            (schemas.LISTING_PAGES, self.repeated([self.listing_page(n) for n in range(150)])),
+            (schemas.IDENTIFICATIONS, self.repeated([self.identification(n) for n in range(9_000)])),
+            (schemas.TAXON_RECORDS, self.repeated([self.taxon_record(n) for n in range(600)])),
         ]
 
     def maybe(self, values):
@@ -199,3 +203,27 @@ class OddData:
 
     def call(self, number: int) -> tuple:
         return (number, self.maybe(PEOPLE), self.maybe(EMAILS), self.maybe(["sso"]), self.moment())
+
+    def listing(self, number: int) -> tuple:
+        limits = (self.random.choice([limit, None]) for limit in self.config(True)[2:])
+        since = self.random.choice([None] * 5 + [self.moment()])
+        return (number, self.moment(), 4, self.maybe(LOGINS), *limits, since)
+
+    def listing_page(self, page_id: int) -> tuple:
+        def element():
+            return {"id": self.random.randrange(420), "user": {"id": self.random.randrange(420)}}
+
+        body = json.dumps({"results": self.some(element, 4)})
+        body = self.random.choice([body] * 8 + [body[:-2], self.random.choice(BROKEN_BODIES)])
+        return (page_id, self.random.randrange(42), self.random.randint(1, 3), self.moment(), body)
+
+    def identification(self, number: int) -> tuple:
+        named = self.maybe([1] * 8 + [*range(16)])
+        return (number, self.maybe(range(-5, 410)), self.maybe(LOGINS), named, self.flag(), None)
+
+    def taxon_record(self, number: int) -> tuple:
+        taxon = self.maybe(range(8))
+        months = [5] if taxon == 3 else [1, 11, 11, 12]
+        day = self.maybe([date(2020, month, 1) for month in months])
+        latitude = self.maybe([40.0] if taxon == 2 else LATITUDES)
+        return (number, taxon, day, latitude, self.maybe(LONGITUDES))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.models import recommend, research_grade
 from fieldtally.plans import inputs, learning, learning_sql
-from fieldtally.schemas import OBSERVATIONS
+from fieldtally.schemas import OBSERVATIONS, TAXON_RECORDS
 from tests.support import rows, run_sql, sighting
 
 
@@ -54,6 +54,21 @@ def test_grades_are_predicted_even_without_both_outcomes(contest, training_ids):
     assert 0 < chance <= 0.5
 
 
+def test_the_grade_model_has_one_width_and_reaches_its_optimum(contest):
+    pick = random.Random(1)
+    stored = [
+        sighting(n, f"login{n % 7}", n % 5, quality_grade=pick.choice(["research"] * (n % 7) + ["x"]))
+        for n in range(400)
+    ]
+    examples = research_grade.labelled(contest.add(OBSERVATIONS, stored))
+    model = research_grade.fit(examples, slots=512)
+    assert len(model.weights) == 512
+    labels, chances = np.array(rows(model.predict(examples), "label", "probability")).T
+    # The intercept has no penalty, so at the optimum the errors cancel.
+    assert chances.mean() == pytest.approx(labels.mean(), abs=1e-4)
+    assert research_grade.choose_variance(examples, [1e-6, 1.0]) == 1.0
+
+
 def unexplained_share(spark, folder: str) -> float:
     """Check that sites are nearest centres and means, and return the variance they leave."""
     assigned = learning.cluster_survey_sites(spark, folder)
@@ -132,6 +147,40 @@ def test_suggestions_are_local_first_and_stop_when_taxa_run_out(contest):
     assert rows(found) == [("north", 1, 2), ("north", 2, 3), ("south", 1, 3), ("south", 2, 2)]
 
 
+def test_the_locality_is_chosen_by_what_the_training_pairs_show(contest):
+    entries = product(range(4), range(8), range(12))
+    stored = [
+        sighting(n, f"{site}-{person}", 100 * site + taxon, latitude=site / 4, longitude=0)
+        for n, (site, person, taxon) in enumerate(entries)
+    ]
+    coarse, fine = recommend.Locality(1, 1), recommend.Locality(24, 1)
+    assert recommend.choose_locality(contest.add(OBSERVATIONS, stored), [coarse, fine]) == fine
+
+
+@pytest.mark.parametrize("sites", [1_900, 2_100])
+def test_equally_surveyed_sites_are_plausible_however_many_there_are(contest, sites):
+    stored = [
+        sighting(n, f"observer{n % 5}", latitude=1 + n // 5 % 70, longitude=1 + n // 5 // 70)
+        for n in range(5 * sites)
+    ]
+    contest.add(OBSERVATIONS, stored)
+    assert contest.run(learning.flag_implausible_sightings).isEmpty()
+
+
+def test_the_archive_shows_ranges_and_seasons_that_one_contest_cannot(contest):
+    lives = {1: (9.5, 11), 2: (9.5, 5), 3: (40.5, 11)}
+    archive = [
+        (100 * taxon + n, taxon, date(2020, month, 1), latitude, -84.5)
+        for taxon, (latitude, month) in lives.items()
+        for n in range(50)
+    ]
+    contest.add(TAXON_RECORDS, archive + [(999, 3, date(2020, 11, 1), 9.5, -84.5)] * 40)
+    here = {"latitude": 9.5, "longitude": -84.5, "observed_on": date(2025, 11, 9)}
+    contest.add(OBSERVATIONS, [sighting(n, f"observer{n}", n, **here) for n in (1, 2, 3, 4)])
+    flagged = rows(contest.run(learning.flag_implausible_sightings), "taxon_id", "reason")
+    assert flagged == [(2, "unusual_season"), (3, "outside_range")]
+
+
 def test_planted_oddities_are_flagged_and_nothing_else(contest):
     coast, summit, june, january = (9.0, -84.0), (9.5, -83.5), date(2025, 6, 1), date(2025, 1, 1)
     ordinary = [
@@ -149,6 +198,7 @@ def test_planted_oddities_are_flagged_and_nothing_else(contest):
         ("y", 1, summit, june): "unusual_place",
         ("y", 2, summit, june): "unusual_season",
         ("y", 1, (-84.0, 9.0), june): "far_from_fieldwork",
+        ("y", None, (-80.0, -170.0), june): "far_from_fieldwork",
         ("y", 1, (0.0, 0.0), june): "impossible_position",
         ("y", None, (123.0, 0.0), june): "impossible_position",
     }
