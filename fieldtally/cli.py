@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fieldtally.functions.points import Weights
 from fieldtally.functions.text import PLACEHOLDER_EMAIL
 from fieldtally.jobs import accounts, audit, boards, ingest, pages, scoring, sync, trips, upkeep
+from fieldtally.jobs.load_log import LOAD_LOG
 from fieldtally.jobs.loading import DEFAULT_TARGET, Target
 from fieldtally.jobs.reports import Report
-from fieldtally.operators.scope import UNBOUNDED, Bounds
+from fieldtally.operators.scope import Bounds
 from fieldtally.operators.sync import OVERLAP
 from fieldtally.plans import catalog
 from fieldtally.schemas import TRIP_WINDOWS
@@ -51,6 +52,14 @@ BUILDS = {
     "day-sketches": trips.store_day_sketches,
 }
 
+# The reads that a front page makes.
+HEADS = {
+    "overall": boards.top_observers,
+    "daily": boards.top_days,
+    "points": boards.top_points,
+    "entries": boards.top_entries,
+}
+
 _BOUNDS: Options = {
     "--first-day": {"type": date.fromisoformat},
     "--last-day": {"type": date.fromisoformat},
@@ -121,8 +130,15 @@ _SCOPE: Options = {
 @_command("ingest", _SCOPE | _BOUNDS | _TARGET)
 def _ingest(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Load all the columns of a user's, a project's or a trip's documents."""
-    request = ingest.IngestRequest(args.user, args.mode, args.project, _bounds(args), args.since)
-    return ingest.ingest(warehouse, request, _target(args))
+    return ingest.ingest_as_asked(
+        warehouse,
+        _target(args),
+        user_login=args.user,
+        explicit_mode=args.mode,
+        project_slug=args.project,
+        trip=_bounds(args),
+        since=args.since,
+    )
 
 
 _OVERLAP: Options = {"--overlap-seconds": {"type": float, "default": OVERLAP.total_seconds()}}
@@ -170,10 +186,28 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> Outcome:
     return sync.sync_score_refresh(warehouse, args.project, _bounds(args), args.new_run)
 
 
-@_command("top", {"board": {"choices": ("overall", "daily")}} | _ROWS)
+@_command("scoreboards", _PROJECT | _BOUNDS)
+def _scoreboards(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Sync, retire deleted observations, score, and rank the people by day and by trip."""
+    return sync.sync_to_scoreboards(warehouse, args.project, _bounds(args))
+
+
+@_command("top", {"board": {"choices": list(HEADS)}} | _ROWS)
 def _top(warehouse: Warehouse, args: Namespace) -> Outcome:
-    """Read the head of a stored board."""
-    return (boards.top_observers if args.board == "overall" else boards.top_days)(warehouse)
+    """Read the head of a stored board, or of the latest run's stored scores."""
+    return HEADS[args.board](warehouse)
+
+
+@_command("run-board", {"--run-id": {**_RUN["--run-id"], "action": "append"}} | _ROWS)
+def _run_board(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Rank all observers by the points that some stored runs hold."""
+    return boards.run_board(warehouse, args.run_id).orderBy("run_id", "rank", "user_login")
+
+
+@_command("loads", _ROWS)
+def _loads(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Read the log of loads and syncs, newest first."""
+    return warehouse.read_parts(LOAD_LOG).orderBy(F.desc("load_no"))
 
 
 @_command("build", {"name": {"choices": list(BUILDS)}})
@@ -188,12 +222,10 @@ def _repair(warehouse: Warehouse, args: Namespace) -> Outcome:
     return upkeep.repair_observations(warehouse)
 
 
-@_command("soft-delete", _BOUNDS)
+@_command("soft-delete")
 def _soft_delete(warehouse: Warehouse, args: Namespace) -> Outcome:
-    """Deactivate a trip's observations that the landed pages, a full listing of it, lack."""
-    if _bounds(args) == UNBOUNDED:
-        raise ValueError("give the dates or the box that the pages list in full")
-    return upkeep.soft_delete(warehouse, _bounds(args).holds_observation())
+    """Deactivate the observations that a complete listing of their scope no longer holds."""
+    return upkeep.soft_delete(warehouse)
 
 
 _DAY = {"type": date.fromisoformat}
@@ -212,10 +244,16 @@ def _upsert_accounts(warehouse: Warehouse, args: Namespace) -> Outcome:
     return accounts.upsert_accounts(warehouse, args.placeholder)
 
 
-@_command("backfill-accounts", _PLACEHOLDER)
+_RUN_TIME: Options = {
+    "--run-time": {"type": datetime.fromisoformat, "help": "defaults to now; repeat it to restart"}
+}
+
+
+@_command("backfill-accounts", _PLACEHOLDER | _RUN_TIME)
 def _backfill_accounts(warehouse: Warehouse, args: Namespace) -> Outcome:
     """Create or refresh the account of every signup."""
-    return accounts.backfill_accounts(warehouse, datetime.now(UTC), args.placeholder)
+    run_time = args.run_time or datetime.now(UTC)
+    return accounts.backfill_accounts(warehouse, run_time, args.placeholder)
 
 
 @_command("audit")
@@ -224,6 +262,12 @@ def _audit(warehouse: Warehouse, args: Namespace) -> Outcome:
     return audit.audit_tables(warehouse)
 
 
+@_command("audit-published", _RUN)
+def _audit_published(warehouse: Warehouse, args: Namespace) -> Outcome:
+    """Check required columns, and the stored boards against the scores. Exits with 1 likewise."""
+    return audit.audit_published(warehouse, args.run_id)
+
+
 _PACE: Options = {
     "--interval": {"help": 'such as "1 minute"; without it, the stream ends when caught up'},
     "--files-per-batch": {"type": int},
@@ -260,7 +304,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(outcome.to_json())
     elif outcome is not None:
         _deliver(outcome, args)
-    return int(isinstance(outcome, audit.AuditReport) and outcome.failed_checks > 0)
+    return int(isinstance(outcome, Report) and getattr(outcome, "failed_checks", 0) > 0)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

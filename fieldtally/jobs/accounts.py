@@ -1,8 +1,8 @@
 """Jobs that write the account table.
 
 Applying a batch twice is not harmless: the first pass may free an email that it also refused to
-someone. So each version of the table is labelled with its batch, and a rerun that finds its own
-label has nothing left to do.
+someone. So each version of the table is labelled with its batch, which is its requests and the time
+that it stamps, and a rerun that finds its own label has nothing left to do.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _apply(
     table = warehouse.table(ACCOUNTS)
     accounts = table.read()
     decided = checkpoint(decide_requests(requests, accounts, placeholder))
-    content = F.xxhash64("user_id", "email", "provider", "requested_at")
+    content = F.xxhash64("user_id", "email", "provider", "requested_at", now)
     [(total, refused, digest)] = decided.agg(
         F.count("*"), F.count("reason"), F.hex(F.bit_xor(content))
     ).collect()

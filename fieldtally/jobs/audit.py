@@ -1,18 +1,34 @@
-"""The data audit."""
+"""The audits of the input tables and of what the jobs have published."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fieldtally import schemas
 from fieldtally.jobs.reports import Report
+from fieldtally.operators import boards, published
 from fieldtally.operators.audit import findings, json_report, run_checks
-from fieldtally.schemas import Table
+from fieldtally.operators.joins import union_all
+from fieldtally.operators.runs import latest_run_id, run_literal
+from fieldtally.operators.scope import attributed
+from fieldtally.schemas import DAILY_BOARD, OBSERVATION_SCORES, OVERALL_BOARD, Table
 from fieldtally.sources.scratch import checkpoint
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import StoredTable, Warehouse
 
 AUDIT_FINDINGS = Table("audit_findings", {"report": "string"})
+PUBLISHED_FINDINGS = AUDIT_FINDINGS.renamed("published_findings")
+
+# The columns that may hold no null.
+REQUIRED_IN_SCORES = ("run_id", "user_login", "inat_obs_id", "points")
+REQUIRED_IN_INPUTS = (
+    (schemas.OBSERVATIONS, ("inat_obs_id", "raw_json")),
+    (schemas.ACCOUNTS, tuple(schemas.ACCOUNTS.columns)),
+    (schemas.TRIP_WINDOWS, tuple(schemas.TRIP_WINDOWS.columns)),
+)
 
 
 @dataclass(frozen=True)
@@ -25,6 +41,15 @@ class AuditReport(Report):
     findings: DataFrame = field(repr=False)
 
 
+@dataclass(frozen=True)
+class PublishedAuditReport(Report):
+    """`checks` are all the checks; `location` holds those that failed as one JSON array."""
+
+    failed_checks: int
+    location: str
+    checks: DataFrame = field(repr=False)
+
+
 def audit_tables(warehouse: Warehouse) -> AuditReport:
     """Check emails, source documents and keys, and publish what fails."""
     checks = checkpoint(run_checks(warehouse.read))
@@ -35,3 +60,40 @@ def audit_tables(warehouse: Warehouse) -> AuditReport:
     table_rows = {result.table_name: result.table_rows for result in results}
     failed = sum(result.violations > 0 for result in results)
     return AuditReport(failed, table_rows, location, found).logged()
+
+
+def audit_published(warehouse: Warehouse, run_id: str | None = None) -> PublishedAuditReport:
+    """Check required columns and keys, and that the boards agree with a run's stored scores.
+
+    The run defaults to the latest. A table or required column that is absent raises an error.
+    """
+    runs = [part for part in warehouse.parts(OBSERVATION_SCORES) if part.exists()]
+    if not runs:
+        raise FileNotFoundError(f"there is no table {OBSERVATION_SCORES.name} in {warehouse.root}")
+    scores = union_all([_with_columns(run, REQUIRED_IN_SCORES) for run in runs])
+    if run_id is None:
+        run_id = latest_run_id(warehouse.read(schemas.SCORE_RUNS))
+    shown = attributed(scores).where(F.col("run_id") == run_literal(run_id))
+
+    results = [
+        published.null_values(scores, "scores", REQUIRED_IN_SCORES),
+        published.duplicate_keys(scores, "scores", OBSERVATION_SCORES.key),
+    ]
+    for layout, required in REQUIRED_IN_INPUTS:
+        rows = _with_columns(warehouse.existing(layout), required)
+        results.append(published.null_values(rows, layout.name, required))
+    for layout, compute in ((OVERALL_BOARD, boards.overall_board), (DAILY_BOARD, boards.daily_board)):
+        board = _with_columns(warehouse.existing(layout), layout.columns)
+        results.append(published.duplicate_keys(board, layout.name, layout.key))
+        results.append(published.board_differences(board, compute(shown), layout))
+
+    checks = checkpoint(union_all(results))
+    failed = checks.where(F.col("violations") > 0)
+    location = warehouse.table(PUBLISHED_FINDINGS).publish_text(json_report(failed))
+    return PublishedAuditReport(failed.count(), location, checks).logged()
+
+
+def _with_columns(table: StoredTable, required: Iterable[str]) -> DataFrame:
+    if absent := sorted(set(required) - table.stored_columns()):
+        raise ValueError(f"{table.layout.name} lacks the columns {absent}")
+    return table.read()

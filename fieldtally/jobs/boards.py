@@ -1,15 +1,36 @@
-"""The stored overall and daily boards: refreshing them, and the reads a front page makes."""
+"""The stored boards: refreshing them, and the reads a front page makes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.scoring import run_scores
-from fieldtally.operators import boards
-from fieldtally.schemas import DAILY_BOARD, OVERALL_BOARD, Table
+from fieldtally import schemas
+from fieldtally.jobs.scoring import REBUILT_DAILY_SCORES, run_scores
+from fieldtally.operators import boards, scoring, standings
+from fieldtally.operators.joins import union_all
+from fieldtally.operators.people import active_participants
+from fieldtally.schemas import DAILY_BOARD, OBSERVATION_SCORES, OVERALL_BOARD, Table
+from fieldtally.sources.tables import empty_table
 from fieldtally.sources.warehouse import Warehouse
 
+# The day and trip boards share a table, so that they change together.
+SCOREBOARDS = Table(
+    "scoreboards",
+    {
+        "board": "string",
+        "trip_key": "string",
+        "score_date": "date",
+        "roster_id": "string",
+        "display_name": "string",
+        "points": "bigint",
+        "student_rank": "bigint",
+        "is_adult": "boolean",
+    },
+)
+
 
 def refresh_overall_board(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Rebuild the overall board from a run's stored scores, by default the latest run's."""
@@ -28,6 +49,15 @@ def refresh_boards(warehouse: Warehouse, run_id: str | None = None) -> None:
     refresh_daily_board(warehouse, run_id)
 
 
+def refresh_scoreboards(warehouse: Warehouse, scores: Table = REBUILT_DAILY_SCORES) -> DataFrame:
+    """Rebuild every day's and every trip's ranking of the people from a table of daily points."""
+    people = warehouse.read(schemas.ROSTER), warehouse.read(schemas.STUDENT_IDENTITIES)
+    lines = standings.day_and_trip_boards(
+        warehouse.read(scores), active_participants(*people), warehouse.read(schemas.TRIP_WINDOWS)
+    )
+    return warehouse.table(SCOREBOARDS).publish(lines)
+
+
 def publish_unique(warehouse: Warehouse, layout: Table, rows: DataFrame) -> DataFrame:
     """Publish rows, unless two share the table's key: that fails the write before it shows."""
     is_unique = F.count("*").over(Window.partitionBy(*layout.key)) == 1
@@ -44,3 +74,21 @@ def top_observers(warehouse: Warehouse, count: int = 10) -> DataFrame:
 def top_days(warehouse: Warehouse, count: int = 20) -> DataFrame:
     """The head of the stored daily board."""
     return boards.top_days(warehouse.read(DAILY_BOARD), count)
+
+
+def run_board(warehouse: Warehouse, run_ids: Sequence[str] | None = None) -> DataFrame:
+    """All observers ranked by the points stored in each of some runs, by default the latest."""
+    wanted = [None] if run_ids is None else dict.fromkeys(run_ids)
+    runs = [run_scores(warehouse, run_id) for run_id in wanted]
+    return boards.run_board(union_all([empty_table(warehouse.spark, OBSERVATION_SCORES), *runs]))
+
+
+def top_points(warehouse: Warehouse, run_id: str | None = None, count: int = 10) -> DataFrame:
+    """The observers with the most stored points in a run, by default the latest."""
+    totals = boards.run_totals(run_scores(warehouse, run_id))
+    return totals.orderBy(F.desc("total_points"), "user_login").limit(count)
+
+
+def top_entries(warehouse: Warehouse, run_id: str | None = None, count: int = 20) -> DataFrame:
+    """The best and most recent stored scores of a run, by default the latest."""
+    return scoring.top_entries(run_scores(warehouse, run_id), count)

@@ -9,19 +9,17 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted, measure
+from fieldtally.jobs.load_log import logged_load
+from fieldtally.jobs.loading import DEFAULT_TARGET, LOAD_ACTIONS, Target, admitted
 from fieldtally.jobs.reports import Report
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.normalize import WIDE_COLUMNS, wide_rows
-from fieldtally.operators.scope import UNBOUNDED, Bounds, updated_since
-from fieldtally.operators.sync import of_project
-from fieldtally.operators.upsert import last_per_key, upsert
-from fieldtally.schemas import ARRIVAL, OBSERVATION_PAGES, OBSERVATIONS
+from fieldtally.operators.scope import UNBOUNDED, Bounds, Values, updated_since
+from fieldtally.operators.sync import best_documents, of_project
+from fieldtally.schemas import OBSERVATION_PAGES
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
 
-# A load records what it did to each row. Only a reader that asks for this column sees it.
-LOAD_ACTION = {"action": "string"}
-
 
 class Mode(StrEnum):
     """Whose documents a load takes."""
@@ -56,8 +54,7 @@ class IngestRequest:
     @property
     def mode(self) -> Mode:
         """The mode that the request amounts to."""
-        choices = (self.user_login and "user", self.explicit_mode, self.project_slug and "project")
-        return Mode(next(filter(None, choices), "trip").lower())
+        return Mode(_mode_name(self.user_login, self.explicit_mode, self.project_slug))
 
     @property
     def name(self) -> str:
@@ -69,13 +66,13 @@ class IngestRequest:
         """The pages worth parsing."""
         return of_project(pages, self.project_slug) if self.mode is Mode.PROJECT else pages
 
-    def wants_row(self) -> Column:
+    def wants_row(self, value: Values = F.col) -> Column:
         """Whether a wide row of those pages belongs to the load."""
-        wanted = updated_since(self.since)
+        wanted = updated_since(self.since, value)
         if self.mode is Mode.USER:
-            wanted &= F.col("user_login") == self.user_login
+            wanted &= value("user_login") == self.user_login
         if self.mode is Mode.TRIP:
-            wanted &= self.trip.holds_day(F.col("observed_on")) & self.trip.holds_position()
+            wanted &= self.trip.holds_day(value("observed_on")) & self.trip.holds_position(value)
         return wanted
 
 
@@ -90,17 +87,44 @@ class IngestReport(Report):
 
 def last_arrivals(documents: DataFrame) -> DataFrame:
     """The wide columns of each id's last document to arrive, even if it is an older version."""
-    candidates = documents.select(*WIDE_COLUMNS, *ARRIVAL)
-    return last_per_key(candidates, OBSERVATIONS.key, ARRIVAL).drop(*ARRIVAL)
+    return best_documents(documents, WIDE_COLUMNS, ["arrival"])
 
 
 def ingest(
-    warehouse: Warehouse, request: IngestRequest, target: Target = DEFAULT_TARGET
+    warehouse: Warehouse,
+    request: IngestRequest,
+    target: Target = DEFAULT_TARGET,
+    load_id: str | None = None,
+) -> IngestReport:
+    """Upsert the requested documents, quarantine what cannot be read, and log the load."""
+    with logged_load(warehouse, target.layout, str(request.mode), load_id) as entry:
+        pages = spread(request.pages_in(warehouse.read(OBSERVATION_PAGES)))
+        rows = wide_rows(pages, request.wants_row)
+        with admitted(warehouse, rows, request.wants_row(), request.name) as documents:
+            actions = target.merge(entry, documents, last_arrivals(documents), request.since)
+    warehouse.part(LOAD_ACTIONS, target.table).publish(actions)
+    return IngestReport(request.mode, target.table, entry.counts.ingested_count).logged()
+
+
+def ingest_as_asked(
+    warehouse: Warehouse, target: Target = DEFAULT_TARGET, load_id: str | None = None, **options
 ) -> IngestReport:
-    """Upsert the requested documents into the target table and quarantine what cannot be read."""
-    pages = spread(request.pages_in(warehouse.read(OBSERVATION_PAGES)))
-    with admitted(warehouse, wide_rows(pages), request.wants_row(), request.name) as documents:
-        stored, changes = target.read(warehouse), last_arrivals(documents)
-        merged = upsert(stored, changes, OBSERVATIONS.key, with_action=True)
-        target.publish(warehouse, merged, **LOAD_ACTION)
-        return IngestReport(request.mode, target.table, measure(documents).documents).logged()
+    """`ingest` with the options of an `IngestRequest`, so that a refused request is logged too."""
+    try:
+        request = IngestRequest(**options)
+    except ValueError:
+        mode = _mode_name(*map(options.get, ("user_login", "explicit_mode", "project_slug")))
+        with logged_load(warehouse, target.layout, mode, load_id):
+            raise
+    return ingest(warehouse, request, target, load_id)
+
+
+def with_load_actions(warehouse: Warehouse, target: Target = DEFAULT_TARGET) -> DataFrame:
+    """A table with each row's `action` in the last full load: inserted, updated or kept."""
+    actions = broadcast_if_small(warehouse.part(LOAD_ACTIONS, target.table).read())
+    return target.read(warehouse).join(actions, "inat_obs_id", "left").fillna("kept", ["action"])
+
+
+def _mode_name(user_login: str | None, explicit_mode: str | None, project_slug: str | None) -> str:
+    choices = (user_login and "user", explicit_mode, project_slug and "project")
+    return next(filter(None, choices), "trip").lower()

@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.points import or_zero
-from fieldtally.functions.times import from_micros
-from fieldtally.schemas import OBSERVATIONS, QUARANTINE, Table
+from fieldtally.functions.times import from_micros, instant_literal
+from fieldtally.jobs.load_log import LoadCounts, LogEntry
+from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.upsert import changed_rows
+from fieldtally.schemas import OBSERVATIONS, QUARANTINE, TRACKED_OBSERVATIONS, Table
 from fieldtally.sources.pages import accepted, rejected
-from fieldtally.sources.scratch import staged
+from fieldtally.sources.scratch import checkpoint, staged
 from fieldtally.sources.warehouse import Warehouse
 
+# The rows that a table's last full load inserted or updated; a part per table.
+LOAD_ACTIONS = Table("load_actions", {"inat_obs_id": "bigint", "action": "string"})
+
 
 @dataclass(frozen=True)
 class Target:
@@ -29,20 +35,36 @@ class Target:
     @property
     def layout(self) -> Table:
         """The table under its own names."""
-        return OBSERVATIONS.renamed(self.table, **self._stored_names())
+        return TRACKED_OBSERVATIONS.renamed(self.table, **self._stored_names())
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table under the library's column names. Before the first load it is empty."""
-        return warehouse.table(self.layout).read().toDF(*OBSERVATIONS.columns)
-
-    def publish(self, warehouse: Warehouse, observations: DataFrame, **extra_columns: str) -> None:
-        """Replace the table."""
-        table = warehouse.table(self.layout.with_columns(**extra_columns))
-        table.publish(observations.withColumnsRenamed(self._stored_names()))
-
-    def patch(self, warehouse: Warehouse, observations: DataFrame) -> None:
-        """Insert or replace some whole rows of the table."""
-        warehouse.table(self.layout).patch(observations.withColumnsRenamed(self._stored_names()))
+        rows = warehouse.table(self.layout).read().toDF(*TRACKED_OBSERVATIONS.columns)
+        return rows.select(*OBSERVATIONS.columns)
+
+    def merge(
+        self, entry: LogEntry, documents: DataFrame, changes: DataFrame, since: datetime | None
+    ) -> DataFrame:
+        """Upsert `changes`, the winners among a load's `documents`, and return each id's `action`.
+
+        Only the partitions that hold a changed id are read and written.
+        """
+        table, stored_names = entry.warehouse.table(self.layout), self._stored_names()
+        ids = documents.select(F.col("inat_obs_id").alias(self.key_column))
+        section, ids = table.around(ids), broadcast_if_small(ids)
+        rows = checkpoint(changed_rows(section.rows, changes.withColumnsRenamed(stored_names), ids))
+
+        inserted = rows.agg(F.count_if(F.col("action") == "inserted")).scalar()
+        stored = table.read().agg(F.count("*")).scalar()
+        newest = F.unix_micros(F.greatest(instant_literal(since), "max_updated_at"))
+        totals = submission_totals(documents).select("documents", "pages", inserted, newest, stored)
+        [(count, pages, inserted, newest, stored)] = totals.collect()
+        entry.announce(
+            LoadCounts(since, count, pages, inserted, from_micros(newest), stored + inserted)
+        )
+        if count or not table.exists():
+            section.replace(ids, rows, label=entry.load_id)
+        return rows.select(F.col(self.key_column).alias("inat_obs_id"), "action")
 
     def _stored_names(self) -> dict[str, str]:
         return {"inat_obs_id": self.key_column, "updated_at": self.updated_column}
@@ -51,15 +73,6 @@ class Target:
 DEFAULT_TARGET = Target()
 
 
-@dataclass(frozen=True)
-class Submission:
-    """How many documents a load submits, on how many pages, and their newest change."""
-
-    documents: int
-    pages: int
-    max_updated_at: datetime | None
-
-
 @contextmanager
 def admitted(
     warehouse: Warehouse, rows: DataFrame, wanted: Column, load_name: str
@@ -77,21 +90,13 @@ def admitted(
 
 
 def submission_totals(documents: DataFrame) -> DataFrame:
-    """One row with the fields of a `Submission`. A page that landed twice counts once."""
+    """One row: the `documents`, their `pages` and `max_updated_at`. A repeated page counts once."""
     per_page = documents.groupBy("page_id").agg(
-        F.count_distinct("pos").alias("documents"), F.max("updated_at").alias("max_updated_at")
+        F.array_size(F.collect_set("pos")).alias("documents"),
+        F.max("updated_at").alias("max_updated_at"),
     )
     return per_page.agg(
         or_zero(F.sum("documents")).alias("documents"),
         F.count("*").alias("pages"),
         F.max("max_updated_at").alias("max_updated_at"),
     )
-
-
-def measure(documents: DataFrame) -> Submission:
-    """The size of a submission."""
-    totals = submission_totals(documents)
-    [(count, pages, micros)] = totals.select(
-        "documents", "pages", F.unix_micros("max_updated_at")
-    ).collect()
-    return Submission(count, pages, from_micros(micros))

@@ -12,7 +12,7 @@ from fieldtally.sources.pages import (
     EMPTY,
     OK,
     accepted,
-    distinct_pages,
+    once_per_page,
     read_response_files,
     rejected,
     scan_elements,
@@ -46,12 +46,14 @@ def validate_pages(warehouse: Warehouse) -> DataFrame:
     flawed_pages = report.where(is_flawed).select(*pages.columns)
     id_only = document_fields()
     warehouse.part(QUARANTINE, "validate").publish(rejected(scan_elements(flawed_pages, id_only)))
-    documents = accepted(scan_elements(distinct_pages(pages), id_only))
+    documents = once_per_page(
+        pages, lambda unique: accepted(scan_elements(unique, id_only)).select(*_PLACE, "raw_json")
+    )
     warehouse.table(ACCEPTED_DOCUMENTS).publish(documents)
     return report.select("page_id", "copies", "status", "documents", "rejected")
 
 
 def archive_documents(warehouse: Warehouse) -> DataFrame:
     """Publish the requested fields of every document, for jobs that should not parse pages."""
-    pages = distinct_pages(warehouse.read(OBSERVATION_PAGES))
-    return warehouse.table(DOCUMENT_ARCHIVE).publish(requested_fields(pages))
+    documents = once_per_page(warehouse.read(OBSERVATION_PAGES), requested_fields)
+    return warehouse.table(DOCUMENT_ARCHIVE).publish(documents)

@@ -107,9 +107,12 @@ def record_run(
 
 def rebuild_daily_scores(warehouse: Warehouse) -> DataFrame:
     """Publish points per person and day from the observations, beside the awarded daily scores."""
-    scores = score_observations(rows_in_scope(warehouse))
-    people = warehouse.read(schemas.ROSTER), warehouse.read(schemas.STUDENT_IDENTITIES)
-    return warehouse.table(REBUILT_DAILY_SCORES).publish(daily_points(scores, *people))
+    return _publish_daily_scores(warehouse, score_observations(rows_in_scope(warehouse)))
+
+
+def daily_scores_of_run(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Publish the same table from the points that a run has stored, by default the latest."""
+    return _publish_daily_scores(warehouse, run_scores(warehouse, run_id))
 
 
 def rebuild_score_entries(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -119,5 +122,10 @@ def rebuild_score_entries(warehouse: Warehouse, run_id: str | None = None) -> Da
     return warehouse.table(REBUILT_SCORE_ENTRIES).publish(entries)
 
 
+def _publish_daily_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+    people = warehouse.read(schemas.ROSTER), warehouse.read(schemas.STUDENT_IDENTITIES)
+    return warehouse.table(REBUILT_DAILY_SCORES).publish(daily_points(scores, *people))
+
+
 def _or_latest(warehouse: Warehouse, run_id: str | None) -> str | None:
     return latest_run_id(warehouse.read(SCORE_RUNS)) if run_id is None else run_id

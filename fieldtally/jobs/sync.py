@@ -1,26 +1,23 @@
-"""The incremental sync, alone and as the first stage of the scheduled job."""
+"""The incremental sync, alone and as the first stage of the scheduled jobs."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from fieldtally.jobs.boards import refresh_boards
-from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted, measure
+from fieldtally.jobs.boards import refresh_boards, refresh_scoreboards
+from fieldtally.jobs.load_log import logged_load
+from fieldtally.jobs.loading import DEFAULT_TARGET, Target, admitted
+from fieldtally.jobs.page_index import PageIndex
 from fieldtally.jobs.reports import Report
-from fieldtally.jobs.scoring import compute_scores, record_run
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.jobs.scoring import compute_scores, daily_scores_of_run, record_run
+from fieldtally.jobs.upkeep import soft_delete
 from fieldtally.operators.normalize import narrow_rows
-from fieldtally.operators.scope import UNBOUNDED, Bounds
-from fieldtally.operators.sync import OVERLAP, is_polled, newest_versions, of_project, read_cursor
-from fieldtally.operators.upsert import changed_rows, upsert
-from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS
-from fieldtally.sources.tables import spread
+from fieldtally.operators.scope import UNBOUNDED, Bounds, updated_since
+from fieldtally.operators.sync import OVERLAP, newest_versions, read_cursor
 from fieldtally.sources.warehouse import Warehouse
 
-# A sync that changes at most this share of the table patches it instead of rewriting it.
-MAX_PATCH_SHARE = 0.01
-
 
 @dataclass(frozen=True)
 class SyncReport(Report):
@@ -48,27 +45,29 @@ def incremental_sync(
     trip: Bounds = UNBOUNDED,
     overlap: timedelta = OVERLAP,
     target: Target = DEFAULT_TARGET,
+    load_id: str | None = None,
 ) -> SyncReport:
     """Upsert the scoring columns of a project's documents that changed since the cursor.
 
     The cursor is read from the table itself, which is published whole or not at all. A stopped
-    sync therefore leaves the cursor where it was, and an empty table means a full load.
+    sync therefore leaves the cursor where it was, and an empty table means a full load. Only pages
+    that are new or reach the cursor are parsed, and only partitions that change are written.
     """
-    if not project_slug:
-        raise ValueError("a sync needs a project slug")
-    trip.require_sensible()
-    stored = target.read(warehouse)
-    cursor = read_cursor(stored, overlap)
-    rows = narrow_rows(spread(of_project(warehouse.read(OBSERVATION_PAGES), project_slug)))
-    with admitted(warehouse, rows, is_polled(cursor, trip), f"sync-{project_slug}") as polled:
-        submitted, changes = measure(polled), newest_versions(polled)
-        if submitted.documents > MAX_PATCH_SHARE * stored.count():
-            target.publish(warehouse, upsert(stored, changes, OBSERVATIONS.key))
-        elif submitted.documents:
-            ids = broadcast_if_small(changes.select(*OBSERVATIONS.key))
-            target.patch(warehouse, changed_rows(stored, changes, ids))
-    newest = submitted.max_updated_at or cursor
-    return SyncReport(project_slug, cursor, submitted.documents, submitted.pages, newest).logged()
+    with logged_load(warehouse, target.layout, "sync", load_id) as entry:
+        if not project_slug:
+            raise ValueError("a sync needs a project slug")
+        trip.require_sensible()
+        cursor = read_cursor(target.read(warehouse), overlap)
+        is_recent, index = partial(updated_since, cursor), PageIndex(warehouse, project_slug, cursor)
+        rows = index.without_old_rejects(narrow_rows(index.due, is_recent))
+        with admitted(warehouse, rows, is_recent(), index.name) as recent:
+            index.record(recent)
+            polled = recent.where(trip.holds_observation())
+            target.merge(entry, polled, newest_versions(polled), cursor)
+    counts = entry.counts
+    return SyncReport(
+        project_slug, cursor, counts.ingested_count, counts.pages, counts.max_seen_updated_at
+    ).logged()
 
 
 def sync_score_refresh(
@@ -87,3 +86,19 @@ def sync_score_refresh(
         record_run(warehouse, new_run_id, started_at, datetime.now(UTC), synced.upserted)
     refresh_boards(warehouse, scored.run_id)
     return CycleReport(synced.upserted, scored.run_id, scored.rows).logged()
+
+
+def sync_to_scoreboards(
+    warehouse: Warehouse, project_slug: str, trip: Bounds = UNBOUNDED
+) -> CycleReport:
+    """Sync, retire deleted observations, rescore, derive daily points and rank the people by them.
+
+    Each stage reads what the one before it stored, and replaces its own output. A failing stage
+    raises and leaves the earlier day and trip boards in place; running the job again finishes it.
+    """
+    synced = incremental_sync(warehouse, project_slug, trip)
+    soft_delete(warehouse)
+    scored = compute_scores(warehouse)
+    daily_scores_of_run(warehouse, scored.run_id)
+    refresh_scoreboards(warehouse)
+    return CycleReport(synced.upserted, scored.run_id, scored.rows).logged()

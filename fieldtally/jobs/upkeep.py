@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.times import from_micros
+from fieldtally import schemas
 from fieldtally.jobs.reports import Report
-from fieldtally.operators.upkeep import mark_unlisted, only_active, page_listings, repair
+from fieldtally.operators import listings
+from fieldtally.operators.upkeep import repair
 from fieldtally.operators.versions import version_history
 from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS, Table
-from fieldtally.sources.pages import NO_RESULTS, OK, UNREADABLE
-from fieldtally.sources.scratch import checkpoint
+from fieldtally.sources.scratch import checkpoint, staged
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
 
@@ -43,8 +43,6 @@ OBSERVATION_STATUS = Table(
     key=("inat_obs_id",),
 )
 
-MAX_BROKEN_PAGE_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class RepairReport(Report):
@@ -57,21 +55,23 @@ class RepairReport(Report):
 
 @dataclass(frozen=True)
 class SoftDeleteReport(Report):
-    """How sound the listing was, and how many observations are inactive now."""
+    """How many listings were complete, and how many observations are inactive now."""
 
-    pages: int
-    broken_pages: int
-    listing_trusted: bool
+    complete_listings: int
     inactive: int
 
 
 def repair_observations(warehouse: Warehouse) -> RepairReport:
-    """Fill the columns that one of the loaders left empty, in one pass without a shuffle."""
-    tally = Observation()
-    flags = (F.count_if(flag).alias(flag) for flag in ("refilled", "dated", "beyond_repair"))
-    repaired = repair(warehouse.read(OBSERVATIONS)).observe(tally, *flags)
-    warehouse.table(OBSERVATIONS).publish(repaired)
-    return RepairReport(**tally.get).logged()
+    """Fill the columns that one of the loaders left empty, writing only partitions that change."""
+    table = warehouse.existing(schemas.TRACKED_OBSERVATIONS)
+    incomplete = table.read().where(F.isnull("is_research") | F.isnull("observed_at"))
+    with staged(repair(incomplete)) as repaired:
+        [tally] = repaired.agg(*map(F.count_if, ("refilled", "dated", "beyond_repair"))).collect()
+        report = RepairReport(*tally)
+        if report.refilled or report.dated:
+            mended = repaired.where(F.col("refilled") | F.col("dated"))
+            table.around(mended).upsert(mended)
+    return report.logged()
 
 
 def record_history(warehouse: Warehouse) -> DataFrame:
@@ -81,39 +81,32 @@ def record_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(OBSERVATION_HISTORY).publish(history)
 
 
-def soft_delete(
-    warehouse: Warehouse, covered: Column, max_broken_share: float = MAX_BROKEN_PAGE_SHARE
-) -> SoftDeleteReport:
-    """Deactivate the observations that the landed pages should list but do not.
+def soft_delete(warehouse: Warehouse) -> SoftDeleteReport:
+    """Deactivate the observations that a complete listing of their scope no longer holds.
 
-    The pages must be a full listing of the stored rows for which `covered` holds. A listing that
-    has no results at all, or too many broken pages, proves nothing and deactivates nothing.
-    Scoring skips inactive observations, but their rows stay and a later listing revives them.
+    Scoring skips inactive observations, but their rows stay, and a later listing or change revives
+    them. Statuses follow from the landed listings alone, so a rerun gives the same ones.
     """
-    listings = checkpoint(page_listings(spread(warehouse.read(OBSERVATION_PAGES))))
-    status = F.col("status")
-    [(pages, broken, filled, start)] = (
-        listings.select("page_id", "fetched_at", status)
-        .distinct()
-        .agg(
-            F.count("*"),
-            F.count_if(status.isin(UNREADABLE, NO_RESULTS)),
-            F.count_if(status == OK),
-            F.unix_micros(F.min("fetched_at")),
-        )
-        .collect()
-    )
-    trusted = filled > 0 and broken <= max_broken_share * pages
-    table = warehouse.table(OBSERVATION_STATUS)
-    listing_start = from_micros(start) if trusted else None
-    statuses = table.publish(
-        mark_unlisted(warehouse.read(OBSERVATIONS), listings, table.read(), covered, listing_start)
-    )
-    inactive = statuses.where(~F.col("is_active")).count()
-    return SoftDeleteReport(pages, broken, trusted, inactive).logged()
+    listed = checkpoint(listings.listed_ids(spread(warehouse.read(schemas.LISTING_PAGES))))
+    complete = checkpoint(listings.complete_listings(warehouse.read(schemas.LISTINGS), listed))
+    judged = listings.judge_observations(warehouse.read(OBSERVATIONS), complete, listed)
+    statuses = warehouse.table(OBSERVATION_STATUS).publish(judged)
+    return SoftDeleteReport(complete.count(), statuses.where(~F.col("is_active")).count()).logged()
+
+
+def with_status(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
+    """Add `is_active` to some observations. Before the first soft delete, all are."""
+    statuses = warehouse.table(OBSERVATION_STATUS)
+    if not statuses.exists():
+        return observations.withColumn("is_active", F.lit(True))
+    return listings.with_is_active(observations, statuses.read())
+
+
+def only_active(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
+    """Some observations, less any that were soft-deleted."""
+    return with_status(warehouse, observations).where("is_active").drop("is_active")
 
 
 def active_observations(warehouse: Warehouse) -> DataFrame:
-    """The stored observations, less any that were soft-deleted."""
-    observations, statuses = warehouse.read(OBSERVATIONS), warehouse.table(OBSERVATION_STATUS)
-    return only_active(observations, statuses.read()) if statuses.exists() else observations
+    """The stored observations that may earn points. Everything that scores starts from these."""
+    return only_active(warehouse, warehouse.read(OBSERVATIONS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.ordering import highest_first, sighting_order
-from fieldtally.functions.points import Weights
+from fieldtally.functions.points import Weights, or_zero
 from fieldtally.functions.times import utc_day
 from fieldtally.operators.joins import look_up, union_all
 from fieldtally.operators.people import competing, is_adult
@@ -36,6 +36,29 @@ def daily_board(rows: DataFrame) -> DataFrame:
     )
 
 
+def day_summaries(rows: DataFrame) -> DataFrame:
+    """The daily board with each line's `taxa`, of which there are only so many, and time span."""
+    taxa = F.collect_set("taxon_id")
+    return rows.groupBy("user_login", utc_day(F.col("observed_at")).alias("day_utc")).agg(
+        F.count("*").alias("obs_count"),
+        F.array_size(taxa).alias("distinct_taxa"),
+        taxa.alias("taxa"),
+        F.min("observed_at").alias("first_observed_at"),
+        F.max("observed_at").alias("last_observed_at"),
+    )
+
+
+def overall_from_days(days: DataFrame) -> DataFrame:
+    """The overall board from `day_summaries`, in which even the busiest login has a row a day."""
+    by_taxon = days.select("*", F.posexplode_outer("taxa").alias("place", "taxon_id"))
+    return by_taxon.groupBy("user_login").agg(
+        F.sum(F.when(or_zero("place") == 0, F.col("obs_count"))).alias("obs_count"),
+        F.count_distinct("taxon_id").alias("distinct_taxa"),
+        F.min("first_observed_at").alias("first_observed_at"),
+        F.max("last_observed_at").alias("last_observed_at"),
+    )
+
+
 def top_observers(board: DataFrame, count: int = 10) -> DataFrame:
     """The lines of an overall board with the most observations."""
     return board.orderBy(F.desc("obs_count"), "user_login").limit(count)
@@ -55,6 +78,29 @@ def points_board(scored: DataFrame, count: int = 10) -> DataFrame:
     return totals.orderBy(F.desc("total_points"), "user_login").limit(count)
 
 
+def run_totals(scores: DataFrame) -> DataFrame:
+    """Per run and login, the counts and the sum of stored scores, and the best of them.
+
+    Among equal points an undated entry is best, then the most recent, then the smallest id.
+    """
+    recency = -F.unix_micros("observed_at")
+    best = F.min(F.struct(*highest_first("points"), recency, "inat_obs_id", "points"))
+    return scores.groupBy("run_id", "user_login").agg(
+        F.count("*").alias("obs_count"),
+        F.count_distinct("taxon_id").alias("distinct_taxa"),
+        F.sum("points").cast(POINT_TOTAL).alias("total_points"),
+        best["inat_obs_id"].alias("best_obs_id"),
+        best["points"].alias("best_points"),
+    )
+
+
+def run_board(scores: DataFrame) -> DataFrame:
+    """`run_totals` with each login's `rank` in its run. Equal totals share a rank."""
+    ranked = rank_by_score(checkpoint(run_totals(scores)), "total_points", ["run_id"])
+    best = ("best_obs_id", "best_points")
+    return ranked.select(*ranked.drop(*best).columns, *best)
+
+
 def ranked_points(scored: DataFrame, within: Sequence[str]) -> DataFrame:
     """Points and `rank` of every login in many contests at once, each with its own bonuses."""
     return rank_by_score(checkpoint(observer_points(scored, within)), "total_points", within)

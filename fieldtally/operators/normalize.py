@@ -7,6 +7,8 @@ reads 0 and '' in the user and taxon as "none", while the narrow one copies them
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fieldtally.functions.documents import ancestor_name, media_count, medium_ph
 from fieldtally.functions.geo import Position, point_or_fields, point_or_location
 from fieldtally.functions.points import is_research, or_zero
 from fieldtally.functions.times import parse_date, parse_instant, scoring_time
+from fieldtally.operators.scope import Values
 from fieldtally.schemas import DOCUMENT, OBSERVATIONS, TAXON_RANKS, document_fields
 from fieldtally.sources.pages import PAGE_COLUMNS, scan_documents, scan_elements
 
@@ -101,14 +104,17 @@ def narrow_mapping(doc: Column) -> dict[str, Column]:
     }
 
 
-def wide_rows(pages: DataFrame) -> DataFrame:
-    """The scanned elements of pages with the wide columns in place of `doc`."""
-    return _flatten(scan_elements(pages, WIDE_FIELDS), wide_mapping(F.col("doc")))
+def wide_rows(pages: DataFrame, wanted: Callable[[Values], Column] | None = None) -> DataFrame:
+    """The scanned elements of pages with the wide columns in place of `doc`.
+
+    A caller that will keep only the `wanted` rows says so, and others may then lack `raw_json`.
+    """
+    return _flatten(pages, WIDE_FIELDS, wide_mapping, wanted)
 
 
-def narrow_rows(pages: DataFrame) -> DataFrame:
-    """The scanned elements of pages with the narrow columns in place of `doc`."""
-    return _flatten(scan_elements(pages, NARROW_FIELDS), narrow_mapping(F.col("doc")))
+def narrow_rows(pages: DataFrame, wanted: Callable[[Values], Column] | None = None) -> DataFrame:
+    """Like `wide_rows`, with the narrow columns."""
+    return _flatten(pages, NARROW_FIELDS, narrow_mapping, wanted)
 
 
 def requested_fields(pages: DataFrame) -> DataFrame:
@@ -117,6 +123,12 @@ def requested_fields(pages: DataFrame) -> DataFrame:
     return documents.select("page_id", "pos", "doc.*").toDF("page_id", "pos", *ARCHIVED_FIELDS)
 
 
-def _flatten(elements: DataFrame, mapping: dict[str, Column]) -> DataFrame:
-    columns = (value.alias(name) for name, value in mapping.items())
+def _flatten(
+    pages: DataFrame,
+    fields: Mapping[str, str],
+    mapping: Callable[[Column], dict[str, Column]],
+    wanted: Callable[[Values], Column] | None,
+) -> DataFrame:
+    elements = scan_elements(pages, fields, wanted and (lambda doc: wanted(mapping(doc).get)))
+    columns = (value.alias(name) for name, value in mapping(F.col("doc")).items())
     return elements.select(*PAGE_COLUMNS, "pos", *columns, "raw_json", "rejection")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import reduce
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.times import instant_literal
 
+# Gives a row's values by name: its columns, or expressions over a document not yet flattened.
+Values = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -55,17 +59,17 @@ class Bounds:
         )
         return _within(instant, first, last)
 
-    def holds_latitude(self) -> Column:
+    def holds_latitude(self, value: Values = F.col) -> Column:
         """Whether the row's latitude lies within the box."""
-        return _within(F.col("latitude"), self.south, self.north)
+        return _within(value("latitude"), self.south, self.north)
 
-    def holds_longitude(self) -> Column:
+    def holds_longitude(self, value: Values = F.col) -> Column:
         """Whether the row's longitude lies within the box."""
-        return _within(F.col("longitude"), self.west, self.east)
+        return _within(value("longitude"), self.west, self.east)
 
-    def holds_position(self) -> Column:
+    def holds_position(self, value: Values = F.col) -> Column:
         """Whether the row's coordinates lie within the box."""
-        return self.holds_latitude() & self.holds_longitude()
+        return self.holds_latitude(value) & self.holds_longitude(value)
 
     def holds_observation(self) -> Column:
         """Whether the row's `observed_at` and coordinates lie within all the limits."""
@@ -84,9 +88,9 @@ def active_bounds(config_filters: DataFrame) -> Bounds:
     return UNBOUNDED if row is None else Bounds(*row)
 
 
-def updated_since(since: datetime | None) -> Column:
+def updated_since(since: datetime | None, value: Values = F.col) -> Column:
     """Whether the row changed at or after `since`. Without `since`, every row did."""
-    return _within(F.col("updated_at"), None if since is None else instant_literal(since), None)
+    return _within(value("updated_at"), None if since is None else instant_literal(since), None)
 
 
 def attributed(observations: DataFrame) -> DataFrame:
@@ -100,12 +104,16 @@ def scored_rows(observations: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def scope_outcomes(observations: DataFrame, bounds: Bounds) -> DataFrame:
-    """Count each login's observations by the first reason they go unscored, or as `scored`."""
+    """Count each login's observations by the first reason they go unscored, or as `scored`.
+
+    The observations have `is_active`, which is false once the service has deleted them.
+    """
     # Each test is null exactly when a limit is set and the value is missing.
     in_dates = bounds.holds_time(F.col("observed_at"))
     in_latitude, in_longitude = bounds.holds_latitude(), bounds.holds_longitude()
     outcome = (
-        F.when(F.col("user_login").isNull(), "no_observer")
+        F.when(~F.col("is_active"), "deleted")
+        .when(F.col("user_login").isNull(), "no_observer")
         .when(in_dates.isNull(), "no_time")
         .when(~in_dates, "outside_dates")
         .when(in_latitude.isNull() | in_longitude.isNull(), "no_position")

@@ -11,9 +11,9 @@ from fieldtally.functions.ordering import highest_first, nulls_last
 from fieldtally.functions.points import or_zero, whole_points
 from fieldtally.functions.text import format_note
 from fieldtally.functions.times import days_between
-from fieldtally.operators.joins import fan_out, look_up
+from fieldtally.operators.joins import attach, broadcast_if_small, fan_out, look_up
 from fieldtally.operators.ranking import dense_rank, rank_by_score
-from fieldtally.operators.trips import within_trip
+from fieldtally.operators.trips import join_trips, within_trip
 from fieldtally.sources.scratch import checkpoint
 
 # A daily score may name its person in any of these columns.
@@ -74,6 +74,17 @@ def scoreboard(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def day_and_trip_boards(
+    daily_scores: DataFrame, participants: DataFrame, trip_windows: DataFrame
+) -> DataFrame:
+    """The ranked lines of every day and every trip, told apart by `board`, in one pass."""
+    on_trips = join_trips(daily_scores, F.col("score_date"), trip_windows)
+    days = sum_points(daily_scores, BY_DAY).withColumn("board", F.lit("day"))
+    trips = sum_points(on_trips, ["trip_key"]).withColumn("board", F.lit("trip"))
+    lines = label_totals(days.unionByName(trips, allowMissingColumns=True), participants)
+    return rank_students(lines, ["board", "trip_key", *BY_DAY])
+
+
 def adult_notes(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The adults' footnotes as one array per board, best first.
 
@@ -111,6 +122,17 @@ def scores_by_account(daily_scores: DataFrame) -> DataFrame:
     return daily_scores.select(named, "score_date", "points").where(F.col("user_id").isNotNull())
 
 
+def account_scores(accounts: DataFrame, daily_scores: DataFrame) -> DataFrame:
+    """Every account's `user_id` with each daily score that names it, or once with nulls.
+
+    An outer join could not split the scores of a person who holds most of them, so the accounts
+    without any are found apart and appended.
+    """
+    ids, scores = accounts.select("user_id"), scores_by_account(daily_scores)
+    unnamed = ids.join(scores.select("user_id").distinct(), "user_id", "left_anti")
+    return attach(scores, ids, ["user_id"], "inner").unionByName(unnamed, allowMissingColumns=True)
+
+
 def rank_accounts(accounts: DataFrame, daily_scores: DataFrame) -> DataFrame:
     """Every account with its exact all-time `total`, 0 without points, and the `rank` of that."""
     totals = scores_by_account(daily_scores).groupBy("user_id").agg(F.sum("points").alias("total"))
@@ -173,10 +195,11 @@ def cumulative_standings(daily_scores: DataFrame) -> DataFrame:
     calendar = scores.agg(F.sort_array(F.collect_set("score_date")).alias("days")).select(
         F.array_size("days").alias("day_count"), F.posexplode("days").alias("day_no", "score_date")
     )
+    calendar = broadcast_if_small(checkpoint(calendar))
     earned = (
         scores.groupBy("roster_id", "score_date")
         .agg(or_zero(F.sum("points")).alias("points"))
-        .join(F.broadcast(calendar), "score_date")
+        .join(calendar, "score_date")
     )
     by_day = Window.partitionBy("roster_id").orderBy("day_no")
     spans = earned.select(
@@ -192,6 +215,6 @@ def cumulative_standings(daily_scores: DataFrame) -> DataFrame:
     return (
         rank_by_score(carried, "running_points", ["day_no"])
         .withColumn("rank_gain", F.lag("rank").over(by_day) - F.col("rank"))
-        .join(F.broadcast(calendar), "day_no")
+        .join(calendar, "day_no")
         .select("score_date", "roster_id", "running_points", "rank", "rank_gain")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import from_micros, instant_literal, parse_instant
 from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
 from fieldtally.operators.normalize import NARROW_COLUMNS
-from fieldtally.operators.scope import UNBOUNDED, Bounds, scored_rows, updated_since
+from fieldtally.operators.scope import Bounds, scored_rows
 from fieldtally.operators.scoring import (
     BONUS_GROUP,
     SCORING_COLUMNS,
@@ -27,8 +28,6 @@ from fieldtally.sources.scratch import checkpoint
 # How far behind the newest stored change a poll starts, to catch changes that surface late.
 OVERLAP = timedelta(seconds=30)
 
-NEWEST_VERSION = ("updated_at", *ARRIVAL)
-
 
 def cursor_of(updated_at: Column, overlap: timedelta = OVERLAP) -> Column:
     """The aggregate at which the next poll starts; null, meaning a full load, without any time."""
@@ -46,15 +45,17 @@ def of_project(pages: DataFrame, project_slug: str) -> DataFrame:
     return pages.where(F.col("project_slug") == project_slug)
 
 
-def is_polled(cursor: datetime | None, bounds: Bounds = UNBOUNDED) -> Column:
-    """Whether a poll from `cursor` picks up a narrow row."""
-    return updated_since(cursor) & bounds.holds_observation()
+def best_documents(
+    documents: DataFrame, columns: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    """Some columns and the `arrival` of each id's document that is greatest by `precedence`."""
+    candidates = documents.select(*columns, F.struct(*ARRIVAL).alias("arrival"))
+    return last_per_key(candidates, OBSERVATIONS.key, precedence)
 
 
 def newest_versions(polled: DataFrame) -> DataFrame:
     """The narrow columns of each id's newest document, or of the last to arrive on a tie."""
-    candidates = polled.select(*NARROW_COLUMNS, *ARRIVAL)
-    return last_per_key(candidates, OBSERVATIONS.key, NEWEST_VERSION).drop(*ARRIVAL)
+    return best_documents(polled, NARROW_COLUMNS, ["updated_at", "arrival"])
 
 
 def page_summaries(pages: DataFrame, since: datetime | None = None) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Upkeep of the stored observations: filling what one loader left empty, and soft deletes."""
+"""Upkeep of the stored observations: filling what one loader left empty."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import parse_object
-from fieldtally.functions.times import instant_literal, scoring_time
+from fieldtally.functions.times import scoring_time
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_FIELDS, wide_mapping
-from fieldtally.schemas import document_fields
-from fieldtally.sources.pages import UNREADABLE, parse_pages
 
 
 def repair(observations: DataFrame) -> DataFrame:
@@ -41,62 +37,3 @@ def repair(observations: DataFrame) -> DataFrame:
         .withColumn("beyond_repair", lacks_wide_columns | undated)
         .drop("doc")
     )
-
-
-def page_listings(pages: DataFrame) -> DataFrame:
-    """Each page's `status` and the `ids` it may list.
-
-    Every id that can be made out in an unreadable body counts, since a wrong deactivation is
-    worse than a late one.
-    """
-    salvaged = F.regexp_extract_all("body", F.lit(r'"id"\s*:\s*(-?\d+)'))
-    ids = F.when(F.col("status") == UNREADABLE, salvaged.try_cast("array<bigint>")).otherwise(
-        F.col("results.id")
-    )
-    return parse_pages(pages, document_fields()).select(
-        "page_id", "fetched_at", "status", ids.alias("ids")
-    )
-
-
-def mark_unlisted(
-    observations: DataFrame,
-    listings: DataFrame,
-    statuses: DataFrame,
-    covered: Column,
-    listing_start: datetime | None,
-) -> DataFrame:
-    """The new status of every stored observation, given its earlier one in `statuses`.
-
-    An observation is deactivated if the listing should have `covered` it, it was last changed
-    before the listing started, and no page lists it. It is active again once a later page does.
-    Without a `listing_start`, nothing new is deactivated.
-    """
-    start = instant_literal(listing_start)
-    listed = (
-        listings.select(F.explode("ids").alias("inat_obs_id"), "fetched_at")
-        .groupBy("inat_obs_id")
-        .agg(F.max("fetched_at").alias("listed_at"))
-    )
-    changed_since = (F.greatest("created_at", "updated_at") >= start).eqNullSafe(True)
-    stored = observations.select("inat_obs_id", (covered & ~changed_since).alias("expected"))
-    listed_at, earlier = F.col("listed_at"), F.col("deactivated_at")
-    deactivated_at = (
-        F.when(listed_at >= earlier, None)
-        .when(earlier.isNotNull(), earlier)
-        .when(F.col("expected") & listed_at.isNull(), start)
-    )
-    return (
-        stored.join(listed, "inat_obs_id", "left")
-        .join(statuses, "inat_obs_id", "left")
-        .select(
-            "inat_obs_id",
-            deactivated_at.isNull().alias("is_active"),
-            F.greatest("last_listed_at", listed_at).alias("last_listed_at"),
-            deactivated_at.alias("deactivated_at"),
-        )
-    )
-
-
-def only_active(observations: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The observations that have not been deactivated."""
-    return observations.join(statuses.where(~F.col("is_active")), "inat_obs_id", "left_anti")

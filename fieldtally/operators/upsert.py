@@ -24,20 +24,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], with_action: bool = False
-) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys, and overwrite the columns that `changes` has for known ones.
 
     `changes` holds one row per key. Its nulls overwrite too. Columns that it lacks keep their
-    stored value and are null for new keys. `with_action` adds the column `action`, which says
-    whether a row was `inserted`, `updated` or `kept`.
+    stored value and are null for new keys.
     """
     keys = broadcast_if_small(changes.select(*key))
-    changed = changed_rows(stored, changes, keys)
-    if with_action:
-        stored = stored.withColumn("action", F.lit("kept"))
-    return replace_groups(stored, keys, changed)
+    return replace_groups(stored, keys, changed_rows(stored, changes, keys))
 
 
 def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.jobs import audit as audit_job
-from fieldtally.operators import audit, duplicates, similarity
+from fieldtally.operators import audit, confirmations, duplicates, similarity
 from fieldtally.plans import inputs
+from fieldtally.schemas import IDENTIFICATIONS
 from fieldtally.sources.warehouse import Warehouse, read_table
 
 
@@ -35,3 +36,9 @@ def duplicate_sightings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_observers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of observers whose taxon lists nearly coincide."""
     return similarity.similar_observers(inputs.observations(spark, folder))
+
+
+def confirmation_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Observers who keep confirming one another, and the bonuses that rest on their ring alone."""
+    identifications = read_table(spark, folder, IDENTIFICATIONS)
+    return confirmations.confirmation_rings(inputs.observations(spark, folder), identifications)

@@ -87,3 +87,30 @@ SELECT a.user_login AS login_a, b.user_login AS login_b, count(*) AS shared_taxa
 FROM lists a JOIN lists b ON a.taxon_id = b.taxon_id AND a.user_login < b.user_login
 GROUP BY a.user_login, b.user_login, a.size, b.size HAVING similarity >= 0.6
 """
+
+CONFIRMATION_RINGS = """
+WITH RECURSIVE research AS (
+    SELECT inat_obs_id, taxon_id, user_login AS owner FROM observations
+    WHERE user_login IS NOT NULL AND quality_grade = 'research'
+), confirmed AS (
+    SELECT DISTINCT inat_obs_id, owner, user_login AS confirmer
+    FROM research JOIN identifications USING (inat_obs_id, taxon_id)
+    WHERE user_login <> owner AND is_current IS NOT FALSE
+), regular AS (
+    SELECT owner, confirmer FROM confirmed GROUP BY ALL HAVING count(*) >= 3
+), links AS (
+    FROM regular INTERSECT SELECT confirmer, owner FROM regular
+), reach (user_login, other) AS (
+    SELECT owner, confirmer FROM links
+    UNION SELECT user_login, confirmer FROM reach JOIN links ON other = owner
+), ring_only AS (
+    SELECT inat_obs_id, owner FROM confirmed
+    LEFT JOIN reach ON user_login = owner AND other = confirmer
+    GROUP BY ALL HAVING count(other) = count(*)
+)
+SELECT user_login, min(other) AS ring_id, count(*) AS ring_size,
+    (SELECT count(*) FROM links WHERE owner = user_login) AS partners,
+    (SELECT count(*) FROM research WHERE owner = user_login) AS research_count,
+    (SELECT count(*) FROM ring_only WHERE owner = user_login) AS ring_only_count
+FROM reach GROUP BY user_login
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from fieldtally.functions.times import utc_day
 from fieldtally.jobs import boards as board_jobs
 from fieldtally.jobs.scoring import compute_scores
 from fieldtally.operators import boards, people
+from fieldtally.operators.runs import newest_run_ids
 from fieldtally.operators.scope import attributed
 from fieldtally.operators.trips import join_trips
 from fieldtally.operators.versions import project_members
 from fieldtally.plans import contest, inputs
-from fieldtally.schemas import DAILY_BOARD, OVERALL_BOARD, ROSTER, TRIP_WINDOWS
+from fieldtally.schemas import DAILY_BOARD, OVERALL_BOARD, ROSTER, SCORE_RUNS, TRIP_WINDOWS
 from fieldtally.sources.warehouse import Warehouse, read_table
 
 
@@ -59,6 +60,17 @@ def materialize_boards(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(DAILY_BOARD).join(overall, "user_login")
 
 
+def stored_run_board(
+    spark: SparkSession, folder: str, weights: Sequence[Weights] = contest.RECENT_RUN_WEIGHTS
+) -> DataFrame:
+    """Observers ranked by the points stored in the newest runs, each scored by its own weights."""
+    warehouse = Warehouse.scratch(spark, folder)
+    run_ids = newest_run_ids(warehouse.read(SCORE_RUNS), len(weights))
+    for run_id, run_weights in zip(run_ids, weights):
+        compute_scores(warehouse, run_id, weights=run_weights)
+    return board_jobs.run_board(warehouse, run_ids)
+
+
 def all_time_board(spark: SparkSession, folder: str) -> DataFrame:
     """Each observer's statistics over everything they recorded, anywhere and at any time."""
     return boards.overall_board(attributed(inputs.observations(spark, folder)))
@@ -116,7 +128,7 @@ def weighted_points_board(
 def score_all_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Observers scored and ranked within every trip window."""
     on_trips = join_trips(
-        attributed(inputs.observations(spark, folder)),
+        attributed(inputs.active(spark, folder)),
         utc_day(F.col("observed_at")),
         read_table(spark, folder, TRIP_WINDOWS),
     )

@@ -35,6 +35,22 @@ SELECT daily.*, overall.obs_count AS overall_obs_count,
 FROM ({DAILY_BOARD}) daily JOIN ({OVERALL_BOARD}) overall USING (user_login)
 """
 
+STORED_RUN_BOARD = f"""
+WITH runs AS (
+    SELECT id AS run_id, row_number() OVER (ORDER BY started_at DESC NULLS LAST, id DESC) AS recency
+    FROM score_runs QUALIFY recency <= 2
+), stored AS (
+    SELECT * REPLACE (points + if(recency = 1 AND quality_grade = 'research', 2, 0) AS points)
+    FROM {SCORES}, runs
+)
+SELECT run_id, user_login, {OBSERVER_COUNTS}, sum(points)::DECIMAL(28, 6) AS total_points,
+    dense_rank() OVER (PARTITION BY run_id ORDER BY sum(points) DESC) AS rank,
+    first(inat_obs_id ORDER BY points DESC, observed_at DESC NULLS FIRST, inat_obs_id)
+        AS best_obs_id,
+    max(points)::DECIMAL(18, 6) AS best_points
+FROM stored GROUP BY run_id, user_login
+"""
+
 ALL_TIME_BOARD = f"""
 SELECT user_login, {OBSERVER_COUNTS}, {TIME_SPAN}
 FROM observations WHERE user_login IS NOT NULL GROUP BY ALL

@@ -28,3 +28,6 @@ RULES = {
     "quality": Weights(observation=1, research=3, first_of_taxon=1),
     "variety": Weights(observation=0, research=1, first_of_taxon=4),
 }
+
+# The weights of the latest run and of the one before it.
+RECENT_RUN_WEIGHTS = (RULES["quality"], RULES[CURRENT_RULE])

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import instant_literal
 from fieldtally.jobs import sync as sync_jobs
-from fieldtally.jobs.ingest import LOAD_ACTION, IngestRequest, ingest, last_arrivals
+from fieldtally.jobs.boards import SCOREBOARDS
+from fieldtally.jobs.ingest import (
+    IngestRequest,
+    ingest,
+    ingest_as_asked,
+    last_arrivals,
+    with_load_actions,
+)
+from fieldtally.jobs.load_log import LOAD_LOG, run_loads
 from fieldtally.jobs.loading import submission_totals
 from fieldtally.jobs.scoring import run_scores
+from fieldtally.jobs.upkeep import only_active
 from fieldtally.operators import sync
 from fieldtally.operators.normalize import NARROW_COLUMNS, narrow_rows, wide_rows
 from fieldtally.operators.scope import Bounds, updated_since
 from fieldtally.operators.upsert import upsert
 from fieldtally.plans import contest, inputs
 from fieldtally.schemas import OBSERVATIONS, OVERALL_BOARD
-from fieldtally.sources.pages import accepted
+from fieldtally.sources.pages import accepted, once_per_page
 from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.warehouse import Warehouse
 
@@ -126,6 +136,25 @@ def sync_score_refresh(
     return warehouse.read(OVERALL_BOARD).join(points, "user_login")
 
 
+def sync_to_scoreboards(
+    spark: SparkSession, folder: str, slug: str = contest.PROJECT_SLUG
+) -> DataFrame:
+    """The people's day and trip boards, after syncing, retiring deleted sightings and scoring."""
+    warehouse = Warehouse.scratch(spark, folder)
+    sync_jobs.sync_to_scoreboards(warehouse, slug)
+    return warehouse.read(SCOREBOARDS)
+
+
+def load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of five loads: a sync, a trip, a refused trip, an observer and another sync."""
+    warehouse = Warehouse.scratch(spark, folder)
+    poll = partial(sync_jobs.incremental_sync, warehouse, contest.PROJECT_SLUG)
+    load = partial(ingest_as_asked, warehouse)
+    observer = partial(load, user_login=contest.STATION_LOGIN, since=contest.LAST_TRIP_DAY_START)
+    run_loads(warehouse, "catch-up", [poll, partial(load, trip=contest.TRIP), load, observer, poll])
+    return warehouse.read_parts(LOAD_LOG).drop("load_id", "started_at", "ended_at", "error")
+
+
 def missed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that surfaced too far behind the cursor for any sync to pick up."""
     stored = inputs.observations(spark, folder)
@@ -138,18 +167,22 @@ def score_changes_after_sync(
     """The scores that a sync would add, remove or alter."""
     stored = inputs.observations(spark, folder)
     changes = sync.newest_versions(_polled(spark, folder, slug, sync.read_cursor(stored)))
-    return sync.score_changes(stored, changes, inputs.bounds(spark, folder))
+    active = partial(only_active, Warehouse(spark, folder))
+    return sync.score_changes(active(stored), active(changes), inputs.bounds(spark, folder))
 
 
 def _ingested(spark: SparkSession, folder: str, request: IngestRequest) -> DataFrame:
     warehouse = Warehouse.scratch(spark, folder)
     ingest(warehouse, request)
-    return warehouse.read(OBSERVATIONS.with_columns(**LOAD_ACTION)).drop(*_PAYLOADS)
+    return with_load_actions(warehouse).drop(*_PAYLOADS)
 
 
 def _submitted(spark: SparkSession, folder: str, request: IngestRequest) -> DataFrame:
-    documents = accepted(wide_rows(request.pages_in(inputs.unique_pages(spark, folder))))
-    return documents.where(request.wants_row()).select(*_PREVIEW)
+    def documents(pages: DataFrame) -> DataFrame:
+        rows = accepted(wide_rows(pages, request.wants_row))
+        return rows.where(request.wants_row()).select(*_PREVIEW)
+
+    return once_per_page(request.pages_in(inputs.pages(spark, folder)), documents)
 
 
 def _polled(spark: SparkSession, folder: str, slug: str, cursor: datetime | None) -> DataFrame:

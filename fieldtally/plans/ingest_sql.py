@@ -7,10 +7,12 @@ from fieldtally.plans.inputs_sql import (
     LATEST_RUN,
     NARROW_DOCUMENTS,
     OBSERVER_COUNTS,
+    PARTICIPANTS,
     SCORES,
     TIME_SPAN,
     WIDE_DOCUMENTS,
     in_scope,
+    statuses,
     with_points,
 )
 
@@ -98,6 +100,65 @@ SELECT user_login, {OBSERVER_COUNTS}, {TIME_SPAN}, sum(points)::DECIMAL(28, 6) A
 FROM {_SCORES_AFTER_SYNC}, {LATEST_RUN} GROUP BY user_login
 """
 
+SYNC_TO_SCOREBOARDS = f"""
+WITH merged AS MATERIALIZED (
+    SELECT synced.*, observed_on FROM ({INCREMENTAL_SYNC}) synced
+    LEFT JOIN observations USING (inat_obs_id)
+), active AS (
+    SELECT merged.* FROM merged JOIN {statuses("merged")} USING (inat_obs_id) WHERE is_active
+), daily AS (
+    SELECT observed_at::DATE AS score_date, roster_id, sum(points) AS points
+    FROM {with_points(in_scope("active"))}
+    JOIN (SELECT DISTINCT roster_id, inat_login FROM {PARTICIPANTS}) ON user_login = inat_login
+    WHERE EXISTS {LATEST_RUN} GROUP BY ALL
+), totals AS (
+    SELECT 'day' AS board, NULL::VARCHAR AS trip_key, * FROM daily
+    UNION ALL
+    SELECT 'trip', trip_key, NULL, roster_id, sum(points)
+    FROM daily JOIN trip_windows ON score_date BETWEEN start_date AND end_date GROUP BY ALL
+)
+SELECT board, trip_key, score_date, roster_id, display_name, points::BIGINT AS points,
+    if(is_adult, NULL, dense_rank() OVER (
+        PARTITION BY board, trip_key, score_date ORDER BY points DESC, display_name NULLS LAST
+    )) AS student_rank,
+    is_adult
+FROM totals JOIN {PARTICIPANTS} USING (roster_id)
+"""
+
+
+def _logged_load(number: int, mode: str, since: str, condition: str, status: str = "ok") -> str:
+    """Common table expressions for the `log` row of a load and the `table` that it leaves."""
+    documents = NARROW_DOCUMENTS if mode == "sync" else WIDE_DOCUMENTS
+    newest_first = "updated_at DESC NULLS LAST," if mode == "sync" else ""
+    before, taken, after = f"table{number - 1}", f"taken{number}", f"table{number}"
+    return f"""{taken} AS MATERIALIZED (
+        FROM {documents} WHERE {condition} AND ({since} IS NULL OR updated_at >= {since})
+    ), {after} AS MATERIALIZED (
+        (SELECT DISTINCT ON (inat_obs_id) inat_obs_id, updated_at FROM {taken}
+            ORDER BY {newest_first} {LAST_ARRIVAL_FIRST})
+        UNION ALL FROM {before} ANTI JOIN {taken} USING (inat_obs_id)
+    ), log{number} AS (
+        SELECT {number} AS load_no, '{mode}' AS mode, '{status}' AS status,
+            {since} AS updated_since, count(*) AS ingested_count, count(DISTINCT page_id) AS pages,
+            (SELECT count(*) FROM {after}) - (SELECT count(*) FROM {before}) AS inserted,
+            greatest({since}, max(updated_at)) AS max_seen_updated_at,
+            (SELECT count(*) FROM {after}) AS table_rows
+        FROM {taken}
+    )"""
+
+
+_NEVER = "NULL::TIMESTAMPTZ"
+
+LOAD_LOG = f"""
+WITH table0 AS (SELECT inat_obs_id, updated_at FROM observations),
+    {_logged_load(1, "sync", CURSOR, _IN_PROJECT)},
+    {_logged_load(2, "trip", _NEVER, _ON_TRIP)},
+    {_logged_load(3, "trip", _NEVER, "false", status="failed")},
+    {_logged_load(4, "user", "TIMESTAMPTZ '2025-11-16 00:00:00+00'", _BY_STATION)},
+    {_logged_load(5, "sync", CURSOR.replace("observations", "table4"), _IN_PROJECT)}
+FROM log1 UNION ALL FROM log2 UNION ALL FROM log3 UNION ALL FROM log4 UNION ALL FROM log5
+"""
+
 MISSED_CHANGES = f"""
 SELECT delivered.inat_obs_id, if(stored.inat_obs_id IS NULL, 'absent', 'outdated') AS reason,
     source_updated_at, stored.updated_at AS stored_updated_at

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally import schemas
 from fieldtally.jobs.scoring import rows_in_scope
+from fieldtally.jobs.upkeep import active_observations
 from fieldtally.operators.people import active_participants
 from fieldtally.operators.runs import entries_of_run, latest_run_id
 from fieldtally.operators.scope import Bounds, active_bounds
-from fieldtally.sources.pages import distinct_pages
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse, read_table
 
@@ -19,14 +19,19 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, schemas.OBSERVATIONS)
 
 
-def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+def active(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored observations that the service has not deleted. Only these can earn points."""
+    return active_observations(Warehouse(spark, folder))
+
+
+def pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed copy of every page."""
-    return spread(read_table(spark, folder, schemas.OBSERVATION_PAGES))
+    return read_table(spark, folder, schemas.OBSERVATION_PAGES)
 
 
-def unique_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One copy of every page."""
-    return distinct_pages(read_table(spark, folder, schemas.OBSERVATION_PAGES))
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, spread over all cores for parsing."""
+    return spread(pages(spark, folder))
 
 
 def bounds(spark: SparkSession, folder: str) -> Bounds:

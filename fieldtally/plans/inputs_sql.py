@@ -159,3 +159,38 @@ TIME_SPAN = "min(observed_at) AS first_observed_at, max(observed_at) AS last_obs
 def json_text(column: str, key: str) -> str:
     """A top-level value as text; null if it is missing or the column holds no valid JSON."""
     return f"(CASE WHEN json_valid({column}) THEN {column} ->> '$.{key}' END)"
+
+
+def statuses(source: str) -> str:
+    """Whether each observation of `source` is active, by the listings."""
+    return f"""(
+        WITH pages AS (
+            SELECT listing_id, page_no, fetched_at,
+                [(e ->> '$.id')::BIGINT FOR e IN json_extract(parsed, '$.results[*]')] AS ids
+            FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS parsed FROM listing_pages)
+            WHERE json_type(parsed, '$.results') = 'ARRAY'
+        ), sound AS (
+            SELECT listing_id, page_no, max(len(ids)) AS elements,
+                count(*) OVER (PARTITION BY listing_id ORDER BY page_no) AS pages_so_far
+            FROM pages WHERE list_count(ids) = len(ids) AND page_no > 0 GROUP BY listing_id, page_no
+        ), complete AS (
+            SELECT DISTINCT listings.* FROM listings JOIN sound USING (listing_id)
+            WHERE updated_since IS NULL AND elements < per_page AND pages_so_far = page_no
+        ), stored AS (
+            SELECT *, coalesce(observed_on, observed_at::DATE) AS day FROM {source}
+        ), expected AS (
+            SELECT inat_obs_id, max(started_at) AS expected_at FROM stored, complete
+            WHERE (complete.user_login IS NULL OR complete.user_login = stored.user_login)
+                AND (d1 IS NULL OR day >= d1) AND (d2 IS NULL OR day <= d2) AND {IN_BOX}
+            GROUP BY ALL
+        ), listed AS (
+            SELECT inat_obs_id, max(fetched_at) AS last_listed_at
+            FROM (SELECT unnest(ids) AS inat_obs_id, fetched_at FROM pages) GROUP BY ALL
+        )
+        SELECT inat_obs_id,
+            expected_at IS NULL
+                OR (greatest(created_at, updated_at, last_listed_at) >= expected_at) IS TRUE
+                AS is_active,
+            last_listed_at, if(is_active, NULL, expected_at) AS deactivated_at
+        FROM stored LEFT JOIN expected USING (inat_obs_id) LEFT JOIN listed USING (inat_obs_id)
+    )"""

@@ -87,7 +87,7 @@ def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def compute_legacy_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy entries with grades, novelty, rarity and assists, derived from the observations."""
     return legacy.derive_entries(
-        inputs.observations(spark, folder),
+        inputs.active(spark, folder),
         read_table(spark, folder, ROSTER),
         inputs.run_id(spark, folder),
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +12,18 @@ from fieldtally.jobs import pages as page_jobs
 from fieldtally.operators import normalize
 from fieldtally.plans import inputs
 from fieldtally.schemas import RANK_COLUMNS, document_fields
-from fieldtally.sources.pages import accepted, scan_documents, scan_elements
+from fieldtally.sources.pages import accepted, once_per_page, scan_documents, scan_elements
 from fieldtally.sources.warehouse import Warehouse
 
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as JSON text, with the page and position it arrived in."""
-    documents = accepted(scan_elements(inputs.unique_pages(spark, folder), document_fields()))
-    return documents.select("page_id", "pos", F.col("doc.id").alias("inat_obs_id"), "raw_json")
+
+    def documents(pages: DataFrame) -> DataFrame:
+        found = accepted(scan_elements(pages, document_fields()))
+        return found.select("page_id", "pos", F.col("doc.id").alias("inat_obs_id"), "raw_json")
+
+    return once_per_page(inputs.pages(spark, folder), documents)
 
 
 def validate_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,14 +38,12 @@ def select_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Every document flattened to the columns of a full load."""
-    documents = accepted(normalize.wide_rows(inputs.unique_pages(spark, folder)))
-    return documents.select("page_id", "pos", *normalize.WIDE_COLUMNS)
+    return _whole(spark, folder, normalize.wide_rows, normalize.WIDE_COLUMNS)
 
 
 def normalize_narrow(spark: SparkSession, folder: str) -> DataFrame:
     """Every document flattened to the columns that scoring needs."""
-    documents = accepted(normalize.narrow_rows(inputs.unique_pages(spark, folder)))
-    return documents.select("page_id", "pos", *normalize.NARROW_COLUMNS)
+    return _whole(spark, folder, normalize.narrow_rows, normalize.NARROW_COLUMNS)
 
 
 def coordinates_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,16 +85,27 @@ def normalize_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON that a full load keeps of each document: its field values, and all of it."""
-    return normalize_wide(spark, folder).select("page_id", "pos", "inat_obs_id", "ofvs", "raw_json")
+    return _whole(spark, folder, normalize.wide_rows, ("inat_obs_id", "ofvs", "raw_json"))
+
+
+def _whole(
+    spark: SparkSession, folder: str, flatten: Callable, columns: Sequence[str]
+) -> DataFrame:
+    return once_per_page(
+        inputs.pages(spark, folder),
+        lambda pages: accepted(flatten(pages)).select("page_id", "pos", *columns),
+    )
+
 
+def _aspect(
+    fields: Mapping[str, str], mapping: Callable, spark: SparkSession, folder: str, *columns: str
+) -> DataFrame:
+    def documents(pages: DataFrame) -> DataFrame:
+        flat = scan_documents(pages, fields).withColumns(mapping(F.col("doc")))
+        return flat.select("page_id", "pos", "inat_obs_id", *columns)
 
-def _wide(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    documents = scan_documents(inputs.unique_pages(spark, folder), normalize.WIDE_FIELDS)
-    flat = documents.withColumns(normalize.wide_mapping(F.col("doc")))
-    return flat.select("page_id", "pos", "inat_obs_id", *columns)
+    return once_per_page(inputs.pages(spark, folder), documents)
 
 
-def _narrow(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    documents = scan_documents(inputs.unique_pages(spark, folder), normalize.NARROW_FIELDS)
-    flat = documents.withColumns(normalize.narrow_mapping(F.col("doc")))
-    return flat.select("page_id", "pos", "inat_obs_id", *columns)
+_wide = partial(_aspect, normalize.WIDE_FIELDS, normalize.wide_mapping)
+_narrow = partial(_aspect, normalize.NARROW_FIELDS, normalize.narrow_mapping)

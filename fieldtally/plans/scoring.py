@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions import times
 from fieldtally.jobs import scoring as scoring_jobs
+from fieldtally.jobs.upkeep import with_status
 from fieldtally.operators import scope, scoring
 from fieldtally.operators.runs import run_literal
 from fieldtally.plans import contest, inputs
@@ -40,7 +41,8 @@ def filter_attributed(spark: SparkSession, folder: str) -> DataFrame:
 
 def scope_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each observer's observations are scored, and why the others are not."""
-    return scope.scope_outcomes(inputs.observations(spark, folder), inputs.bounds(spark, folder))
+    observations = with_status(Warehouse(spark, folder), inputs.observations(spark, folder))
+    return scope.scope_outcomes(observations, inputs.bounds(spark, folder))
 
 
 def utc_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Standings by the awarded daily scores, and the stages they are built in."""
+"""Standings by the awarded daily scores, and the stages they are built in.
+
+The day and trip boards can take another table of daily points as `scores`, such as the one that
+the scoring job rebuilds from the observations.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,16 @@ from fieldtally.operators import standings
 from fieldtally.operators.standings import BY_DAY
 from fieldtally.operators.trips import join_trips
 from fieldtally.plans import contest, inputs
-from fieldtally.schemas import ACCOUNTS, DAILY_SCORES, TRIP_WINDOWS
+from fieldtally.schemas import ACCOUNTS, DAILY_SCORES, TRIP_WINDOWS, Table
 from fieldtally.sources.warehouse import read_table
 
 
-def day_scoreboard(spark: SparkSession, folder: str, person_column: str = "roster_id") -> DataFrame:
+def day_scoreboard(
+    spark: SparkSession, folder: str, person_column: str = "roster_id", scores: Table = DAILY_SCORES
+) -> DataFrame:
     """Participants ranked on each day, with adults shown unranked."""
-    return standings.scoreboard(join_totals_participants(spark, folder, person_column), BY_DAY)
+    lines = join_totals_participants(spark, folder, person_column, scores)
+    return standings.scoreboard(lines, BY_DAY)
 
 
 def day_adult_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +36,10 @@ def trip_board(
     folder: str,
     trip_key: str = contest.TRIP_KEY,
     person_column: str = "roster_id",
+    scores: Table = DAILY_SCORES,
 ) -> DataFrame:
     """Participants ranked over one trip, with adults shown unranked."""
-    return standings.scoreboard(_trip_lines(spark, folder, trip_key, person_column))
+    return standings.scoreboard(_trip_lines(spark, folder, trip_key, person_column, scores))
 
 
 def trip_adult_notes(
@@ -68,11 +76,11 @@ def sum_points(spark: SparkSession, folder: str, person_column: str = "roster_id
 
 
 def join_totals_participants(
-    spark: SparkSession, folder: str, person_column: str = "roster_id"
+    spark: SparkSession, folder: str, person_column: str = "roster_id", scores: Table = DAILY_SCORES
 ) -> DataFrame:
     """The active participants' points per day, with their names."""
     participants = inputs.participants(spark, folder)
-    return standings.day_lines(_scores(spark, folder), participants, person_column)
+    return standings.day_lines(read_table(spark, folder, scores), participants, person_column)
 
 
 def join_trip_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +119,7 @@ def ordered_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_any_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every account with each daily score that names it in any id column, or with nulls."""
-    accounts = read_table(spark, folder, ACCOUNTS).select("user_id")
-    return accounts.join(standings.scores_by_account(_scores(spark, folder)), "user_id", "left")
+    return standings.account_scores(read_table(spark, folder, ACCOUNTS), _scores(spark, folder))
 
 
 def score_rank_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +153,14 @@ def _all_time_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trip_lines(
-    spark: SparkSession, folder: str, trip_key: str, person_column: str = "roster_id"
+    spark: SparkSession,
+    folder: str,
+    trip_key: str,
+    person_column: str = "roster_id",
+    scores: Table = DAILY_SCORES,
 ) -> DataFrame:
     return standings.trip_lines(
-        _scores(spark, folder),
+        read_table(spark, folder, scores),
         inputs.participants(spark, folder),
         read_table(spark, folder, TRIP_WINDOWS),
         trip_key,

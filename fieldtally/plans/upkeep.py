@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.jobs import upkeep
 from fieldtally.operators import versions
-from fieldtally.operators.scope import Bounds
-from fieldtally.plans import contest, inputs
+from fieldtally.plans import inputs
 from fieldtally.schemas import OBSERVATIONS
 from fieldtally.sources.warehouse import Warehouse
 
@@ -23,12 +22,10 @@ def repair_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def soft_delete_observations(
-    spark: SparkSession, folder: str, listed_trip: Bounds = contest.TRIP
-) -> DataFrame:
-    """Whether each observation is still active, taking the pages as a full listing of a trip."""
+def soft_delete_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each observation is still active, judged from the service's complete listings."""
     warehouse = Warehouse.scratch(spark, folder)
-    upkeep.soft_delete(warehouse, covered=listed_trip.holds_observation())
+    upkeep.soft_delete(warehouse)
     return warehouse.read(upkeep.OBSERVATION_STATUS)
 
 

@@ -1,6 +1,6 @@
 """The results of the upkeep plans, in DuckDB SQL."""
 
-from fieldtally.plans.inputs_sql import DOCUMENTS, LAST_ARRIVAL_FIRST, PARSED_PAGES, UNIQUE_PAGES
+from fieldtally.plans.inputs_sql import DOCUMENTS, LAST_ARRIVAL_FIRST, statuses
 
 REPAIR_OBSERVATIONS = """
 WITH parsed AS (
@@ -30,31 +30,7 @@ SELECT * REPLACE (coalesce(observed_at, observed_on::TIMESTAMPTZ, time_observed_
 FROM refilled
 """
 
-SOFT_DELETE_OBSERVATIONS = rf"""
-WITH pages AS {PARSED_PAGES}, salvaged AS (
-    SELECT unnest(regexp_extract_all(body, '"id"\s*:\s*(-?\d+)', 1)) AS digits, fetched_at
-    FROM {UNIQUE_PAGES}
-    WHERE page_id IN (SELECT page_id FROM pages WHERE json_type(parsed) IS DISTINCT FROM 'OBJECT')
-), listed AS (
-    SELECT inat_obs_id, max(fetched_at) AS last_listed_at FROM (
-        SELECT inat_obs_id, fetched_at FROM {DOCUMENTS}
-        UNION ALL SELECT try_cast(digits AS BIGINT), fetched_at FROM salvaged
-    ) GROUP BY ALL
-), listing AS (
-    SELECT CASE WHEN max(len(results)) > 0 AND count(*) - count(results) <= 0.05 * count(*)
-        THEN min(fetched_at) END AS trusted_since
-    FROM pages
-), marked AS (
-    SELECT inat_obs_id, last_listed_at,
-        CASE WHEN last_listed_at IS NULL
-            AND (greatest(created_at, updated_at) >= trusted_since) IS NOT TRUE
-            AND observed_at::DATE BETWEEN '2025-11-09' AND '2025-11-16'
-            AND latitude BETWEEN 9.70 AND 10.00 AND longitude BETWEEN -84.20 AND -83.50
-        THEN trusted_since END AS deactivated_at
-    FROM observations LEFT JOIN listed USING (inat_obs_id), listing
-)
-SELECT inat_obs_id, deactivated_at IS NULL AS is_active, last_listed_at, deactivated_at FROM marked
-"""
+SOFT_DELETE_OBSERVATIONS = f"SELECT * FROM {statuses('observations')}"
 
 _VERSIONS = f"""(
     SELECT DISTINCT ON (inat_obs_id, updated_at) inat_obs_id, updated_at, taxon_id, quality_grade

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and any that are missing above it."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def unused_path(parent: str, purpose: str) -> str:
     """A path inside `parent` that nothing else has or will pick."""
     return f"{parent}/{purpose}-{uuid4().hex}"

@@ -6,13 +6,16 @@ array that is an object with an integer `id`. A page may land several times unde
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import parse_object, text_fields
+from fieldtally.operators.joins import fits_broadcast
 from fieldtally.schemas import ddl
+from fieldtally.sources.scratch import checkpoint
+from fieldtally.sources.tables import spread
 
 PAGE_COLUMNS = ("page_id", "fetched_at", "project_slug")
 
@@ -39,13 +42,20 @@ def read_response_files(spark: SparkSession, folder: str, project_slug: str | No
     )
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One copy of each page.
+def once_per_page(pages: DataFrame, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `flatten` makes of one copy of each page: rows that `page_id` and `pos` identify.
 
-    This shuffles the bodies. Jobs that keep one version per id do not need it, and jobs that
-    summarise pages drop the copies afterwards, from their much smaller summaries.
+    Repeats are found from the ids alone, and only their bodies are shuffled. If there are too many
+    to broadcast, the copies are dropped after `flatten`, from only the columns that it keeps. Jobs
+    that keep one version per id need none of this.
     """
-    return pages.dropDuplicates(["page_id"])
+    counts = pages.groupBy("page_id").count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).select("page_id"))
+    if not fits_broadcast(repeated):
+        return flatten(spread(pages)).dropDuplicates(["page_id", "pos"])
+    singles = spread(pages).join(F.broadcast(repeated), "page_id", "left_anti")
+    copies = pages.join(F.broadcast(repeated), "page_id", "left_semi")
+    return flatten(singles.union(copies.distinct()))
 
 
 def parse_pages(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -87,14 +97,22 @@ def scan_documents(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
 
 
-def scan_elements(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def scan_elements(
+    pages: DataFrame, fields: Mapping[str, str], wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Like `scan_documents`, with the JSON text in `raw_json` and nothing left out.
 
     Other elements and pages without a results array get a row too, the latter with a null `pos`
     and their body as text. `rejection` gives the reason, and is null for documents.
+
+    The text takes a second parse of the body. Given a test of which documents are `wanted`, that is
+    skipped for a page with neither such a document nor a reject, whose `raw_json` is then null.
     """
     is_broken = F.col("status").isin(UNREADABLE, NO_RESULTS)
-    texts = F.when(F.col("status") == OK, _element_texts(F.col("body")))
+    needs_text = F.col("status") == OK
+    if wanted:
+        needs_text &= F.exists("results", lambda doc: doc["id"].isNull() | wanted(doc))
+    texts = F.when(needs_text, _element_texts(F.col("body")))
     elements = F.arrays_zip(F.col("results").alias("doc"), texts.alias("text"))
     rejection = F.when(is_broken, F.col("status")).when(F.col("element.doc.id").isNull(), NO_ID)
     return (

@@ -1,12 +1,14 @@
 """A contest's data folder: the tables delivered to it, and the versions that jobs publish.
 
 A delivered table is the Parquet file or folder `<table>.parquet`, whose files never change.
-Published versions lie under `<table>/` and take its place for every reader.
+Published versions lie under `<table>/` and take the place of the files that had been delivered by
+then. A file that is delivered later adds its rows to the table, whatever was published before.
 
 Plain Parquet has no transactions, so a job never writes over a table. It writes a new numbered
-folder, and readers take the newest folder that Spark has marked with `_SUCCESS`. They therefore
-see the old table or the new one, and a stopped job leaves the old one in place. Each table must
-have one writer at a time. Nothing is ever deleted here; `superseded` lists what may be expired.
+folder, with the whole table or with just the partitions that it changes, and readers take each
+partition from the newest folder that Spark has marked with `_SUCCESS`. They therefore see the old
+table or the new one, and a stopped job leaves the old one in place. Each table must have one writer
+at a time. Nothing is ever deleted here; `superseded` lists what may be expired.
 """
 
 from __future__ import annotations
@@ -14,70 +16,90 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldtally.operators.upsert import replace_rows
+from fieldtally.operators.joins import broadcast_if_small, union_all
+from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
+from fieldtally.sources.partitions import Partitioning
 from fieldtally.sources.scratch import checkpoint, shared_folder
 from fieldtally.sources.tables import empty_table, table_path
 
-# A patch that outgrows this is folded into its table, so that its keys keep fitting a broadcast.
-MAX_PATCH_ROWS = 1_000_000
-
 _MAX_NAME_LENGTH = 200
-_FULL, _PATCH = "full", "patch"
-_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PATCH})(?:-(.+))?")
+_FULL, _PARTIAL = "full", "partial"
+_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_PARTIAL})(?:-(.+))?")
+
+# In a version's folder: the names of the delivered files that it takes into account.
+_DELIVERIES = "_deliveries"
 
 
 @dataclass(frozen=True)
 class _Version:
     path: str
-    number: int
     kind: str
     label: str
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """Where a table's published rows lie: a folder per partition, or one under the key None."""
+
+    folders: dict[int | None, str]
+    partitioning: Partitioning | None
+    # Otherwise the partitions without a folder are still as they were delivered.
+    is_complete: bool
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """One table's versions. Before the first, it reads as its `origin` or else as empty."""
+    """One table: its `delivery`, if it can have one, and its versions in `homes`, newest first.
+
+    Only the first home is written to. The delivery is listed once, so that what this object
+    publishes takes the place of exactly the files that it has read.
+    """
 
     spark: SparkSession
     layout: Table
-    folder: str
-    origin: StoredTable | str | None = None
+    homes: tuple[str, ...]
+    delivery: str | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where new versions go."""
+        return self.homes[0]
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after a later publish."""
-        newest = None
-        for version in self._versions():
-            newest = newest or version
-            if version.kind == _FULL:
-                rows = self._load(version.path)
-                break
-        else:
-            rows = self._read_origin()
-        if newest and newest.kind == _PATCH:
-            return replace_rows(rows, self._load(newest.path), self.layout.key)
-        return rows
+        return self._rows(self._contents(), None)
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the table with `rows`, which may be derived from it, and read them back."""
-        return self._write(rows, _FULL, label)
+        self._write(rows, label, Partitioning.for_new(self.spark, self.layout), None)
+        return self.read()
 
-    def patch(self, rows: DataFrame, label: str = "", max_rows: int = MAX_PATCH_ROWS) -> None:
-        """Insert or replace whole rows by key, writing only what differs from the full version.
+    def around(self, keys: DataFrame) -> Section:
+        """The partitions that `keys` fall into, to be read and replaced without the others.
 
-        This lets a stream update a large table after every batch without copying it each time.
+        A table that does not lie in partitions yet is one section as a whole.
         """
-        newest = next(self._versions(), None)
-        if newest and newest.kind == _PATCH:
-            rows = replace_rows(self._load(newest.path), checkpoint(rows), self.layout.key)
-        if self._write(rows, _PATCH, label).count() > max_rows:
-            self.publish(self.read(), label)
+        contents = self._contents()
+        if contents.partitioning is None:
+            return Section(self, self._rows(contents, None), None, None)
+        # Late deliveries are about to count as published, so their partitions are written too.
+        late = [self._delivered.where(self._is_late())] if self._late_files() else []
+        numbers = contents.partitioning.numbers_in([keys, *late])
+        return Section(self, self._rows(contents, numbers), contents.partitioning, numbers)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace whole rows by key, writing only the partitions that they fall into."""
+        rows = checkpoint(rows)
+        self.around(rows).upsert(rows, label)
 
     def publish_text(self, lines: DataFrame) -> str:
         """Publish a single text column as plain text files and return their folder."""
@@ -87,63 +109,147 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table was ever delivered or published."""
-        if isinstance(self.origin, StoredTable):
-            return self.origin.exists() or self.version() > 0
-        return self._is_delivered() or self.version() > 0
-
-    def version(self) -> int:
-        """The number of the current version, which grows with every write; 0 without one."""
-        return next((version.number for version in self._versions()), 0)
+        return self._delivered is not None or self.label() is not None
 
     def label(self) -> str | None:
         """The label that the current version was published with; None without a version."""
         return next((version.label for version in self._versions()), None)
 
-    def superseded(self) -> list[str]:
-        """The versions before the current one, finished or not, that new readers do not use."""
-        versions = list(self._versions())
-        if not versions:
-            return []
-        base = next((version.path for version in versions if version.kind == _FULL), None)
-        paths = (f"{self.folder}/{name}" for name in self._version_names())
-        return [path for path in paths if path < versions[0].path and path != base]
+    def state(self) -> str:
+        """A digest that changes with every publish and every delivery."""
+        newest = next((version.path for version in self._versions()), None)
+        return sha256(repr((newest, self._delivered_files)).encode()).hexdigest()[:16]
+
+    def stored_columns(self) -> set[str]:
+        """The declared columns that the files really have. `read` gives nulls for the others."""
+        contents, found = self._contents(), set(self.layout.columns)
+        scans = [[path for path in contents.folders.values() if files.children(self.spark, path)]]
+        if self._delivered_files and not contents.is_complete:
+            scans.append([self.delivery])
+        return found.intersection(*(self.spark.read.parquet(*at).columns for at in scans if at))
 
-    def _is_delivered(self) -> bool:
-        return isinstance(self.origin, str) and files.exists(self.spark, self.origin)
+    def superseded(self) -> list[str]:
+        """The versions before the current one, finished or not, that new readers do not use.
 
-    def _read_origin(self) -> DataFrame:
-        if isinstance(self.origin, StoredTable):
-            return self.origin.read()
-        if self._is_delivered():
-            return self._load(self.origin)
-        return empty_table(self.spark, self.layout)
+        Of a version that is still partly in use, the replaced partitions are listed.
+        """
+        newest = next((version.path for version in self._versions()), "")
+        if not newest.startswith(f"{self.folder}/"):
+            return []
+        in_use, unused = set(self._contents().folders.values()), []
+        for path in (f"{self.folder}/{name}" for name in self._version_names(self.folder)):
+            if path < newest and path not in in_use:
+                inside = {folder for *_, folder in Partitioning.folders_in(self.spark, path)}
+                is_base = path == next((v.path for v in self._versions() if v.kind == _FULL), None)
+                unused += sorted(inside - in_use) if is_base or inside & in_use else [path]
+        return unused
+
+    @cached_property
+    def _delivered(self) -> DataFrame | None:
+        is_there = self.delivery and files.exists(self.spark, self.delivery)
+        return self._load(self.delivery) if is_there else None
+
+    @cached_property
+    def _delivered_files(self) -> list[str]:
+        listed = [] if self._delivered is None else self._delivered.inputFiles()
+        return sorted(file.rpartition("/")[2] for file in listed)
+
+    def _late_files(self) -> list[str]:
+        newest = next(self._versions(), None)
+        if newest is None or not self._delivered_files:
+            return []
+        known = files.read_text(self.spark, f"{newest.path}/{_DELIVERIES}")
+        return sorted(set(self._delivered_files) - set(known.splitlines()))
+
+    def _is_late(self) -> Column:
+        return F.col("_metadata.file_name").isin(self._late_files())
+
+    def _rows(self, contents: _Contents, numbers: set[int] | None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        wanted = contents.folders.keys() if numbers is None else contents.folders.keys() & numbers
+        sources = [self._load(*map(contents.folders.get, wanted))] if wanted else []
+        if self._delivered is not None:
+            unpublished = None if numbers is None else numbers - contents.folders.keys()
+            if not contents.folders and not contents.is_complete and numbers is None:
+                sources.append(self._delivered)
+            elif contents.is_complete or unpublished == set():
+                sources += [self._delivered.where(self._is_late())] if self._late_files() else []
+            else:
+                holds = contents.partitioning.holds
+                as_delivered = holds(unpublished) if unpublished else ~holds(set(contents.folders))
+                sources.append(self._delivered.where(as_delivered | self._is_late()))
+        return union_all(sources or [empty_table(self.spark, self.layout)])
+
+    def _contents(self) -> _Contents:
+        folders, partitioning = {}, Partitioning.for_delivered(self.layout)
+        for version in self._versions():
+            for count, number, folder in Partitioning.folders_in(self.spark, version.path):
+                folders.setdefault(number, folder)
+                if self.layout.partition_by:
+                    partitioning = Partitioning(self.layout, count)
+            if version.kind == _FULL and not folders:
+                return _Contents({None: version.path}, None, is_complete=True)
+            if version.kind == _FULL:
+                return _Contents(folders, partitioning, is_complete=True)
+        return _Contents(folders, partitioning, is_complete=False)
 
     def _versions(self) -> Iterator[_Version]:
         """Complete versions, newest first."""
-        for name in reversed(self._version_names()):
-            path = f"{self.folder}/{name}"
-            if files.exists(self.spark, f"{path}/_SUCCESS"):
-                number, kind, label = _VERSION_NAME.fullmatch(name).groups("")
-                yield _Version(path, int(number), kind, unquote(label))
+        for home in self.homes:
+            for name in reversed(self._version_names(home)):
+                if files.exists(self.spark, f"{home}/{name}/_SUCCESS"):
+                    _, kind, label = _VERSION_NAME.fullmatch(name).groups("")
+                    yield _Version(f"{home}/{name}", kind, unquote(label))
 
-    def _version_names(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder)))
+    def _version_names(self, home: str) -> list[str]:
+        return list(filter(_VERSION_NAME.fullmatch, files.children(self.spark, home)))
 
     def _next_path(self, kind: str, label: str) -> str:
-        names = self._version_names()
+        names = self._version_names(self.folder)
         number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         suffix = f"-{quote(label, safe='')}" if label else ""
         return f"{self.folder}/{number:010d}-{kind}{suffix}"
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        path = self._next_path(kind, label)
+    def _write(
+        self, rows: DataFrame, label: str, partitioning: Partitioning | None, only: set[int] | None
+    ) -> None:
+        path = self._next_path(_FULL if only is None else _PARTIAL, label)
+        if self.delivery:
+            files.write_text(self.spark, f"{path}/{_DELIVERIES}", "\n".join(self._delivered_files))
+        # A partition that loses its last row needs a folder too, or its old one would still count.
+        for number in only or ():
+            files.make_folder(self.spark, f"{path}/{partitioning.folder_name(number)}")
         typed = [f"cast(`{name}` as {of}) as `{name}`" for name, of in self.layout.columns.items()]
-        writer = rows.selectExpr(*typed).write
+        rows = rows.selectExpr(*typed)
+        writer = (partitioning.writer(rows) if partitioning else rows.write).mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self._load(path)
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.layout.ddl).parquet(path)
+    def _load(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.layout.ddl).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class Section:
+    """Some partitions of a table, or all of it, and their current `rows`."""
+
+    table: StoredTable
+    rows: DataFrame
+    partitioning: Partitioning | None
+    numbers: set[int] | None
+
+    def publish(self, rows: DataFrame, label: str = "") -> None:
+        """Replace these partitions with `rows`, which must all belong to them."""
+        table = self.table
+        partitioning = self.partitioning or Partitioning.for_new(table.spark, table.layout)
+        table._write(rows, label, partitioning, self.numbers)
+
+    def replace(self, groups: DataFrame, rows: DataFrame, label: str = "") -> None:
+        """Swap the rows that match a row of `groups` for `rows`; a group may end up empty."""
+        self.publish(replace_groups(self.rows, groups, rows), label)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace whole rows by key. They are read three times."""
+        self.replace(broadcast_if_small(rows.select(*self.table.layout.key)), rows, label)
 
 
 class Warehouse:
@@ -161,30 +267,32 @@ class Warehouse:
 
     def table(self, layout: Table) -> StoredTable:
         """A table to read or publish."""
-        table = table_path(self.inputs, layout)
-        for folder in dict.fromkeys([self.inputs, self.root]):
-            table = StoredTable(self.spark, layout, f"{folder}/{layout.name}", origin=table)
-        return table
+        homes = (f"{folder}/{layout.name}" for folder in dict.fromkeys([self.root, self.inputs]))
+        return StoredTable(self.spark, layout, tuple(homes), table_path(self.inputs, layout))
 
-    def read(self, layout: Table) -> DataFrame:
-        """The current rows of a table that must exist, so a wrong path never reads as empty."""
+    def existing(self, layout: Table) -> StoredTable:
+        """A table that must exist, so that a wrong path never reads as empty."""
         table = self.table(layout)
         if not table.exists():
             raise FileNotFoundError(f"there is no table {layout.name} in {self.inputs}")
-        return table.read()
+        return table
+
+    def read(self, layout: Table) -> DataFrame:
+        """The current rows of a table that must exist."""
+        return self.existing(layout).read()
 
     def part(self, layout: Table, name: str) -> StoredTable:
         """A part of a table that is replaced on its own, such as one scoring run."""
         safe_name = quote(name, safe="")
         if len(safe_name) > _MAX_NAME_LENGTH:
             safe_name = sha256(name.encode()).hexdigest()
-        return StoredTable(self.spark, layout, f"{self.root}/{layout.name}/part-{safe_name}")
+        return StoredTable(self.spark, layout, (f"{self.root}/{layout.name}/part-{safe_name}",))
 
     def parts(self, layout: Table) -> list[StoredTable]:
         """All the parts of a table."""
         folder = f"{self.root}/{layout.name}"
         names = [name for name in files.children(self.spark, folder) if name.startswith("part-")]
-        return [StoredTable(self.spark, layout, f"{folder}/{name}") for name in names]
+        return [StoredTable(self.spark, layout, (f"{folder}/{name}",)) for name in names]
 
     def read_parts(self, layout: Table) -> DataFrame:
         """The current rows of all the parts of a table, as one scan."""
@@ -195,7 +303,7 @@ class Warehouse:
         return self.spark.read.schema(layout.ddl).parquet(*paths)
 
     def superseded(self) -> list[str]:
-        """The versions of all tables and parts that new readers no longer use."""
+        """The versions and partitions of all tables and parts that new readers no longer use."""
         paths = []
         for name in files.children(self.spark, self.root):
             if not name.endswith(".parquet"):

@@ -22,7 +22,9 @@ from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
 
 # An account that the stream opened remembers when it signed up, to defend its email against
 # signups that arrive later.
-STREAMED_ACCOUNTS = ACCOUNTS.with_columns(requested_at="timestamp", opened_by_stream="boolean")
+STREAMED_ACCOUNTS = ACCOUNTS.partitioned("user_id").with_columns(
+    requested_at="timestamp", opened_by_stream="boolean"
+)
 
 
 def stream_accounts(
@@ -35,11 +37,12 @@ def stream_accounts(
 
     An email belongs to its earliest signup. If that one arrives late, it takes the email over and
     the account that had it is withdrawn and set aside. Accounts that the stream did not open are
-    never withdrawn, and their emails are not available.
+    never withdrawn, and their emails are not available. A batch looks its emails up in all the
+    accounts, but writes only the partitions of the users that it changes.
     """
-    table = warehouse.table(STREAMED_ACCOUNTS.renamed(table_name))
 
     def apply_batch(signups: DataFrame, label: str) -> None:
+        table = warehouse.table(STREAMED_ACCOUNTS.renamed(table_name))
         if table.label() == label:
             return
         accounts = table.read().fillna(False, ["opened_by_stream"])
@@ -47,10 +50,12 @@ def stream_accounts(
         refused = decided.where(F.col("reason").isNotNull())
         warehouse.part(REFUSED_ACCOUNTS, label).publish(refused)
         withdrawn = broadcast_if_small(refused.where("is_stored").select("user_id"))
-        remaining = accounts.join(withdrawn, "user_id", "left_anti")
+        section = table.around(decided)
+        stored = section.rows.fillna(False, ["opened_by_stream"])
+        remaining = stored.join(withdrawn, "user_id", "left_anti")
         arrivals = decided.where(~F.col("is_stored"))
         merged = apply_requests(remaining, arrivals, F.current_timestamp())
-        table.publish(merged.fillna(True, ["opened_by_stream"]), label)
+        section.publish(merged.fillna(True, ["opened_by_stream"]), label)
 
     rows = arriving(warehouse, SIGNUPS, pace)
     return start(warehouse, f"stream_{table_name}", rows, apply_batch, pace)

@@ -10,7 +10,6 @@ from fieldtally.functions.points import whole_points
 from fieldtally.operators.joins import distinct_keys
 from fieldtally.operators.sessions import MAX_PAUSE_SECONDS, merge_sessions, sighting_spans
 from fieldtally.operators.trips import join_trips
-from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import DAILY_SCORES, OBSERVATIONS, TRIP_WINDOWS, Table
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
@@ -19,6 +18,7 @@ TRIP_TOTALS = Table(
     "trip_totals",
     {"trip_key": "string", "roster_id": "string", "score_rows": "bigint", "points": "bigint"},
     key=("trip_key", "roster_id"),
+    partition_by=("roster_id",),
 )
 
 FIELD_SESSIONS = Table(
@@ -31,6 +31,7 @@ FIELD_SESSIONS = Table(
         "research_count": "bigint",
     },
     key=("user_login", "session_start"),
+    partition_by=("user_login",),
 )
 
 
@@ -45,7 +46,7 @@ def stream_trip_totals(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
         .groupBy(*TRIP_TOTALS.key)
         .agg(F.count("*").alias("score_rows"), whole_points(F.sum("points")).alias("points"))
     )
-    return start(warehouse, "stream_trip_totals", totals, warehouse.table(TRIP_TOTALS).patch, pace)
+    return start(warehouse, "stream_trip_totals", totals, warehouse.table(TRIP_TOTALS).upsert, pace)
 
 
 def stream_field_sessions(
@@ -63,11 +64,10 @@ def stream_field_sessions(
         if last_applied is None:
             table.publish(merge_sessions(spans, max_pause_seconds), label)
         elif last_applied != label:
-            stored = table.read()
-            logins = distinct_keys(spans, ["user_login"])
-            touched = stored.join(logins, "user_login", "left_semi")
+            section, logins = table.around(spans), distinct_keys(spans, ["user_login"])
+            touched = section.rows.join(logins, "user_login", "left_semi")
             merged = merge_sessions(touched.unionByName(spans), max_pause_seconds)
-            table.publish(replace_groups(stored, logins, merged), label)
+            section.replace(logins, merged, label)
 
     rows = arriving(warehouse, OBSERVATIONS, pace).select(
         "user_login", "time_observed_at", "quality_grade"

@@ -40,6 +40,7 @@ INGEST_HEALTH = Table(
         "max_updated_at": "timestamp",
     },
     key=("project_slug", "hour_start"),
+    partition_by=("hour_start",),
 )
 
 
@@ -62,8 +63,9 @@ def stream_ingest_health(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
         # Even a batch that was already applied has to be computed, to rebuild the stream's state.
         hours = checkpoint(_sum_health(pages))
         if table.label() != label:
-            earlier = join_with_nulls(table.read(), hours, INGEST_HEALTH.key, "left_semi")
-            table.patch(_sum_health(earlier.unionByName(hours)), label)
+            section = table.around(hours)
+            earlier = join_with_nulls(section.rows, hours, INGEST_HEALTH.key, "left_semi")
+            section.upsert(_sum_health(earlier.unionByName(hours)), label)
 
     landed = page_summaries(arriving(warehouse, OBSERVATION_PAGES, pace)).select(
         "page_id",

@@ -1,4 +1,9 @@
-"""Streams that upsert landing pages into the observations and keep scores and boards in step."""
+"""Streams that upsert landing pages into the observations and keep scores and boards in step.
+
+A batch reads and writes only the partitions that it touches. The observations lie in ranges of
+their id. A stream that follows them keeps its own narrow copy of the scored ones, partitioned by
+the groups that it recomputes, so it finds a group's rows without scanning the table.
+"""
 
 from __future__ import annotations
 
@@ -11,34 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtally.functions.times import utc_day
 from fieldtally.jobs.loading import admitted
 from fieldtally.jobs.scoring import rows_in_scope
-from fieldtally.jobs.upkeep import OBSERVATION_STATUS
-from fieldtally.operators.boards import daily_board, overall_board
+from fieldtally.jobs.upkeep import OBSERVATION_STATUS, only_active
+from fieldtally.operators.boards import day_summaries, overall_from_days
 from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
-from fieldtally.operators.scope import Bounds, active_bounds
-from fieldtally.operators.scoring import BONUS_GROUP, SCORING_COLUMNS, score_observations
-from fieldtally.operators.upsert import last_per_key, replace_groups
+from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
+from fieldtally.operators.scoring import BONUS_GROUP, score_observations
+from fieldtally.operators.sync import best_documents
+from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import (
-    ARRIVAL,
     CONFIG_FILTERS,
     DAILY_BOARD,
     OBSERVATION_PAGES,
     OBSERVATIONS,
     OVERALL_BOARD,
     POINTS,
+    TRACKED_OBSERVATIONS,
     Table,
 )
 from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.tables import spread
 from fieldtally.sources.warehouse import Warehouse
-from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
-
-# Each row remembers the document that wrote it, so batches may come in any order or twice.
-STREAMED_OBSERVATIONS = OBSERVATIONS.with_columns(
-    arrival="struct<fetched_at:timestamp,page_id:bigint,pos:int>"
-)
+from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, has_first_batch, start
 
 LIVE_SCORES = Table(
     "live_scores",
@@ -50,8 +52,34 @@ LIVE_SCORES = Table(
         "observed_at": "timestamp",
     },
     key=("inat_obs_id",),
+    partition_by=BONUS_GROUP,
 )
 
+_SCORED_COLUMNS = {
+    "inat_obs_id": "bigint",
+    "user_login": "string",
+    "taxon_id": "bigint",
+    "observed_at": "timestamp",
+    "created_at": "timestamp",
+    "quality_grade": "string",
+    "day_utc": "date",
+}
+
+# A day's line also holds what the overall board needs, which so never reads a login's sightings.
+_LIVE_DAYS = DAILY_BOARD.partitioned(*DAILY_BOARD.key).with_columns(
+    taxa="array<bigint>", first_observed_at="timestamp", last_observed_at="timestamp"
+)
+_LIVE_OVERALL = OVERALL_BOARD.partitioned("user_login")
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """The `ids` that a batch wrote, with their rows `before` it, if any, and `after` it."""
+
+    ids: DataFrame
+    before: DataFrame
+    after: DataFrame
+
 
 @dataclass(frozen=True)
 class _Loader:
@@ -61,33 +89,29 @@ class _Loader:
     columns: Sequence[str]
     precedence: Sequence[str]
 
-    def upsert(
-        self, warehouse: Warehouse, pages: DataFrame, label: str, group: Sequence[str] = ()
-    ) -> DataFrame | None:
-        """Apply a batch of pages to the stored observations.
-
-        Given a `group`, return its values in the old and new versions of the delivered ids.
-        """
-        table = warehouse.table(STREAMED_OBSERVATIONS)
+    def upsert(self, warehouse: Warehouse, pages: DataFrame, label: str) -> _Edit:
+        """Apply a batch of pages to the stored observations."""
         with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
-            ids = broadcast_if_small(documents.select("inat_obs_id").distinct())
-            rivals = table.read().join(ids, "inat_obs_id", "left_semi")
-            table.patch(self._winners(documents, rivals), label)
-            if not group:
-                return None
-            return distinct_keys(rivals.select(*group).union(documents.select(*group)), group)
-
-    def _winners(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Whole rows for the ids whose best document is no worse than their stored row."""
-        candidates = documents.select(*self.columns, F.struct(*ARRIVAL).alias("arrival"))
-        unmapped = [name for name in OBSERVATIONS.columns if name not in self.columns]
+            ids = distinct_keys(documents, OBSERVATIONS.key)
+            section = warehouse.table(TRACKED_OBSERVATIONS).around(documents)
+            before = section.rows.join(ids, "inat_obs_id", "left_semi")
+            after = checkpoint(self._survivors(documents, before))
+        section.replace(ids, after, label)
+        return _Edit(ids, before, after)
+
+    def _survivors(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
+        """A whole row per id: its best document, unless that is worse than its stored row."""
         version = F.struct(*self.precedence)
-        stored = rivals.select("inat_obs_id", *unmapped, version.alias("stored_version"))
-        return (
-            last_per_key(candidates, OBSERVATIONS.key, self.precedence)
-            .join(stored, "inat_obs_id", "left")
-            .where(F.col("stored_version").isNull() | (version >= F.col("stored_version")))
+        stored = rivals.select("inat_obs_id", F.struct("*", version.alias("version")).alias("old"))
+        old = F.col("old")
+        best = best_documents(documents, self.columns, self.precedence)
+        columns = (
+            F.when(version < old.version, old[name]).otherwise(F.col(name)).alias(name)
+            if name in best.columns
+            else old[name].alias(name)
+            for name in rivals.columns
         )
+        return best.join(stored, "inat_obs_id", "left").select(*columns)
 
 
 _WIDE = _Loader(wide_rows, WIDE_COLUMNS, ["arrival"])
@@ -96,35 +120,75 @@ _NARROW = _Loader(narrow_rows, NARROW_COLUMNS, ["updated_at", "arrival"])
 
 @dataclass(frozen=True)
 class _Follower:
-    """Keeps tables that are computed from scored rows, one `group` at a time, up to date.
+    """Keeps a chain of tables up to date, each computed from the one before, group by group.
 
+    A table's groups are its partition columns, and the first is computed from the scored rows.
     Each table is labelled with the state it was computed from. If that is the state before a
     batch, only the groups that the batch's observations enter or leave are recomputed. Otherwise,
     after a stop between two writes, another job or a change of bounds, everything is.
     """
 
     warehouse: Warehouse
-    group: Sequence[str]
-    outputs: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]]
-
-    def apply_batch(self, pages: DataFrame, label: str) -> None:
-        warehouse = self.warehouse
-        bounds = active_bounds(warehouse.read(CONFIG_FILTERS))
-        labels = {warehouse.table(layout).label() for layout, _ in self.outputs}
-        in_step = labels == {self._state(bounds)}
-        groups = _NARROW.upsert(warehouse, pages, label, self.group if in_step else ())
-        scored = rows_in_scope(warehouse, bounds).select(*SCORING_COLUMNS)
+    name: str
+    chain: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]]
+
+    def start(self, pace: Pace) -> StreamingQuery:
+        """Follow the landing pages. The tables are right from the start, even if none lands."""
+        warehouse, bounds = self.warehouse, self._bounds()
+        if not (has_first_batch(warehouse, self.name, OBSERVATION_PAGES) or self._in_step(bounds)):
+            self._rebuild(bounds)
+        pages = arriving(warehouse, OBSERVATION_PAGES, pace)
+        return start(warehouse, self.name, pages, self._apply_batch, pace)
+
+    @property
+    def _copy(self) -> Table:
+        groups = self.chain[0][0].partition_by
+        return Table(f"{self.name}_scored", _SCORED_COLUMNS, OBSERVATIONS.key, groups)
+
+    def _apply_batch(self, pages: DataFrame, label: str) -> None:
+        bounds = self._bounds()
+        in_step = self._in_step(bounds)
+        edit = _NARROW.upsert(self.warehouse, pages, label)
         if in_step:
-            scored = checkpoint(join_with_nulls(scored, groups, self.group, "left_semi"))
-        for layout, compute in self.outputs:
-            table, rows = warehouse.table(layout), compute(scored)
-            merged = replace_groups(table.read(), groups, rows) if in_step else rows
-            table.publish(merged, self._state(bounds))
+            self._update(edit, bounds)
+        else:
+            self._rebuild(bounds)
+
+    def _rebuild(self, bounds: Bounds) -> None:
+        rows, state = rows_in_scope(self.warehouse, bounds), self._state(bounds)
+        for layout, compute in [(self._copy, _narrowed), *self.chain]:
+            rows = self.warehouse.table(layout).publish(compute(rows), state)
+
+    def _update(self, edit: _Edit, bounds: Bounds) -> None:
+        state = self._state(bounds)
+        leaving = _narrowed(scored_rows(edit.before, bounds))
+        entering = _narrowed(scored_rows(only_active(self.warehouse, edit.after), bounds))
+        touched = checkpoint(leaving.union(entering).select(*self._copy.partition_by).distinct())
+
+        groups, rows = edit.ids, entering
+        section = self.warehouse.table(self._copy).around(touched)
+        for layout, compute in self.chain:
+            section.replace(groups, rows, state)
+            current = replace_groups(section.rows, groups, rows)
+            groups = broadcast_if_small(touched.select(*layout.partition_by).distinct())
+            rows = checkpoint(compute(join_with_nulls(current, groups, groups.columns, "left_semi")))
+            section = self.warehouse.table(layout).around(touched)
+        section.replace(groups, rows, state)
+
+    def _bounds(self) -> Bounds:
+        return active_bounds(self.warehouse.read(CONFIG_FILTERS))
+
+    def _in_step(self, bounds: Bounds) -> bool:
+        layouts = [self._copy, *(layout for layout, _ in self.chain)]
+        return {self.warehouse.table(layout).label() for layout in layouts} == {self._state(bounds)}
 
     def _state(self, bounds: Bounds) -> str:
-        sources = (OBSERVATIONS, OBSERVATION_STATUS)
-        versions = [self.warehouse.table(layout).version() for layout in sources]
-        return sha256(repr((versions, bounds)).encode()).hexdigest()[:16]
+        states = [self.warehouse.table(each).state() for each in (OBSERVATIONS, OBSERVATION_STATUS)]
+        return sha256(repr((states, bounds)).encode()).hexdigest()[:16]
+
+
+def _narrowed(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("day_utc", utc_day(F.col("observed_at"))).select(*_SCORED_COLUMNS)
 
 
 def stream_ingest(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -139,14 +203,10 @@ def stream_scores(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery
     A late or edited sighting moves the first-of-taxon bonus, and one that leaves the contest's
     bounds loses its score.
     """
-    follower = _Follower(warehouse, BONUS_GROUP, [(LIVE_SCORES, score_observations)])
-    pages = arriving(warehouse, OBSERVATION_PAGES, pace)
-    return start(warehouse, "stream_scores", pages, follower.apply_batch, pace)
+    return _Follower(warehouse, "stream_scores", [(LIVE_SCORES, score_observations)]).start(pace)
 
 
 def stream_boards(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Upsert the newest version of landing documents and republish the daily and overall boards."""
-    boards = [(DAILY_BOARD, daily_board), (OVERALL_BOARD, overall_board)]
-    follower = _Follower(warehouse, ["user_login"], boards)
-    pages = arriving(warehouse, OBSERVATION_PAGES, pace)
-    return start(warehouse, "stream_boards", pages, follower.apply_batch, pace)
+    """Upsert the newest version of landing documents and update the daily and overall boards."""
+    boards = [(_LIVE_DAYS, day_summaries), (_LIVE_OVERALL, overall_from_days)]
+    return _Follower(warehouse, "stream_boards", boards).start(pace)

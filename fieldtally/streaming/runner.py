@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.schemas import Table
+from fieldtally.sources import files
 from fieldtally.sources.tables import stream_table
 from fieldtally.sources.warehouse import Warehouse
 
@@ -33,6 +34,12 @@ def arriving(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
     return stream_table(warehouse.spark, warehouse.inputs, table, pace.files_per_batch)
 
 
+def has_first_batch(warehouse: Warehouse, name: str, table: Table) -> bool:
+    """Whether a stream has never run and files are waiting, so that a batch is sure to come."""
+    is_new = not files.exists(warehouse.spark, _progress_folder(warehouse, name))
+    return is_new and bool(warehouse.table(table).read().inputFiles())
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -48,7 +55,11 @@ def start(
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: apply_batch(batch, f"{name}-{number:010d}"))
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", _progress_folder(warehouse, name))
         .trigger(**trigger)
         .start()
     )
+
+
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"

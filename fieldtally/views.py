@@ -7,11 +7,18 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from fieldtally import schemas
+from fieldtally.jobs.boards import SCOREBOARDS
+from fieldtally.jobs.load_log import LOAD_LOG
 from fieldtally.plans import catalog
 from fieldtally.sources.warehouse import Warehouse
 
-_WHOLE_TABLES = (*schemas.INPUT_TABLES, schemas.OVERALL_BOARD, schemas.DAILY_BOARD)
-_TABLES_IN_PARTS = (schemas.OBSERVATION_SCORES, schemas.QUARANTINE, schemas.REFUSED_ACCOUNTS)
+_WHOLE_TABLES = (*schemas.INPUT_TABLES, schemas.OVERALL_BOARD, schemas.DAILY_BOARD, SCOREBOARDS)
+_TABLES_IN_PARTS = (
+    schemas.OBSERVATION_SCORES,
+    schemas.QUARANTINE,
+    schemas.REFUSED_ACCOUNTS,
+    LOAD_LOG,
+)
 
 
 def register_views(spark: SparkSession, folder: str, plans: Iterable[str] = ()) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from fieldtally.operators import joins
 from fieldtally.plans import Plan
-from fieldtally.schemas import INPUT_TABLES, Table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.schemas import INPUT_TABLES, LISTING_PAGES, LISTINGS, Table
+from fieldtally.sources.warehouse import StoredTable, Warehouse
 
 JSON_COLUMNS = ("raw_json", "ofvs")
 
@@ -57,6 +57,11 @@ def raw_page(page_id: int, body: str | None, fetched="2025-12-01", project=None)
     return {"page_id": page_id, "fetched_at": at(fetched), "project_slug": project, "body": body}
 
 
+def listing(listing_id: int, started: str, per_page: int = 2, **scope) -> dict:
+    """A request for everything that the service holds in a scope."""
+    return {"listing_id": listing_id, "started_at": at(started), "per_page": per_page, **scope}
+
+
 def sighting(obs_id: int, login: str | None = "ana", taxon: int | None = 1, **columns) -> dict:
     """A stored observation."""
     identity = {"inat_obs_id": obs_id, "user_login": login, "taxon_id": taxon}
@@ -88,6 +93,22 @@ class Contest:
         (folder / f".{name}").rename(folder / name)
         return self.spark.read.schema(table.ddl).parquet(str(folder))
 
+    def add_listing(self, request: Mapping, *pages: list | str | None) -> None:
+        """Land a listing with its pages: each a list of ids, a raw body, or None if it was lost."""
+        landed = [
+            {
+                "page_id": 1_000 * request["listing_id"] + number,
+                "listing_id": request["listing_id"],
+                "page_no": number,
+                "fetched_at": request["started_at"],
+                "body": ids if isinstance(ids, str) else page(0, *({"id": n} for n in ids))["body"],
+            }
+            for number, ids in enumerate(pages, 1)
+            if ids is not None
+        ]
+        self.add(LISTINGS, [request])
+        self.add(LISTING_PAGES, landed)
+
     def run(self, plan: Plan, *arguments, **options) -> DataFrame:
         return plan(self.spark, self.folder, *arguments, **options)
 
@@ -131,12 +152,43 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(in_order(frame, *columns), key=lambda row: [(v is None, v) for v in row])
 
 
+def last_written(table: StoredTable) -> DataFrame:
+    """Only the rows that a table's newest version wrote."""
+    newest = max(Path(table.folder).iterdir())
+    written = table.spark.read.schema(table.layout.ddl).parquet(str(newest))
+    return written.select(*table.layout.columns)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The formatted physical plan."""
     execution = frame._jdf.queryExecution()
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def shuffles(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a frame, and give the column names and the number of rows of each of its shuffles."""
+
+    def below(node) -> Iterator:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), written
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_rows(frame: DataFrame, column: str | None = None) -> int:
+    """Run a frame, and count the rows that it shuffles, or only those that carry a column."""
+    return sum(count for columns, count in shuffles(frame) if column in (None, *columns))
+
+
 def sql_of(plan: Plan) -> str | None:
     """The DuckDB SQL that states a plan's result, if there is any."""
     module = f"{plan.__module__}_sql"

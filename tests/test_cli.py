@@ -45,6 +45,9 @@ def test_from_landed_pages_to_a_board(run, contest, tmp_path):
 
     run("score --run-id trial --weights 100 0 0")
     assert "|300.000000" in run("sql", "SELECT sum(points) FROM observation_scores GROUP BY run_id")
+    assert "|200.000000" in run("run-board --run-id trial")
+    assert "|4.000000" in run("top points")
+    assert json.loads(run("audit-published"))["failed_checks"] == 0
     assert "ben" in run("sql --view all_time_board", "SELECT max(user_login) FROM all_time_board")
 
 
@@ -76,8 +79,11 @@ def test_saved_responses_land_once_and_old_versions_are_listed(run, contest, tmp
     for _ in range(2):
         run("land --project p", str(saved))
         assert json.loads(run("ingest --project p"))["submitted"] == 2
-    assert [str(Path(line).relative_to(contest.folder)) for line in run("superseded").split()] == [
-        "observations/0000000001-full",
+    listed = [str(Path(line).relative_to(contest.folder)) for line in run("superseded").split()]
+    assert run("loads").count("|project") == 2
+    assert [path for path in listed if not path.startswith("load_log")] == [
+        "load_actions/part-observations/0000000001-full",
+        "observations/0000000001-partial",
         "quarantine/part-ingest-project-p/0000000001-full",
     ]
 
@@ -114,7 +120,8 @@ def test_trip_windows_are_added_and_moved(run, spark, contest):
         *(f"build {name}" for name in cli.BUILDS),
         "stream accounts --files-per-batch 1",
         "sync --project p --overlap-seconds 60",
-        "soft-delete --first-day 2025-11-09",
+        "soft-delete",
+        "scoreboards --project p",
         "upsert-accounts",
         "backfill-accounts",
         "refresh",

@@ -1,15 +1,15 @@
 """Full loads and the incremental sync."""
 
 import json
-from datetime import date
-from pathlib import Path
+from datetime import date, timedelta
 
 import pytest
 
 from fieldtally.jobs import sync as sync_jobs
-from fieldtally.jobs.ingest import LOAD_ACTION, IngestRequest, Mode, ingest
+from fieldtally.jobs.ingest import IngestRequest, Mode, ingest, with_load_actions
 from fieldtally.jobs.loading import Target
 from fieldtally.jobs.sync import incremental_sync, sync_score_refresh
+from fieldtally.operators.normalize import narrow_rows
 from fieldtally.operators.scope import Bounds
 from fieldtally.plans import ingest as plans
 from fieldtally.schemas import (
@@ -22,7 +22,7 @@ from fieldtally.schemas import (
     QUARANTINE,
     SCORE_RUNS,
 )
-from tests.support import at, document, page, raw_page, rows, sighting
+from tests.support import at, document, last_written, page, raw_page, rows, sighting
 
 BOX = Bounds(south=9, west=-85, north=10, east=-84)
 PROJECT = IngestRequest(project_slug="p")
@@ -87,7 +87,7 @@ def test_the_last_arrival_overwrites_every_mapped_column(contest):
         (2, "last", None, NOON),
         (3, "new", None, None),
     ]
-    actions = contest.warehouse.read(OBSERVATIONS.with_columns(**LOAD_ACTION))
+    actions = with_load_actions(contest.warehouse)
     assert rows(actions, "inat_obs_id", "action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
     assert json.loads(report.to_json()) == {
         "mode": "project",
@@ -167,17 +167,82 @@ def test_a_sync_takes_the_newest_versions_from_the_cursor_on(contest):
     assert rows(contest.warehouse.read(OBSERVATIONS)) == rows(synced)
 
 
-def test_a_small_sync_writes_only_the_changed_rows(spark, contest):
-    contest.add(OBSERVATIONS, [sighting(n, updated_at=NOON, taxon_name="Kept") for n in range(500)])
-    for day, obs_id in ((21, 7), (22, 900)):
-        edit = document(obs_id, f"2025-11-{day}T00:00:00Z", "ben")
-        contest.add(OBSERVATION_PAGES, [page(day, edit, project="p")])
+def test_small_loads_write_only_the_partitions_that_they_change(contest):
+    width = OBSERVATIONS.range_width
+    ids = [step * width + number for step in range(3) for number in (7, 8)]
+    contest.add(OBSERVATIONS, [sighting(n, updated_at=NOON, taxon_name="Kept") for n in ids])
+    edits = [document(7, "2025-11-21T00:00:00Z", "ben"), document(9, "2025-11-22T00:00:00Z", "ben")]
+    landed = [page(1, *edits, project="p"), page(2, document(width + 7, None, "cy"))]
+    contest.add(OBSERVATION_PAGES, landed)
+
+    def written():
+        table = contest.warehouse.table(OBSERVATIONS)
+        return rows(last_written(table), "inat_obs_id", "user_login", "taxon_name")
+
+    incremental_sync(contest.warehouse, "p")
+    assert written() == [(7, "ben", "Kept"), (8, "ana", "Kept"), (9, "ben", None)]
+    ingest(contest.warehouse, IngestRequest(user_login="cy"))
+    assert written() == [(width + 7, "cy", None), (width + 8, "ana", "Kept")]
+    assert contest.warehouse.read(OBSERVATIONS).count() == 7
+
+
+@pytest.mark.parametrize("stored", [99, 100])
+def test_a_file_delivered_after_a_sync_counts_at_any_table_size(contest, stored):
+    contest.add(OBSERVATIONS, [sighting(n, updated_at=NOON) for n in range(stored)])
+    contest.add(OBSERVATION_PAGES, [page(1, document(0, "2025-11-21T00:00:00Z"), project="p")])
+    incremental_sync(contest.warehouse, "p")
+    contest.add(OBSERVATIONS, [sighting(500)])
+    assert contest.warehouse.read(OBSERVATIONS).count() == stored + 1
+
+
+def test_later_syncs_parse_only_new_pages_and_those_that_reach_the_cursor(contest, monkeypatch):
+    parsed = []
+
+    def recording(pages, wanted):
+        parsed.append([page_id for (page_id,) in rows(pages, "page_id")])
+        return narrow_rows(pages, wanted)
+
+    def changed(page_id, day, *more):
+        return page(page_id, document(page_id, f"2025-11-{day}T00:00:00Z"), *more, project="p")
+
+    monkeypatch.setattr(sync_jobs, "narrow_rows", recording)
+    contest.add(OBSERVATIONS, [sighting(0, updated_at=NOON)])
+    history = [changed(1, 19), changed(2, 21), changed(3, 22, None), raw_page(4, "", project="p")]
+    for landed in (history, [changed(5, 23), changed(6, 18, None), history[0]], []):
+        contest.add(OBSERVATION_PAGES, landed)
         incremental_sync(contest.warehouse, "p")
-    table = contest.warehouse.table(OBSERVATIONS)
-    assert table.read().count() == 501
-    synced = table.read().where("user_login = 'ben'")
-    assert rows(synced, "inat_obs_id", "taxon_name") == [(7, "Kept"), (900, None)]
-    assert rows(spark.read.parquet(str(max(Path(table.folder).iterdir())))) == rows(synced)
+    assert parsed == [[1, 2, 3, 4], [3, 5, 6], [5]]
+    assert rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id") == [(0,), (2,), (3,), (5,)]
+    assert rows(contest.warehouse.read_parts(QUARANTINE), "page_id") == [(3,), (4,), (6,)]
+
+    incremental_sync(contest.warehouse, "p", overlap=timedelta(days=4))
+    assert contest.warehouse.read(OBSERVATIONS).where("inat_obs_id = 1").count() == 1
+
+
+def test_reloading_an_observer_takes_only_their_recent_changes(contest):
+    contest.add(OBSERVATIONS, [sighting(1, "old"), sighting(2, "old"), sighting(3, "old")])
+    recent, stale = "2025-11-20T12:00:00Z", "2025-11-20T11:59:59Z"
+    edits = [document(1, recent), document(2, stale), document(3, recent, "Ana")]
+    contest.add(OBSERVATION_PAGES, [page(1, *edits), page(2, document(4, None, created_at=recent))])
+    assert rows(contest.run(plans.ingest_user, "ana", NOON), "inat_obs_id", "action") == [
+        (1, "updated"),
+        (2, "kept"),
+        (3, "kept"),
+        (4, "inserted"),
+    ]
+
+
+def test_the_summary_of_every_projects_next_sync(contest):
+    contest.add(OBSERVATIONS, [sighting(1, updated_at=NOON)])
+    new, old = document(1, "2025-11-21T00:00:00Z"), document(2, "2025-11-01T00:00:00Z")
+    busy = page(1, new, new, old, project="busy")
+    landed = [busy, busy, page(2, old, project="busy"), page(3, old, project="idle"), page(4, new)]
+    contest.add(OBSERVATION_PAGES, landed)
+    cursor = at("2025-11-20 11:59:30")
+    assert rows(contest.run(plans.sync_summary)) == [
+        ("busy", cursor, 2, 1, at("2025-11-21")),
+        ("idle", cursor, 0, 0, cursor),
+    ]
 
 
 def test_an_empty_table_means_a_full_sync_within_the_optional_box(contest):

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.jobs.scoring import compute_scores, run_scores
 from fieldtally.operators.upsert import upsert
 from fieldtally.plans import boards, exports, ingest, inputs, legacy, pages, scoring, standings
+from fieldtally.schemas import ACCOUNTS, DAILY_SCORES, OBSERVATION_PAGES
 from fieldtally.sources.warehouse import Warehouse
-from tests.support import physical_plan, settings
+from tests.support import document, page, physical_plan, rows, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -73,3 +75,28 @@ def test_filters_on_documents_do_not_parse_the_pages_again(spark, folder):
     assert filtered.count("from_json") <= whole.count("from_json")
     assert "from_json" not in lines_with("Condition ", ingest.scope_trip(spark, folder))
     assert "Python" not in whole
+
+
+def test_only_repeated_pages_are_shuffled_with_their_body(spark, contest, request):
+    landed = [page(n, document(n, None)) for n in range(2 * spark.sparkContext.defaultParallelism)]
+    for each in [*landed, landed[0]]:
+        contest.add(OBSERVATION_PAGES, [each])
+    assert 0 < shuffled_rows(contest.run(pages.normalize_wide), "body") <= 2
+    request.getfixturevalue("as_if_large")
+    narrow = contest.run(pages.media_counts)
+    assert (shuffled_rows(narrow, "body"), narrow.count()) == (0, len(landed))
+
+
+def test_a_project_is_filtered_in_every_scan(spark, folder):
+    scans = lines_with("PushedFilters", ingest.scope_project(spark, folder)).splitlines()
+    assert scans and all("EqualTo(project_slug," in scan for scan in scans)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_scores_of_a_dominant_person_are_joined_by_several_tasks(contest):
+    contest.add(ACCOUNTS, [{"user_id": "busy"}, {"user_id": "idle"}])
+    contest.add(DAILY_SCORES, [{"student_id": "busy", "points": n} for n in range(3_000)])
+    joined = contest.run(standings.join_any_id)
+    *busy, idle = rows(joined.groupBy("user_id", F.spark_partition_id()).count(), "user_id", "count")
+    assert idle == ("idle", 1)
+    assert sum(count for _, count in busy) == 3_000 > 2 * busy[-1][1] - 100

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally import schemas
+from fieldtally.jobs.ingest import IngestRequest, ingest
 from fieldtally.jobs.upkeep import repair_observations
 from fieldtally.operators.scoring import score_observations
 from fieldtally.plans import streams_sql
@@ -17,7 +18,17 @@ from fieldtally.sources.warehouse import StoredTable
 from fieldtally.streaming import accounts, activity, feeds, observations
 from fieldtally.streaming.runner import Pace
 from tests.odd_data import OddData
-from tests.support import assert_matches_sql, at, document, page, raw_page, rows, run_sql, sighting
+from tests.support import (
+    assert_matches_sql,
+    at,
+    document,
+    last_written,
+    page,
+    raw_page,
+    rows,
+    run_sql,
+    sighting,
+)
 
 # Each stream with the table it follows and the table it keeps.
 STREAMS = {
@@ -120,10 +131,53 @@ def test_only_touched_groups_are_rescored_unless_something_else_changed(contest,
     deliver(102)
     contest.add(schemas.CONFIG_FILTERS, [{"id": True, "swlat": 0.0}])
     deliver(103)
-    assert rescored == [11, 3, 13, 0]
+    # After another job or new bounds, everything is rescored at the start, before the batch.
+    assert rescored == [11, 3, 12, 4, 0, 0]
     assert contest.warehouse.read(observations.LIVE_SCORES).isEmpty()
 
 
+def test_a_batch_writes_only_the_partitions_and_days_that_it_touches(contest):
+    width, first_day = OBSERVATIONS.range_width, at("2025-11-01")
+    stored = [
+        sighting(n * width // 10, "station", n % 3, observed_at=first_day + timedelta(days=n // 2))
+        for n in range(60)
+    ]
+    contest.add(OBSERVATIONS, stored)
+    catch_up(contest, observations.stream_boards)
+    contest.add(OBSERVATION_PAGES, [page(1, document(1, None, "station", 9, "2025-11-01"))])
+    catch_up(contest, observations.stream_boards)
+
+    assert last_written(contest.warehouse.table(OBSERVATIONS)).count() == 11
+    assert 0 < last_written(contest.warehouse.table(DAILY_BOARD)).count() < 10
+    daily = rows(contest.warehouse.read(DAILY_BOARD))
+    assert (len(daily), daily[0]) == (30, ("station", first_day.date(), 3, 3))
+    overall = ("station", 61, 4, first_day, at("2025-11-30"))
+    assert rows(contest.warehouse.read(OVERALL_BOARD)) == [overall]
+
+
+def test_scores_and_boards_are_published_before_any_page_lands(contest):
+    contest.add(OBSERVATIONS, [sighting(1), sighting(2)])
+    for stream in (observations.stream_scores, observations.stream_boards):
+        catch_up(contest, stream)
+    assert rows(contest.warehouse.read(observations.LIVE_SCORES), "points") == [(1,), (2,)]
+    assert rows(contest.warehouse.read(DAILY_BOARD)) == [("ana", None, 2, 1)]
+
+    contest.add(OBSERVATIONS, [sighting(3)])
+    catch_up(contest, observations.stream_boards)
+    assert rows(contest.warehouse.read(DAILY_BOARD)) == [("ana", None, 3, 1)]
+
+
+def test_a_late_older_page_still_loses_after_batch_jobs_have_run(contest):
+    newer = page(2, document(1, None, "new", observed_on="2025-11-10"), document(2, None, "ben"))
+    contest.add(OBSERVATION_PAGES, [newer])
+    catch_up(contest, observations.stream_ingest)
+    assert repair_observations(contest.warehouse).dated == 1
+    ingest(contest.warehouse, IngestRequest(user_login="ben"))
+    contest.add(OBSERVATION_PAGES, [page(1, document(1, None, "old"), document(2, None, "old"))])
+    catch_up(contest, observations.stream_ingest)
+    assert rows(contest.warehouse.read(OBSERVATIONS), "user_login") == [("ben",), ("new",)]
+
+
 def test_an_edit_empties_a_line_of_both_boards_and_rejects_are_kept(contest):
     contest.add(OBSERVATION_PAGES, [page(1, document(1, "2025-11-12", "ana", day="2025-11-10"))])
     contest.add(OBSERVATION_PAGES, [page(2, document(1, "2025-11-13", "ben")), raw_page(3, "")])

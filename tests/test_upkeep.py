@@ -1,16 +1,14 @@
-"""Repair, version history and soft deletes."""
+"""Repair and version history."""
 
 import json
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from fieldtally.jobs import upkeep
 from fieldtally.jobs.scoring import compute_scores
 from fieldtally.plans import boards
 from fieldtally.plans.upkeep import grade_transitions
 from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS
-from tests.support import at, document, page, raw_page, rows, sighting
+from tests.support import at, document, page, rows, sighting
 
 MORNING = at("2025-11-09 08:00")
 
@@ -60,39 +58,3 @@ def test_projects_rank_the_current_version_wherever_it_was_delivered(contest):
     landed = [page(1, old, project="p"), page(2, new), page(3, old, project="q")]
     contest.add(OBSERVATION_PAGES, landed)
     assert rows(contest.run(boards.project_boards)) == [(slug, "new", 1, 2, 1) for slug in "pq"]
-
-
-def inactive_ids(contest) -> list[int]:
-    statuses = rows(contest.warehouse.read(upkeep.OBSERVATION_STATUS), "inat_obs_id", "is_active")
-    return [obs_id for obs_id, is_active in statuses if not is_active]
-
-
-def test_unlisted_observations_are_deactivated_and_can_come_back(contest):
-    covered = F.col("user_login") == "ana"
-    stored = [
-        sighting(1),
-        sighting(2),
-        sighting(3, "not covered"),
-        sighting(4, created_at=at("2025-12-02")),
-        sighting(5),
-    ]
-    contest.add(OBSERVATIONS, stored)
-    # The cut-off body is made up for the test.
-    contest.add(OBSERVATION_PAGES, [page(1, {"id": 1}), raw_page(2, '{"results":[{"id": 5, "ta')])
-
-    for _ in range(2):
-        report = upkeep.soft_delete(contest.warehouse, covered, max_broken_share=0.5)
-        assert (report.inactive, inactive_ids(contest)) == (1, [2])
-    assert compute_scores(contest.warehouse, "r").rows == 4
-
-    contest.add(OBSERVATION_PAGES, [page(3, {"id": 2}, fetched="2025-12-03")])
-    upkeep.soft_delete(contest.warehouse, covered, max_broken_share=0.5)
-    assert inactive_ids(contest) == []
-
-
-def test_an_empty_or_badly_broken_listing_deactivates_nothing(contest):
-    contest.add(OBSERVATIONS, [sighting(1)])
-    for landed in ([page(1)], [page(2, {"id": 9}), raw_page(3, None)]):
-        contest.add(OBSERVATION_PAGES, landed)
-        assert not upkeep.soft_delete(contest.warehouse, F.lit(True)).listing_trusted
-        assert inactive_ids(contest) == []

@@ -1,5 +1,7 @@
 """Publishing tables so that readers and reruns are safe."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from fieldtally.schemas import Table
 from fieldtally.sources import files, scratch
 from fieldtally.sources.warehouse import Warehouse, read_table
-from tests.support import rows
+from tests.support import last_written, rows
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, key=("id",))
+IN_TENS = replace(NOTES, partition_by=("id",), range_width=10)
 
 
 @pytest.fixture
@@ -60,25 +63,49 @@ def test_a_half_written_version_is_ignored_and_passed_over(contest, notes):
     assert len(table.superseded()) == 2
 
 
-def test_patches_accumulate_and_fold_into_the_table(contest, notes):
-    contest.add(NOTES, [(1, "a"), (2, "b"), (None, "keyless")])
-    table = contest.warehouse.table(NOTES)
-    table.patch(notes((2, "B"), (3, "c")))
-    table.patch(notes((3, None), (None, "KEYLESS")))
-    expected = [(1, "a"), (2, "B"), (3, None), (None, "KEYLESS")]
-    assert rows(table.read()) == expected
-    assert not list(Path(table.folder).glob("*full*"))
-    table.patch(notes((0, "z")), max_rows=3)
-    assert rows(table.read()) == [(0, "z"), *expected]
-    assert sorted(table.superseded()) == sorted(map(str, Path(table.folder).glob("*patch*")))
+@pytest.mark.parametrize("layout", [NOTES, IN_TENS, NOTES.partitioned("id")])
+def test_upserts_and_late_deliveries_mean_the_same_in_any_layout(contest, notes, layout):
+    def table():
+        return contest.warehouse.table(layout)
 
+    contest.add(NOTES, [(1, "a"), (2, "b"), (25, "far"), (None, "keyless")])
+    table().upsert(notes((2, "B"), (13, "c")))
+    contest.add(NOTES, [(3, "late"), (26, "late")])
+    assert [number for number, _ in rows(table().read())] == [1, 2, 3, 13, 25, 26, None]
 
-def test_a_publish_replaces_earlier_patches(contest, notes):
-    table = contest.warehouse.table(NOTES)
-    table.patch(notes((1, "patched")))
-    table.publish(notes((2, "whole")))
-    table.patch(notes((3, "later")))
-    assert rows(table.read()) == [(2, "whole"), (3, "later")]
+    table().upsert(notes((13, None), (-(2**62), "wraps")))
+    table().upsert(notes((None, "KEYLESS")))
+    expected = [(1, "a"), (2, "B"), (3, "late"), (13, None), (25, "far"), (26, "late")]
+    assert rows(table().read()) == [(-(2**62), "wraps"), *expected, (None, "KEYLESS")]
+
+    table().publish(notes((2, "whole")))
+    contest.add(NOTES, [(40, "later")])
+    assert rows(table().read()) == [(2, "whole"), (40, "later")]
+    table().upsert(notes((3, "last")))
+    assert rows(table().read()) == [(2, "whole"), (3, "last"), (40, "later")]
+
+
+def test_an_upsert_reads_and_writes_only_its_own_partitions(contest, notes):
+    table = contest.warehouse.table(IN_TENS)
+    table.publish(notes(*((number, "old") for number in range(30))))
+    assert [row[0] for row in rows(table.around(notes((15, ""))).rows)] == list(range(10, 20))
+    table.upsert(notes((15, "new")))
+    assert [row[0] for row in rows(last_written(table))] == list(range(10, 20))
+    assert table.read().count() == 30
+
+
+def test_an_emptied_partition_stays_empty_and_the_superseded_can_go(contest, notes):
+    contest.add(NOTES, [(99, "delivered")])
+    table = contest.warehouse.table(IN_TENS)
+    table.publish(notes((1, "a"), (11, "b")))
+    for note in ("once", "twice"):
+        table.upsert(notes((1, note)))
+    gone = notes((11, "")).select("id")
+    table.around(gone).replace(gone, notes())
+    assert len(table.superseded()) == 3
+    for path in table.superseded():
+        shutil.rmtree(path)
+    assert rows(table.read()) == [(1, "twice")]
 
 
 def test_parts_are_replaced_one_by_one_whatever_their_names(contest, notes):
@@ -92,7 +119,7 @@ def test_parts_are_replaced_one_by_one_whatever_their_names(contest, notes):
 def test_a_dry_run_sees_published_tables_and_leaves_them_alone(spark, contest, notes):
     Warehouse(spark, contest.folder).table(NOTES).publish(notes((1, "published")))
     dry_run = Warehouse.scratch(spark, contest.folder)
-    dry_run.table(NOTES).patch(notes((2, "tried")))
+    dry_run.table(NOTES).upsert(notes((2, "tried")))
     assert rows(dry_run.read(NOTES)) == [(1, "published"), (2, "tried")]
     assert rows(read_table(spark, contest.folder, NOTES)) == [(1, "published")]
     assert dry_run.root.startswith(scratch.shared_folder(spark))
