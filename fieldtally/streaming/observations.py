@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ _SCORED_COLUMNS = {
 }
 
 # A day's line also holds what the overall board needs, which so never reads a login's sightings.
-_LIVE_DAYS = DAILY_BOARD.partitioned(*DAILY_BOARD.key).with_columns(
+_LIVE_DAYS = DAILY_BOARD.partitioned("user_login").with_columns(
     taxa="array<bigint>", first_observed_at="timestamp", last_observed_at="timestamp"
 )
 _LIVE_OVERALL = OVERALL_BOARD.partitioned("user_login")
@@ -118,11 +119,18 @@ _WIDE = _Loader(wide_rows, WIDE_COLUMNS, ["arrival"])
 _NARROW = _Loader(narrow_rows, NARROW_COLUMNS, ["updated_at", "arrival"])
 
 
+class _Step(NamedTuple):
+    """A table that is computed one `group` at a time, each from one partition of its source."""
+
+    layout: Table
+    group: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Follower:
-    """Keeps a chain of tables up to date, each computed from the one before, group by group.
+    """Keeps up a chain of tables that starts from the scored rows, each the source of the next.
 
-    A table's groups are its partition columns, and the first is computed from the scored rows.
     Each table is labelled with the state it was computed from. If that is the state before a
     batch, only the groups that the batch's observations enter or leave are recomputed. Otherwise,
     after a stop between two writes, another job or a change of bounds, everything is.
@@ -130,7 +138,7 @@ class _Follower:
 
     warehouse: Warehouse
     name: str
-    chain: Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]]
+    chain: Sequence[_Step]
 
     def start(self, pace: Pace) -> StreamingQuery:
         """Follow the landing pages. The tables are right from the start, even if none lands."""
@@ -142,7 +150,7 @@ class _Follower:
 
     @property
     def _copy(self) -> Table:
-        groups = self.chain[0][0].partition_by
+        groups = tuple(self.chain[0].group)
         return Table(f"{self.name}_scored", _SCORED_COLUMNS, OBSERVATIONS.key, groups)
 
     def _apply_batch(self, pages: DataFrame, label: str) -> None:
@@ -156,7 +164,8 @@ class _Follower:
 
     def _rebuild(self, bounds: Bounds) -> None:
         rows, state = rows_in_scope(self.warehouse, bounds), self._state(bounds)
-        for layout, compute in [(self._copy, _narrowed), *self.chain]:
+        rows = self.warehouse.table(self._copy).publish(_narrowed(rows), state)
+        for layout, _, compute in self.chain:
             rows = self.warehouse.table(layout).publish(compute(rows), state)
 
     def _update(self, edit: _Edit, bounds: Bounds) -> None:
@@ -167,11 +176,12 @@ class _Follower:
 
         groups, rows = edit.ids, entering
         section = self.warehouse.table(self._copy).around(touched)
-        for layout, compute in self.chain:
+        for layout, group, compute in self.chain:
             section.replace(groups, rows, state)
             current = replace_groups(section.rows, groups, rows)
-            groups = broadcast_if_small(touched.select(*layout.partition_by).distinct())
-            rows = checkpoint(compute(join_with_nulls(current, groups, groups.columns, "left_semi")))
+            groups = broadcast_if_small(touched.select(*group).distinct())
+            members = checkpoint(join_with_nulls(current, groups, groups.columns, "left_semi"))
+            rows = compute(members)
             section = self.warehouse.table(layout).around(touched)
         section.replace(groups, rows, state)
 
@@ -179,7 +189,7 @@ class _Follower:
         return active_bounds(self.warehouse.read(CONFIG_FILTERS))
 
     def _in_step(self, bounds: Bounds) -> bool:
-        layouts = [self._copy, *(layout for layout, _ in self.chain)]
+        layouts = [self._copy, *(step.layout for step in self.chain)]
         return {self.warehouse.table(layout).label() for layout in layouts} == {self._state(bounds)}
 
     def _state(self, bounds: Bounds) -> str:
@@ -203,10 +213,12 @@ def stream_scores(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery
     A late or edited sighting moves the first-of-taxon bonus, and one that leaves the contest's
     bounds loses its score.
     """
-    return _Follower(warehouse, "stream_scores", [(LIVE_SCORES, score_observations)]).start(pace)
+    scores = _Step(LIVE_SCORES, BONUS_GROUP, score_observations)
+    return _Follower(warehouse, "stream_scores", [scores]).start(pace)
 
 
 def stream_boards(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Upsert the newest version of landing documents and update the daily and overall boards."""
-    boards = [(_LIVE_DAYS, day_summaries), (_LIVE_OVERALL, overall_from_days)]
-    return _Follower(warehouse, "stream_boards", boards).start(pace)
+    days = _Step(_LIVE_DAYS, DAILY_BOARD.key, day_summaries)
+    overall = _Step(_LIVE_OVERALL, OVERALL_BOARD.key, overall_from_days)
+    return _Follower(warehouse, "stream_boards", [days, overall]).start(pace)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fieldtally import schemas
 from fieldtally.jobs.ingest import IngestRequest, ingest
 from fieldtally.jobs.upkeep import repair_observations
+from fieldtally.operators.boards import day_summaries
 from fieldtally.operators.scoring import score_observations
 from fieldtally.plans import streams_sql
 from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, OVERALL_BOARD, SIGNUPS
@@ -136,23 +137,30 @@ def test_only_touched_groups_are_rescored_unless_something_else_changed(contest,
     assert contest.warehouse.read(observations.LIVE_SCORES).isEmpty()
 
 
-def test_a_batch_writes_only_the_partitions_and_days_that_it_touches(contest):
-    width, first_day = OBSERVATIONS.range_width, at("2025-11-01")
+def test_a_batch_recomputes_only_its_days_and_writes_only_its_partitions(contest, monkeypatch):
+    def counting(scored):
+        recomputed.append(scored.count())
+        return day_summaries(scored)
+
+    width, first_day, recomputed = OBSERVATIONS.range_width, at("2025-11-01"), []
     stored = [
         sighting(n * width // 10, "station", n % 3, observed_at=first_day + timedelta(days=n // 2))
         for n in range(60)
     ]
-    contest.add(OBSERVATIONS, stored)
+    contest.add(OBSERVATIONS, stored + [sighting(9 * width + n, f"z{n}") for n in range(80)])
+    monkeypatch.setattr(observations, "day_summaries", counting)
     catch_up(contest, observations.stream_boards)
     contest.add(OBSERVATION_PAGES, [page(1, document(1, None, "station", 9, "2025-11-01"))])
     catch_up(contest, observations.stream_boards)
 
+    assert recomputed == [140, 3]
     assert last_written(contest.warehouse.table(OBSERVATIONS)).count() == 11
-    assert 0 < last_written(contest.warehouse.table(DAILY_BOARD)).count() < 10
+    assert last_written(contest.warehouse.table(DAILY_BOARD)).count() < 30 + 20
+    assert last_written(contest.warehouse.table(OVERALL_BOARD)).count() < 1 + 20
     daily = rows(contest.warehouse.read(DAILY_BOARD))
-    assert (len(daily), daily[0]) == (30, ("station", first_day.date(), 3, 3))
-    overall = ("station", 61, 4, first_day, at("2025-11-30"))
-    assert rows(contest.warehouse.read(OVERALL_BOARD)) == [overall]
+    assert (len(daily), daily[0]) == (110, ("station", first_day.date(), 3, 3))
+    overall = rows(contest.warehouse.read(OVERALL_BOARD))
+    assert (len(overall), overall[0]) == (81, ("station", 61, 4, first_day, at("2025-11-30")))
 
 
 def test_scores_and_boards_are_published_before_any_page_lands(contest):
