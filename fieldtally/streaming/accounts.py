@@ -13,11 +13,11 @@ from fieldtally.operators.accounts import (
     signup_requests,
     signup_turn,
 )
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.joins import broadcast_if_small, distinct_keys
 from fieldtally.operators.upsert import last_per_key
-from fieldtally.schemas import ACCOUNTS, REFUSED_ACCOUNTS, SIGNUPS
+from fieldtally.schemas import ACCOUNTS, REFUSED_ACCOUNTS, SIGNUPS, Table
 from fieldtally.sources.scratch import checkpoint
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import StoredTable, Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, start
 
 # An account that the stream opened remembers when it signed up, to defend its email against
@@ -26,6 +26,11 @@ STREAMED_ACCOUNTS = ACCOUNTS.partitioned("user_id").with_columns(
     requested_at="timestamp", opened_by_stream="boolean"
 )
 
+# Who has held which email. An entry may be out of date, so the account itself has the last word.
+EMAIL_INDEX = Table(
+    "email_index", {"key": "string", "user_id": "string"}, ("key", "user_id"), partition_by=("key",)
+)
+
 
 def stream_accounts(
     warehouse: Warehouse,
@@ -37,16 +42,22 @@ def stream_accounts(
 
     An email belongs to its earliest signup. If that one arrives late, it takes the email over and
     the account that had it is withdrawn and set aside. Accounts that the stream did not open are
-    never withdrawn, and their emails are not available. A batch looks its emails up in all the
-    accounts, but writes only the partitions of the users that it changes.
+    never withdrawn, and their emails are not available.
+
+    A batch reads and writes only the partitions of its own users and of those who hold its emails,
+    whom it finds in an index. That is rebuilt if the accounts have changed without it.
     """
 
     def apply_batch(signups: DataFrame, label: str) -> None:
         table = warehouse.table(STREAMED_ACCOUNTS.renamed(table_name))
         if table.label() == label:
             return
-        accounts = table.read().fillna(False, ["opened_by_stream"])
-        decided = checkpoint(_decide(signup_requests(signups, placeholder), accounts, placeholder))
+        index = warehouse.table(EMAIL_INDEX.renamed(f"{table_name}_by_email"))
+        if index.label() != table.state():
+            index.publish(_index_entries(table.read(), placeholder), table.state())
+        requests = checkpoint(signup_requests(signups, placeholder))
+        holders = _holders(_index_entries(requests, placeholder), table, index, placeholder)
+        decided = checkpoint(_decide(requests, holders, placeholder))
         refused = decided.where(F.col("reason").isNotNull())
         warehouse.part(REFUSED_ACCOUNTS, label).publish(refused)
         withdrawn = broadcast_if_small(refused.where("is_stored").select("user_id"))
@@ -56,16 +67,29 @@ def stream_accounts(
         arrivals = decided.where(~F.col("is_stored"))
         merged = apply_requests(remaining, arrivals, F.current_timestamp())
         section.publish(merged.fillna(True, ["opened_by_stream"]), label)
+        index.upsert(_index_entries(arrivals.where(F.isnull("reason")), placeholder), table.state())
 
     rows = arriving(warehouse, SIGNUPS, pace)
     return start(warehouse, f"stream_{table_name}", rows, apply_batch, pace)
 
 
-def _decide(requests: DataFrame, accounts: DataFrame, placeholder: str) -> DataFrame:
+def _index_entries(accounts: DataFrame, placeholder: str) -> DataFrame:
+    return accounts.select(email_key(F.col("email"), placeholder).alias("key"), "user_id").dropna()
+
+
+def _holders(
+    claims: DataFrame, table: StoredTable, index: StoredTable, placeholder: str
+) -> DataFrame:
+    """The accounts that hold the email `key` of any of the claims."""
+    wanted = distinct_keys(claims, ["key"])
+    candidates = index.around(claims).rows.join(wanted, "key", "left_semi")
+    holds = email_key(F.col("email"), placeholder) == F.col("key")
+    holders = table.around(candidates).rows.join(wanted, holds, "left_semi")
+    return holders.fillna(False, ["opened_by_stream"])
+
+
+def _decide(requests: DataFrame, holders: DataFrame, placeholder: str) -> DataFrame:
     """Decide on the requests, and again on the stream's accounts that hold any of their emails."""
-    key = email_key(F.col("email"), placeholder)
-    wanted = broadcast_if_small(requests.select(key.alias("wanted")).distinct())
-    holders = accounts.join(wanted, key == F.col("wanted"), "left_semi")
     rivals = (
         holders.where("opened_by_stream")
         .select("user_id", "email", "provider", "requested_at")
