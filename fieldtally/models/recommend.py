@@ -28,8 +28,8 @@ class Locality:
     drawn from everywhere, to steady thin areas.
     """
 
-    cells_per_degree: int = 24
-    prior_records: int = 1_000
+    cells_per_degree: int = 32
+    prior_records: int = 3_000
 
 
 def taxon_records(observations: DataFrame, locality: Locality = Locality()) -> DataFrame:

@@ -25,7 +25,7 @@ from fieldtally.schemas import RANK_COLUMNS
 HASH_SLOTS = 2**17
 
 # The prior variance of a weight, on the scale of log odds; see `choose_variance`.
-WEIGHT_VARIANCE = 0.2
+WEIGHT_VARIANCE = 0.1
 
 # The fit ends when a step improves the loss by less than this share. It has no limit on its steps.
 _TOLERANCE = 1e-6

@@ -57,7 +57,7 @@ def test_grades_are_predicted_even_without_both_outcomes(contest, training_ids):
 def test_the_grade_model_has_one_width_and_reaches_its_optimum(contest):
     pick = random.Random(1)
     stored = [
-        sighting(n, f"login{n % 7}", n % 5, quality_grade=pick.choice(["research"] * (n % 7) + ["x"]))
+        sighting(n, str(n % 7), n % 5, quality_grade=pick.choice(["research"] * (n % 7) + ["x"]))
         for n in range(400)
     ]
     examples = research_grade.labelled(contest.add(OBSERVATIONS, stored))
