@@ -30,6 +30,8 @@ REQUIRED_IN_INPUTS = (
     (schemas.TRIP_WINDOWS, tuple(schemas.TRIP_WINDOWS.columns)),
 )
 
+_BOARDS = ((OVERALL_BOARD, boards.overall_board), (DAILY_BOARD, boards.daily_board))
+
 
 @dataclass(frozen=True)
 class AuditReport(Report):
@@ -82,7 +84,7 @@ def audit_published(warehouse: Warehouse, run_id: str | None = None) -> Publishe
     for layout, required in REQUIRED_IN_INPUTS:
         rows = _with_columns(warehouse.existing(layout), required)
         results.append(published.null_values(rows, layout.name, required))
-    for layout, compute in ((OVERALL_BOARD, boards.overall_board), (DAILY_BOARD, boards.daily_board)):
+    for layout, compute in _BOARDS:
         board = _with_columns(warehouse.existing(layout), layout.columns)
         results.append(published.duplicate_keys(board, layout.name, layout.key))
         results.append(published.board_differences(board, compute(shown), layout))

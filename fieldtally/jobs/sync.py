@@ -58,7 +58,8 @@ def incremental_sync(
             raise ValueError("a sync needs a project slug")
         trip.require_sensible()
         cursor = read_cursor(target.read(warehouse), overlap)
-        is_recent, index = partial(updated_since, cursor), PageIndex(warehouse, project_slug, cursor)
+        is_recent = partial(updated_since, cursor)
+        index = PageIndex(warehouse, project_slug, cursor)
         rows = index.without_old_rejects(narrow_rows(index.due, is_recent))
         with admitted(warehouse, rows, is_recent(), index.name) as recent:
             index.record(recent)

@@ -74,7 +74,7 @@ def _confirmations(research: DataFrame, identifications: DataFrame) -> DataFrame
 
 
 def _ring_only(confirmed: DataFrame, members: DataFrame) -> DataFrame:
-    """A row, with its owner as `user_login`, per observation that only the owner's ring confirms."""
+    """The observations that only their owner's ring confirms, with the owner as `user_login`."""
     rings = members.select("user_login", "ring_id")
     in_rings = checkpoint(attach(confirmed, rings.toDF("owner", "own_ring"), ["owner"], "inner"))
     return (

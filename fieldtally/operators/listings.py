@@ -50,7 +50,9 @@ def complete_listings(listings: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def judge_observations(observations: DataFrame, complete: DataFrame, listed: DataFrame) -> DataFrame:
+def judge_observations(
+    observations: DataFrame, complete: DataFrame, listed: DataFrame
+) -> DataFrame:
     """Each observation's `is_active`, `last_listed_at` and `deactivated_at`.
 
     It is inactive if a complete listing whose scope holds it started after its last sign of life:
@@ -109,9 +111,8 @@ def _expectations(stored: DataFrame, complete: DataFrame) -> DataFrame:
     keys = F.when(F.isnull("asked"), by_days).otherwise(F.array(F.xxhash64("asked")))
 
     own_keys = F.array(F.xxhash64("user_login"), F.xxhash64(_block("day")))
-    placed = stored.select(
-        "inat_obs_id", "user_login", "day", "latitude", "longitude", F.explode(own_keys).alias("key")
-    )
+    scoped_by = ("user_login", "day", "latitude", "longitude")
+    placed = stored.select("inat_obs_id", *scoped_by, F.explode(own_keys).alias("key"))
     return (
         attach(placed, scopes.withColumn("key", F.explode(keys)), ["key"], "inner")
         .where(F.isnull("asked") | (F.col("asked") == F.col("user_login")))

@@ -55,7 +55,7 @@ class Partitioning:
     def holds(self, numbers: set[int]) -> Column:
         """Whether a row belongs to one of some partitions."""
         listed = self._number().isin(sorted(numbers))
-        if not (width := self.layout.range_width):
+        if not (numbers and (width := self.layout.range_width)):
             return listed
         # This follows from the number, but only plain comparisons let a scan skip row groups.
         key = F.col(self.layout.partition_by[0])

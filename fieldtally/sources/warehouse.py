@@ -13,10 +13,11 @@ at a time. Nothing is ever deleted here; `superseded` lists what may be expired.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from hashlib import sha256
 from urllib.parse import quote, unquote
 
@@ -92,7 +93,7 @@ class StoredTable:
         if contents.partitioning is None:
             return Section(self, self._rows(contents, None), None, None)
         # Late deliveries are about to count as published, so their partitions are written too.
-        late = [self._delivered.where(self._is_late())] if self._late_files() else []
+        late = [self._delivered.where(is_late) for is_late in self._lateness()]
         numbers = contents.partitioning.numbers_in([keys, *late])
         return Section(self, self._rows(contents, numbers), contents.partitioning, numbers)
 
@@ -154,32 +155,36 @@ class StoredTable:
         listed = [] if self._delivered is None else self._delivered.inputFiles()
         return sorted(file.rpartition("/")[2] for file in listed)
 
-    def _late_files(self) -> list[str]:
+    def _lateness(self) -> list[Column]:
+        """A test for the rows delivered since the last publish, or no test if there are none."""
         newest = next(self._versions(), None)
         if newest is None or not self._delivered_files:
             return []
         known = files.read_text(self.spark, f"{newest.path}/{_DELIVERIES}")
-        return sorted(set(self._delivered_files) - set(known.splitlines()))
-
-    def _is_late(self) -> Column:
-        return F.col("_metadata.file_name").isin(self._late_files())
+        late = sorted(set(self._delivered_files) - set(known.splitlines()))
+        return [F.col("_metadata.file_name").isin(late)] if late else []
 
     def _rows(self, contents: _Contents, numbers: set[int] | None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         wanted = contents.folders.keys() if numbers is None else contents.folders.keys() & numbers
         sources = [self._load(*map(contents.folders.get, wanted))] if wanted else []
         if self._delivered is not None:
-            unpublished = None if numbers is None else numbers - contents.folders.keys()
-            if not contents.folders and not contents.is_complete and numbers is None:
-                sources.append(self._delivered)
-            elif contents.is_complete or unpublished == set():
-                sources += [self._delivered.where(self._is_late())] if self._late_files() else []
-            else:
-                holds = contents.partitioning.holds
-                as_delivered = holds(unpublished) if unpublished else ~holds(set(contents.folders))
-                sources.append(self._delivered.where(as_delivered | self._is_late()))
+            if self.label() is None and numbers is None:
+                return self._delivered
+            if tests := self._still_counting(contents, numbers):
+                sources.append(self._delivered.where(reduce(operator.or_, tests)))
         return union_all(sources or [empty_table(self.spark, self.layout)])
 
+    def _still_counting(self, contents: _Contents, numbers: set[int] | None) -> list[Column]:
+        """The ways in which a delivered row of the given partitions may not be published yet."""
+        tests, published = self._lateness(), set(contents.folders)
+        if contents.is_complete:
+            return tests
+        if numbers is None:
+            return [*tests, ~contents.partitioning.holds(published)]
+        unpublished = numbers - published
+        return [*tests, contents.partitioning.holds(unpublished)] if unpublished else tests
+
     def _contents(self) -> _Contents:
         folders, partitioning = {}, Partitioning.for_delivered(self.layout)
         for version in self._versions():
@@ -189,7 +194,7 @@ class StoredTable:
                     partitioning = Partitioning(self.layout, count)
             if version.kind == _FULL and not folders:
                 return _Contents({None: version.path}, None, is_complete=True)
-            if version.kind == _FULL:
+            if version.kind == _FULL or partitioning and len(folders) == partitioning.count:
                 return _Contents(folders, partitioning, is_complete=True)
         return _Contents(folders, partitioning, is_complete=False)
 

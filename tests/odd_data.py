@@ -48,7 +48,7 @@ class OddData:
             (schemas.ACCOUNT_UPDATES, self.repeated([self.call(n) for n in range(40)])),
             (schemas.LISTINGS, [self.listing(n) for n in range(40)]),
             (schemas.LISTING_PAGES, self.repeated([self.listing_page(n) for n in range(150)])),
-            (schemas.IDENTIFICATIONS, self.repeated([self.identification(n) for n in range(9_000)])),
+            (schemas.IDENTIFICATIONS, self.repeated(list(map(self.identification, range(9_000))))),
             (schemas.TAXON_RECORDS, self.repeated([self.taxon_record(n) for n in range(600)])),
         ]
 

@@ -1,6 +1,7 @@
 """A contest run from the command line."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -81,7 +82,8 @@ def test_saved_responses_land_once_and_old_versions_are_listed(run, contest, tmp
         assert json.loads(run("ingest --project p"))["submitted"] == 2
     listed = [str(Path(line).relative_to(contest.folder)) for line in run("superseded").split()]
     assert run("loads").count("|project") == 2
-    assert [path for path in listed if not path.startswith("load_log")] == [
+    unlabelled = [re.sub("-[0-9a-f]{32}$", "", path) for path in listed if "load_log" not in path]
+    assert unlabelled == [
         "load_actions/part-observations/0000000001-full",
         "observations/0000000001-partial",
         "quarantine/part-ingest-project-p/0000000001-full",

@@ -11,7 +11,7 @@ def test_unmatched_observers_get_the_person_who_mistyped_their_login(contest):
     logins = ["ana", "ben", "ben", "cy", "stranger", None]
     contest.add(OBSERVATIONS, [sighting(n, login) for n, login in enumerate(logins)])
     contest.add(ROSTER, [{"id": "a"}, {"id": "b", "inat_login": " BEN "}, {"id": "c"}])
-    identities = [("a", "inat", "ana", None), ("c", "inat", "cy", False), ("c", "inat", "Ben", True)]
+    identities = [("a", "inat", "ana"), ("c", "inat", "cy", False), ("c", "inat", "Ben", True)]
     contest.add(STUDENT_IDENTITIES, identities)
     assert rows(contest.run(people.unmatched_observers)) == [
         ("ben", 2, 2, "b"),

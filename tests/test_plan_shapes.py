@@ -96,7 +96,8 @@ def test_a_project_is_filtered_in_every_scan(spark, folder):
 def test_the_scores_of_a_dominant_person_are_joined_by_several_tasks(contest):
     contest.add(ACCOUNTS, [{"user_id": "busy"}, {"user_id": "idle"}])
     contest.add(DAILY_SCORES, [{"student_id": "busy", "points": n} for n in range(3_000)])
-    joined = contest.run(standings.join_any_id)
-    *busy, idle = rows(joined.groupBy("user_id", F.spark_partition_id()).count(), "user_id", "count")
+    by_task = contest.run(standings.join_any_id).groupBy("user_id", F.spark_partition_id()).count()
+    *busy, idle = rows(by_task, "user_id", "count")
     assert idle == ("idle", 1)
-    assert sum(count for _, count in busy) == 3_000 > 2 * busy[-1][1] - 100
+    assert sum(count for _, count in busy) == 3_000
+    assert len(busy) >= 4 and busy[-1][1] < 1_550

@@ -13,7 +13,7 @@ from fieldtally.jobs.audit import audit_published
 from fieldtally.jobs.scoring import REBUILT_DAILY_SCORES, compute_scores, run_scores
 from fieldtally.plans import boards as board_plans
 from fieldtally.plans import scoring, standings
-from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATION_SCORES, OBSERVATIONS, SCORE_RUNS, Table
+from fieldtally.schemas import OBSERVATION_SCORES, OBSERVATIONS, SCORE_RUNS, Table
 from fieldtally.sources.warehouse import Warehouse
 from tests.support import at, document, in_order, listing, page, rows, sighting
 
@@ -22,7 +22,7 @@ MONDAY, TUESDAY = date(2025, 11, 10), date(2025, 11, 11)
 
 @pytest.fixture
 def scored(contest):
-    contest.add(SCORE_RUNS, [("new", at("2025-11-20")), ("old", at("2025-11-19")), ("oldest", None)])
+    contest.add(SCORE_RUNS, [("new", at("2025-11-20")), ("old", at("2025-11-19")), ("x", None)])
     stored = [
         sighting(1, quality_grade="research", observed_at=at("2025-11-10")),
         sighting(2, "ben", 1, observed_at=at("2025-11-10")),
@@ -68,7 +68,7 @@ def test_from_pages_to_ranked_people(spark, contest, monkeypatch):
     contest.add(schemas.STUDENT_IDENTITIES, [("a", "inat", "ana"), ("b", "inat", "ben")])
     landed = [seen(1, "ana", MONDAY), seen(2, "ana", TUESDAY)]
     landed += [seen(3, "ben", MONDAY), seen(4, "ben", TUESDAY)]
-    contest.add(OBSERVATION_PAGES, [page(1, *landed, project="p")])
+    contest.add(schemas.OBSERVATION_PAGES, [page(1, *landed, project="p")])
     contest.add_listing(listing(1, "2025-11-13", user_login="ana"), [2])
     expected = [
         ("day", None, MONDAY, "b", "Ben", 2, None, True),
@@ -106,7 +106,9 @@ def test_the_audit_finds_planted_damage_and_nothing_else(spark, scored):
     assert findings() == []
 
     sound = run_scores(warehouse)
-    renamed = sound.where("inat_obs_id = 1").withColumns({"user_login": F.lit("di"), "points": F.lit(None)})
+    # The damage is made up for the test.
+    damage = {"user_login": F.lit("di"), "points": F.lit(None)}
+    renamed = sound.where("inat_obs_id = 1").withColumns(damage)
     damaged = sound.where("inat_obs_id > 1").union(renamed).union(sound.where("inat_obs_id = 5"))
     warehouse.part(OBSERVATION_SCORES, "new").publish(damaged)
     assert findings() == [

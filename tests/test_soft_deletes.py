@@ -83,7 +83,8 @@ def test_everything_that_scores_agrees_on_inactive_rows(spark, contest):
     upkeep.soft_delete(Warehouse(spark, contest.folder))
 
     assert rows(contest.run(scoring.compute_scores), "inat_obs_id", "points") == [(2, 2)]
-    assert rows(contest.run(scoring.scope_exclusions)) == [("ana", "deleted", 1), ("ana", "scored", 1)]
+    outcomes = rows(contest.run(scoring.scope_exclusions))
+    assert outcomes == [("ana", "deleted", 1), ("ana", "scored", 1)]
     for plan in (boards.score_all_trips, legacy.compute_legacy_breakdowns):
         assert rows(contest.run(plan), "obs_count") == [(1,)]
     assert rows(contest.run(ingest.score_changes_after_sync, "p")) == []

@@ -4,7 +4,6 @@ import json
 from datetime import date
 
 from fieldtally.jobs import upkeep
-from fieldtally.jobs.scoring import compute_scores
 from fieldtally.plans import boards
 from fieldtally.plans.upkeep import grade_transitions
 from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS

@@ -85,6 +85,13 @@ def test_upserts_and_late_deliveries_mean_the_same_in_any_layout(contest, notes,
     assert rows(table().read()) == [(2, "whole"), (3, "last"), (40, "later")]
 
 
+def test_a_late_file_counts_whatever_its_name(contest, notes):
+    contest.add(NOTES, [(1, "delivered")])
+    contest.warehouse.table(NOTES).publish(notes((2, "published")))
+    shutil.copy(contest.path(NOTES) / "0000.parquet", contest.path(NOTES) / "50% é [x].parquet")
+    assert rows(contest.warehouse.read(NOTES)) == [(1, "delivered"), (2, "published")]
+
+
 def test_an_upsert_reads_and_writes_only_its_own_partitions(contest, notes):
     table = contest.warehouse.table(IN_TENS)
     table.publish(notes(*((number, "old") for number in range(30))))
