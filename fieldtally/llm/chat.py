@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fieldtally.llm.transcripts import ROLES, START, STATES, Line, SpeakerModel, read_lines
-from fieldtally.llm.viterbi import best_path, chained, in_blocks, with_end_states
+from fieldtally.llm.viterbi import best_path, block_of, chained, in_blocks, with_end_states
+from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
+from fieldtally.operators.ranking import dense_rank
+from fieldtally.sources.scratch import checkpoint
 
 # The control tokens of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -22,6 +27,12 @@ _PART = (
 )
 
 
+class _Turn(NamedTuple):
+    role: str
+    content: str
+    continued: bool
+
+
 def format_transcripts(
     pieces: DataFrame, model: SpeakerModel, pieces_per_part: int = PIECES_PER_PART
 ) -> DataFrame:
@@ -67,9 +78,8 @@ def format_transcripts(
         F.coalesce(F.col("position").cast("long"), F.lit(0)).alias("position"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("value"),
     )
-    blocks = with_end_states(
-        in_blocks(items, pieces_per_part), multiplied("items.value"), STATES, START, pieces_per_part
-    )
+    blocks = in_blocks(_without_crowding(items, pieces_per_part), pieces_per_part)
+    blocks = with_end_states(blocks, multiplied("items.value"), STATES, START, pieces_per_part)
     return blocks.select(
         F.col("sequence").alias("conv_id"),
         F.col("block").alias("part"),
@@ -77,8 +87,22 @@ def format_transcripts(
     ).select("conv_id", "part", "rendered.*")
 
 
-def _turns(lines: list[Line], path: list[int]) -> list[tuple[str, str, bool]]:
-    """The (role, content, continued) of a part. The first may continue the part before."""
+def _without_crowding(items: DataFrame, size: int) -> DataFrame:
+    """Number afresh the pieces of any conversation in which ties would overfill a part."""
+    keys = items.select("sequence", "position")
+    overfull = keys.groupBy("sequence", block_of(size)).count().where(F.col("count") > 2 * size)
+    crowded = checkpoint(overfull.select("sequence").distinct())
+    if crowded.isEmpty():
+        return items
+    crowded = broadcast_if_small(crowded)
+    tied = join_with_nulls(items, crowded, ["sequence"], "left_semi")
+    ranked = dense_rank(tied.distinct(), [F.col("position"), F.col("value")], ["sequence"])
+    others = join_with_nulls(items, crowded, ["sequence"], "left_anti")
+    return others.union(ranked.select("sequence", "rank", "value"))
+
+
+def _turns(lines: list[Line], path: list[int]) -> list[_Turn]:
+    """The turns of a part. The first may continue the part before."""
     turns = [] if path[0] == START else [(ROLES[path[0] // 2], [], True)]
     for line, state in zip(lines, path[1:]):
         if state % 2 == 0:
@@ -92,10 +116,10 @@ def _turns(lines: list[Line], path: list[int]) -> list[tuple[str, str, bool]]:
             text = text.replace(token, f"< {token[1:]}")
         return text if continued else text.lstrip("\n")
 
-    return [(role, content(parts, continued), continued) for role, parts, continued in turns]
+    return [_Turn(role, content(parts, continued), continued) for role, parts, continued in turns]
 
 
-def _render(turns: list[tuple[str, str, bool]], is_last: bool) -> dict:
+def _render(turns: list[_Turn], is_last: bool) -> dict:
     """A part's columns. Unless it is the last, its final turn is left open for the next part."""
     texts, spans, length = [], [], 0
     for number, (role, content, continued) in enumerate(turns, 1):
@@ -106,5 +130,5 @@ def _render(turns: list[tuple[str, str, bool]], is_last: bool) -> dict:
             spans.append((length + len(head), length + len(head) + len(body)))
         texts.append(head + body + "\n" * closed)
         length += len(texts[-1])
-    said = [(role, content, continued) for role, content, continued in turns if content or not continued]
+    said = [turn for turn in turns if turn.content or not turn.continued]
     return {"turns": said, "text": "".join(texts), "reply_spans": spans}

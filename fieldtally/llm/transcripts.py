@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import text_udf
+from fieldtally.operators.joins import attach
 from fieldtally.sources.scratch import checkpoint
 
 # The names by which transcripts usually call each role.
@@ -126,8 +127,8 @@ def fit_speaker_model(turns: DataFrame) -> SpeakerModel:
         return pa.array(lines, pa.list_(pa.list_(pa.int8())))
 
     opens = 2 * (F.array_position(F.lit(list(ROLES)), F.col("role")) - 1)
-    lines = text_udf(features, "array<array<tinyint>>")("text")
-    seen = checkpoint(turns.select("conv_id", "position", opens.alias("opens"), lines.alias("lines")))
+    lines = text_udf(features, "array<array<tinyint>>")("text").alias("lines")
+    seen = checkpoint(turns.select("conv_id", "position", opens.alias("opens"), lines))
     seen = seen.where((F.col("opens") >= 0) & (F.array_size("lines") > 0))
 
     continues = F.col("opens") + (F.col("line") > 0).cast("int")
@@ -139,7 +140,7 @@ def fit_speaker_model(turns: DataFrame) -> SpeakerModel:
     endings = seen.groupBy("conv_id", (F.col("position") + 1).alias("position")).agg(
         F.min(F.col("opens") + (F.array_size("lines") > 1).cast("int")).alias("before")
     )
-    between = seen.join(endings.hint("merge"), ["conv_id", "position"], "left").select(
+    between = attach(seen.drop("lines"), endings, ["conv_id", "position"]).select(
         F.coalesce("before", F.lit(START)), "opens"
     )
 

@@ -39,14 +39,15 @@ def chained(steps: np.ndarray) -> np.ndarray:
     return reduce(lambda so_far, step: (so_far[:, :, None] + step).max(axis=1), steps, staying)
 
 
-def in_blocks(items: DataFrame, size: int) -> DataFrame:
-    """Gather each `sequence`'s distinct (`position`, `value`) pairs into blocks of sorted `items`.
+def block_of(size: int) -> Column:
+    """The `block` of a `position`. It truncates, so repeated blocking joins both signs in 0."""
+    return F.call_function("div", F.col("position"), F.lit(size)).alias("block")
 
-    Division truncates, so that repeated blocking brings negative and positive positions together.
-    """
-    block = F.call_function("div", F.col("position"), F.lit(size)).alias("block")
+
+def in_blocks(items: DataFrame, size: int) -> DataFrame:
+    """Gather each `sequence`'s distinct (`position`, `value`) into blocks of sorted `items`."""
     gathered = F.sort_array(F.collect_set(F.struct("position", "value")))
-    return items.groupBy("sequence", block).agg(gathered.alias("items"))
+    return items.groupBy("sequence", block_of(size)).agg(gathered.alias("items"))
 
 
 def with_end_states(
@@ -55,8 +56,8 @@ def with_end_states(
     """Give each block the states of its sequence's best path before it and at its end.
 
     They are `entry` and `final`, which is null for the last block. `product` is a block's matrix,
-    flattened; it is evaluated only in sequences of several blocks. No task sees more than `size`
-    blocks of a sequence together.
+    flattened; it is evaluated only in sequences of several blocks. No task sees more than about
+    `size` blocks of a sequence together.
     """
     counts = blocks.groupBy("sequence").count()
     long = checkpoint(counts.where(F.col("count") > 1).select("sequence"))
@@ -87,4 +88,5 @@ def with_end_states(
     groups = checkpoint(in_blocks(steps, size))
     groups = with_end_states(groups, multiplied("items"), states, start, size)
     ends = groups.select("sequence", F.inline_outer(resolved("items", "entry", "final")))
-    return join_with_nulls(blocks, beside_texts(ends), keys.columns, "left").fillna({"entry": start})
+    with_ends = join_with_nulls(blocks, beside_texts(ends), keys.columns, "left")
+    return with_ends.fillna({"entry": start})

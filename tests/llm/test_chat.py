@@ -1,7 +1,8 @@
 """Recovering and rendering the turns of transcripts. All chats here are made up for the test."""
 
 import random
-from itertools import groupby, product
+import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -57,7 +58,8 @@ def test_blocks_in_different_tasks_get_the_states_of_the_best_path(spark):
     blocks = frame(spark, blocks, "sequence int, block bigint, scores array<double>")
     path = best_path(steps, 2)
     ends = with_end_states(blocks, F.col("scores"), states=3, start=2, size=4)
-    assert rows(ends, "block", "entry", "final") == list(zip(range(-4, 10), path, [*path[1:-1], None]))
+    expected = zip(range(-4, 10), path, [*path[1:-1], None])
+    assert rows(ends, "block", "entry", "final") == list(expected)
 
 
 def test_layouts_give_the_same_rendering(spark):
@@ -103,12 +105,21 @@ def test_a_long_conversation_in_parts_equals_the_whole(spark):
     whole = "\n".join(filter(None, lines))
     pieces = [(1, 0, whole), *((2, at - 10, line) for at, line in enumerate(lines))]
     parts = formatted(frame(spark, pieces, PIECES), pieces_per_part=3)
-    by_chat = [[part["text"] for part in chat] for _, chat in groupby(parts, lambda p: p["conv_id"])]
+    by_chat = [[part["text"] for part in parts if part["conv_id"] == n] for n in (1, 2)]
     assert len(by_chat[0]) == 1 and len(by_chat[1]) > 9
     assert "".join(by_chat[1]) == by_chat[0][0]
     assert by_chat[0][0].count("<|im_start|>") > 15
 
 
+def test_pieces_that_all_tie_are_still_dealt_into_small_parts(spark):
+    pieces = [(None, None, f"User: {number:02d}") for number in range(20)] * 2 + [(1, 0, "other")]
+    *parts, other = formatted(frame(spark, pieces, PIECES), pieces_per_part=5)
+    assert max(map(len, turns_of(parts))) <= 5 and turns_of([other]) == [[("user", "other")]]
+    assert re.findall(r"\d+", "".join(part["text"] for part in parts)) == [
+        f"{number:02d}" for number in range(20)
+    ]
+
+
 def test_odd_pieces(spark):
     long = "word " * 200_000 + "end"
     odd = [
