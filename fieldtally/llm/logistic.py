@@ -16,7 +16,7 @@ _TOLERANCE = 1e-8
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """Log-odds of `intercept` plus, per bend and feature, a slope times the excess over the bend."""
+    """Log-odds: `intercept` plus, per bend and feature, a slope times the excess over the bend."""
 
     bends: np.ndarray
     slopes: np.ndarray
@@ -24,11 +24,12 @@ class LogisticModel:
 
     def log_odds(self, features: Column) -> Column:
         """The log-odds for an array of features."""
-        lines = (
-            sum(F.greatest(features[number] - bend, F.lit(0.0)) * slope for bend, slope in zip(*line))
-            for number, line in enumerate(zip(self.bends.T.tolist(), self.slopes.T.tolist()))
+        terms = (
+            F.greatest(features[number] - bend, F.lit(0.0)) * slope
+            for bends, slopes in zip(self.bends.tolist(), self.slopes.tolist())
+            for number, (bend, slope) in enumerate(zip(bends, slopes))
         )
-        return sum(lines, F.lit(self.intercept))
+        return sum(terms, F.lit(self.intercept))
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray) -> LogisticModel:

@@ -55,7 +55,8 @@ class Merger:
         found = [list_array(whole.drop_null(), np.ones(is_token.sum(), int))]
         for number, width in enumerate(_WIDTHS):
             alike, step = pieces.filter(size_class == number), _FOREST_LEAVES // width
-            found += [self._together(alike[at : at + step], width) for at in range(0, len(alike), step)]
+            for first in range(0, len(alike), step):
+                found.append(self._together(alike[first : first + step], width))
         long = pieces.filter(size_class == len(_WIDTHS)).to_pylist()
         found.append(pa.array(map(self.alone, long), pa.list_(pa.int32())))
         return pa.concat_arrays(found).take(np.argsort(np.argsort(size_class, kind="stable")))

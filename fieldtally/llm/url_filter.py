@@ -104,8 +104,8 @@ def _host(url: Column | str) -> Column:
 def _address(url: Column | str) -> Column:
     """A URL without what never tells pages apart; null if it has no host."""
     parameters = F.filter(F.split(_url_part(url, 3), "&"), lambda p: ~p.rlike(_TRACKING_PARAMETER))
-    host = F.nullif(_host(url), F.lit(""))
-    return F.concat(F.lit("://"), host, _url_part(url, 2), F.lit("?"), F.array_join(parameters, "&"))
+    host, query = F.nullif(_host(url), F.lit("")), F.array_join(parameters, "&")
+    return F.concat(F.lit("://"), host, _url_part(url, 2), F.lit("?"), query)
 
 
 def _with_rule(rows: DataFrame, url: Column, rules: Sequence[UrlRule]) -> DataFrame:

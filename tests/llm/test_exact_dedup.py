@@ -60,7 +60,7 @@ def test_no_documents_give_no_rows(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_rows_of_a_frequent_text_are_not_shuffled_nor_sent_to_python(spark):
-    docs = frame(spark, [(number, "hot" if number % 30 else f"{number}") for number in range(3_000)])
+    docs = frame(spark, [(n, "hot" if n % 30 else str(n)) for n in range(3_000)])
     marked = mark_exact_copies(docs, support=0.01)
     assert shuffled_rows(marked) <= 2 * 100
     assert "Python" not in physical_plan(marked) + physical_plan(drop_exact_copies(docs))

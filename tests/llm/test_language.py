@@ -67,7 +67,8 @@ def test_new_and_odd_texts(spark, model):
     assert model.languages == tuple(sorted(SPEECH))
     mostly_hard = SPEECH["soft"](1, 20_000) + " " + SPEECH["hard"](2, 60_000)
     cases = [(say(99, 12), lang) for lang, say in SPEECH.items()] * 2
-    cases += [(None, "und"), ("", "und"), ("12 + 3 🦉", "und"), ("ö", "soft"), (mostly_hard, "hard")]
+    cases += [(None, "und"), ("", "und"), ("12 + 3 🦉", "und")]
+    cases += [("ö", "soft"), (mostly_hard, "hard")]
     docs = with_clashes(frame(spark, cases, LABELLED), "score")
     guesses = records(identify_languages(docs, model))
     assert [guess["lang_pred"] for guess in guesses] == [lang for _, lang in cases]
@@ -96,6 +97,7 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample):
     documents = pq.read_table(f"{sample}/documents.parquet").to_pylist()
     truth = {document["doc_id"]: document["lang"] for document in documents}
     report = rows(plans.document_languages(spark, sample))
-    assert [row[:2] for row in report] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
+    folds = [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
+    assert [row[:2] for row in report] == folds
     assert np.mean([lang == truth[n] for n, held_out, lang, _ in report if held_out]) >= 0.98
     assert all(0 <= score <= 1 for *_, score in report)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pytest
@@ -31,7 +31,7 @@ def uneven(spark):
 
 
 def test_the_quantile_inverts_the_distribution_at_any_rate(spark):
-    cases = [(u, rate) for u in (1e-9, 0.2, 0.5, 0.97, 0.999999) for rate in (0.0, 0.01, 1.0, 7.5, 5e3)]
+    cases = list(product((1e-9, 0.2, 0.5, 0.97, 0.999999), (0.0, 0.01, 1.0, 7.5, 5e3)))
     drawn = frame(spark, cases, "u double, rate double").withColumn(
         "n", poisson_quantile(F.col("u"), F.col("rate"))
     )
@@ -68,7 +68,8 @@ def test_draws_depend_on_the_seed_but_not_on_the_plan(uneven, request):
 
 
 def test_odd_rows_are_drawn_like_any_other(spark):
-    odd = [(None, None, None, None), (1, "a", 0, ""), (2, "b", 2, "x" * 10**6), *[(3, "c", 1, "")] * 2]
+    odd = [(None, None, None, None), (1, "a", 0, ""), (2, "b", 2, "x" * 10**6)]
+    odd += [(3, "c", 1, "")] * 2
     docs = with_clashes(frame(spark, odd, SOURCED), "rate", "size")
     mixed = mix_sources(docs, epochs=12, size_col="n_chars")
     assert mixed.columns == [*docs.drop("rate").columns, "rate", "copy_no", "shuffle_key"]

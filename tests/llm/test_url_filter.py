@@ -27,7 +27,7 @@ def test_the_longest_fitting_rule_decides(spark):
         ("http://example.net?x=/en/", "example.net", "", None, ALLOW),
         ("http://example.net:80/", "example.net:80", "/", None, ALLOW),
         ("http://É.planet/a\nb", "É.planet", "/a\nb", None, ALLOW),
-        ("x?to=y://example.com/de/z://org/fr/", "example.com", "/de/z://org/fr/", "example.com/de/", BLOCK),
+        ("x?to=y://a.net/z://org/fr/", "a.net", "/z://org/fr/", "net/", BLOCK),
         ("http://tie.test/", "tie.test", "/", "tie.test/", ALLOW),
         ("example.net/", "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
