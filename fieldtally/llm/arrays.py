@@ -20,12 +20,18 @@ _CHUNK_ROWS = 2 ** (64 - _HASH_BITS)
 
 
 def text_udf(
-    compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+    compute: Callable[..., pa.Array],
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    pinned: bool = False,
 ) -> Callable[..., Column]:
     """A column function that feeds whole texts to `compute`, a chunk of rows at a time.
 
     Null texts arrive as empty and broken UTF-8 as U+FFFD. A chunk is larger than `chunk_bytes`
     only if it is a single row, so a task's memory depends on nothing but the longest text.
+
+    Spark copies a Python function into every other one that reads its column. `pinned` prevents
+    that, by declaring that it may not be repeated.
     """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
@@ -34,6 +40,7 @@ def text_udf(
         return pa.concat_arrays([compute(*(each[rows] for each in columns)) for rows in chunks])
 
     udf = F.arrow_udf(in_chunks, returns)
+    udf = udf.asNondeterministic() if pinned else udf
     return lambda *texts: udf(*(F.make_valid_utf8(F.coalesce(text, F.lit(""))) for text in texts))
 
 

@@ -2,6 +2,7 @@
 
 A text is split into pieces by a pattern, and each piece is merged into tokens on its own; see
 `fieldtally.llm.merges`. Pieces repeat so much that only the distinct ones of a chunk are merged.
+What counts as a letter or a number follows the Unicode version of the installed `regex` package.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from fieldtally.llm.merges import Merger
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How much is encoded and decoded at a time.
 _CHUNK_BYTES = 2**22
+_DECODED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -46,23 +49,33 @@ def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabular
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", output: str = "token_ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    output: str = "token_ids",
+    verify: bool = False,
 ) -> DataFrame:
     """Add the token ids of each whole text, replacing any column named `output`.
 
     Null and empty texts have no tokens. There are no special tokens, so their spellings are
-    ordinary text. Rows are independent: repeats stay, and no rows give no rows.
+    ordinary text. Rows are independent: repeats stay, and no rows give no rows. With `verify` the
+    ids are decoded again in the same task, and the job fails unless they give back the text.
     """
     merger, splitter = Merger(vocabulary.ranks), regex.compile(vocabulary.pattern)
+    tokens = _tokens_by_id(vocabulary)
 
     def token_ids(texts: pa.Array) -> pa.Array:
         pieces = [pa.array(splitter.findall(text), pa.binary()) for text in texts.to_pylist()]
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         by_piece = merger.token_ids(distinct.dictionary).take(distinct.indices)
         bounds = by_piece.offsets.take([0, *accumulate(map(len, pieces))])
-        return pa.ListArray.from_arrays(bounds, by_piece.values)
+        ids = pa.ListArray.from_arrays(bounds, by_piece.values)
+        if verify and not _joined(ids, tokens).equals(texts.cast(pa.binary())):
+            raise ValueError("token ids do not decode to their text; does the pattern skip some?")
+        return ids
 
-    return docs.withColumn(output, text_udf(token_ids, "array<int>", _CHUNK_BYTES)(text_col))
+    encoded = text_udf(token_ids, "array<int>", _CHUNK_BYTES, pinned=True)
+    return docs.withColumn(output, encoded(text_col))
 
 
 def decode(
@@ -73,15 +86,24 @@ def decode(
     They are bytes since a slice of ids may end inside a character. The result is null if the
     array is null or holds a null or unknown id.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    tokens = _tokens_by_id(vocabulary)
 
     @F.arrow_udf("binary")
-    def joined_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        parts = tokens.take(pc.if_else(known, ids, None))
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(parts, counts), b""), None)
-
-    return docs.withColumn(output, joined_tokens(ids_col))
+    def decoded(lists: pa.Array) -> pa.Array:
+        firsts = range(0, len(lists), _DECODED_ROWS)
+        return pa.concat_arrays([_joined(lists.slice(at, _DECODED_ROWS), tokens) for at in firsts])
+
+    return docs.withColumn(output, decoded(ids_col))
+
+
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _joined(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    parts = tokens.take(pc.if_else(known, ids, None))
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(parts, counts), b""), None)

@@ -68,7 +68,7 @@ def test_odd_texts_encode_like_tiktoken_and_decode_again(spark, vocabulary, expe
         " ".join(f"a{chr(point)}1" for point in range(0x800)),
     ]
     docs = with_clashes(frame(spark, [(None, text) for text in texts]), "token_ids", "decoded")
-    result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    result = bpe.decode(bpe.encode(docs, vocabulary, verify=True), vocabulary)
     assert result.columns == docs.columns
     assert "Exchange" not in physical_plan(result)
     results = records(result)
@@ -89,6 +89,12 @@ def test_no_documents_give_no_rows(spark, vocabulary):
     assert rows(bpe.decode(bpe.encode(frame(spark, []), vocabulary), vocabulary)) == []
 
 
+def test_verifying_catches_a_pattern_that_skips_text(spark, vocabulary):
+    lossy = bpe.Vocabulary(vocabulary.ranks, pattern=r"\w+")
+    with pytest.raises(Exception, match="do not decode"):
+        rows(bpe.encode(frame(spark, [(1, "two words")]), lossy, verify=True))
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
@@ -101,3 +107,7 @@ def test_the_report_has_the_digests_of_tiktokens_ids(spark, sample, expected_ids
         digests = (sha256(pack(f"<{len(ids)}I", *ids)), sha256(document["text"].encode()))
         expected.append((document["doc_id"], len(ids), *(each.hexdigest() for each in digests)))
     assert rows(plans.token_round_trip(spark, sample)) == sorted(expected)
+
+
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark, sample):
+    assert physical_plan(plans.token_round_trip(spark, sample)).count("in_chunks(") == 1

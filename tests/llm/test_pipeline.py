@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from fieldtally.llm import bpe
+from fieldtally.llm.plans import multilingual_vocabulary
 from tests.llm.corpus import edited, frame, prose, with_clashes
 from tests.support import rows
 
@@ -15,7 +17,8 @@ def run_on(spark, folder, documents, labels):
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    stages = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = dict(corpus_pipeline.STAGES)
+    stages = {name: spark.read.parquet(f"{folder}/out/{name}") for name in names}
     assert all(table.dtypes == docs.dtypes for table in list(stages.values())[:-1])
     return stages, result
 
@@ -39,8 +42,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert set(ids["mix"]) < set(ids["near_dedup"])
     assert len(set(ids["mix"])) < len(ids["mix"]) == pytest.approx(len(ids["near_dedup"]), rel=0.5)
     assert ids["tokenize"] == ids["mix"]
-    for tokens, count, intact in rows(result, "token_ids", "n_tokens", "round_trip"):
-        assert len(tokens) == count and intact
+    decoded = bpe.decode(result, multilingual_vocabulary())
+    for doc_id, tokens, count, text in rows(decoded, "doc_id", "token_ids", "n_tokens", "decoded"):
+        assert (len(tokens), text.decode()) == (count, texts.get(doc_id, prose(600)) or "")
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
