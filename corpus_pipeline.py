@@ -11,6 +11,8 @@ columns are carried along whatever their names, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from fieldtally.llm.mixing import mix_sources
 from fieldtally.llm.near_dedup import drop_near_copies
 from fieldtally.llm.plans import MIX, SITE_COLUMNS, multilingual_vocabulary, read_corpus_table
 from fieldtally.llm.quality import drop_low_quality
+from fieldtally.session import build_session
 from fieldtally.sources.files import unused_path
 from fieldtally.sources.scratch import shared_folder
 
@@ -52,15 +55,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by `token_ids`, `n_tokens` and `round_trip`.
+    """Replace each row's text by `token_ids` and `n_tokens`, once the ids decode to it again.
 
-    The last says that the ids decode to the text again. Columns of these names are replaced.
+    Repeated rows stay, and columns of these two names are replaced.
     """
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trip")
-    intact = F.col("round_trip") == F.coalesce("text", F.lit("")).cast("binary")
-    counted = F.array_size("token_ids").cast("long")
-    return decoded.withColumns({"round_trip": intact, "n_tokens": counted}).drop("text")
+    encoded = bpe.encode(docs, multilingual_vocabulary(), verify=True)
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
@@ -85,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
