@@ -34,10 +34,13 @@ def text_udf(
     that, by declaring that it may not be repeated.
     """
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-        chunks = _chunks(sizes, chunk_bytes)
-        return pa.concat_arrays([compute(*(each[rows] for each in columns)) for rows in chunks])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
+            for rows in _chunks(sizes, chunk_bytes):
+                yield compute(*(column[rows] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(in_chunks, returns)
     udf = udf.asNondeterministic() if pinned else udf

@@ -26,7 +26,7 @@ from fieldtally.llm.merges import Merger
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # How much is encoded and decoded at a time.
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 _DECODED_ROWS = 256
 
 
@@ -90,6 +90,7 @@ def decode(
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         firsts = range(0, len(lists), _DECODED_ROWS)
         return pa.concat_arrays([_joined(lists.slice(at, _DECODED_ROWS), tokens) for at in firsts])
 

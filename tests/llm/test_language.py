@@ -10,7 +10,7 @@ from fieldtally.llm import plans
 from fieldtally.llm.gru import PAD, Network
 from fieldtally.llm.language import Training, fit_language_model, identify_languages, language_spans
 from tests.llm.corpus import frame, prose, with_clashes
-from tests.support import records, rows
+from tests.support import physical_plan, records, rows
 
 LABELLED = "text string, lang string"
 
@@ -70,6 +70,7 @@ def test_new_and_odd_texts(spark, model):
     cases += [(None, "und"), ("", "und"), ("12 + 3 🦉", "und")]
     cases += [("ö", "soft"), (mostly_hard, "hard")]
     docs = with_clashes(frame(spark, cases, LABELLED), "score")
+    assert physical_plan(identify_languages(docs, model)).count("in_chunks(") == 1
     guesses = records(identify_languages(docs, model))
     assert [guess["lang_pred"] for guess in guesses] == [lang for _, lang in cases]
     assert [guess["score"] for guess in guesses if guess["lang"] == "und"] == [0, 0, 0]
