@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fieldtally.llm.frames import uniform
 from fieldtally.operators.joins import attach
@@ -34,8 +35,8 @@ def mix_sources(
 
     `weights` are relative, and are shared out among the sources that occur; a source without one
     is left out. By default a source's weight is its size to the power `exponent`, which lifts small
-    sources. Sizes count documents, or add up `size_col`, where null or less than 1 counts as 1.
-    The mix is expected to be `epochs` times as large as the input.
+    sources. Sizes count documents, or add up `size_col`: its numbers, or the lengths of its texts,
+    where null or less than 1 counts as 1. The mix is expected to be `epochs` times the input.
 
     All columns stay. Added, or replaced if present, are the source's `rate`, `copy_no` from 1, and
     `shuffle_key`, which picks a row's partition and its place there. Null is a source like any
@@ -43,8 +44,7 @@ def mix_sources(
     """
     if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("weights and epochs must be finite and not negative")
-    size = F.greatest(F.col(size_col), F.lit(1)) if size_col else F.lit(1)
-    source = F.col(source_col).alias("source")
+    size, source = _size(docs, size_col), F.col(source_col).alias("source")
     sizes = checkpoint(docs.groupBy(source).agg(F.sum(size.cast("double")).alias("size")))
     rows = docs.select(F.struct("*").alias("row"), source, F.col(id_col).alias("id"))
 
@@ -88,6 +88,13 @@ def poisson_quantile(level: Column, rate: Column) -> Column:
     )["count"]
 
 
+def _size(docs: DataFrame, size_col: str | None) -> Column:
+    if size_col is None:
+        return F.lit(1)
+    is_text = isinstance(docs.schema[size_col].dataType, StringType)
+    return F.greatest(F.length(size_col) if is_text else F.col(size_col), F.lit(1))
+
+
 def _rates(
     sizes: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, epochs: float
 ) -> DataFrame:

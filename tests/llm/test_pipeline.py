@@ -1,6 +1,9 @@
 """The corpus pipeline, stage by stage on planted and odd rows."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fieldtally.llm import bpe
@@ -40,7 +43,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert ids["exact_dedup"] == [0, *range(2, 200), 300, 302, 400, 402, None]
     assert ids["near_dedup"] == [0, *range(2, 200), 300, 400, 402, None]
     assert set(ids["mix"]) < set(ids["near_dedup"])
-    assert len(set(ids["mix"])) < len(ids["mix"]) == pytest.approx(len(ids["near_dedup"]), rel=0.5)
+    assert len(set(ids["mix"])) < len(ids["mix"])
+    before, after = (
+        dict(rows(stages[name].groupBy("source").agg(F.sum(F.length("text")))))
+        for name in ("near_dedup", "mix")
+    )
+    share = math.sqrt(before["s1"]) / sum(map(math.sqrt, before.values()))
+    assert after["s1"] == pytest.approx(share * sum(before.values()), rel=0.2)
+    assert ids["mix"].count(None) < 50
     assert ids["tokenize"] == ids["mix"]
     decoded = bpe.decode(result, multilingual_vocabulary())
     for doc_id, tokens, count, text in rows(decoded, "doc_id", "token_ids", "n_tokens", "decoded"):
