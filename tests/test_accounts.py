@@ -150,3 +150,11 @@ def test_orphans_are_counted_and_nulls_are_not_orphans(contest):
         ("score_entries", "score_run_id", "r", 1),
         ("score_entries", "student_id", "S", 2),
     ]
+
+
+def test_a_later_backfill_stamps_its_own_time(contest):
+    contest.add(SIGNUPS, [{"id": "a"}])
+    for day in ("2025-12-01", "2025-12-05"):
+        backfill_accounts(contest.warehouse, at(day))
+    stamps = rows(contest.warehouse.read(ACCOUNTS), "created_at", "updated_at")
+    assert stamps == [(at("2025-12-01"), at("2025-12-05"))]
