@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (after Lu and others, 2012).
 
 1. Pivots from a bounded sample cut the space into cells, and every row and query joins its nearest.
-2. Each cell is summarised by its size, its radius and the rows nearest its pivot, the witnesses.
+2. Each cell is summarised by its size, its radius and a few rows near its pivot, the witnesses.
 3. Neighbouring cells' queries form groups. The witnesses give each query a score that it is sure to
    reach, and so each group the distance from each pivot below which no row can matter to it.
 4. A row is sent only to the groups whose bound it passes. Each group is solved by matrix products,
@@ -30,6 +30,7 @@ from fieldtally.sources.scratch import checkpoint
 MAX_PIVOTS = 1_024
 SAMPLE_PER_PIVOT = 16
 
+_TILE = ("group", "query_slice", "row_slice")
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -64,8 +65,7 @@ def nearest_neighbours(
         columns = np.hstack([np.empty((3, 0), np.int64), *found])
         return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
-    tile = ["group", "query_slice", "row_slice"]
-    left, right = (fan_out(side, *tile).groupBy(tile) for side in (asked, sent))
+    left, right = (fan_out(side, *_TILE).groupBy(*_TILE) for side in (asked, sent))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         left.cogroup(right)
@@ -90,21 +90,23 @@ def route(
     row_slices = np.maximum(np.ceil(reached @ sizes / tile_rows), 1).astype(int)
     slices = {"query_slices": query_slices, "row_slices": row_slices}
 
-    def tiled(side: DataFrame, own: str, other: str, **routes: np.ndarray) -> DataFrame:
+    def in_groups(side: DataFrame, **routes: np.ndarray) -> DataFrame:
         routes |= {name: counts[routes["group"]] for name, counts in slices.items()}
-        return (
-            side.join(F.broadcast(spark.createDataFrame(pa.table(routes))), "cell")
-            .where(F.col("distance") >= F.col("bound"))
-            .withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select("group", "query_slice", "row_slice", "id", "vector")
-        )
+        return side.join(F.broadcast(spark.createDataFrame(pa.table(routes))), "cell")
 
     group, cell = np.nonzero(reached)
-    cells = np.arange(len(centres))
+    asked = in_groups(queries, cell=np.arange(len(centres)), group=group_of_cell)
+    sent = in_groups(data, cell=cell, group=group, bound=bounds[reached])
+    needed = sent.where(F.col("distance") >= F.col("bound"))
+    return _tiled(asked, "query_slice", "row_slice"), _tiled(needed, "row_slice", "query_slice")
+
+
+def _tiled(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+    """Each row in one slice of its own axis and in all of the other, so every pair meets once."""
     return (
-        tiled(queries, "query_slice", "row_slice", cell=cells, group=group_of_cell, bound=0 * cells),
-        tiled(data, "row_slice", "query_slice", cell=cell, group=group, bound=bounds[reached]),
+        side.withColumn(own_axis, F.pmod(F.xxhash64("id"), f"{own_axis}s"))
+        .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(f"{other_axis}s") - 1)))
+        .select(*_TILE, "id", "vector")
     )
 
 
@@ -144,9 +146,10 @@ def _cell_stats(rows: DataFrame, cells: int) -> np.ndarray:
 
 
 def _witnesses(data: DataFrame, per_cell: int) -> tuple[np.ndarray, np.ndarray]:
-    nearness = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))
-    nearest = data.withColumn("nearness", nearness).where(F.col("nearness") <= per_cell)
-    return _ids_and_matrix(nearest.toArrow())
+    """From each of `per_cell` random shares of every cell, the row nearest to the pivot."""
+    share = F.pmod(F.xxhash64("id"), F.lit(per_cell))
+    nearest = F.min(F.struct("distance", "id", "vector")).alias("row")
+    return _ids_and_matrix(data.groupBy("cell", share).agg(nearest).select("row.*").toArrow())
 
 
 def _group_cells(queries_per_cell: np.ndarray, tile_queries: int) -> tuple[np.ndarray, np.ndarray]:
