@@ -132,6 +132,7 @@ def test_trip_windows_are_added_and_moved(run, spark, contest):
 )
 def test_a_job_publishes_into_the_data_folder(run, contest, command):
     contest.add(SIGNUPS, [{"id": "a"}])
+    contest.add(OBSERVATIONS, [sighting(2, observed_on=date(2025, 11, 9))])
     contest.add(OBSERVATION_PAGES, [page(1, document(1, None), project="p")])
     run(command)
     assert list(Path(contest.folder).rglob("_SUCCESS"))
