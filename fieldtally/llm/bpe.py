@@ -2,17 +2,22 @@
 
 A text is split into pieces by a pattern, and each piece is merged into tokens on its own; see
 `fieldtally.llm.merges`. Pieces repeat so much that only the distinct ones of a chunk are merged.
-What counts as a letter or a number follows the Unicode version of the installed `regex` package.
+
+The `regex` package takes up new Unicode versions well before the tokenizer libraries do, for which
+the newest letters and numbers are still unassigned. To split as they do, only those that Arrow's
+Unicode tables know as well count here.
 """
 
 from __future__ import annotations
 
+import sys
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -29,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CHUNK_BYTES = 2**21
 _DECODED_ROWS = 256
 
+# A code point that Unicode will never assign.
+_UNASSIGNED = "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -61,11 +69,11 @@ def encode(
     ordinary text. Rows are independent: repeats stay, and no rows give no rows. With `verify` the
     ids are decoded again in the same task, and the job fails unless they give back the text.
     """
-    merger, splitter = Merger(vocabulary.ranks), regex.compile(vocabulary.pattern)
+    merger, split = Merger(vocabulary.ranks), _splitter(vocabulary.pattern)
     tokens = _tokens_by_id(vocabulary)
 
     def token_ids(texts: pa.Array) -> pa.Array:
-        pieces = [pa.array(splitter.findall(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         by_piece = merger.token_ids(distinct.dictionary).take(distinct.indices)
         bounds = by_piece.offsets.take([0, *accumulate(map(len, pieces))])
@@ -97,6 +105,26 @@ def decode(
     return docs.withColumn(output, decoded(ids_col))
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts a text into the pattern's matches, taking the newest characters for unassigned."""
+    compiled, newest = regex.compile(pattern), _newest_characters()
+    masks = dict.fromkeys(map(ord, newest), _UNASSIGNED)
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or newest.isdisjoint(text):
+            return compiled.findall(text)
+        return [text[slice(*match.span())] for match in compiled.finditer(text.translate(masks))]
+
+    return split
+
+
+def _newest_characters() -> frozenset[str]:
+    """The letters and numbers that `regex` knows and Arrow does not."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", every))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
 def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())

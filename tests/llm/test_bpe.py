@@ -78,6 +78,14 @@ def test_odd_texts_encode_like_tiktoken_and_decode_again(spark, vocabulary, expe
         assert row["decoded"].decode() == (row["text"] or "")
 
 
+def test_every_character_splits_as_it_does_in_tiktoken(spark, vocabulary, expected_ids):
+    # After a letter or a number `'s` is one piece; after a symbol the apostrophe joins the symbol.
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s " for point in points[first::64]) for first in range(64)]
+    encoded = rows(bpe.encode(frame(spark, list(enumerate(texts))), vocabulary, verify=True))
+    assert [number for number, text, ids in encoded if ids != expected_ids(text)] == []
+
+
 def test_ids_that_name_no_token_decode_to_null(spark, vocabulary):
     lead_byte = vocabulary.ranks[b"\xc3"]
     lists = list(enumerate([[lead_byte], [], None, [lead_byte, None], [-1], [10**6]]))
