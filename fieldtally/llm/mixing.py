@@ -3,13 +3,13 @@
 A source that should make up more of the mix than it does of the corpus must be repeated, and one
 that should make up less must be thinned. Its rate is the mean number of times that each of its
 documents has to appear. Every document draws its own count from a Poisson distribution with that
-mean, seeded by a hash of its id, so no source is ever gathered, sorted or numbered.
+mean, seeded by a hash of its key, so no source is ever gathered, sorted or numbered.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def mix_sources(
     epochs: float = 1.0,
     size_col: str | None = None,
     source_col: str = "source",
-    id_col: str = "doc_id",
+    key: Sequence[str] = ("doc_id",),
     seed: int = 0,
 ) -> DataFrame:
     """The documents, repeated or left out to meet the weights in expectation, in random order.
@@ -40,13 +40,14 @@ def mix_sources(
 
     All columns stay. Added, or replaced if present, are the source's `rate`, `copy_no` from 1, and
     `shuffle_key`, which picks a row's partition and its place there. Null is a source like any
-    other. Rows with the same id, null included, draw the same number. No rows give no rows.
+    other, and no rows give no rows. Rows that agree in all `key` columns, nulls included, draw the
+    same number and the same places. So where ids may be null or shared, add the text to the key.
     """
     if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("weights and epochs must be finite and not negative")
     size, source = _size(docs, size_col), F.col(source_col).alias("source")
     sizes = checkpoint(docs.groupBy(source).agg(F.sum(size.cast("double")).alias("size")))
-    rows = docs.select(F.struct("*").alias("row"), source, F.col(id_col).alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), source, F.xxhash64(*key).alias("id"))
 
     count = poisson_quantile(uniform(F.lit(seed), "id"), F.col("rate"))
     copies = (

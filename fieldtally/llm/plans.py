@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SITE_COLUMNS = {"host_col": "source", "path_col": "lang"}
 
 # Each source's share of the characters follows the square root of its share in the input.
-MIX = {"exponent": 0.5, "epochs": 1.0, "size_col": "text"}
+MIX = {"exponent": 0.5, "epochs": 1.0, "size_col": "text", "key": ("doc_id", "text")}
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),

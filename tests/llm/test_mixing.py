@@ -83,6 +83,20 @@ def test_odd_rows_are_drawn_like_any_other(spark):
     assert rows(mix_sources(frame(spark, [], SOURCED))) == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_are_drawn_and_placed_apart(spark, shared_id):
+    docs = spark.range(6_000).select(
+        F.when(F.col("id") < 2_000, shared_id).otherwise(F.col("id")).alias("doc_id"),
+        F.floor(F.col("id") / 2_000).alias("source"),
+        F.format_string("text %04d", "id").alias("text"),
+    )
+    mixed = mix_sources(docs, **plans.MIX).withColumn("task", F.spark_partition_id())
+    sources, tasks = map(Counter, zip(*in_order(mixed, "source", "task")))
+    assert sources == pytest.approx({0: 2_000, 1: 2_000, 2: 2_000}, rel=0.1)
+    assert max(tasks.values()) < 1.5 * min(tasks.values())
+
+
 def test_negative_weights_are_refused(uneven):
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(uneven, {"web": -1})
