@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
@@ -137,6 +138,19 @@ def large_input_plans(spark: SparkSession):
         yield
 
 
+def losing_shuffles(
+    spark: SparkSession, job: Callable[[], DataFrame], seconds: float, losses: int = 4
+) -> pa.Table:
+    """Run a job, and lose all shuffle output at even steps within its first `seconds`."""
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(lambda: job().toArrow())
+        for _ in range(losses):
+            wait([running], timeout=seconds / losses)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return running.result()
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows in their order, with timestamps as UTC datetimes."""
     return frame.toArrow().to_pylist()

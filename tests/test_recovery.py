@@ -1,13 +1,9 @@
 """Results stay exact when shuffle output is lost mid-job, as it is with a lost executor."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from fieldtally.plans import audit, exports, ingest, people, standings, upkeep, wildlife
-from tests.support import assert_same_rows, run_sql, sql_of
-
-LOSSES = 4
+from tests.support import assert_same_rows, losing_shuffles, run_sql, sql_of
 
 # Plans that sample, number rows or iterate, and so could differ when a stage is run again.
 SENSITIVE_PLANS = [
@@ -24,10 +20,5 @@ SENSITIVE_PLANS = [
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("plan", SENSITIVE_PLANS, ids=lambda plan: plan.__name__)
 def test_a_plan_survives_losing_all_shuffle_output(spark, odd_contest, plan):
-    environment = spark.sparkContext._jsc.sc().env()
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(lambda: odd_contest.run(plan).toArrow())
-        for _ in range(LOSSES):
-            wait([running], timeout=0.35)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert_same_rows(running.result(), run_sql(odd_contest.folder, sql_of(plan)))
+    result = losing_shuffles(spark, lambda: odd_contest.run(plan), seconds=1.4)
+    assert_same_rows(result, run_sql(odd_contest.folder, sql_of(plan)))
