@@ -55,9 +55,11 @@ def in_latest_run(spark: SparkSession, folder: str) -> DataFrame:
     return scored.limit(0) if run_id(spark, folder) is None else scored
 
 
-def latest_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The legacy entries of the latest run."""
-    return entries_of_run(read_table(spark, folder, schemas.SCORE_ENTRIES), run_id(spark, folder))
+def latest_entries(
+    spark: SparkSession, folder: str, entries: schemas.Table = schemas.SCORE_ENTRIES
+) -> DataFrame:
+    """The legacy entries of the latest run, from the given table or from a rebuilt one."""
+    return entries_of_run(read_table(spark, folder, entries), run_id(spark, folder))
 
 
 def participants(spark: SparkSession, folder: str) -> DataFrame:

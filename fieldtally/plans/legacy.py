@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import legacy, runs
 from fieldtally.plans import inputs
-from fieldtally.schemas import DAILY_SCORES, ROSTER, SCORE_ENTRIES, SCORE_RUNS, STUDENT_IDENTITIES
+from fieldtally.schemas import (
+    DAILY_SCORES,
+    ROSTER,
+    SCORE_ENTRIES,
+    SCORE_RUNS,
+    STUDENT_IDENTITIES,
+    Table,
+)
 from fieldtally.sources.warehouse import read_table
 
 
@@ -42,15 +49,17 @@ def sum_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return legacy.student_totals(read_table(spark, folder, SCORE_ENTRIES))
 
 
-def breakdown_board(spark: SparkSession, folder: str) -> DataFrame:
+def breakdown_board(spark: SparkSession, folder: str, entries: Table = SCORE_ENTRIES) -> DataFrame:
     """The latest run's totals and breakdowns per roster login."""
-    return legacy.by_total_points(_lines(spark, folder), "user_login")
+    return legacy.by_total_points(_lines(spark, folder, entries), "user_login")
 
 
-def identity_breakdown_board(spark: SparkSession, folder: str) -> DataFrame:
+def identity_breakdown_board(
+    spark: SparkSession, folder: str, entries: Table = SCORE_ENTRIES
+) -> DataFrame:
     """The latest run's totals and breakdowns per active identity."""
     lines = legacy.identity_breakdown_lines(
-        inputs.latest_entries(spark, folder),
+        inputs.latest_entries(spark, folder, entries),
         read_table(spark, folder, ROSTER),
         read_table(spark, folder, STUDENT_IDENTITIES),
     )
@@ -62,9 +71,11 @@ def any_adult(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, folder).select("user_login", "display_name", "is_adult")
 
 
-def adult_student_split(spark: SparkSession, folder: str) -> DataFrame:
+def adult_student_split(
+    spark: SparkSession, folder: str, entries: Table = SCORE_ENTRIES
+) -> DataFrame:
     """The latest run's people and points for adults, students and unknown."""
-    return legacy.adult_student_split(_lines(spark, folder))
+    return legacy.adult_student_split(_lines(spark, folder, entries))
 
 
 def run_over_run_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +104,6 @@ def compute_legacy_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    entries = inputs.latest_entries(spark, folder)
-    return legacy.breakdown_lines(entries, read_table(spark, folder, ROSTER))
+def _lines(spark: SparkSession, folder: str, entries: Table = SCORE_ENTRIES) -> DataFrame:
+    latest = inputs.latest_entries(spark, folder, entries)
+    return legacy.breakdown_lines(latest, read_table(spark, folder, ROSTER))

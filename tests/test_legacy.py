@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from fieldtally.jobs.scoring import rebuild_score_entries
+from fieldtally.jobs.scoring import REBUILT_SCORE_ENTRIES, rebuild_score_entries
 from fieldtally.operators.legacy import breakdown_lines
 from fieldtally.plans import boards, legacy
 from fieldtally.schemas import (
@@ -16,6 +16,7 @@ from fieldtally.schemas import (
     SCORE_RUNS,
     STUDENT_IDENTITIES,
 )
+from fieldtally.sources.warehouse import Warehouse
 from tests.support import at, in_order, rows, settings, sighting
 
 
@@ -123,6 +124,20 @@ def test_derived_entries_follow_their_formulas_and_read_back(contest):
     assert [line[2:7] for line in rows(lines)] == [(*row[2:4], *row[8:11]) for row in derived]
 
 
+def test_the_boards_can_show_rebuilt_entries_in_place_of_the_given_ones(contest):
+    contest.add(SCORE_ENTRIES, [entry("a", 99)])
+    contest.add(STUDENT_IDENTITIES, [("a", "inat", "ana")])
+    contest.add(OBSERVATIONS, [sighting(1), sighting(2, taxon=2)])
+    stored = rebuild_score_entries(Warehouse(contest.spark, contest.folder))
+    earned = dict(rows(stored, "student_id", "total_points"))["a"]
+
+    assert 0 < earned < 99
+    for plan in (legacy.breakdown_board, legacy.identity_breakdown_board):
+        assert rows(contest.run(plan), "total_points") == [(99,)]
+        rebuilt = contest.run(plan, entries=REBUILT_SCORE_ENTRIES)
+        assert in_order(rebuilt, "total_points")[0] == (earned,)
+
+
 @pytest.mark.parametrize("plan", [legacy.json_field, legacy.sum_breakdown])
 def test_a_malformed_number_fails_every_reader_of_all_entries(contest, plan):
     contest.add(SCORE_ENTRIES, [{"student_id": "a", "breakdown_json": '{"D":"abc","O":2}'}])
