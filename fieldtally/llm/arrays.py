@@ -123,9 +123,8 @@ def split_words(texts: pa.Array) -> Words:
     data, lengths = utf8_bytes(split.flatten())
     text_of_word = pc.list_parent_indices(split).to_numpy()[lengths > 0]
     lengths = lengths[lengths > 0]
-    _, place = expand(lengths)
-    hashes = np.add.reduceat(mix((place << 8 | data).view(np.uint64)), starts(lengths))
-    return Words(mix(hashes), lengths, np.bincount(text_of_word, minlength=len(texts)))
+    per_text = np.bincount(text_of_word, minlength=len(texts))
+    return Words(_hash_runs(data, lengths), lengths, per_text)
 
 
 def count_shingles(words: Words, size: int) -> Shingles:
@@ -144,6 +143,19 @@ def count_shingles(words: Words, size: int) -> Shingles:
     return Shingles(*np.unique(keys, return_counts=True))
 
 
+def _hash_runs(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash runs of one or more bytes that lie end to end, eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    blocks = (lengths + 7) >> 3
+    run, number = expand(blocks)
+    # The bytes left in its run give a block its place, and tell zero bytes from padding.
+    left = lengths[run] - 8 * number
+    values = eight_from[np.cumsum(lengths)[run] - left]
+    values <<= (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+    return np.add.reduceat(mix(mix(values) + left.view(np.uint64)), starts(blocks))
+
+
 def _chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     ends = np.cumsum(sizes)
     first = 0

@@ -30,14 +30,7 @@ _SHORT_WORD_BYTES = 3
 
 def text_statistics(texts: pa.Array) -> pa.Array:
     """The `STATISTICS` of each text of a chunk. Those of an empty text are all 0."""
-    rows, kinds = len(texts), len(_CLASSES) + 1
-    class_of_byte = np.full(256, len(_CLASSES))
-    for number, characters in enumerate(_CLASSES):
-        class_of_byte[list(characters.encode())] = number
-    data, lengths = utf8_bytes(texts)
-    slots = np.repeat(np.arange(rows) * kinds, lengths) + class_of_byte[data]
-    by_class = np.bincount(slots, minlength=rows * kinds).reshape(rows, kinds)[:, :-1]
-
+    rows, shares = len(texts), _class_shares(texts)
     words = split_words(texts)
     text_of_word = np.repeat(np.arange(rows), words.per_text)
     word_count = np.maximum(words.per_text, 1)
@@ -50,7 +43,7 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     np.maximum.at(commonest, vocabulary.texts, vocabulary.counts)
     stutters = (np.diff(words.hashes) == 0) & (np.diff(text_of_word) == 0)
     columns = [
-        by_class / np.maximum(lengths, 1)[:, None],
+        shares,
         np.log1p(words.per_text),
         np.log1p(per_word(text_of_word, words.lengths)),
         per_word(text_of_word, words.lengths <= _SHORT_WORD_BYTES),
@@ -59,3 +52,17 @@ def text_statistics(texts: pa.Array) -> pa.Array:
         per_word(trigrams.texts, trigrams.counts - 1),
     ]
     return matrix_rows(np.column_stack(columns).astype(np.float32))
+
+
+def _class_shares(texts: pa.Array) -> np.ndarray:
+    """Per text, the share of its bytes in each of the `_CLASSES`."""
+    kinds = len(_CLASSES)
+    class_of_byte = np.full(256, kinds, np.uint8)
+    for number, characters in enumerate(_CLASSES):
+        class_of_byte[list(characters.encode())] = number
+    data, lengths = utf8_bytes(texts)
+    classes = class_of_byte[data]
+    places = np.flatnonzero(classes < kinds)
+    slots = np.searchsorted(np.cumsum(lengths), places, side="right") * kinds + classes[places]
+    counts = np.bincount(slots, minlength=len(texts) * kinds).reshape(-1, kinds)
+    return counts / np.maximum(lengths, 1)[:, None]

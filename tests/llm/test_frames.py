@@ -1,5 +1,6 @@
 """Bounded samples, and the handling of text inside a task."""
 
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import count_shingles, split_words, text_udf
 from fieldtally.llm.frames import bounded_sample
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, prose
 from tests.support import rows
 
 
@@ -26,6 +27,25 @@ def test_texts_arrive_whole_and_valid_in_small_chunks(spark):
     assert rows(texts.select(length)) == [(0,), (2,), (2,), (50,)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a\x00é", min_size=1, max_size=26), min_size=1))
+def test_words_share_a_hash_only_if_they_are_equal(words):
+    words = [*words, *reversed(words), "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    hashes = split_words(pa.array([" ".join(words)])).hashes
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_hashing_a_long_text_takes_memory_by_the_word():
+    text = pa.array([prose(1, 1_000) * 200])
+    tracemalloc.start()
+    try:
+        words = split_words(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * len(words.hashes)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAé \n\u2003", max_size=30), min_size=1, max_size=5), st.integers(1, 4))
 def test_shingles_are_counted_like_tuples_of_words(texts, size):
