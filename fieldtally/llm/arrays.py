@@ -119,7 +119,8 @@ class Shingles(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Find and hash the words of a chunk of texts."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # After final white space Arrow looks at the byte beyond the text, and may then miss the split.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     data, lengths = utf8_bytes(split.flatten())
     text_of_word = pc.list_parent_indices(split).to_numpy()[lengths > 0]
     lengths = lengths[lengths > 0]

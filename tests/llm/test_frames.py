@@ -1,5 +1,6 @@
 """Bounded samples, and the handling of text inside a task."""
 
+import random
 import tracemalloc
 from collections import Counter
 
@@ -35,6 +36,15 @@ def test_words_share_a_hash_only_if_they_are_equal(words):
     assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
 
 
+def test_white_space_that_ends_a_chunk_is_no_part_of_a_word():
+    # Many chunks in a row, so that some lie in memory just before the remains of an earlier one.
+    draw = random.Random(1)
+    for _ in range(3_000):
+        texts = ["".join(draw.choices("aé \n\u2003", k=draw.randint(0, 30))) for _ in range(3)]
+        expected = [len(word.encode()) for text in texts for word in text.split()]
+        assert list(split_words(pa.array(texts)).lengths) == expected
+
+
 def test_hashing_a_long_text_takes_memory_by_the_word():
     text = pa.array([prose(1, 1_000) * 200])
     tracemalloc.start()
