@@ -29,7 +29,7 @@ def scans(spark, ledger):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('API_KEY" : "not/a+real.key"', [("assign", "not/a+real.key")]),
+        ('API_KEY" : "not/a+real.key"', [("assign", 'API_KEY" : "not/a+real.key')]),
         ("token=elevenchars", []),
         ("token=secret = swallowed-by-the-first", []),
         ("to\u212aen=kelvin-is-not-a-k", []),
@@ -52,7 +52,7 @@ def test_odd_rows_get_the_findings_of_their_own_text(spark, tmp_path):
     docs = [(1, f"🦉 token={HEX}"), (2, None), (3, ""), (4, long), (None, HEX), (5, HEX), (5, HEX)]
     versions = with_clashes(frame(spark, [*docs, (5, "clean")]), "blob", "place", "findings")
     assert found(scan_for_secrets(versions, str(tmp_path)), "doc_id") == [
-        (1, "assign:8:24,hex:8:24"),
+        (1, "assign:2:24,hex:8:24"),
         (2, ""),
         (3, ""),
         (4, "hex:1000000:1000016"),
@@ -99,7 +99,7 @@ def test_the_report_matches_a_plain_scan(spark, sample):
     assert len(report) == len(documents) and any(row["n_assign"] for row in report.values())
     for document in documents:
         spans = sorted(
-            (match.start(group), number, kind, match.end(group))
+            (match.start(), number, kind, match.end())
             for number, (kind, (pattern, group, least)) in enumerate(patterns.items())
             for match in re.finditer(pattern, document["text"])
             if len(match[group]) >= least
@@ -108,3 +108,13 @@ def test_the_report_matches_a_plain_scan(spark, sample):
         row = report[document["doc_id"]]
         assert row["base_sha256"] == sha256(listed.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in patterns] == [listed.count(kind) for kind in patterns]
+
+
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    docs = [(1, f"🦉 Secret = '{HEX}'"), (2, "password = elevenchars"), (3, None)]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    report = plans.secret_findings(spark, str(tmp_path))
+    assert rows(report, "doc_id", "n_assign", "spans", "base_sha256") == [
+        (doc_id, count, spans, sha256(spans.encode()).hexdigest())
+        for doc_id, count, spans in [(1, 1, "assign:2:28,hex:12:28"), (2, 0, ""), (3, 0, "")]
+    ]
