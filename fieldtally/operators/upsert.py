@@ -39,7 +39,13 @@ def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> Data
     unmapped = [name for name in stored.columns if name not in changes.columns]
     known = stored.select(*keys.columns, *unmapped, F.lit("updated").alias("action"))
     carried = join_with_nulls(known, keys, keys.columns, "left_semi")
-    return join_with_nulls(changes, carried, keys.columns, "left").fillna("inserted", ["action"])
+    # A null-safe join hashes differently, and would shuffle changes that are grouped by key again.
+    has_null = F.array_contains(F.array(*map(F.isnull, keys.columns)), True)
+    if keys.where(has_null).isEmpty():
+        joined = changes.join(carried, keys.columns, "left")
+    else:
+        joined = join_with_nulls(changes, carried, keys.columns, "left")
+    return joined.fillna("inserted", ["action"])
 
 
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

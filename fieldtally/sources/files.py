@@ -28,6 +28,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    file_system, path = _locate(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder, and any that are missing above it."""
     file_system, path = _locate(spark, folder)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,12 @@ from fieldtally.sources import files
 # Key ranges wrap around after this many, so that sparse keys cannot make a folder each.
 MAX_RANGES = 2**16
 
+# A partition may have this many files, and one more for every so many bytes, before it is merged.
+MAX_SMALL_FILES = 8
+_BYTES_PER_FILE = 8 * 2**20
+
+_SPLIT_SETTING, _SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
+
 _FOLDER_NAME = re.compile(r"partition_of_(\d+)=(\d+)")
 
 
@@ -52,6 +59,13 @@ class Partitioning:
         numbers = union_all([frame.select(self._number().alias("number")) for frame in frames])
         return {number for (number,) in numbers.distinct().collect()}
 
+    def clustered_in(self, scan: DataFrame) -> set[int]:
+        """The partitions whose rows lie in so few small splits of a scan that they are compact."""
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        pieces = scan.groupBy(self._number()).agg(F.count_distinct(split))
+        with small_splits(scan.sparkSession):
+            return {number for number, count in pieces.collect() if count < MAX_SMALL_FILES}
+
     def holds(self, numbers: set[int]) -> Column:
         """Whether a row belongs to one of some partitions."""
         listed = self._number().isin(sorted(numbers))
@@ -62,9 +76,14 @@ class Partitioning:
         wraps = key.isNull() | (key < 0) | (key >= width * self.count)
         return listed & (wraps | key.between(min(numbers) * width, (max(numbers) + 1) * width - 1))
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that gives each partition few files, sorted by key. Large ones are split."""
+    def writer(self, rows: DataFrame, settled: DataFrame | None = None) -> DataFrameWriter:
+        """A writer that gives each partition few files, sorted by key. Large ones are split.
+
+        `settled` are further rows that come straight from such files, and so need no shuffle.
+        """
         dealt = rows.withColumn(self._column, self._number()).hint("rebalance", self._column)
+        if settled is not None:
+            dealt = dealt.unionByName(settled.withColumn(self._column, self._number()))
         in_order = dealt.sortWithinPartitions(self._column, *self.layout.key)
         return in_order.write.partitionBy(self._column)
 
@@ -79,3 +98,23 @@ class Partitioning:
             key = F.coalesce(values[0], F.lit(0))
             return F.pmod(F.call_function("div", key, F.lit(layout.range_width)), F.lit(self.count))
         return F.pmod(F.xxhash64(*values), F.lit(self.count))
+
+
+def is_compact(spark: SparkSession, folder: str) -> bool:
+    """Whether a partition's folder has room for one more small file."""
+    count, size = files.usage(spark, folder)
+    return count < MAX_SMALL_FILES + size // _BYTES_PER_FILE
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, scan files in pieces that a task can sort without spilling."""
+    before = spark.conf.get(_SPLIT_SETTING)
+    if before == _SMALL_SPLIT:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)

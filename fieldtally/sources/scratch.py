@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.sources.files import own_subfolder
+from fieldtally.sources.tables import COMPRESSION
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,5 +45,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy for the length of a block, for wide rows whose readers need few columns."""
     spark = rows.sparkSession
     with own_subfolder(spark, shared_folder(spark), "stage") as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=COMPRESSION)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.schemas import Table
 
+# Most stored bytes are JSON text, which this codec packs far tighter than Spark's default.
+COMPRESSION = "zstd"
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a delivered table lies."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from hashlib import sha256
@@ -24,13 +25,13 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small, union_all
+from fieldtally.operators.joins import broadcast_if_small, join_with_nulls, union_all
 from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
-from fieldtally.sources.partitions import Partitioning
+from fieldtally.sources.partitions import Partitioning, is_compact, small_splits
 from fieldtally.sources.scratch import checkpoint, shared_folder
-from fieldtally.sources.tables import empty_table, table_path
+from fieldtally.sources.tables import COMPRESSION, empty_table, table_path
 
 _MAX_NAME_LENGTH = 200
 _FULL, _PARTIAL = "full", "partial"
@@ -95,7 +96,9 @@ class StoredTable:
         # Late deliveries are about to count as published, so their partitions are written too.
         late = [self._delivered.where(is_late) for is_late in self._lateness()]
         numbers = contents.partitioning.numbers_in([keys, *late])
-        return Section(self, self._rows(contents, numbers), contents.partitioning, numbers)
+        compact, settled = self._settled(contents, numbers)
+        loose = self._rows(contents, numbers - compact)
+        return Section(self, loose, contents.partitioning, numbers, settled)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace whole rows by key, writing only the partitions that they fall into."""
@@ -175,6 +178,19 @@ class StoredTable:
                 sources.append(self._delivered.where(reduce(operator.or_, tests)))
         return union_all(sources or [empty_table(self.spark, self.layout)])
 
+    def _settled(self, contents: _Contents, numbers: set[int]) -> tuple[set[int], DataFrame | None]:
+        """Which of the given partitions lie in few files, and their rows but for late ones."""
+        published = numbers & contents.folders.keys()
+        compact = {each for each in published if is_compact(self.spark, contents.folders[each])}
+        scans = [self._load(*map(contents.folders.get, compact))] if compact else []
+        if self._delivered_files and not contents.is_complete and numbers != published:
+            on_time = self._delivered.where(~reduce(operator.or_, self._lateness(), F.lit(False)))
+            unpublished = on_time.where(contents.partitioning.holds(numbers - published))
+            if clustered := contents.partitioning.clustered_in(unpublished):
+                compact |= clustered
+                scans.append(on_time.where(contents.partitioning.holds(clustered)))
+        return compact, union_all(scans) if scans else None
+
     def _still_counting(self, contents: _Contents, numbers: set[int] | None) -> list[Column]:
         """The ways in which a delivered row of the given partitions may not be published yet."""
         tests, published = self._lateness(), set(contents.folders)
@@ -216,7 +232,12 @@ class StoredTable:
         return f"{self.folder}/{number:010d}-{kind}{suffix}"
 
     def _write(
-        self, rows: DataFrame, label: str, partitioning: Partitioning | None, only: set[int] | None
+        self,
+        rows: DataFrame,
+        label: str,
+        partitioning: Partitioning | None,
+        only: set[int] | None,
+        settled: DataFrame | None = None,
     ) -> None:
         path = self._next_path(_FULL if only is None else _PARTIAL, label)
         if self.delivery:
@@ -226,8 +247,11 @@ class StoredTable:
             files.make_folder(self.spark, f"{path}/{partitioning.folder_name(number)}")
         typed = [f"cast(`{name}` as {of}) as `{name}`" for name, of in self.layout.columns.items()]
         rows = rows.selectExpr(*typed)
-        writer = (partitioning.writer(rows) if partitioning else rows.write).mode("append")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        settled = None if settled is None else settled.selectExpr(*typed)
+        writer = partitioning.writer(rows, settled) if partitioning else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with nullcontext() if settled is None else small_splits(self.spark):
+            writer.parquet(path, mode="append", compression=COMPRESSION)
 
     def _load(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.layout.ddl).parquet(*paths)
@@ -235,22 +259,38 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Section:
-    """Some partitions of a table, or all of it, and their current `rows`."""
+    """Some partitions of a table, or all of it, and their current rows.
+
+    `settled` rows already lie in a few files per partition, so those that stay are copied without
+    a shuffle. `loose` rows were delivered late, or are scattered over too many files.
+    """
 
     table: StoredTable
-    rows: DataFrame
+    loose: DataFrame
     partitioning: Partitioning | None
     numbers: set[int] | None
+    settled: DataFrame | None = None
 
-    def publish(self, rows: DataFrame, label: str = "") -> None:
-        """Replace these partitions with `rows`, which must all belong to them."""
+    @property
+    def rows(self) -> DataFrame:
+        """All the current rows."""
+        return self.loose if self.settled is None else self.loose.unionByName(self.settled)
+
+    def publish(self, rows: DataFrame, label: str = "", kept: DataFrame | None = None) -> None:
+        """Replace these partitions with `rows`, which must all belong to them.
+
+        `kept` are those of the settled rows that stay beside them.
+        """
         table = self.table
         partitioning = self.partitioning or Partitioning.for_new(table.spark, table.layout)
-        table._write(rows, label, partitioning, self.numbers)
+        table._write(rows, label, partitioning, self.numbers, kept)
 
     def replace(self, groups: DataFrame, rows: DataFrame, label: str = "") -> None:
         """Swap the rows that match a row of `groups` for `rows`; a group may end up empty."""
-        self.publish(replace_groups(self.rows, groups, rows), label)
+        kept = self.settled
+        if kept is not None:
+            kept = join_with_nulls(kept, groups, groups.columns, "left_anti")
+        self.publish(replace_groups(self.loose, groups, rows), label, kept)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace whole rows by key. They are read three times."""

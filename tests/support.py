@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -203,6 +204,23 @@ def shuffled_rows(frame: DataFrame, column: str | None = None) -> int:
     return sum(count for columns, count in shuffles(frame) if column in (None, *columns))
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and add up what all its stages write to shuffles, those of streams included."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    job()
+    own = takewhile(lambda stage: stage.stageId() > last, newest_first())
+    return sum(stage.shuffleWriteBytes() for stage in own)
+
+
 def sql_of(plan: Plan) -> str | None:
     """The DuckDB SQL that states a plan's result, if there is any."""
     module = f"{plan.__module__}_sql"
