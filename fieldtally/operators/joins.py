@@ -26,6 +26,11 @@ ROWS_PER_SALT = 128
 TILE_ROWS = 1_024
 MAX_TILES_PER_SIDE = 64
 
+# A Bloom filter has at most this many 64-bit words, which fit a broadcast. A key sets a few bits
+# of one word, and with ten million keys about one other row in fifteen passes.
+BLOOM_WORDS = 2**20
+_BLOOM_BITS_PER_KEY = 3
+
 # What a row takes up in a broadcast hash table, apart from the contents of its strings.
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
@@ -69,6 +74,30 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys`, where null equals null. `keys` are read several times.
+
+    If the keys are too many to broadcast, only rows that pass their Bloom filter are shuffled.
+    """
+    if fits_broadcast(keys):
+        return join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_semi")
+    candidates, _ = _sift(rows, keys)
+    return join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out, found with as small a shuffle."""
+    return union_all(parts_without_keys(rows, keys))
+
+
+def parts_without_keys(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The same rows in parts: first those that stay in their task, then any that were shuffled."""
+    if fits_broadcast(keys):
+        return [join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_anti")]
+    candidates, others = _sift(rows, keys)
+    return [others, join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_anti")]
+
+
 def look_up(
     rows: DataFrame, key: str, table: DataFrame, table_key: str, how: str = "left"
 ) -> DataFrame:
@@ -190,6 +219,19 @@ def with_group_stats(
     return join_with_nulls(salted, totals, [*group, "_salt"]).drop("_salt")
 
 
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may match one of the keys and those that cannot."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_BLOOM_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """What a value takes up in a row, with all that is nested in it."""
     nothing = F.lit(0).cast("long")

@@ -1,7 +1,7 @@
 """Keyed merges of a batch of changes into a stored table.
 
 A batch is usually tiny beside its table. While its keys fit a broadcast, stored rows pass from
-scan to output without a shuffle; larger batches fall back to shuffle joins on the key.
+scan to output without a shuffle. A larger batch shuffles only the rows that may have its keys.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls
+from fieldtally.operators.joins import broadcast_if_small, join_with_nulls, without_keys
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -50,10 +50,9 @@ def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> Data
 
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert or replace whole rows by key."""
-    return replace_groups(stored, broadcast_if_small(rows.select(*key)), rows)
+    return replace_groups(stored, rows.select(*key), rows)
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
     """Swap the stored rows that match a row of `groups` for `rows`; a group may end up empty."""
-    kept = join_with_nulls(stored, groups, groups.columns, "left_anti")
-    return kept.unionByName(rows.select(*stored.columns))
+    return without_keys(stored, groups).unionByName(rows.select(*stored.columns))

@@ -25,7 +25,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls, union_all
+from fieldtally.operators.joins import parts_without_keys, union_all
 from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
@@ -287,14 +287,12 @@ class Section:
 
     def replace(self, groups: DataFrame, rows: DataFrame, label: str = "") -> None:
         """Swap the rows that match a row of `groups` for `rows`; a group may end up empty."""
-        kept = self.settled
-        if kept is not None:
-            kept = join_with_nulls(kept, groups, groups.columns, "left_anti")
-        self.publish(replace_groups(self.loose, groups, rows), label, kept)
+        kept, *moved = [None] if self.settled is None else parts_without_keys(self.settled, groups)
+        self.publish(union_all([replace_groups(self.loose, groups, rows), *moved]), label, kept)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace whole rows by key. They are read three times."""
-        self.replace(broadcast_if_small(rows.select(*self.table.layout.key)), rows, label)
+        """Insert or replace whole rows by key. They are read several times."""
+        self.replace(rows.select(*self.table.layout.key), rows, label)
 
 
 class Warehouse:

@@ -22,7 +22,7 @@ from fieldtally.jobs.loading import admitted
 from fieldtally.jobs.scoring import rows_in_scope
 from fieldtally.jobs.upkeep import OBSERVATION_STATUS, only_active
 from fieldtally.operators.boards import day_summaries, overall_from_days
-from fieldtally.operators.joins import broadcast_if_small, distinct_keys, join_with_nulls
+from fieldtally.operators.joins import with_keys
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
 from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
 from fieldtally.operators.scoring import BONUS_GROUP, score_observations
@@ -93,9 +93,9 @@ class _Loader:
     def upsert(self, warehouse: Warehouse, pages: DataFrame, label: str) -> _Edit:
         """Apply a batch of pages to the stored observations."""
         with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
-            ids = distinct_keys(documents, OBSERVATIONS.key)
+            ids = checkpoint(documents.select(*OBSERVATIONS.key).distinct())
             section = warehouse.table(TRACKED_OBSERVATIONS).around(documents)
-            before = section.rows.join(ids, "inat_obs_id", "left_semi")
+            before = with_keys(section.rows, ids)
             after = checkpoint(self._survivors(documents, before))
         section.replace(ids, after, label)
         return _Edit(ids, before, after)
@@ -179,8 +179,8 @@ class _Follower:
         for layout, group, compute in self.chain:
             section.replace(groups, rows, state)
             current = replace_groups(section.rows, groups, rows)
-            groups = broadcast_if_small(touched.select(*group).distinct())
-            members = checkpoint(join_with_nulls(current, groups, groups.columns, "left_semi"))
+            groups = touched.select(*group).distinct()
+            members = checkpoint(with_keys(current, groups))
             rows = compute(members)
             section = self.warehouse.table(layout).around(touched)
         section.replace(groups, rows, state)

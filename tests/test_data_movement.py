@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from fieldtally.jobs.ingest import ingest_as_asked
+from fieldtally.operators import joins
 from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS, Table
 from fieldtally.sources import partitions
+from fieldtally.streaming import observations as streams
 from tests.support import document, page, rows, shuffled_bytes, sighting
 
 STORED = 400
@@ -51,3 +53,24 @@ def test_small_files_do_not_pile_up_in_a_partition(spark, contest, monkeypatch):
         table.upsert(spark.range(number, number + 1))
         assert len(list(max(Path(table.folder).iterdir()).glob("*/*.parquet"))) <= 2
     assert rows(table.read()) == [(number,) for number in range(7)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS])
+def test_key_filters_are_exact_however_full_their_bloom_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    stored = [(n,) for n in [*range(-200, 200), 199, None]]
+    listed = [*stored[::3], (None,), (None,), (999,)]
+    table, keys = spark.createDataFrame(stored, "id long"), spark.createDataFrame(listed, "id int")
+    assert rows(joins.with_keys(table, keys)) == [row for row in stored if row in listed]
+    assert rows(joins.without_keys(table, keys)) == [row for row in stored if row not in listed]
+
+
+def shuffled_by_stream(contest, start) -> int:
+    return shuffled_bytes(contest.spark, lambda: start(contest.warehouse).awaitTermination())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_of_scores_does_not_shuffle_the_table(contest, table_bytes):
+    assert shuffled_by_stream(contest, streams.stream_scores) < 0.2 * table_bytes
+    assert_edited(contest.warehouse.read(streams.LIVE_SCORES))
