@@ -74,3 +74,11 @@ def shuffled_by_stream(contest, start) -> int:
 def test_a_large_batch_of_scores_does_not_shuffle_the_table(contest, table_bytes):
     assert shuffled_by_stream(contest, streams.stream_scores) < 0.2 * table_bytes
     assert_edited(contest.warehouse.read(streams.LIVE_SCORES))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_batches_of_an_ingest_do_not_shuffle_the_table(contest, table_bytes):
+    assert shuffled_by_stream(contest, streams.stream_ingest) < 0.2 * table_bytes
+    contest.add(OBSERVATION_PAGES, [page(2, document(8, None))])
+    assert shuffled_by_stream(contest, streams.stream_ingest) < 0.2 * table_bytes
+    assert_edited(contest.warehouse.read(OBSERVATIONS))
