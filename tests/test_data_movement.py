@@ -8,7 +8,7 @@ import pytest
 
 from fieldtally.jobs.ingest import ingest_as_asked
 from fieldtally.operators import joins
-from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS, Table
+from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, Table
 from fieldtally.sources import partitions
 from fieldtally.streaming import observations as streams
 from tests.support import document, page, rows, shuffled_bytes, sighting
@@ -82,3 +82,10 @@ def test_large_batches_of_an_ingest_do_not_shuffle_the_table(contest, table_byte
     contest.add(OBSERVATION_PAGES, [page(2, document(8, None))])
     assert shuffled_by_stream(contest, streams.stream_ingest) < 0.2 * table_bytes
     assert_edited(contest.warehouse.read(OBSERVATIONS))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_of_boards_does_not_shuffle_the_table(contest, table_bytes):
+    assert shuffled_by_stream(contest, streams.stream_boards) < 0.2 * table_bytes
+    board = contest.warehouse.read(DAILY_BOARD)
+    assert rows(board, "user_login", "obs_count") == [("ana", STORED - 1), ("bo", 2)]
