@@ -13,12 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.points import is_research
+from fieldtally.models.regression import fit_logistic
 from fieldtally.schemas import RANK_COLUMNS
 
 # The number of weights. Traits that collide share one, so allow a few per observer and taxon.
@@ -27,9 +26,8 @@ HASH_SLOTS = 2**17
 # The prior variance of a weight, on the scale of log odds; see `choose_variance`.
 WEIGHT_VARIANCE = 0.1
 
-# The fit ends when a step improves the loss by less than this share. It has no limit on its steps.
+# The fit ends when recent steps improve the loss by less than this share. It has no limit on steps.
 _TOLERANCE = 1e-6
-_UNLIMITED = 2**31 - 1
 _MANY_PHOTOS = 5
 
 
@@ -44,18 +42,14 @@ class GradeModel:
         """Add the `probability` of research grade to each observation."""
         weights, intercept = self.weights, self.intercept
 
-        # Spark's own model may store its weights sparsely, and then walks them all for every row.
         @F.arrow_udf("double")
-        def log_odds(slots: pa.Array, counts: pa.Array) -> pa.Array:
-            terms = weights[slots.flatten().to_numpy()] * counts.flatten().to_numpy()
+        def log_odds(slots: pa.Array) -> pa.Array:
+            terms = weights[slots.flatten().to_numpy()]
             rows = slots.value_parent_indices().to_numpy()
             return pa.array(intercept + np.bincount(rows, terms, len(slots)))
 
-        features = F.unwrap_udt("features")
-        probability = 1 / (1 + F.exp(-log_odds(features["indices"], features["values"])))
-        return _with_features(observations, len(weights)).select(
-            *observations.columns, probability.alias("probability")
-        )
+        probability = 1 / (1 + F.exp(-log_odds(F.array(_slots(len(weights))))))
+        return observations.select(*observations.columns, probability.alias("probability"))
 
 
 def labelled(observations: DataFrame) -> DataFrame:
@@ -71,11 +65,8 @@ def fit(
     [(count, positives)] = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
     if positives in (0, count):
         return GradeModel(np.zeros(1), math.log((positives + 1) / (count - positives + 1)))
-    learner = LogisticRegression(
-        regParam=1 / (variance * count), standardization=False, maxIter=_UNLIMITED, tol=_TOLERANCE
-    )
-    regression = learner.fit(_with_features(examples, slots).select("label", "features"))
-    return GradeModel(regression.coefficients.toArray(), regression.intercept)
+    hashed, groups = examples.select("label", *_slots(slots)), list(map(list, _traits()))
+    return GradeModel(*fit_logistic(hashed, groups, slots, positives / count, variance, _TOLERANCE))
 
 
 def choose_variance(examples: DataFrame, candidates: Sequence[float], folds: int = 4) -> float:
@@ -90,17 +81,23 @@ def choose_variance(examples: DataFrame, candidates: Sequence[float], folds: int
     return min(candidates, key=error)
 
 
-def _with_features(observations: DataFrame, slots: int) -> DataFrame:
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
-    return hasher.transform(observations.withColumn("traits", _traits()))
+def _slots(width: int) -> list[Column]:
+    """For each trait, the slot of its value."""
+    return [
+        F.pmod(F.hash(F.xxhash64(F.lit(name), value)), F.lit(width)).alias(name)
+        for group in _traits()
+        for name, value in group.items()
+    ]
 
 
-def _traits() -> Column:
-    """A token per trait and value. Grades, votes and identifications come later, so have none."""
-    values = {
-        **{name: F.col(name) for name in ("user_login", "taxon_id", "taxon_rank", *RANK_COLUMNS)},
+def _traits() -> list[dict[str, Column]]:
+    """Traits of observer, taxon and evidence. Grades, votes and identifications come later."""
+    taxon = {
+        **{name: F.col(name) for name in ("taxon_id", "taxon_rank", *RANK_COLUMNS)},
         "species_or_finer": F.col("taxon_rank_level") <= 10,
         "identified": F.col("taxon_id").isNotNull(),
+    }
+    evidence = {
         "photos": F.when(F.col("photo_count") > _MANY_PHOTOS, _MANY_PHOTOS).otherwise(
             F.col("photo_count")
         ),
@@ -110,4 +107,4 @@ def _traits() -> Column:
         "located": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
         "dated": F.col("observed_at").isNotNull() | F.col("observed_on").isNotNull(),
     }
-    return F.array([F.xxhash64(F.lit(name), value) for name, value in values.items()])
+    return [{"user_login": F.col("user_login")}, taxon, evidence]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.models import recommend, research_grade
 from fieldtally.plans import inputs, learning, learning_sql
-from fieldtally.schemas import OBSERVATIONS, TAXON_RECORDS
+from fieldtally.schemas import OBSERVATIONS, RANK_COLUMNS, TAXON_RECORDS
 from tests.support import rows, run_sql, sighting
 
 
@@ -69,6 +69,30 @@ def test_the_grade_model_has_one_width_and_reaches_its_optimum(contest):
     assert research_grade.choose_variance(examples, [1e-6, 1.0]) == 1.0
 
 
+def test_traits_that_imply_each_other_are_fitted_in_few_passes(spark, contest):
+    def graded(obs_id):
+        taxon = int(pick.paretovariate(0.4)) % 512
+        lineage = {name: str(taxon >> 7 - depth) for depth, name in enumerate(RANK_COLUMNS)}
+        grade = "research" if pick.random() < 0.1 + 0.1 * (taxon % 9) else "casual"
+        return sighting(obs_id, str(pick.randrange(900)), taxon, quality_grade=grade, **lineage)
+
+    pick, context = random.Random(2), spark.sparkContext
+    examples = research_grade.labelled(contest.add(OBSERVATIONS, map(graded, range(20_000))))
+    context.setLocalProperty("spark.jobGroup.id", "fit")
+    try:
+        model = research_grade.fit(examples)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("fit")) < 100
+
+    # At the optimum, the errors of each slot's examples balance the pull of its prior.
+    slots = F.array(research_grade._slots(len(model.weights))).alias("slots")
+    fitted = model.predict(examples).select("label", "probability", slots).toPandas()
+    errors = np.repeat(fitted.label - fitted.probability, len(fitted.slots[0]))
+    pull = np.bincount(np.concatenate(fitted.slots), errors, len(model.weights))
+    assert np.allclose(pull * research_grade.WEIGHT_VARIANCE, model.weights, rtol=0, atol=0.01)
+
+
 def unexplained_share(spark, folder: str) -> float:
     """Check that sites are nearest centres and means, and return the variance they leave."""
     assigned = learning.cluster_survey_sites(spark, folder)
