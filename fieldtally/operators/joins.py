@@ -26,9 +26,7 @@ ROWS_PER_SALT = 128
 TILE_ROWS = 1_024
 MAX_TILES_PER_SIDE = 64
 
-# A Bloom filter has at most this many 64-bit words, which fit a broadcast. A key sets a few bits
-# of one word, and with ten million keys about one other row in fifteen passes.
-BLOOM_WORDS = 2**20
+# A Bloom filter has as many 64-bit words as fit a broadcast. A key sets this many bits of one word.
 _BLOOM_BITS_PER_KEY = 3
 
 # What a row takes up in a broadcast hash table, apart from the contents of its strings.
@@ -221,8 +219,11 @@ def with_group_stats(
 
 def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may match one of the keys and those that cannot."""
+    width = MAX_BROADCAST_BYTES // (_BYTES_PER_ROW + 2 * _BYTES_PER_VALUE)
+    if not width:
+        return rows, rows.limit(0)
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
-    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    word = F.pmod(hashed, F.lit(width))
     places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_BLOOM_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small, join_with_nulls, without_keys
+from fieldtally.operators.joins import join_with_nulls, with_keys, without_keys
+from fieldtally.sources.scratch import checkpoint
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -30,7 +31,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     `changes` holds one row per key. Its nulls overwrite too. Columns that it lacks keep their
     stored value and are null for new keys.
     """
-    keys = broadcast_if_small(changes.select(*key))
+    keys = checkpoint(changes.select(*key))
     return replace_groups(stored, keys, changed_rows(stored, changes, keys))
 
 
@@ -38,7 +39,7 @@ def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> Data
     """Only the whole rows that an upsert writes, with their `action`. `keys` are those changed."""
     unmapped = [name for name in stored.columns if name not in changes.columns]
     known = stored.select(*keys.columns, *unmapped, F.lit("updated").alias("action"))
-    carried = join_with_nulls(known, keys, keys.columns, "left_semi")
+    carried = with_keys(known, keys)
     # A null-safe join hashes differently, and would shuffle changes that are grouped by key again.
     has_null = F.array_contains(F.array(*map(F.isnull, keys.columns)), True)
     if keys.where(has_null).isEmpty():

@@ -3,17 +3,20 @@
 import json
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from fieldtally.jobs.ingest import ingest_as_asked
 from fieldtally.operators import joins
+from fieldtally.plans.ingest import upsert_observations
 from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, Table
 from fieldtally.sources import partitions
 from fieldtally.streaming import observations as streams
 from tests.support import document, page, rows, shuffled_bytes, sighting
 
 STORED = 400
+BYTES_PER_WORD = 64
 
 
 @pytest.fixture
@@ -27,6 +30,13 @@ def table_bytes(spark, contest) -> int:
     return shuffled_bytes(spark, stored.repartition(2).toArrow)
 
 
+@pytest.fixture
+def as_if_large(as_if_large):
+    """Leave room to broadcast a Bloom filter of one word, though not two ids."""
+    with patch.object(joins, "MAX_BROADCAST_BYTES", BYTES_PER_WORD):
+        yield
+
+
 def assert_edited(observations):
     expected = [(n, "bo" if n in (7, STORED) else "ana") for n in range(STORED + 1)]
     assert rows(observations, "inat_obs_id", "user_login") == expected
@@ -56,9 +66,9 @@ def test_small_files_do_not_pile_up_in_a_partition(spark, contest, monkeypatch):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS])
+@pytest.mark.parametrize("words", [1, 100])
 def test_key_filters_are_exact_however_full_their_bloom_filter_is(spark, monkeypatch, words):
-    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", words * BYTES_PER_WORD)
     stored = [(n,) for n in [*range(-200, 200), 199, None]]
     listed = [*stored[::3], (None,), (None,), (999,)]
     table, keys = spark.createDataFrame(stored, "id long"), spark.createDataFrame(listed, "id int")
@@ -89,3 +99,10 @@ def test_a_large_batch_of_boards_does_not_shuffle_the_table(contest, table_bytes
     assert shuffled_by_stream(contest, streams.stream_boards) < 0.2 * table_bytes
     board = contest.warehouse.read(DAILY_BOARD)
     assert rows(board, "user_login", "obs_count") == [("ana", STORED - 1), ("bo", 2)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_upsert_does_not_shuffle_the_rows_that_stay(spark, contest, table_bytes):
+    moved = shuffled_bytes(spark, lambda: contest.run(upsert_observations).toArrow())
+    assert moved < 0.2 * table_bytes
+    assert_edited(contest.run(upsert_observations))
