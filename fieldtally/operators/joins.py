@@ -13,6 +13,9 @@ from fieldtally.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What one task is given to sort, so that it has no need to spill.
+SORT_BYTES = 64 * 2**20
+
 # The number of tasks that one hot group is spread over.
 SALTS = 1_024
 
@@ -36,9 +39,7 @@ _BYTES_PER_VALUE = 8
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
-    values = (_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema))
-    [(total,)] = rows.agg(F.sum(sum(values, F.lit(_BYTES_PER_ROW)))).collect()
-    return (total or 0) <= MAX_BROADCAST_BYTES
+    return _total_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -63,6 +64,14 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle into ranges of a key that hold about `SORT_BYTES` each. `rows` are read three times.
+
+    A fixed number of partitions would spill once the rows outgrow them.
+    """
+    return rows.repartitionByRange(1 + _total_bytes(rows) // SORT_BYTES, *key)
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -79,7 +88,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_semi")
-    candidates, _ = _sift(rows, keys)
+    candidates, _ = sift(rows, keys)
     return join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_semi")
 
 
@@ -92,10 +101,22 @@ def parts_without_keys(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
     """The same rows in parts: first those that stay in their task, then any that were shuffled."""
     if fits_broadcast(keys):
         return [join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_anti")]
-    candidates, others = _sift(rows, keys)
+    candidates, others = sift(rows, keys)
     return [others, join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_anti")]
 
 
+def with_serials(rows: DataFrame, serials: DataFrame) -> DataFrame:
+    """The rows whose serial number is among `serials`, a frame of just that column.
+
+    Consecutive numbers share a word of a bitmap, so a broadcast holds far more of them than keys.
+    """
+    [serial] = map(F.col, serials.columns)
+    word, bit = F.shiftright(serial, 6), _bit(serial.bitwiseAND(63))
+    words = checkpoint(serials.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(broadcast_if_small(words), is_listed, "left_semi")
+
+
 def look_up(
     rows: DataFrame, key: str, table: DataFrame, table_key: str, how: str = "left"
 ) -> DataFrame:
@@ -217,7 +238,7 @@ def with_group_stats(
     return join_with_nulls(salted, totals, [*group, "_salt"]).drop("_salt")
 
 
-def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may match one of the keys and those that cannot."""
     width = MAX_BROADCAST_BYTES // (_BYTES_PER_ROW + 2 * _BYTES_PER_VALUE)
     if not width:
@@ -225,14 +246,23 @@ def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
     word = F.pmod(hashed, F.lit(width))
     places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_BLOOM_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
-    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, places))
     words = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    values = (_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema))
+    [(total,)] = rows.agg(F.sum(sum(values, F.lit(_BYTES_PER_ROW)))).collect()
+    return total or 0
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """What a value takes up in a row, with all that is nested in it."""
     nothing = F.lit(0).cast("long")

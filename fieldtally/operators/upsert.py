@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import join_with_nulls, with_keys, without_keys
+from fieldtally.operators.joins import in_key_ranges, join_with_nulls, with_keys, without_keys
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -49,6 +49,27 @@ def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> Data
     return joined.fillna("inserted", ["action"])
 
 
+def old_and_new(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each stored row as `old` beside its change as `new`; either is null without the other.
+
+    `changes` holds one row per key. A join would scatter the pairs by hash. These lie in ranges of
+    the key, so a table that is stored in such ranges can take them without a second shuffle.
+    """
+    olds = stored.select(*key, F.struct("*").alias("old"))
+    news = changes.select(*key, F.struct("*").alias("new"))
+    same_key = Window.partitionBy(*key)
+    return (
+        in_key_ranges(olds.unionByName(news, allowMissingColumns=True), key)
+        .select(
+            "old",
+            F.first("new", ignorenulls=True).over(same_key).alias("new"),
+            F.bool_or(F.isnotnull("old")).over(same_key).alias("is_stored"),
+        )
+        .where(F.isnotnull("old") | ~F.col("is_stored"))
+        .drop("is_stored")
+    )
+
+
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert or replace whole rows by key."""
     return replace_groups(stored, rows.select(*key), rows)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -25,7 +25,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import parts_without_keys, union_all
+from fieldtally.operators.joins import parts_without_keys, sift, union_all
 from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
@@ -279,7 +279,7 @@ class Section:
     def publish(self, rows: DataFrame, label: str = "", kept: DataFrame | None = None) -> None:
         """Replace these partitions with `rows`, which must all belong to them.
 
-        `kept` are those of the settled rows that stay beside them.
+        `kept` are further rows that need no shuffle, such as the settled ones that stay.
         """
         table = self.table
         partitioning = self.partitioning or Partitioning.for_new(table.spark, table.layout)
@@ -290,6 +290,24 @@ class Section:
         kept, *moved = [None] if self.settled is None else parts_without_keys(self.settled, groups)
         self.publish(union_all([replace_groups(self.loose, groups, rows), *moved]), label, kept)
 
+    def rewrite(
+        self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> None:
+        """Swap the rows that may match a row of `keys` for what `edit` makes of them.
+
+        `edit` must hand back those that do not match after all. Its rows are written where they
+        lie, so they should come in ranges of the column that the table is partitioned by.
+        """
+        if not self.table.layout.range_width:
+            raise ValueError(f"{self.table.layout.name} is not stored in ranges")
+        rows = self.loose.withColumn("_settled", F.lit(False))
+        if self.settled is not None:
+            rows = rows.unionByName(self.settled.withColumn("_settled", F.lit(True)))
+        candidates, others = sift(rows, keys)
+        kept = others.where("_settled").drop("_settled")
+        edited = edit(candidates.drop("_settled"))
+        self.publish(others.where(~F.col("_settled")), label, kept.unionByName(edited))
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace whole rows by key. They are read several times."""
         self.replace(rows.select(*self.table.layout.key), rows, label)

@@ -13,7 +13,7 @@ from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +22,14 @@ from fieldtally.jobs.loading import admitted
 from fieldtally.jobs.scoring import rows_in_scope
 from fieldtally.jobs.upkeep import OBSERVATION_STATUS, only_active
 from fieldtally.operators.boards import day_summaries, overall_from_days
-from fieldtally.operators.joins import with_keys
+from fieldtally.operators.joins import with_keys, with_serials
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
 from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
 from fieldtally.operators.scoring import BONUS_GROUP, score_observations
 from fieldtally.operators.sync import best_documents
-from fieldtally.operators.upsert import replace_groups
+from fieldtally.operators.upsert import old_and_new, replace_groups
 from fieldtally.schemas import (
+    ARRIVAL,
     CONFIG_FILTERS,
     DAILY_BOARD,
     OBSERVATION_PAGES,
@@ -40,7 +41,7 @@ from fieldtally.schemas import (
 )
 from fieldtally.sources.scratch import checkpoint
 from fieldtally.sources.tables import spread
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Section, Warehouse
 from fieldtally.streaming.runner import CATCH_UP, Pace, arriving, has_first_batch, start
 
 LIVE_SCORES = Table(
@@ -75,11 +76,18 @@ _LIVE_OVERALL = OVERALL_BOARD.partitioned("user_login")
 
 @dataclass(frozen=True)
 class _Edit:
-    """The `ids` that a batch wrote, with their rows `before` it, if any, and `after` it."""
+    """The `ids` that a batch wrote, and the `section` of the table as it was until then."""
 
     ids: DataFrame
-    before: DataFrame
-    after: DataFrame
+    section: Section
+
+    def before(self) -> DataFrame:
+        """The rows that the ids had, if any."""
+        return with_keys(self.section.rows, self.ids)
+
+    def after(self) -> DataFrame:
+        """The rows that they have now."""
+        return with_keys(self.section.table.around(self.ids).rows, self.ids)
 
 
 @dataclass(frozen=True)
@@ -91,28 +99,37 @@ class _Loader:
     precedence: Sequence[str]
 
     def upsert(self, warehouse: Warehouse, pages: DataFrame, label: str) -> _Edit:
-        """Apply a batch of pages to the stored observations."""
-        with admitted(warehouse, self.flatten(spread(pages)), F.lit(True), label) as documents:
-            ids = checkpoint(documents.select(*OBSERVATIONS.key).distinct())
-            section = warehouse.table(TRACKED_OBSERVATIONS).around(documents)
-            before = with_keys(section.rows, ids)
-            after = checkpoint(self._survivors(documents, before))
-        section.replace(ids, after, label)
-        return _Edit(ids, before, after)
-
-    def _survivors(self, documents: DataFrame, rivals: DataFrame) -> DataFrame:
-        """A whole row per id: its best document, unless that is worse than its stored row."""
-        version = F.struct(*self.precedence)
-        stored = rivals.select("inat_obs_id", F.struct("*", version.alias("version")).alias("old"))
-        old = F.col("old")
-        best = best_documents(documents, self.columns, self.precedence)
+        """Apply a batch of pages to the stored observations.
+
+        Documents compete by their ids and times alone. Only the winners are shuffled whole, once.
+        """
+        numbered = self.flatten(spread(pages)).withColumn("serial", F.monotonically_increasing_id())
+        # The documents are read from a staged copy, in which their numbers can no longer change.
+        with admitted(warehouse, numbered, F.lit(True), label) as documents:
+            ballot = ["inat_obs_id", "updated_at", "serial"]
+            best = checkpoint(best_documents(documents, ballot, self.precedence).drop("arrival"))
+            ids = best.select(*OBSERVATIONS.key)
+            winners = with_serials(documents, best.select("serial"))
+            section = warehouse.table(TRACKED_OBSERVATIONS).around(ids)
+            section.rewrite(ids, partial(self._survivors, winners), label)
+        return _Edit(ids, section)
+
+    def _survivors(self, winners: DataFrame, stored: DataFrame) -> DataFrame:
+        """Whole rows: each id's winner, unless it has none or its stored row is better."""
+        changes = winners.select(*self.columns, F.struct(*ARRIVAL).alias("arrival"))
+        old, new = F.col("old"), F.col("new")
+        stays = new.isNull() | (self._version(new) < self._version(old))
         columns = (
-            F.when(version < old.version, old[name]).otherwise(F.col(name)).alias(name)
-            if name in best.columns
+            F.when(F.col("stays"), old[name]).otherwise(new[name]).alias(name)
+            if name in changes.columns
             else old[name].alias(name)
-            for name in rivals.columns
+            for name in stored.columns
         )
-        return best.join(stored, "inat_obs_id", "left").select(*columns)
+        pairs = old_and_new(stored, changes, OBSERVATIONS.key)
+        return pairs.withColumn("stays", stays).select(*columns)
+
+    def _version(self, row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in self.precedence))
 
 
 _WIDE = _Loader(wide_rows, WIDE_COLUMNS, ["arrival"])
@@ -170,8 +187,8 @@ class _Follower:
 
     def _update(self, edit: _Edit, bounds: Bounds) -> None:
         state = self._state(bounds)
-        leaving = _narrowed(scored_rows(edit.before, bounds))
-        entering = _narrowed(scored_rows(only_active(self.warehouse, edit.after), bounds))
+        leaving = _narrowed(scored_rows(edit.before(), bounds))
+        entering = _narrowed(scored_rows(only_active(self.warehouse, edit.after()), bounds))
         touched = checkpoint(leaving.union(entering).select(*self._copy.partition_by).distinct())
 
         groups, rows = edit.ids, entering

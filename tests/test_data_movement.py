@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -106,3 +107,38 @@ def test_a_large_upsert_does_not_shuffle_the_rows_that_stay(spark, contest, tabl
     moved = shuffled_bytes(spark, lambda: contest.run(upsert_observations).toArrow())
     assert moved < 0.2 * table_bytes
     assert_edited(contest.run(upsert_observations))
+
+
+def land_versions(contest, ids: range) -> int:
+    """Land a file per core with a version of every id, and tell what shuffling the last writes."""
+    cores = contest.spark.sparkContext.defaultParallelism
+    for number in range(cores):
+        # Made-up noise again, which differs from version to version.
+        noise, login = random.Random(number), "bo" if number == cores - 1 else "stale"
+        versions = (document(n, None, login, description=noise.randbytes(2_000).hex()) for n in ids)
+        pages = contest.add(OBSERVATION_PAGES, [page(number, *versions)])
+    last = pages.where(pages.page_id == cores - 1)
+    return shuffled_bytes(contest.spark, last.repartition(2).toArrow)
+
+
+def test_an_ingest_shuffles_only_the_winning_documents_and_only_once(contest):
+    contest.add(OBSERVATIONS, [sighting(n) for n in range(100)])
+    winners_bytes = land_versions(contest, range(50, 150))
+    assert shuffled_by_stream(contest, streams.stream_ingest) < 1.3 * winners_bytes
+    stored = rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id", "user_login")
+    assert stored == [(n, "ana" if n < 50 else "bo") for n in range(150)]
+
+
+def test_a_batch_in_many_ranges_keeps_repeated_null_and_untouched_ids(contest, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SORT_BYTES", 20_000)
+    ids, edited = [*range(100), 50, 51, None, None], range(50, 250, 2)
+    contest.add(OBSERVATIONS, [sighting(n) for n in ids])
+    landed = page(1, *(document(n, None, "bo") for n in edited))
+    contest.add(OBSERVATION_PAGES, [landed, landed])
+    streams.stream_ingest(contest.warehouse).awaitTermination()
+
+    stored = contest.warehouse.read(OBSERVATIONS)
+    expected = [(n, "bo" if n in edited else "ana") for n in [*ids, *range(100, 250, 2)]]
+    assert Counter(rows(stored, "inat_obs_id", "user_login")) == Counter(expected)
+    assert len(stored.inputFiles()) > 3
