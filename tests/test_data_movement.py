@@ -14,7 +14,7 @@ from fieldtally.plans.ingest import upsert_observations
 from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, Table
 from fieldtally.sources import partitions
 from fieldtally.streaming import observations as streams
-from tests.support import document, page, rows, shuffled_bytes, sighting
+from tests.support import at, document, page, rows, shuffled_bytes, sighting
 
 STORED = 400
 BYTES_PER_WORD = 64
@@ -142,3 +142,14 @@ def test_a_batch_in_many_ranges_keeps_repeated_null_and_untouched_ids(contest, m
     expected = [(n, "bo" if n in edited else "ana") for n in [*ids, *range(100, 250, 2)]]
     assert Counter(rows(stored, "inat_obs_id", "user_login")) == Counter(expected)
     assert len(stored.inputFiles()) > 3
+
+
+def test_the_boards_shuffle_only_the_winning_documents_and_only_once(contest):
+    newer = sighting(99, updated_at=at("2025-11-21"))
+    contest.add(OBSERVATIONS, [*(sighting(n, votes=n) for n in range(99)), newer])
+    winners_bytes = land_versions(contest, range(50, 150))
+    assert shuffled_by_stream(contest, streams.stream_boards) < 1.3 * winners_bytes
+    board = contest.warehouse.read(DAILY_BOARD)
+    assert rows(board, "user_login", "obs_count") == [("ana", 51), ("bo", 99)]
+    votes = rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id", "votes")
+    assert votes == [(n, n if n < 99 else None) for n in range(150)]
