@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,15 @@ MAX_RANGES = 2**16
 MAX_SMALL_FILES = 8
 _BYTES_PER_FILE = 8 * 2**20
 
-_SPLIT_SETTING, _SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
+# A task that copies rows keeps a file open per partition. At this many, it sorts what is left.
+_COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+_COPY_LOCK = RLock()
+
+# Each open file buffers a row group.
+_COPY_ROW_GROUP_BYTES = 4 * 2**20
 
 _FOLDER_NAME = re.compile(r"partition_of_(\d+)=(\d+)")
 
@@ -63,7 +72,7 @@ class Partitioning:
         """The partitions whose rows lie in so few small splits of a scan that they are compact."""
         split = F.struct("_metadata.file_path", "_metadata.file_block_start")
         pieces = scan.groupBy(self._number()).agg(F.count_distinct(split))
-        with small_splits(scan.sparkSession):
+        with copying(scan.sparkSession):
             return {number for number, count in pieces.collect() if count < MAX_SMALL_FILES}
 
     def holds(self, numbers: set[int]) -> Column:
@@ -79,13 +88,15 @@ class Partitioning:
     def writer(self, rows: DataFrame, settled: DataFrame | None = None) -> DataFrameWriter:
         """A writer that gives each partition few files, sorted by key. Large ones are split.
 
-        `settled` are further rows that come straight from such files, and so need no shuffle.
+        `settled` are further rows that already lie together. They need no shuffle, and if they are
+        written while `copying`, they keep their order and need no sort either.
         """
         dealt = rows.withColumn(self._column, self._number()).hint("rebalance", self._column)
-        if settled is not None:
-            dealt = dealt.unionByName(settled.withColumn(self._column, self._number()))
         in_order = dealt.sortWithinPartitions(self._column, *self.layout.key)
-        return in_order.write.partitionBy(self._column)
+        if settled is None:
+            return in_order.write.partitionBy(self._column)
+        writer = in_order.unionByName(settled.withColumn(self._column, self._number())).write
+        return writer.partitionBy(self._column).option("parquet.block.size", _COPY_ROW_GROUP_BYTES)
 
     @property
     def _column(self) -> str:
@@ -107,14 +118,18 @@ def is_compact(spark: SparkSession, folder: str) -> bool:
 
 
 @contextmanager
-def small_splits(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, scan files in pieces that a task can sort without spilling."""
-    before = spark.conf.get(_SPLIT_SETTING)
-    if before == _SMALL_SPLIT:
-        yield
-        return
-    spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SPLIT_SETTING, before)
+def copying(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, scan files in small splits and write partitions without a sort.
+
+    A split is never smaller than a row group, so sorting one of a large delivery would spill.
+    The settings belong to the whole session, which is why threads take turns.
+    """
+    with _COPY_LOCK:
+        before = {name: spark.conf.get(name) for name in _COPY_SETTINGS}
+        try:
+            for name, value in _COPY_SETTINGS.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

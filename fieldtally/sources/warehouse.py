@@ -29,7 +29,7 @@ from fieldtally.operators.joins import parts_without_keys, sift, union_all
 from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
-from fieldtally.sources.partitions import Partitioning, is_compact, small_splits
+from fieldtally.sources.partitions import Partitioning, copying, is_compact
 from fieldtally.sources.scratch import checkpoint, shared_folder
 from fieldtally.sources.tables import COMPRESSION, empty_table, table_path
 
@@ -250,7 +250,7 @@ class StoredTable:
         settled = None if settled is None else settled.selectExpr(*typed)
         writer = partitioning.writer(rows, settled) if partitioning else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        with nullcontext() if settled is None else small_splits(self.spark):
+        with nullcontext() if settled is None else copying(self.spark):
             writer.parquet(path, mode="append", compression=COMPRESSION)
 
     def _load(self, *paths: str) -> DataFrame:

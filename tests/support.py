@@ -206,6 +206,21 @@ def shuffled_rows(frame: DataFrame, column: str | None = None) -> int:
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and add up what all its stages write to shuffles, those of streams included."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def largest_task_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and tell the most that one of its tasks holds in memory or spills from there."""
+    store, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, job):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+        while tasks.hasNext():
+            metrics = tasks.next().taskMetrics().get()
+            sizes.append(metrics.peakExecutionMemory() + metrics.memoryBytesSpilled())
+    return max(sizes)
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> Iterator:
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def newest_first() -> Iterator:
@@ -217,8 +232,7 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
 
     last = next((stage.stageId() for stage in newest_first()), -1)
     job()
-    own = takewhile(lambda stage: stage.stageId() > last, newest_first())
-    return sum(stage.shuffleWriteBytes() for stage in own)
+    return takewhile(lambda stage: stage.stageId() > last, newest_first())
 
 
 def sql_of(plan: Plan) -> str | None:

@@ -14,7 +14,7 @@ from fieldtally.plans.ingest import upsert_observations
 from fieldtally.schemas import DAILY_BOARD, OBSERVATION_PAGES, OBSERVATIONS, Table
 from fieldtally.sources import partitions
 from fieldtally.streaming import observations as streams
-from tests.support import at, document, page, rows, shuffled_bytes, sighting
+from tests.support import at, document, largest_task_bytes, page, rows, shuffled_bytes, sighting
 
 STORED = 400
 BYTES_PER_WORD = 64
@@ -153,3 +153,34 @@ def test_the_boards_shuffle_only_the_winning_documents_and_only_once(contest):
     assert rows(board, "user_login", "obs_count") == [("ana", 51), ("bo", 99)]
     votes = rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id", "votes")
     assert votes == [(n, n if n < 99 else None) for n in range(150)]
+
+
+def test_the_boards_copy_a_large_row_group_without_holding_or_spilling_it(spark, contest):
+    # Made-up padding, which is large as rows but packs into one small row group.
+    padding, count, step = json.dumps("x" * 10_000), 20_000, OBSERVATIONS.range_width // 5_000
+    contest.add(OBSERVATIONS, [sighting(n * step, raw_json=padding) for n in range(count)])
+    edits = [document(n * step, "2025-11-21T00:00:00Z", "bo") for n in range(99, count, 5_000)]
+    contest.add(OBSERVATION_PAGES, [page(1, *edits)])
+
+    def catch_up():
+        streams.stream_boards(contest.warehouse).awaitTermination()
+
+    assert largest_task_bytes(spark, catch_up) < 0.75 * count * len(padding)
+    board = contest.warehouse.read(DAILY_BOARD)
+    assert rows(board, "user_login", "obs_count") == [("ana", count - 4), ("bo", 4)]
+    stored = contest.warehouse.read(OBSERVATIONS)
+    assert stored.where(stored.raw_json == padding).count() == count - 4
+
+
+@pytest.mark.parametrize("ranges", [3, 70])
+def test_a_delivery_in_no_order_is_copied_whole_over_few_or_many_ranges(spark, contest, ranges):
+    layout = Table("ids", {"id": "bigint", "is_new": "boolean"}, ("id",), ("id",), 10)
+    ids = random.Random(1).sample(range(10 * ranges), 10 * ranges)
+    contest.add(layout, [(n, False) for n in ids])
+    table = contest.warehouse.table(layout)
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table.upsert(spark.range(0, 10 * ranges, 10).selectExpr("id", "true as is_new"))
+
+    assert rows(table.read()) == [(n, n % 10 == 0) for n in sorted(ids)]
+    assert len(list(Path(table.folder).glob("*/*/*.parquet"))) == 2 * ranges
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
