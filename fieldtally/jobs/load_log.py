@@ -101,7 +101,7 @@ def logged_load(
     except Exception as error:
         entry.counts = LoadCounts(entry.counts.updated_since)
         try:
-            table_rows = warehouse.table(layout).read().count()
+            table_rows = warehouse.row_count(warehouse.table(layout))
             entry.counts = LoadCounts(entry.counts.updated_since, table_rows=table_rows)
         finally:
             entry.store(FAILED, f"{type(error).__name__}: {error}")

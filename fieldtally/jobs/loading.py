@@ -54,15 +54,14 @@ class Target:
         rows = checkpoint(changed_rows(section.rows, changes.withColumnsRenamed(stored_names), ids))
 
         inserted = rows.agg(F.count_if(F.col("action") == "inserted")).scalar()
-        stored = table.read().agg(F.count("*")).scalar()
         newest = F.unix_micros(F.greatest(instant_literal(since), "max_updated_at"))
-        totals = submission_totals(documents).select("documents", "pages", inserted, newest, stored)
-        [(count, pages, inserted, newest, stored)] = totals.collect()
-        entry.announce(
-            LoadCounts(since, count, pages, inserted, from_micros(newest), stored + inserted)
-        )
+        totals = submission_totals(documents).select("documents", "pages", inserted, newest)
+        [(count, pages, inserted, newest)] = totals.collect()
+        table_rows = entry.warehouse.row_count(table) + inserted
+        entry.announce(LoadCounts(since, count, pages, inserted, from_micros(newest), table_rows))
         if count or not table.exists():
             section.replace(ids, rows, label=entry.load_id)
+            entry.warehouse.note_row_count(table, table_rows)
         return rows.select(F.col(self.key_column).alias("inat_obs_id"), "action")
 
     def _stored_names(self) -> dict[str, str]:

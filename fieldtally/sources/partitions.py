@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from heapq import nlargest
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,9 @@ from fieldtally.sources import files
 # Key ranges wrap around after this many, so that sparse keys cannot make a folder each.
 MAX_RANGES = 2**16
 
+# A scan is told to skip at most this many runs of adjacent ranges, so that its filter stays short.
+_MAX_SKIPPED_RUNS = 16
+
 # A partition may have this many files, and one more for every so many bytes, before it is merged.
 MAX_SMALL_FILES = 8
 _BYTES_PER_FILE = 8 * 2**20
@@ -85,6 +89,16 @@ class Partitioning:
         wraps = key.isNull() | (key < 0) | (key >= width * self.count)
         return listed & (wraps | key.between(min(numbers) * width, (max(numbers) + 1) * width - 1))
 
+    def outside(self, numbers: set[int]) -> Column:
+        """Whether a row belongs to none of some partitions."""
+        unlisted = ~self.holds(numbers)
+        if width := self.layout.range_width:
+            # As above, these comparisons change no result but let a scan skip row groups.
+            key = F.col(self.layout.partition_by[0])
+            for run in nlargest(_MAX_SKIPPED_RUNS, _runs(numbers), key=len):
+                unlisted &= key.isNull() | (key < run.start * width) | (key >= run.stop * width)
+        return unlisted
+
     def writer(self, rows: DataFrame, settled: DataFrame | None = None) -> DataFrameWriter:
         """A writer that gives each partition few files, sorted by key. Large ones are split.
 
@@ -133,3 +147,10 @@ def copying(spark: SparkSession) -> Iterator[None]:
         finally:
             for name, value in before.items():
                 spark.conf.set(name, value)
+
+
+def _runs(numbers: set[int]) -> Iterator[range]:
+    """The runs of consecutive numbers in a set."""
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    stops = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    return map(range, starts, stops)

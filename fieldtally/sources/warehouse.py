@@ -197,7 +197,7 @@ class StoredTable:
         if contents.is_complete:
             return tests
         if numbers is None:
-            return [*tests, ~contents.partitioning.holds(published)]
+            return [*tests, contents.partitioning.outside(published)]
         unpublished = numbers - published
         return [*tests, contents.partitioning.holds(unpublished)] if unpublished else tests
 
@@ -320,6 +320,7 @@ class Warehouse:
         self.spark = spark
         self.inputs = inputs
         self.root = root or inputs
+        self._row_counts: dict[str, tuple[str, int]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> Warehouse:
@@ -342,6 +343,18 @@ class Warehouse:
         """The current rows of a table that must exist."""
         return self.existing(layout).read()
 
+    def row_count(self, table: StoredTable) -> int:
+        """How many rows a table has. It is scanned unless that is known for its present state."""
+        state, count = self._row_counts.get(table.folder, (None, 0))
+        if state != (present := table.state()):
+            count = table.read().count()
+            self._row_counts[table.folder] = present, count
+        return count
+
+    def note_row_count(self, table: StoredTable, count: int) -> None:
+        """Remember how many rows a table has just been published with, until it next changes."""
+        self._row_counts[table.folder] = table.state(), count
+
     def part(self, layout: Table, name: str) -> StoredTable:
         """A part of a table that is replaced on its own, such as one scoring run."""
         safe_name = quote(name, safe="")

@@ -209,6 +209,11 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and add up the rows that all its scans of Parquet files read."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
 def largest_task_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and tell the most that one of its tasks holds in memory or spills from there."""
     store, sizes = spark.sparkContext._jsc.sc().statusStore(), []
