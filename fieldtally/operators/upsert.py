Search the stored rows for a streamed batch's ids only once

Symptom: stream_boards decoded every touched partition of the observations four times per batch.
Evidence: On 0.12 GB, sizing the id ranges, sampling them and the shuffle each scanned all 700,000 stored rows whole to find the same candidates, for 12.4 CPU seconds together.
Fix: The stored rows that may match the batch are picked out in one scan and checkpointed, and those three steps read only them. stream_ingest and stream_scores share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 957 s, shuffle 4.02 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 3.42 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3347 -> 3396 s, shuffle 24.24 -> 24.32 GB, spill 0.00 -> 0.00 GB, read 38.06 -> 20.37 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 628 -> 628 MB; with hot keys, at 1 GB of input CPU 918 -> 953 s, shuffle 4.00 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.41 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -55,7 +55,8 @@ def old_and_new(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     `changes` holds one row per key. A join would scatter the pairs by hash. These lie in ranges of
     the key, so a table that is stored in such ranges can take them without a second shuffle.
     """
-    olds = stored.select(*key, F.struct("*").alias("old"))
+    # Finding the ranges takes further passes, which must not each search the whole table again.
+    olds = checkpoint(stored).select(*key, F.struct("*").alias("old"))
     news = changes.select(*key, F.struct("*").alias("new"))
     same_key = Window.partitionBy(*key)
     return (

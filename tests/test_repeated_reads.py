@@ -7,9 +7,16 @@ import pytest
 
 from fieldtally.jobs.ingest import ingest_as_asked
 from fieldtally.jobs.load_log import LOAD_LOG
-from fieldtally.schemas import OBSERVATION_PAGES, OBSERVATIONS, TRACKED_OBSERVATIONS, Table
+from fieldtally.schemas import (
+    DAILY_BOARD,
+    OBSERVATION_PAGES,
+    OBSERVATIONS,
+    TRACKED_OBSERVATIONS,
+    Table,
+)
 from fieldtally.sources.warehouse import Section
-from tests.support import document, page, rows, rows_read, sighting
+from fieldtally.streaming import observations as streams
+from tests.support import at, document, page, raw_page, rows, rows_read, sighting
 
 STORED = 2_000
 IN_TENS = Table("ids", {"id": "bigint", "is_new": "boolean"}, ("id",), ("id",), 10)
@@ -71,3 +78,25 @@ def test_the_logged_size_follows_odd_ids_failures_deliveries_and_other_jobs(cont
 
     log = rows(warehouse.read_parts(LOAD_LOG), "load_no", "table_rows")
     assert log == [(1, 5), (2, 6), (3, 6), (4, 7), (5, 0)]
+
+
+def test_the_boards_search_the_stored_rows_for_a_batchs_ids_only_once(spark, contest):
+    contest.add(OBSERVATIONS, map(sighting, range(STORED)))
+    contest.add(OBSERVATION_PAGES, [page(1, document(7, "2025-11-21T00:00:00Z", "bo"))])
+    read = rows_read(spark, lambda: streams.stream_boards(contest.warehouse).awaitTermination())
+
+    # A pass each to see how the ids lie, find the edits, copy the rest, score, and sum up the days.
+    assert read < 5.5 * STORED
+    board = contest.warehouse.read(DAILY_BOARD)
+    assert rows(board, "user_login", "obs_count") == [("ana", STORED - 1), ("bo", 1)]
+
+
+def test_the_boards_keep_null_repeated_and_newer_rows_through_odd_batches(contest):
+    newer = sighting(2, updated_at=at("2025-11-22"))
+    contest.add(OBSERVATIONS, [*map(sighting, [1, 1, 2, None, None]), newer])
+    edits = page(1, *(document(n, "2025-11-21T00:00:00Z", "bo") for n in (1, 2, 3, 3, None)))
+    for batch in ([edits, edits], [page(2), raw_page(3, None)]):
+        contest.add(OBSERVATION_PAGES, batch)
+        streams.stream_boards(contest.warehouse).awaitTermination()
+        board = contest.warehouse.read(DAILY_BOARD)
+        assert rows(board, "user_login", "obs_count") == [("ana", 3), ("bo", 4)]
