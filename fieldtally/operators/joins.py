Plan a streamed batch's id ranges without rereading its documents

Symptom: stream_ingest decoded all the parsed documents of a batch three times in order to shuffle them once.
Evidence: On 0.12 GB, one pass over the 250,014 documents added up their bytes and another fed repartitionByRange's sample, which reads whole rows. Those ranges held equal rows but unequal bytes.
Fix: Each document's size is noted while it is parsed and goes along with its id. The ranges are cut by bytes from those sizes and the stored candidates', and their number still grows with the data. stream_boards and stream_scores share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 996 -> 877 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 3.49 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3664 -> 3462 s, shuffle 21.77 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 40.41 -> 20.92 GB, longest task 42 -> 48 s, peak JVM execution memory of a task 796 -> 796 MB; with hot keys, at 1 GB of input CPU 990 -> 874 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.48 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -16,6 +20,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What one task is given to sort, so that it has no need to spill.
 SORT_BYTES = 64 * 2**20
 
+# Key ranges are cut from a sample with about this many keys for each, as Spark's own are.
+_SAMPLES_PER_RANGE = 300
+
 # The number of tasks that one hot group is spread over.
 SALTS = 1_024
 
@@ -64,12 +71,30 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle into ranges of a key that hold about `SORT_BYTES` each. `rows` are read three times.
+def in_key_ranges(rows: DataFrame, key: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Shuffle into ranges of a numeric key of about `SORT_BYTES` each, numbered in `_range`.
 
-    A fixed number of partitions would spill once the rows outgrow them.
+    A fixed number of partitions would spill once the rows outgrow them, and `repartitionByRange`
+    would read them whole to sample their keys. Here the ranges come from `sizes`, a cheaper frame
+    with each row's key and the `bytes` of what fills it, so `rows` are read only once.
     """
-    return rows.repartitionByRange(1 + _total_bytes(rows) // SORT_BYTES, *key)
+    place = F.coalesce(F.col(key[0]).cast("double"), F.lit(-inf))
+    empty_row = _bytes(F.lit(None).cast(rows.schema), rows.schema)
+    bounds = _range_bounds(sizes, place, F.col("bytes") + empty_row)
+    if len(bounds) == 2:
+        return rows.withColumn("_range", F.lit(0)).repartition(1)
+    ranges = Bucketizer(splits=bounds, inputCol="_place", outputCol="_bucket")
+    return (
+        ranges.transform(rows.withColumn("_place", place))
+        .select(*rows.columns, F.col("_bucket").cast("int").alias("_range"))
+        .repartitionById(len(bounds) - 1, "_range")
+    )
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """What each of the rows takes up in memory."""
+    values = (_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema))
+    return sum(values, F.lit(_BYTES_PER_ROW))
 
 
 def join_with_nulls(
@@ -257,6 +282,19 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
+def _range_bounds(rows: DataFrame, place: Column, size: Column) -> list[float]:
+    """Rising places, from -inf to inf, that cut the rows into equal shares within `SORT_BYTES`."""
+    # A row is drawn in proportion to its size, and then stands for a whole step of bytes.
+    step = SORT_BYTES // _SAMPLES_PER_RANGE
+    drawn = rows.where(F.rand(seed=0) * step < size).select(place, F.greatest(size, F.lit(step)))
+    sample = sorted(drawn.collect())
+    ends = list(accumulate(weight for _, weight in sample))
+    total = max(ends, default=0)
+    count = 1 + total // SORT_BYTES
+    cuts = (sample[bisect(ends, total * number // count)][0] for number in range(1, count))
+    return sorted({-inf, *cuts, inf})
+
+
 def _total_bytes(rows: DataFrame) -> int:
     values = (_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema))
     [(total,)] = rows.agg(F.sum(sum(values, F.lit(_BYTES_PER_ROW)))).collect()

@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import in_key_ranges, join_with_nulls, with_keys, without_keys
+from fieldtally.operators.joins import (
+    in_key_ranges,
+    join_with_nulls,
+    row_bytes,
+    with_keys,
+    without_keys,
+)
 from fieldtally.sources.scratch import checkpoint
 
 
@@ -49,18 +55,23 @@ def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> Data
     return joined.fillna("inserted", ["action"])
 
 
-def old_and_new(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def old_and_new(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], change_sizes: DataFrame
+) -> DataFrame:
     """Each stored row as `old` beside its change as `new`; either is null without the other.
 
     `changes` holds one row per key. A join would scatter the pairs by hash. These lie in ranges of
     the key, so a table that is stored in such ranges can take them without a second shuffle.
+    `change_sizes` has the key and `bytes` of each change, so that `changes` are read only once.
     """
-    # Finding the ranges takes further passes, which must not each search the whole table again.
-    olds = checkpoint(stored).select(*key, F.struct("*").alias("old"))
+    # Sizing the ranges takes a further pass, which must not search the whole table again.
+    stored = checkpoint(stored)
+    sizes = stored.select(*key, row_bytes(stored).alias("bytes")).unionByName(change_sizes)
+    olds = stored.select(*key, F.struct("*").alias("old"))
     news = changes.select(*key, F.struct("*").alias("new"))
-    same_key = Window.partitionBy(*key)
+    same_key = Window.partitionBy(*key, "_range")
     return (
-        in_key_ranges(olds.unionByName(news, allowMissingColumns=True), key)
+        in_key_ranges(olds.unionByName(news, allowMissingColumns=True), key, sizes)
         .select(
             "old",
             F.first("new", ignorenulls=True).over(same_key).alias("new"),

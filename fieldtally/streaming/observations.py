@@ -22,7 +22,7 @@ from fieldtally.jobs.loading import admitted
 from fieldtally.jobs.scoring import rows_in_scope
 from fieldtally.jobs.upkeep import OBSERVATION_STATUS, only_active
 from fieldtally.operators.boards import day_summaries, overall_from_days
-from fieldtally.operators.joins import with_keys, with_serials
+from fieldtally.operators.joins import row_bytes, with_keys, with_serials
 from fieldtally.operators.normalize import NARROW_COLUMNS, WIDE_COLUMNS, narrow_rows, wide_rows
 from fieldtally.operators.scope import Bounds, active_bounds, scored_rows
 from fieldtally.operators.scoring import BONUS_GROUP, score_observations
@@ -102,19 +102,22 @@ class _Loader:
         """Apply a batch of pages to the stored observations.
 
         Documents compete by their ids and times alone. Only the winners are shuffled whole, once.
+        Their sizes go along with the ids, so planning that shuffle reads no document again.
         """
-        numbered = self.flatten(spread(pages)).withColumn("serial", F.monotonically_increasing_id())
+        rows, serial = self.flatten(spread(pages)), F.monotonically_increasing_id()
+        numbered = rows.withColumns({"serial": serial, "bytes": row_bytes(rows)})
         # The documents are read from a staged copy, in which their numbers can no longer change.
         with admitted(warehouse, numbered, F.lit(True), label) as documents:
-            ballot = ["inat_obs_id", "updated_at", "serial"]
+            times = [name for name in self.precedence if name in self.columns]
+            ballot = ["inat_obs_id", *times, "serial", "bytes"]
             best = checkpoint(best_documents(documents, ballot, self.precedence).drop("arrival"))
-            ids = best.select(*OBSERVATIONS.key)
+            ids, sizes = best.select(*OBSERVATIONS.key), best.select(*OBSERVATIONS.key, "bytes")
             winners = with_serials(documents, best.select("serial"))
             section = warehouse.table(TRACKED_OBSERVATIONS).around(ids)
-            section.rewrite(ids, partial(self._survivors, winners), label)
+            section.rewrite(ids, partial(self._survivors, winners, sizes), label)
         return _Edit(ids, section)
 
-    def _survivors(self, winners: DataFrame, stored: DataFrame) -> DataFrame:
+    def _survivors(self, winners: DataFrame, sizes: DataFrame, stored: DataFrame) -> DataFrame:
         """Whole rows: each id's winner, unless it has none or its stored row is better."""
         changes = winners.select(*self.columns, F.struct(*ARRIVAL).alias("arrival"))
         old, new = F.col("old"), F.col("new")
@@ -125,7 +128,7 @@ class _Loader:
             else old[name].alias(name)
             for name in stored.columns
         )
-        pairs = old_and_new(stored, changes, OBSERVATIONS.key)
+        pairs = old_and_new(stored, changes, OBSERVATIONS.key, sizes)
         return pairs.withColumn("stays", stays).select(*columns)
 
     def _version(self, row: Column) -> Column:

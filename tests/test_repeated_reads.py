@@ -4,9 +4,12 @@ from collections import Counter
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.jobs.ingest import ingest_as_asked
 from fieldtally.jobs.load_log import LOAD_LOG
+from fieldtally.operators import joins
+from fieldtally.operators.upsert import old_and_new
 from fieldtally.schemas import (
     DAILY_BOARD,
     OBSERVATION_PAGES,
@@ -16,7 +19,7 @@ from fieldtally.schemas import (
 )
 from fieldtally.sources.warehouse import Section
 from fieldtally.streaming import observations as streams
-from tests.support import at, document, page, raw_page, rows, rows_read, sighting
+from tests.support import at, document, page, raw_page, rows, rows_read, shuffles, sighting
 
 STORED = 2_000
 IN_TENS = Table("ids", {"id": "bigint", "is_new": "boolean"}, ("id",), ("id",), 10)
@@ -100,3 +103,42 @@ def test_the_boards_keep_null_repeated_and_newer_rows_through_odd_batches(contes
         streams.stream_boards(contest.warehouse).awaitTermination()
         board = contest.warehouse.read(DAILY_BOARD)
         assert rows(board, "user_login", "obs_count") == [("ana", 3), ("bo", 4)]
+
+
+def test_an_ingest_reads_its_parsed_documents_whole_only_once(spark, contest, monkeypatch):
+    monkeypatch.setattr(joins, "SORT_BYTES", 500_000)
+    ids = range(2_000)
+    contest.add(OBSERVATION_PAGES, [page(1, *(document(n, None) for n in ids))])
+    read = rows_read(spark, lambda: streams.stream_ingest(contest.warehouse).awaitTermination())
+
+    # One pass over their ids and times to pick the winners, and one to write those.
+    assert read < 2.5 * len(ids)
+    assert rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id") == [(n,) for n in ids]
+
+
+def paired(spark, stored: list[tuple], changes: list[tuple]):
+    olds, news = (spark.createDataFrame(each, "id long, text string") for each in (stored, changes))
+    return old_and_new(olds, news, ["id"], news.select("id", joins.row_bytes(news).alias("bytes")))
+
+
+@pytest.mark.parametrize("sort_bytes", [300, joins.SORT_BYTES])
+def test_null_repeated_and_extreme_ids_are_paired_in_one_shuffle(spark, monkeypatch, sort_bytes):
+    monkeypatch.setattr(joins, "SORT_BYTES", sort_bytes)
+    known = [None, None, -(2**63), 0, 5, 5, 5, 2**63 - 2, 2**63 - 1]
+    changed = [-(2**63), 5, 6, 2**63 - 1]
+    pairs = paired(spark, [(n, None) for n in known], [(n, "new") for n in changed])
+
+    assert len(shuffles(pairs)) == 1
+    expected = [(None, 6), *((n, n if n in changed else None) for n in known)]
+    assert Counter(rows(pairs.selectExpr("old.id as was", "new.id"))) == Counter(expected)
+    assert paired(spark, [], []).isEmpty()
+
+
+def test_no_range_outgrows_a_sort_where_some_rows_are_far_larger(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SORT_BYTES", 200_000)
+    stored = [(n, "x" * (5_000 if n < 200 else 1)) for n in range(2_000)]
+    changes = [(n, "x" * (5_000 if n >= 1_800 else 1)) for n in range(2_000)]
+    text_bytes = F.sum(F.length("old.text") + F.length("new.text")).alias("bytes")
+    tasks = paired(spark, stored, changes).groupBy(F.spark_partition_id()).agg(text_bytes)
+
+    assert max(size for (size,) in rows(tasks, "bytes")) <= joins.SORT_BYTES
