@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.points import or_zero
 from fieldtally.functions.times import from_micros, instant_literal
 from fieldtally.jobs.load_log import LoadCounts, LogEntry
+from fieldtally.operators.joins import Keys
 from fieldtally.operators.upsert import changed_rows
 from fieldtally.schemas import OBSERVATIONS, QUARANTINE, TRACKED_OBSERVATIONS, Table
 from fieldtally.sources.pages import accepted, rejected
@@ -50,7 +51,8 @@ class Target:
         """
         table, stored_names = entry.warehouse.table(self.layout), self._stored_names()
         ids = documents.select(F.col("inat_obs_id").alias(self.key_column))
-        section, ids = table.around(ids), checkpoint(ids.distinct())
+        ids = Keys(checkpoint(ids.distinct()))
+        section = table.around(ids.rows)
         rows = checkpoint(changed_rows(section.rows, changes.withColumnsRenamed(stored_names), ids))
 
         inserted = rows.agg(F.count_if(F.col("action") == "inserted")).scalar()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 from math import inf
 
@@ -44,6 +44,25 @@ _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
 
 
+class Keys:
+    """Keys that several filters share, so that they are measured and hashed only once."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self.columns = rows, rows.columns
+        # One for each set of types that the keys are compared as, since a hash depends on the type.
+        self.bloom_filters: dict[tuple[DataType, ...], DataFrame] = {}
+
+    @classmethod
+    def of(cls, keys: DataFrame | Keys) -> Keys:
+        """The given keys, or those in the rows of a frame."""
+        return keys if isinstance(keys, cls) else cls(keys)
+
+    @cached_property
+    def are_few(self) -> bool:
+        """Whether they fit a broadcast."""
+        return fits_broadcast(self.rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows, and tell whether they stay within `MAX_BROADCAST_BYTES`."""
     return _total_bytes(rows) <= MAX_BROADCAST_BYTES
@@ -106,28 +125,30 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame | Keys) -> DataFrame:
     """The rows that match a row of `keys`, where null equals null. `keys` are read several times.
 
     If the keys are too many to broadcast, only rows that pass their Bloom filter are shuffled.
     """
-    if fits_broadcast(keys):
-        return join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_semi")
+    keys = Keys.of(keys)
+    if keys.are_few:
+        return join_with_nulls(rows, F.broadcast(keys.rows), keys.columns, "left_semi")
     candidates, _ = sift(rows, keys)
-    return join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_semi")
+    return join_with_nulls(candidates, keys.rows.hint("merge"), keys.columns, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame | Keys) -> DataFrame:
     """The rows that `with_keys` leaves out, found with as small a shuffle."""
     return union_all(parts_without_keys(rows, keys))
 
 
-def parts_without_keys(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+def parts_without_keys(rows: DataFrame, keys: DataFrame | Keys) -> list[DataFrame]:
     """The same rows in parts: first those that stay in their task, then any that were shuffled."""
-    if fits_broadcast(keys):
-        return [join_with_nulls(rows, F.broadcast(keys), keys.columns, "left_anti")]
+    keys = Keys.of(keys)
+    if keys.are_few:
+        return [join_with_nulls(rows, F.broadcast(keys.rows), keys.columns, "left_anti")]
     candidates, others = sift(rows, keys)
-    return [others, join_with_nulls(candidates, keys.hint("merge"), keys.columns, "left_anti")]
+    return [others, join_with_nulls(candidates, keys.rows.hint("merge"), keys.columns, "left_anti")]
 
 
 def with_serials(rows: DataFrame, serials: DataFrame) -> DataFrame:
@@ -263,16 +284,21 @@ def with_group_stats(
     return join_with_nulls(salted, totals, [*group, "_salt"]).drop("_salt")
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame | Keys) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may match one of the keys and those that cannot."""
     width = MAX_BROADCAST_BYTES // (_BYTES_PER_ROW + 2 * _BYTES_PER_VALUE)
     if not width:
         return rows, rows.limit(0)
-    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    keys = Keys.of(keys)
+    types = tuple(rows.schema[key].dataType for key in keys.columns)
+    hashed = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys.columns, types)))
     word = F.pmod(hashed, F.lit(width))
     places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_BLOOM_BITS_PER_KEY))
     mask = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, places))
-    words = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    if types not in keys.bloom_filters:
+        by_word = keys.rows.groupBy(word.alias("_word"))
+        keys.bloom_filters[types] = checkpoint(by_word.agg(F.bit_or(mask).alias("_bits")))
+    words = keys.bloom_filters[types]
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import (
+    Keys,
     in_key_ranges,
     join_with_nulls,
     row_bytes,
@@ -41,14 +42,15 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return replace_groups(stored, keys, changed_rows(stored, changes, keys))
 
 
-def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
+def changed_rows(stored: DataFrame, changes: DataFrame, keys: DataFrame | Keys) -> DataFrame:
     """Only the whole rows that an upsert writes, with their `action`. `keys` are those changed."""
+    keys = Keys.of(keys)
     unmapped = [name for name in stored.columns if name not in changes.columns]
     known = stored.select(*keys.columns, *unmapped, F.lit("updated").alias("action"))
     carried = with_keys(known, keys)
     # A null-safe join hashes differently, and would shuffle changes that are grouped by key again.
     has_null = F.array_contains(F.array(*map(F.isnull, keys.columns)), True)
-    if keys.where(has_null).isEmpty():
+    if keys.rows.where(has_null).isEmpty():
         joined = changes.join(carried, keys.columns, "left")
     else:
         joined = join_with_nulls(changes, carried, keys.columns, "left")
@@ -87,6 +89,6 @@ def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     return replace_groups(stored, rows.select(*key), rows)
 
 
-def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+def replace_groups(stored: DataFrame, groups: DataFrame | Keys, rows: DataFrame) -> DataFrame:
     """Swap the stored rows that match a row of `groups` for `rows`; a group may end up empty."""
     return without_keys(stored, groups).unionByName(rows.select(*stored.columns))

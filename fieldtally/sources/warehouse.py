@@ -25,7 +25,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import parts_without_keys, sift, union_all
+from fieldtally.operators.joins import Keys, parts_without_keys, sift, union_all
 from fieldtally.operators.upsert import replace_groups
 from fieldtally.schemas import Table
 from fieldtally.sources import files
@@ -285,8 +285,9 @@ class Section:
         partitioning = self.partitioning or Partitioning.for_new(table.spark, table.layout)
         table._write(rows, label, partitioning, self.numbers, kept)
 
-    def replace(self, groups: DataFrame, rows: DataFrame, label: str = "") -> None:
+    def replace(self, groups: DataFrame | Keys, rows: DataFrame, label: str = "") -> None:
         """Swap the rows that match a row of `groups` for `rows`; a group may end up empty."""
+        groups = Keys.of(groups)
         kept, *moved = [None] if self.settled is None else parts_without_keys(self.settled, groups)
         self.publish(union_all([replace_groups(self.loose, groups, rows), *moved]), label, kept)
 

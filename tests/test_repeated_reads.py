@@ -83,6 +83,29 @@ def test_the_logged_size_follows_odd_ids_failures_deliveries_and_other_jobs(cont
     assert log == [(1, 5), (2, 6), (3, 6), (4, 7), (5, 0)]
 
 
+def test_a_large_load_measures_its_ids_and_builds_their_bloom_filter_once(contest, monkeypatch):
+    contest.add(OBSERVATIONS, map(sighting, range(10)))
+    contest.add(OBSERVATION_PAGES, [page(1, *(document(n, None, "bo") for n in (9, 10)))])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 64)
+    for name in ("fits_broadcast", "checkpoint"):
+        monkeypatch.setattr(joins, name, Mock(wraps=getattr(joins, name)))
+    ingest_as_asked(contest.warehouse, user_login="bo")
+
+    assert (joins.fits_broadcast.call_count, joins.checkpoint.call_count) == (1, 1)
+    stored = rows(contest.warehouse.read(OBSERVATIONS), "inat_obs_id", "user_login")
+    assert stored == [(n, "ana" if n < 9 else "bo") for n in range(11)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 128, joins.MAX_BROADCAST_BYTES])
+def test_shared_keys_filter_null_and_repeated_ids_of_any_type(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    keys = joins.Keys(spark.createDataFrame([(1,), (1,), (9,), (None,)], "id int"))
+    for kind in ("long", "int"):
+        table = spark.createDataFrame([(1,), (1,), (2,), (None,)], f"id {kind}")
+        assert rows(joins.with_keys(table, keys)) == [(1,), (1,), (None,)]
+        assert rows(joins.without_keys(table, keys)) == [(2,)]
+
+
 def test_the_boards_search_the_stored_rows_for_a_batchs_ids_only_once(spark, contest):
     contest.add(OBSERVATIONS, map(sighting, range(STORED)))
     contest.add(OBSERVATION_PAGES, [page(1, document(7, "2025-11-21T00:00:00Z", "bo"))])
